@@ -1,0 +1,73 @@
+"""Multinomial naive Bayes over weighted tokens.
+
+The model is a table and not a vector, so the vocabulary may grow with the data: nothing is hashed
+into a fixed width or gathered on one machine.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from driftload.control import settle
+from driftload.functions.aggregates import row_count
+from driftload.scratch import materialize
+
+TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
+
+
+@dataclass(frozen=True)
+class NaiveBayes:
+    """`evidence` holds, per `token` and `label` seen together, a log `lift` and the `prior`."""
+
+    evidence: DataFrame
+    commonest_label: str | None
+
+    @classmethod
+    def fit(cls, tokens: DataFrame, smoothing: float = 0.2) -> "NaiveBayes":
+        """Learn from rows of `label`, `token` and `weight`.
+
+        Each label's token distribution is mixed with the share `smoothing` of the overall one
+        (Jelinek-Mercer). A token then counts the same for all labels it was never seen with, so
+        only the pairs that were seen need to be stored and joined.
+        """
+        counts = materialize(tokens.groupBy("token", "label").agg(F.sum("weight").alias("weight")))
+        labels = settle(counts.groupBy("label").agg(F.sum("weight").alias("label_weight")))
+        commonest = F.min_by("label", F.struct(-F.col("label_weight"), "label"))
+        total, commonest_label = labels.agg(F.sum("label_weight"), commonest).first()
+        spread = counts.groupBy("token").agg(F.sum("weight").alias("token_weight"))
+        prior = F.col("label_weight") / F.lit(total)
+        ratio = F.col("weight") / F.col("token_weight") / prior
+        evidence = counts.join(spread, "token").join(labels, "label").select(
+            "token",
+            "label",
+            F.log1p(ratio * (1 - smoothing) / smoothing).alias("lift"),
+            F.log(prior).alias("prior"),
+        )
+        return cls(evidence, commonest_label)
+
+    def predict(self, examples: DataFrame, tokens: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+        """Add to each example, as column `name`, the likeliest label given its rows of `tokens`."""
+        score = F.sum(F.col("weight") * F.col("lift")) + F.max("prior")
+        # Without the last digits, the order in which tasks add up cannot decide a tie.
+        scores = tokens.join(self.evidence, "token").groupBy(*key, "label").agg(score.cast("float").alias("score"))
+        best = scores.groupBy(*key).agg(F.max_by("label", F.struct("score", "label")).alias(name))
+        fallback = F.lit(self.commonest_label).cast("string")
+        return examples.join(best, list(key), "left").withColumn(name, F.coalesce(name, fallback))
+
+
+@dataclass(frozen=True)
+class Predictions:
+    """Labelled examples, and how the model did on the ones that were held out."""
+
+    rows: DataFrame
+    test_count: int
+    accuracy: float | None
+
+    @classmethod
+    def evaluate(cls, rows: DataFrame, known: str, predicted: str) -> "Predictions":
+        rows = materialize(rows)
+        is_right = F.col(known).eqNullSafe(F.col(predicted)).cast("int")
+        held_out = rows.where(F.col("split_name") == TEST)
+        return cls(rows, *held_out.agg(row_count(), F.avg(is_right)).first())
