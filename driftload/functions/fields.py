@@ -16,6 +16,8 @@ from driftload.functions.dates import parse_iso_date
 # A comma, any quoted stretches, and the text up to the next comma. The quantifiers are possessive,
 # so a line of any length is matched in one pass and without recursion.
 FIELD = r',((?:"[^"]*+"?+)*+[^,]*+)'
+# From a field's opening quote, or from the previous stretch: text, then a single or doubled quote.
+QUOTED_STRETCH = r'(?:(?<![^\n])"|\G(?!\A))([^"\n]*+)(?:"("?))?'
 INTEGER = r"\A[+-]?[0-9]++\z"
 DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 BYTE_ORDER_MARK = "\ufeff"
@@ -23,7 +25,8 @@ BYTE_ORDER_MARK = "\ufeff"
 
 def is_record(line: Column) -> Column:
     """Whether a line holds anything but spaces and control characters."""
-    return line.rlike(r"[^\x00-\x20]")
+    # The first character nearly always settles it, without the pattern.
+    return (line >= "!") | line.rlike(r"[^\x00-\x20]")
 
 
 def ascii_lower(text: Column) -> Column:
@@ -32,24 +35,23 @@ def ascii_lower(text: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes. An unclosed quote runs to the line's end."""
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), 1)
-    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+    """The fields of a line, without their enclosing quotes. An empty field is empty text.
 
-
-def field_text(field: Column) -> Column:
-    """A field without its enclosing quotes and with doubled quotes halved; null if empty."""
-    unquoted = F.nullif(F.regexp_replace(field, r'\A"|"("?)', "$1"), F.lit(""))
-    return F.when(field.startswith('"'), unquoted).when(field != "", field)
+    Inside quotes, `""` is one quote; an unclosed quote runs to the line's end. A line with quotes
+    first has its separating commas turned into line breaks, which it cannot otherwise hold.
+    """
+    separated = F.regexp_replace(F.concat(F.lit(","), line), FIELD, "\n$1")
+    unquoted = F.regexp_replace(F.substr(separated, F.lit(2)), QUOTED_STRETCH, "$1$2")
+    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
 def parse_text(text: Column, data_type: DataType) -> Column:
-    """Text as a value of `data_type`, or null.
+    """A field as a value of `data_type`; null if it is empty or no such value.
 
     Stricter than a cast, which would accept ` 7` as an integer and `2024` as a date.
     """
     if isinstance(data_type, StringType):
-        return text
+        return F.when(text != "", text)
     if isinstance(data_type, DateType):
         return parse_iso_date(text)
     value = text.try_cast(data_type.simpleString())
@@ -64,11 +66,11 @@ def is_unparsable(text: Column, data_type: DataType) -> Column:
     """Whether there is text, but not a value of `data_type`. Never null."""
     if isinstance(data_type, StringType):
         return F.lit(False)
-    return text.isNotNull() & parse_text(text, data_type).isNull()
+    return (text != "").eqNullSafe(True) & parse_text(text, data_type).isNull()
 
 
 def header_names(header: Column) -> Column:
     """A header's names, trimmed and lower-cased. Empty names are null; no header has no names."""
     fields = split_fields(F.regexp_replace(header, rf"\A{BYTE_ORDER_MARK}", ""))
-    names = F.transform(fields, lambda name: F.nullif(ascii_lower(F.trim(field_text(name))), F.lit("")))
+    names = F.transform(fields, lambda name: F.nullif(ascii_lower(F.trim(name)), F.lit("")))
     return F.coalesce(names, F.array())

@@ -16,10 +16,10 @@ KEY_PATH = "$.s3.object.key"
 
 def parse_event(payload: Column) -> Column:
     """The payload as a variant if it is one whole JSON object, else null."""
-    # The parser stops after the first value; inside a list, any text after it is an error.
-    values = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]"))).try_cast("array<variant>")
-    is_object = F.btrim(payload, F.lit(" \t\r\n")).like("{%}")
-    return F.when(is_object & (F.size(values) == 1), values[0])
+    # The parser would stop after the first value. Inside a wrapper, text after it is an error.
+    wrapped = F.try_parse_json(F.concat(F.lit('[{"event":'), payload, F.lit("}]")))
+    is_object = F.ltrim(payload, F.lit(" \t\r\n")).startswith("{")
+    return F.when(is_object, F.try_variant_get(wrapped, "$[0].event", "variant"))
 
 
 def event_elements(event: Column) -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftload.control import settle
-from driftload.functions.aggregates import present, row_count
+from driftload.functions.aggregates import row_count
 from driftload.functions.dates import utc_literal
-from driftload.functions.fields import DECIMAL, INTEGER, field_text
+from driftload.functions.fields import DECIMAL, INTEGER
 from driftload.models.naive_bayes import TEST, TRAIN, UNLABELLED, NaiveBayes, Predictions
 from driftload.operators.binding import split_records, with_header_slots
 from driftload.sources.raw_files import RawFiles
@@ -31,9 +31,8 @@ def match_columns(files: RawFiles, schema: StructType, test_from: datetime) -> P
     under_header = F.slice("fields", 1, F.size("header_names"))
     shapes = settle(
         split_records(files)
-        .select("file_id", F.posexplode(under_header).alias("place", "field"))
-        .withColumn("text", field_text(F.col("field")))
-        .where(present("text"))
+        .select("file_id", F.posexplode(under_header).alias("place", "text"))
+        .where(F.col("text") != "")
         .groupBy("file_id", (F.col("place") + 1).alias("field_no"), value_shape(F.col("text")).alias("token"))
         .agg(row_count().alias("values"))
     )

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from driftload.functions.fields import (
-    field_text,
     header_names,
     is_record,
     is_unparsable,
@@ -50,7 +49,7 @@ def split_records(files: RawFiles, numbered: bool = False) -> DataFrame:
 def bound_text(index: int, binding: Binding) -> Column:
     """The text that a split record holds for the declared column at `index`."""
     place = F.col("slots")[index] - 1 if binding == Binding.NAME else index
-    return field_text(F.get("fields", place))
+    return F.get("fields", place)
 
 
 def bound_values(schema: StructType, binding: Binding) -> list[Column]:

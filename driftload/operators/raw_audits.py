@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from driftload.functions.aggregates import present, row_count
-from driftload.functions.fields import field_text, is_unparsable, parse_text
+from driftload.functions.aggregates import row_count
+from driftload.functions.fields import is_unparsable, parse_text
 from driftload.operators.binding import (
     Binding,
     bound_text,
@@ -50,9 +50,9 @@ def unbound_fields(files: RawFiles, schema: StructType) -> DataFrame:
             "line_no",
             "field_no",
             F.try_element_at("header_names", "field_no").alias("column_name"),
-            field_text(F.element_at("fields", F.col("field_no"))).alias("field_text"),
+            F.try_element_at("fields", "field_no").alias("field_text"),
         )
-        .where(present("field_text"))
+        .where(F.col("field_text") != "")
     )
 
 
@@ -89,9 +89,9 @@ def infer_new_column_types(files: RawFiles, schema: StructType) -> DataFrame:
     value_counts = (
         split_records(carriers)
         .select("fields", F.inline("new_columns"))
-        .select("column_name", field_text(F.try_element_at("fields", "field_no")).alias("text"))
+        .select("column_name", F.try_element_at("fields", "field_no").alias("text"))
         .groupBy("column_name")
-        .agg(F.count("text").alias("value_count"), *fitting)
+        .agg(F.count_if(F.col("text") != "").alias("value_count"), *fitting)
     )
     values = F.col("value_count")
     fits_all = [
@@ -126,7 +126,7 @@ def null_causes(daily: RawFiles, schema: StructType) -> DataFrame:
         return {
             "absent_count": slot == 0,
             "short_count": slot > F.size("fields"),
-            "empty_count": text.isNull(),
+            "empty_count": text == "",
             "unparsable_count": is_unparsable(text, field.dataType),
             "value_count": F.lit(True),
         }
