@@ -6,22 +6,26 @@ memory or broadcast, and stays an ordinary distributed table beyond the limits b
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from driftload.catalog import quoted_name
 from driftload.scratch import materialize
 
 MAX_ROWS = 20_000
 MAX_BYTES = 16 * 1024 * 1024
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Rows held in Python as a relation of known size that needs no Python worker to scan."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -30,20 +34,34 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def settle(frame: DataFrame) -> DataFrame:
     """Compute a control table once, so that every later step sees the same rows."""
+    if frame.isLocal():
+        return frame
     small = _fetch_if_small(frame)
     if small is None:
         return materialize(frame)
     return frame.sparkSession.createDataFrame(small, frame.schema)
 
 
-def with_ids(rows: DataFrame, key: str, ids: Sequence[int] | None) -> DataFrame:
-    """Keep the rows whose `key` is among `ids`, as a filter that reaches the scan.
+def distinct_days(frame: DataFrame, name: str = "partition_date") -> list[date]:
+    """The days in a date column, in order. The calendar bounds their number."""
+    days = frame.select(name) if frame.isLocal() else frame.select(name).distinct()
+    return sorted({day for (day,) in days.collect()} - {None})
 
-    None stands for "too many to list" and keeps every row.
+
+def is_among(name: str, values: Collection[date | int | None]) -> Column:
+    """Whether a column has one of these days or ids. Never null, and it prunes a scan.
+
+    The condition is written as SQL because `isin` calls the JVM once for every value.
     """
-    if ids is None:
-        return rows
-    return rows.where(f"{key} IN ({', '.join(map(str, ids))})" if ids else "false")
+    column, known = quoted_name(name), sorted(set(values) - {None})
+    listed = ", ".join(f"DATE'{one}'" if isinstance(one, date) else f"{one:d}" for one in known)
+    among = f"{column} IS NOT NULL AND {column} IN ({listed})" if known else "false"
+    return F.expr(f"{column} IS NULL OR {among}" if None in values else among)
+
+
+def with_ids(rows: DataFrame, key: str, ids: Collection[int] | None) -> DataFrame:
+    """Keep the rows whose `key` is among `ids`. None means too many to list, and keeps all."""
+    return rows if ids is None else rows.where(is_among(key, ids))
 
 
 @dataclass(frozen=True)

@@ -6,9 +6,11 @@ Rows never pass through here: Spark tasks read and write those.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
@@ -31,17 +33,19 @@ class StoragePath:
     """A fully qualified local, HDFS or object-store path."""
 
     def __init__(self, spark: SparkSession, location: str, file_system: Any = None):
+        """With `file_system`, the location is taken as qualified and the JVM is not asked."""
         self._spark = spark
-        path = self._java("org.apache.hadoop.fs.Path")(str(location))
-        self._fs = file_system or path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(path)
-        self._text = self._path.toString()
+        if file_system is None:
+            path = self._java("org.apache.hadoop.fs.Path")(str(location))
+            file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+            location = file_system.makeQualified(path).toString()
+        self._fs, self._text = file_system, location
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self}/{name}", self._fs)
+        return StoragePath(self._spark, f"{self._text.rstrip('/')}/{name}", self._fs)
 
     @property
     def name(self) -> str:
@@ -56,6 +60,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if the folder is absent."""
         statuses = self._fs.listStatus(self._path) if self.exists() else []
@@ -106,6 +114,10 @@ class StoragePath:
         """Reserve a folder inside this one under a name that nothing else has."""
         return OwnFolder(self, prefix)
 
+    @cached_property
+    def _path(self) -> Any:
+        return self._java("org.apache.hadoop.fs.Path")(self._text)
+
     def _java(self, class_name: str) -> Any:
         return getattr(self._spark._jvm, class_name)
 
@@ -114,11 +126,20 @@ class OwnFolder(StoragePath):
     """A folder that this run named itself, and therefore the only kind that it may remove."""
 
     def __init__(self, parent: StoragePath, prefix: str):
-        super().__init__(parent._spark, f"{parent}/{prefix}-{uuid4().hex}", parent._fs)
+        super().__init__(parent._spark, str(parent / f"{prefix}-{uuid4().hex}"), parent._fs)
 
     def remove(self) -> None:
         self._fs.delete(self._path, True)
 
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[None]:
+        """Leave nothing half-written behind if the block that fills the folder fails."""
+        try:
+            yield
+        except Exception:
+            self.remove()
+            raise
+
 
 class Revisions:
     """A small JSON document that is changed by saving it again under the next number.

@@ -1,4 +1,4 @@
-"""Small grouping and aggregation idioms that many jobs share."""
+"""Small filtering, grouping and aggregation idioms that many jobs share."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -13,6 +13,11 @@ def present(*names: str) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a one-row generator, which Spark does not copy into the filters on it."""
+    return F.explode(F.array(value))
+
+
 def row_count() -> Column:
     return F.count(F.lit(1))
 

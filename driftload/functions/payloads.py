@@ -8,39 +8,40 @@ neighbours, and a number is not mistaken for a name.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Where a storage event keeps its elements, and where each element keeps its bucket and key.
-RECORDS_PATH = "$.Records"
-BUCKET_PATH = "$.s3.bucket.name"
-KEY_PATH = "$.s3.object.key"
+# The parser would stop after a payload's first value. Inside a wrapper, further text is an error.
+WRAPPER = ('[{"event":', "}]")
+RECORDS_PATH = "$[0].event.Records"
+# Where an element of a storage event keeps its bucket and its key.
+ELEMENT = "struct<s3: struct<bucket: struct<name: variant>, object: struct<key: variant>>>"
 
 
-def parse_event(payload: Column) -> Column:
-    """The payload as a variant if it is one whole JSON object, else null."""
-    # The parser would stop after the first value. Inside a wrapper, text after it is an error.
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"event":'), payload, F.lit("}]")))
-    is_object = F.ltrim(payload, F.lit(" \t\r\n")).startswith("{")
-    return F.when(is_object, F.try_variant_get(wrapped, "$[0].event", "variant"))
+def event_elements(payload: Column) -> Column:
+    """The elements of `Records`, or null unless the payload is a JSON object with such a list."""
+    return F.try_variant_get(_parsed(payload), RECORDS_PATH, f"array<{ELEMENT}>")
 
 
-def event_elements(event: Column) -> Column:
-    """The elements of `Records`, or null if there is no such list."""
-    return F.try_variant_get(event, RECORDS_PATH, "array<variant>")
+def is_bare_event(payload: Column, elements: Column) -> Column:
+    """Whether the payload is a JSON object with no `Records` or an empty list there. Never null.
 
-
-def is_bare_event(event: Column) -> Column:
-    """Whether the event has no `Records`, or an empty list there. Never null."""
-    absent = F.try_variant_get(event, RECORDS_PATH, "variant").isNull()
-    return event.isNotNull() & (absent | F.array_size(event_elements(event)).eqNullSafe(0))
+    `elements` are its `event_elements`, which settle most cases without parsing it again.
+    """
+    is_object = payload.rlike(r"\A[ \t\r\n]*+\{") & _parsed(payload).isNotNull()
+    lacks_records = F.try_variant_get(_parsed(payload), RECORDS_PATH, "variant").isNull()
+    return F.coalesce(F.array_size(elements) == 0, is_object & lacks_records)
 
 
 def element_bucket(element: Column) -> Column:
-    return _string_at(element, BUCKET_PATH)
+    return _if_string(element["s3"]["bucket"]["name"])
 
 
 def element_key(element: Column) -> Column:
-    return _string_at(element, KEY_PATH)
+    return _if_string(element["s3"]["object"]["key"])
+
+
+def _parsed(payload: Column) -> Column:
+    opening, closing = map(F.lit, WRAPPER)
+    return F.try_parse_json(F.concat(opening, payload, closing))
 
 
-def _string_at(element: Column, path: str) -> Column:
-    member = F.try_variant_get(element, path, "variant")
+def _if_string(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))

@@ -1 +1 @@
-"""Small models that repair or check the feed. All are fitted and applied as Spark aggregations."""
+"""Small models that repair or check the feed. All are fitted and applied on Spark."""

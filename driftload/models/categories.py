@@ -3,17 +3,22 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import present
-from driftload.models.naive_bayes import TEST, TRAIN, UNLABELLED, NaiveBayes, Predictions
+from driftload.models.classifier import Predictions, classify, split_name
 from driftload.operators.evolution import earliest_value
 from driftload.schema import VIDEO_KEY
 from driftload.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# Tokens are hashed into this many features, so the model is 1 MB per class at any size of feed.
+FEATURE_COUNT = 2**17
+SMOOTHING = 0.3
+
 
 def predict_categories(rows: DataFrame, test_from: date) -> Predictions:
     """Learn categories from title, channel and duration, and predict one for every video.
@@ -21,46 +26,25 @@ def predict_categories(rows: DataFrame, test_from: date) -> Predictions:
     Labelled videos that first appear on or after `test_from` are held out to measure accuracy.
     """
     known = earliest_value("video_category")
-    split_name = (
-        F.when(known.isNull(), UNLABELLED)
-        .when(F.min("partition_date") >= F.lit(test_from), TEST)
-        .otherwise(TRAIN)
-    )
-    # The short id spares each token a copy of its title. It is stored, so it cannot change.
     videos = materialize(
         rows.where(present(*VIDEO_KEY, "partition_date"))
         .groupBy(*VIDEO_KEY)
         .agg(
-            split_name.alias("split_name"),
+            split_name(known, F.min("partition_date") >= F.lit(test_from)),
             known.alias("known_category"),
             F.max("video_duration_minutes").alias("duration"),
         )
-        .withColumn("video_id", F.monotonically_increasing_id())
     )
-    training = _with_usual_spelling(videos.where(F.col("split_name") == TRAIN))
-    model = NaiveBayes.fit(_tokens(training, "label"))
-    labelled = model.predict(videos, _tokens(videos, "video_id"), ["video_id"], "predicted_category")
-    result = Predictions.evaluate(labelled.drop("video_id", "duration"), "known_category", "predicted_category")
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_COUNT)
+    examples = hasher.transform(videos.withColumn("tokens", _tokens())).drop("tokens", "duration")
+    result = classify(examples, "known_category", "predicted_category", SMOOTHING)
     log.info("category accuracy on %d test videos: %s", result.test_count, result.accuracy)
     return result
 
 
-def _with_usual_spelling(videos: DataFrame) -> DataFrame:
-    """Add `label`: the commonest spelling of the category, so that `MUSIC` is no class apart."""
-    folded = F.lower(F.trim("known_category")).alias("folded")
-    spellings = (
-        videos.groupBy("known_category")
-        .count()
-        .groupBy(folded)
-        .agg(F.max_by("known_category", F.struct("count", "known_category")).alias("label"))
-    )
-    return videos.select("*", folded).join(spellings, "folded")
-
-
-def _tokens(videos: DataFrame, carried: str) -> DataFrame:
+def _tokens() -> Column:
     """The distinct words of the whole title, the channel, and the duration's power of two."""
     words = F.regexp_extract_all(F.lower("video_title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     channel = F.concat(F.lit("channel:"), F.lower(F.trim("channel_name")))
-    length = F.concat_ws(":", F.lit("minutes:"), F.log2("duration").try_cast("int"))
-    token = F.explode(F.array_union(words, F.array(channel, length))).alias("token")
-    return videos.select(carried, token, F.lit(1.0).alias("weight"))
+    length = F.concat_ws("", F.lit("minutes:"), F.log2("duration").try_cast("int"))
+    return F.array_union(words, F.array(channel, length))

@@ -3,22 +3,27 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from driftload.control import settle
 from driftload.functions.aggregates import row_count
 from driftload.functions.dates import utc_literal
 from driftload.functions.fields import DECIMAL, INTEGER
-from driftload.models.naive_bayes import TEST, TRAIN, UNLABELLED, NaiveBayes, Predictions
+from driftload.models.classifier import Predictions, classify, split_name
 from driftload.operators.binding import split_records, with_header_slots
+from driftload.scratch import materialize
 from driftload.sources.raw_files import RawFiles
 
 log = logging.getLogger(__name__)
 
+# A shape is one of three kinds of value with two sizes, each on a scale of this many steps.
+SCALE_STEPS = 32
+SHAPE_COUNT = 3 * SCALE_STEPS**2
 # Every column weighs as much as this many values, so that a huge file does not drown the rest.
 COLUMN_WEIGHT = 100
+SMOOTHING = 0.02
 
 
 def match_columns(files: RawFiles, schema: StructType, test_from: datetime) -> Predictions:
@@ -27,57 +32,70 @@ def match_columns(files: RawFiles, schema: StructType, test_from: datetime) -> P
     A position is described by the shapes of all its values, counted in one scan; its name and place
     are not features. Files uploaded from `test_from` on are held out to measure accuracy.
     """
-    files, position = with_header_slots(files, schema).settled(), ["file_id", "field_no"]
-    under_header = F.slice("fields", 1, F.size("header_names"))
-    shapes = settle(
-        split_records(files)
-        .select("file_id", F.posexplode(under_header).alias("place", "text"))
-        .where(F.col("text") != "")
-        .groupBy("file_id", (F.col("place") + 1).alias("field_no"), value_shape(F.col("text")).alias("token"))
-        .agg(row_count().alias("values"))
-    )
-    is_known = F.array_contains("slots", F.col("field_no"))
-    split_name = (
-        F.when(~is_known, UNLABELLED)
-        .when(F.col("uploaded_at") >= utc_literal(test_from), TEST)
-        .otherwise(TRAIN)
-    )
-    columns = settle(
-        shapes.groupBy(*position)
-        .agg(F.sum("values").alias("value_count"))
+    files, field_no = with_header_slots(files, schema).settled(), F.col("field_no")
+    known = F.when(F.array_contains("slots", field_no), F.try_element_at("header_names", field_no))
+    columns = materialize(
+        _shape_counts(files)
         .join(files.manifest, "file_id")
         .select(
-            *position,
+            "file_id",
+            "field_no",
             "value_count",
-            split_name.alias("split_name"),
-            F.when(is_known, F.element_at("header_names", F.col("field_no"))).alias("known_column"),
+            split_name(known, F.col("uploaded_at") >= utc_literal(test_from)),
+            known.alias("known_column"),
+            _histogram().alias("features"),
         )
     )
-    weight = COLUMN_WEIGHT * F.col("values") / F.col("value_count")
-    tokens = shapes.join(columns, position).withColumn("weight", weight)
-    training = tokens.where(F.col("split_name") == TRAIN).withColumnRenamed("known_column", "label")
-    labelled = NaiveBayes.fit(training).predict(columns, tokens, position, "predicted_column")
-    result = Predictions.evaluate(labelled, "known_column", "predicted_column")
+    examples = columns.withColumn("features", array_to_vector("features"))
+    result = classify(examples, "known_column", "predicted_column", SMOOTHING)
     log.info("column accuracy on %d test columns: %s", result.test_count, result.accuracy)
     return result
 
 
 def value_shape(text: Column) -> Column:
-    """A coarse description of a value, of which there are a few thousand at most.
+    """A coarse description of a value, as a number below `SHAPE_COUNT`.
 
     An integer is told by its digits and its trailing zeros, since subscriber counts have few
-    significant digits; text is told by its length and its number of spaces.
+    significant digits; a decimal by its whole part; text by its length and its number of spaces.
     """
     length = F.length(text)
     zeros = length - F.length(F.rtrim(text, F.lit("0")))
-    spaces = length - F.length(F.replace(text, F.lit(" ")))
+    spaces = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
     return (
-        F.when(text.rlike(INTEGER), F.concat_ws(" ", F.lit("integer"), _scale(length), _scale(zeros)))
-        .when(text.rlike(DECIMAL), F.concat_ws(" ", F.lit("decimal"), _scale(F.instr(text, "."))))
-        .otherwise(F.concat_ws(" ", F.lit("text"), _scale(length), _scale(spaces)))
+        F.when(text.rlike(INTEGER), _shape(0, length, zeros))
+        .when(text.rlike(DECIMAL), _shape(1, F.instr(text, "."), F.lit(0)))
+        .otherwise(_shape(2, length, spaces))
+    )
+
+
+def _shape(kind: int, *sizes: Column) -> Column:
+    """Small sizes are told apart exactly, and large ones by their logarithm."""
+    shape = F.lit(kind)
+    for size in sizes:
+        step = F.least((7 * F.log1p(size)).cast("int"), F.lit(SCALE_STEPS - 1))
+        shape = shape * SCALE_STEPS + step
+    return shape
+
+
+def _shape_counts(files: RawFiles) -> DataFrame:
+    """Per file and header position, its `value_count` and a map of the `shapes` to theirs."""
+    under_header = F.slice("fields", 1, F.size("header_names"))
+    shape = value_shape(F.col("text")).alias("shape")
+    return (
+        split_records(files)
+        .select("file_id", F.posexplode(under_header).alias("place", "text"))
+        .where(F.col("text") != "")
+        .groupBy("file_id", (F.col("place") + 1).alias("field_no"), shape)
+        .agg(row_count().alias("values"))
+        .groupBy("file_id", "field_no")
+        .agg(
+            F.sum("values").alias("value_count"),
+            F.map_from_entries(F.collect_list(F.struct("shape", "values"))).alias("shapes"),
+        )
     )
 
 
-def _scale(count: Column) -> Column:
-    """Tell small counts apart exactly and large ones by their logarithm."""
-    return F.floor(8 * F.log1p(count))
+def _histogram() -> Column:
+    per_value = COLUMN_WEIGHT / F.col("value_count")
+    all_shapes = F.sequence(F.lit(0), F.lit(SHAPE_COUNT - 1))
+    return F.transform(all_shapes, lambda shape: F.zeroifnull(F.col("shapes")[shape]) * per_value)

@@ -1,8 +1,8 @@
 """Score every published row by how unlike a normal row it is.
 
 A load by position damages rows silently: values shift into the next column, swap places, or come
-in another unit. No damaged row is labelled, so the model learns what is usual from the table itself,
-with quantiles that a few percent of damaged rows do not move. It looks at
+in another unit. No damaged row is labelled, so the model learns what is usual from the table
+itself, with quantiles that a few percent of damaged rows do not move. It looks at
 
 * ratios within a row, such as likes to views;
 * jumps away from the same video's neighbouring listings;
@@ -11,6 +11,8 @@ with quantiles that a few percent of damaged rows do not move. It looks at
 Each signal is put in units of standard deviations, and the score is their Euclidean length.
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 from math import log, sqrt
 
@@ -20,97 +22,113 @@ from pyspark.sql import functions as F
 from driftload.functions.aggregates import present
 from driftload.functions.fields import DECIMAL
 from driftload.operators.merging import LISTING_KEY
+from driftload.operators.skew import join_lookup
 from driftload.schema import COUNT_COLUMNS, VIDEO_KEY
 from driftload.scratch import materialize
 
 FIGURES = (*COUNT_COLUMNS, "video_duration_minutes")
 TEXTS = ("video_title", "channel_name", "video_category")
-# The listings on either side of a day that it is compared with.
-NEIGHBOURS = 2
+# A hash stands in for a video's channel and title, so that no long text is sorted or stored.
+VIDEO_DAY = ("video_hash", "partition_date")
+# The listings before and after a day that it is compared with.
+NEIGHBOUR_OFFSETS = (-2, -1, 1, 2)
 # The 5th and 95th percentiles of a normal distribution lie this many deviations from its median.
-TAIL_DEVIATIONS = 1.645
+PERCENTILES, TAIL_DEVIATIONS = [0.05, 0.5, 0.95], 1.645
 # In powers of ten. A signal that is nearly always 0 must not make every wobble look extreme.
 MIN_DEVIATION = 0.15
+# An oddity that no listing has is taken to be this rare.
+MIN_SHARE = 1e-9
 SUSPECT_SCORE = 6.0
 
 
 @dataclass(frozen=True)
 class DamageModel:
-    """The 5th, 50th and 95th percentile of each measure, and the share of rows with each oddity."""
+    """The `PERCENTILES` of each measure, and the share of listings that have each oddity."""
 
     percentiles: dict[str, list[float] | None]
     shares: dict[str, float | None]
 
     @classmethod
-    def fit(cls, signals: DataFrame) -> "DamageModel":
-        measures, oddities = (signals.schema[name].dataType.names for name in ("measures", "oddities"))
-        percentiles = [F.percentile_approx(f"measures.{name}", [0.05, 0.5, 0.95], 1000).alias(name) for name in measures]
-        shares = [F.avg(F.col(f"oddities.{name}").cast("int")).alias(name) for name in oddities]
-        learned = signals.agg(F.struct(*percentiles), F.struct(*shares)).first()
+    def fit(cls, listings: DataFrame) -> DamageModel:
+        """Learn from one row per video and day, so that a flood of copies is not the norm."""
+        percentiles = [
+            F.percentile_approx(measure, PERCENTILES, 1000).alias(name)
+            for name, measure in _measures().items()
+        ]
+        shares = [F.avg(F.col(name).cast("int")).alias(name) for name in _oddities()]
+        learned = listings.agg(F.struct(*percentiles), F.struct(*shares)).first()
         return cls(*(part.asDict() for part in learned))
 
     def deviations(self) -> dict[str, Column]:
         """How far each signal is from the usual; 0 where a row does not have it."""
         deviations = {}
-        for name, percentiles in self.percentiles.items():
-            low, median, high = percentiles or (0.0, 0.0, 0.0)
+        for name, measure in _measures().items():
+            low, median, high = self.percentiles[name] or (0.0, 0.0, 0.0)
             below = max((median - low) / TAIL_DEVIATIONS, MIN_DEVIATION)
             above = max((high - median) / TAIL_DEVIATIONS, MIN_DEVIATION)
-            offset = F.col(f"measures.{name}") - median
-            deviations[name] = F.greatest(offset / above, offset / -below, F.lit(0.0))
-        for name, share in self.shares.items():
-            as_rare = sqrt(2 * log(1 / share)) if share else 0.0
-            deviations[name] = F.when(F.col(f"oddities.{name}"), as_rare).otherwise(0.0)
+            offset = measure - median
+            deviations[name] = F.greatest(offset * (1 / above), offset * (-1 / below), F.lit(0.0))
+        for name, holds in _oddities().items():
+            as_rare = sqrt(2 * log(1 / (self.shares[name] or MIN_SHARE)))
+            deviations[name] = F.when(holds, as_rare).otherwise(0.0)
         return deviations
 
 
 def score_rows(rows: DataFrame) -> DataFrame:
-    """Every row with its `damage_score`, the `main_signal` behind it, and whether it `is_suspect`."""
-    signals = materialize(_with_signals(rows))
-    deviations = DamageModel.fit(signals).deviations()
-    squares = F.aggregate("deviations", F.lit(0.0), lambda total, one: total + one * one)
-    strongest = F.array_position("deviations", F.array_max("deviations")).cast("int")
-    scored = signals.withColumn("deviations", F.array(*deviations.values())).select(
-        *rows.columns,
-        F.sqrt(squares).alias("damage_score"),
-        F.element_at(F.lit(list(deviations)), strongest).alias("main_signal"),
+    """Every row with its `damage_score`, the `main_signal` in it, and whether it `is_suspect`."""
+    sized = rows.withColumns(
+        {"video_hash": F.when(present(*VIDEO_KEY), F.xxhash64(*VIDEO_KEY))}
+        | {f"{name}_size": _magnitude(F.col(name)) for name in FIGURES}
+    )
+    listings = materialize(_listings(sized))
+    deviations = DamageModel.fit(listings).deviations()
+    ranges = [f"{name}_{end}" for name in FIGURES for end in ("low", "high")]
+    signals = join_lookup(sized, listings.select(*VIDEO_DAY, *ranges), VIDEO_DAY).select(
+        *rows.columns, *[deviation.alias(name) for name, deviation in deviations.items()]
+    )
+    score = F.sqrt(sum(F.col(name) * F.col(name) for name in deviations))
+    strongest = F.array_position(F.array(*deviations), F.greatest(*deviations)).cast("int")
+    main_signal = F.element_at(F.lit(list(deviations)), strongest)
+    scored = signals.select(
+        *rows.columns, score.alias("damage_score"), main_signal.alias("main_signal")
     )
     return scored.withColumn("is_suspect", F.col("damage_score") >= SUSPECT_SCORE)
 
 
-def _with_signals(rows: DataFrame) -> DataFrame:
-    """Add the structs `measures`, in powers of ten, and `oddities`, which are true or false."""
-    jumps = []
-    for name in FIGURES:
-        size, low, high = _magnitude(F.col(name)), F.col(f"{name}_low"), F.col(f"{name}_high")
-        jumps.append((size - F.least(F.greatest(size, low), high)).alias(f"{name}_jump"))
-    views, likes, subscribers = (_magnitude(F.col(name)) for name in COUNT_COLUMNS)
-    ratios = [(likes - views).alias("likes_to_views"), (views - subscribers).alias("views_to_subscribers")]
-    numeric_texts = [F.col(name).rlike(DECIMAL).alias(f"numeric_{name}") for name in TEXTS]
-    lost_counts = [F.col(name).isNull().alias(f"null_{name}") for name in COUNT_COLUMNS]
-    return rows.join(_neighbouring_ranges(rows), list(LISTING_KEY), "left").select(
-        *rows.columns,
-        F.struct(*ratios, *jumps).alias("measures"),
-        F.struct(*numeric_texts, *lost_counts).alias("oddities"),
+def _listings(sized: DataFrame) -> DataFrame:
+    """Per video and day: its sizes and oddities, and the range of each size on the days around."""
+    listings = (
+        sized.where(present(*LISTING_KEY))
+        .groupBy(*VIDEO_DAY)
+        .agg(
+            *[F.max(f"{name}_size").alias(f"{name}_size") for name in FIGURES],
+            *[F.some(holds.eqNullSafe(True)).alias(name) for name, holds in _oddities().items()],
+        )
     )
+    by_date, ranges = Window.partitionBy("video_hash").orderBy("partition_date"), {}
+    for name in FIGURES:
+        around = [F.lag(f"{name}_size", offset).over(by_date) for offset in NEIGHBOUR_OFFSETS]
+        ranges |= {f"{name}_low": F.least(*around), f"{name}_high": F.greatest(*around)}
+    return listings.withColumns(ranges)
 
 
-def _neighbouring_ranges(rows: DataFrame) -> DataFrame:
-    """Per video and day, the range of each figure on the listings just before and after it."""
-    listings = (
-        rows.where(present(*LISTING_KEY))
-        .groupBy(*LISTING_KEY)
-        .agg(*[F.max(_magnitude(F.col(name))).alias(name) for name in FIGURES])
-    )
-    by_date, ranges = Window.partitionBy(*VIDEO_KEY).orderBy("partition_date"), []
-    offsets = [offset for offset in range(-NEIGHBOURS, NEIGHBOURS + 1) if offset]
-    around = F.array(*[F.lag(F.struct(*FIGURES), offset).over(by_date) for offset in offsets])
+def _measures() -> dict[str, Column]:
+    """Ratios within a row, and how far each figure lies outside its range, in powers of ten."""
+    measures = {
+        "likes_to_views": F.col("likes_size") - F.col("views_size"),
+        "views_to_subscribers": F.col("views_size") - F.col("channel_subscribers_size"),
+    }
     for name in FIGURES:
-        values = F.col("around")[name]
-        ranges += [F.array_min(values).alias(f"{name}_low"), F.array_max(values).alias(f"{name}_high")]
-    return listings.withColumn("around", around).select(*LISTING_KEY, *ranges)
+        nearest_usual = F.least(F.greatest(f"{name}_size", f"{name}_low"), f"{name}_high")
+        measures[f"{name}_jump"] = F.col(f"{name}_size") - nearest_usual
+    return measures
+
+
+def _oddities() -> dict[str, Column]:
+    numeric_texts = {f"numeric_{name}": F.col(name).rlike(DECIMAL) for name in TEXTS}
+    return numeric_texts | {f"null_{name}": F.col(name).isNull() for name in COUNT_COLUMNS}
 
 
 def _magnitude(figure: Column) -> Column:
     """A figure in powers of ten, or null if it is unknown: negative, infinite or NaN."""
-    return F.when((figure >= 0) & (figure < float("inf")), F.log10(figure + 1.0))
+    return F.when((figure >= 0) & (figure < float("inf")), F.log10(figure + 1.0).cast("float"))

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Predictors whose squared correlation is this close to 1 are collinear but for floating-point error.
+# Predictors whose squared correlation is this close to 1 differ only by floating-point error.
 COLLINEAR_TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
 class LikesModel:
-    """ln(1 + likes) = intercept + per_view * ln(1 + views) + per_subscriber * ln(1 + subscribers)."""
+    """ln(1 + likes) as a linear function of ln(1 + views) and ln(1 + subscribers)."""
 
     intercept: float
     per_view: float
@@ -42,7 +42,8 @@ def fit_likes(rows: DataFrame) -> LikesModel | None:
         return None
     per_view = (xy * zz - zy * xz) / determinant
     per_subscriber = (zy * xx - xy * xz) / determinant
-    return LikesModel(mean_y - per_view * mean_x - per_subscriber * mean_z, per_view, per_subscriber)
+    intercept = mean_y - per_view * mean_x - per_subscriber * mean_z
+    return LikesModel(intercept, per_view, per_subscriber)
 
 
 def impute_likes(rows: DataFrame) -> DataFrame:

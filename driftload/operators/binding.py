@@ -5,13 +5,13 @@ fields, so any mix of headers is read in one scan and without a shuffle.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from driftload.functions.aggregates import computed_once
 from driftload.functions.fields import (
     header_names,
     is_record,
@@ -19,12 +19,11 @@ from driftload.functions.fields import (
     parse_text,
     split_fields,
 )
-from driftload.operators.conform import stamp_processed_at
 from driftload.sources.raw_files import RawFiles
 
 
 class Binding(StrEnum):
-    """By position, header names are ignored, so a moved column silently lands in another's place."""
+    """By position the header is ignored, so a moved column silently lands in another's place."""
 
     POSITION = "position"
     NAME = "name"
@@ -42,8 +41,7 @@ def with_header_slots(files: RawFiles, schema: StructType) -> RawFiles:
 def split_records(files: RawFiles, numbered: bool = False) -> DataFrame:
     """The files' records with their `fields`, and with their `line_no` if `numbered`."""
     records = files.lines().where(is_record(F.col("line_text"))) if numbered else files.records()
-    # Behind a generator, the split is never copied into the filters that use its result.
-    return records.withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+    return records.withColumn("fields", computed_once(split_fields(F.col("line_text"))))
 
 
 def bound_text(index: int, binding: Binding) -> Column:
@@ -79,25 +77,12 @@ def read_rows(
     return split_records(files).select(*keep, *bound_values(schema, binding))
 
 
-def read_stamped_rows(
-    dated: RawFiles,
-    schema: StructType,
-    binding: Binding,
-    now: datetime | None = None,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """The records of files that have a `partition_date`, as rows of the published table."""
-    rows = read_rows(dated, schema, binding, [*keep, "partition_date"])
-    return stamp_processed_at(rows.select(*keep, *schema.names, "partition_date"), now)
-
-
 def read_with_corrupt_records(files: RawFiles, schema: StructType) -> DataFrame:
     """Read by position, keeping in `corrupt_record` the line of a record that does not fit."""
-    misfit = (F.size("fields") != len(schema)) | first_unparsable_column(
-        schema, Binding.POSITION
-    ).isNotNull()
+    has_bad_value = first_unparsable_column(schema, Binding.POSITION).isNotNull()
+    is_misfit = (F.size("fields") != len(schema)) | has_bad_value
     return split_records(files).select(
         "file_id",
         *bound_values(schema, Binding.POSITION),
-        F.when(misfit, F.col("line_text")).alias("corrupt_record"),
+        F.when(is_misfit, F.col("line_text")).alias("corrupt_record"),
     )

@@ -2,13 +2,16 @@
 
 After Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps
 grows with the logarithm of a component's size and not with its diameter. A node's neighbours are
-reduced to their minimum by an aggregate, so a hub is never gathered in one task.
+reduced to their minimum by an aggregate and hubs are salted, so none is gathered in one task.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import row_count
+from driftload.operators.skew import ROWS_PER_SALT, hot_keys, join_lookup
 from driftload.scratch import materialize, scratch_folder
 
 
@@ -27,27 +30,30 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         pointers = materialize(pointers.distinct(), folder)
         if spent:
             spent.remove()
-        if _are_stars(pointers):
+        ends = pointers.select(F.posexplode(F.array("node", "root")).alias("end", "name"))
+        unsettled, most_links = _progress(ends)
+        if not unsettled:
             return pointers
-        pointers, spent = _small_star(_large_star(pointers)), folder
+        hubs = hot_keys(ends, ["name"]) if most_links > ROWS_PER_SALT else []
+        pointers, spent = _small_star(_large_star(pointers, hubs), hubs), folder
 
 
-def _large_star(pointers: DataFrame) -> DataFrame:
+def _large_star(pointers: DataFrame, hubs: Sequence[Row]) -> DataFrame:
     """Point each node past its target, at the smallest node that the target points to."""
     onward = pointers.groupBy("node").agg(F.min("root")).toDF("root", "smaller")
-    hops = pointers.join(onward, "root", "left")
+    hops = join_lookup(pointers, onward, ["root"], "left", hubs)
     return hops.select("node", F.coalesce("smaller", "root").alias("root"))
 
 
-def _small_star(pointers: DataFrame) -> DataFrame:
+def _small_star(pointers: DataFrame, hubs: Sequence[Row]) -> DataFrame:
     """Point each node, and its other targets, at its smallest target."""
     smallest = pointers.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return pointers.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root"))
+    joined = join_lookup(pointers, smallest, ["node"], "inner", hubs)
+    return joined.select(moved.alias("node"), F.col("smallest").alias("root"))
 
 
-def _are_stars(pointers: DataFrame) -> bool:
-    """Whether every node that points somewhere does so once and is not pointed at."""
-    ends = pointers.select(F.posexplode(F.array("node", "root")).alias("end", "name"))
-    uses = ends.groupBy("name").agg(F.min("end").alias("end"), row_count().alias("uses"))
-    return uses.where((F.col("end") == 0) & (F.col("uses") > 1)).isEmpty()
+def _progress(ends: DataFrame) -> Row:
+    """How many nodes are not yet a root or a leaf of one, and the most links at any node."""
+    uses = ends.groupBy("name").agg(F.min("end").alias("end"), row_count().alias("links"))
+    return uses.agg(F.count_if((F.col("end") == 0) & (F.col("links") > 1)), F.max("links")).first()

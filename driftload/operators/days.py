@@ -8,4 +8,5 @@ def previous_dates(per_day: DataFrame) -> DataFrame:
     """Each distinct `partition_date` with the one before it, however far back, or null."""
     dates = per_day.agg(F.sort_array(F.collect_set("partition_date")).alias("dates"))
     placed = dates.select("dates", F.posexplode("dates").alias("place", "partition_date"))
-    return placed.select("partition_date", F.get("dates", F.col("place") - 1).alias("previous_date"))
+    previous = F.get("dates", F.col("place") - 1).alias("previous_date")
+    return placed.select("partition_date", previous)

@@ -11,7 +11,7 @@ from driftload.sources.raw_files import RawFiles
 
 
 def find_duplicate_files(files: RawFiles) -> DataFrame:
-    """For each file with records, the earliest upload with the same records and how many share them.
+    """For each file with records, the earliest upload that has the same, and how many have them.
 
     A checksum per file proposes the groups in one scan. Only the lines of proposed copies are then
     shuffled, to confirm that they are equal. If two different files did share a checksum, the

@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import present, row_count
 from driftload.functions.dates import format_ver_date, name_digits, parse_ver_date
-from driftload.functions.payloads import (
-    element_bucket,
-    element_key,
-    event_elements,
-    is_bare_event,
-    parse_event,
-)
+from driftload.functions.payloads import element_bucket, element_key, event_elements, is_bare_event
 from driftload.functions.routing import ENVIRONMENT_BUCKETS, PRODUCTION, TEST, bucket_environment
 
 # The status of an event that starts a load, and of one that cannot.
@@ -28,14 +22,16 @@ DAILY_RUN_TIME = timedelta(hours=6)
 
 def notices(events: DataFrame) -> DataFrame:
     """One row per delivered element that names a bucket and a key. Works on streams too."""
-    elements = F.posexplode(event_elements(parse_event(F.col("payload")))).alias("place", "element")
-    element = F.col("element")
+    elements = F.posexplode(event_elements(F.col("payload"))).alias("place", "element")
+    record_no = (F.col("place") + 1).alias("record_no")
     named = F.struct(
-        element_bucket(element).alias("bucket_name"), element_key(element).alias("object_key")
+        element_bucket(F.col("element")).alias("bucket_name"),
+        element_key(F.col("element")).alias("object_key"),
     )
+    # Behind a generator, the names are not taken from the element a second time for the filter.
     return (
         events.select("event_id", "sent_at", elements)
-        .select("event_id", "sent_at", (F.col("place") + 1).alias("record_no"), F.inline(F.array(named)))
+        .select("event_id", "sent_at", record_no, F.inline(F.array(named)))
         .where(present("bucket_name", "object_key"))
     )
 
@@ -46,12 +42,11 @@ def load_arguments(events: DataFrame) -> DataFrame:
     Only an event's first element counts: its bucket picks the environment and its key the date.
     A bare event, or a key without a date, means the day on which the event was sent.
     """
-    event = F.col("event")
-    first = F.get(event_elements(event), 0)
-    parsed = events.withColumn("event", parse_event(F.col("payload"))).select(
+    payload, first = F.col("payload"), F.get("elements", 0)
+    parsed = events.withColumn("elements", event_elements(payload)).select(
         "event_id",
         format_ver_date(F.col("sent_at")).alias("today"),
-        is_bare_event(event).alias("is_bare"),
+        is_bare_event(payload, F.col("elements")).alias("is_bare"),
         element_bucket(first).alias("bucket_name"),
         element_key(first).alias("object_key"),
     )
@@ -98,10 +93,11 @@ def date_announced_objects(events: DataFrame) -> DataFrame:
 
 def late_arrivals(events: DataFrame, run_time: timedelta = DAILY_RUN_TIME) -> DataFrame:
     """Per bucket and business day, the objects first announced after that day's run."""
+    is_resent = F.min("event_id") < F.max("event_id")
     objects = (
         notices(events)
         .groupBy("bucket_name", "object_key")
-        .agg(F.min("sent_at").alias("arrival"), (F.min("event_id") < F.max("event_id")).alias("resent"))
+        .agg(F.min("sent_at").alias("arrival"), is_resent.alias("resent"))
         .withColumn("digits", name_digits(F.col("object_key")))
         .withColumn("partition_date", parse_ver_date(F.col("digits")))
     )

@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from driftload.control import local_frame
 from driftload.errors import ChangesetError
 from driftload.functions.aggregates import present
+from driftload.operators.skew import join_lookup
 from driftload.schema import VIDEO_KEY, Step, plan_change, source_part
 
+VERDICT_COLUMNS = (
+    "changeset_id bigint, accepted boolean, bad_step bigint, column_list string,"
+    " deleted array<string>"
+)
+
 
 @dataclass(frozen=True)
 class Changeset:
@@ -31,7 +37,9 @@ def read_changesets(requests: DataFrame) -> Iterator[Changeset]:
     ordered = requests.orderBy("changeset_id", "step_no").toLocalIterator()
     for changeset_id, group in groupby(ordered, lambda row: row.changeset_id):
         rows = list(group)
-        steps = [Step(row.change_kind, row.column_name, row.type_name, row.after_column) for row in rows]
+        steps = [
+            Step(row.change_kind, row.column_name, row.type_name, row.after_column) for row in rows
+        ]
         yield Changeset(changeset_id, [row.step_no for row in rows], steps)
 
 
@@ -40,7 +48,7 @@ def impact_plan(requests: DataFrame, rows: DataFrame) -> DataFrame:
 
     One scan of the columns at risk measures the losses of all changesets.
     """
-    source, verdicts, at_risk = source_part(rows.schema), [], set()
+    source, verdicts, at_risk = source_part(rows.schema), [], {()}
     for changeset in read_changesets(requests):
         try:
             change = plan_change(source, changeset.steps)
@@ -48,12 +56,12 @@ def impact_plan(requests: DataFrame, rows: DataFrame) -> DataFrame:
             bad_step = changeset.step_numbers[refusal.step_index]
             verdicts.append((changeset.changeset_id, False, bad_step, None, None))
         else:
-            deleted = tuple(sorted(change.deleted))
+            deleted, column_list = tuple(sorted(change.deleted)), ",".join(change.schema.names)
             at_risk.add(deleted)
-            verdicts.append((changeset.changeset_id, True, None, ",".join(change.schema.names), deleted))
-    columns = "changeset_id bigint, accepted boolean, bad_step bigint, column_list string, deleted array<string>"
-    losses = rows.agg(F.array(*map(_loss, sorted({(), *at_risk}))).alias("losses")).select(F.inline("losses"))
-    return local_frame(rows.sparkSession, verdicts, columns).join(losses, "deleted", "left").drop("deleted")
+            verdicts.append((changeset.changeset_id, True, None, column_list, deleted))
+    losses = rows.agg(F.array(*map(_loss, sorted(at_risk))).alias("losses"))
+    judged = local_frame(rows.sparkSession, verdicts, VERDICT_COLUMNS)
+    return judged.join(losses.select(F.inline("losses")), "deleted", "left").drop("deleted")
 
 
 def earliest_value(column: str) -> Column:
@@ -65,7 +73,7 @@ def earliest_value(column: str) -> Column:
 def backfill_column(rows: DataFrame, column: str, flag: str) -> DataFrame:
     """Fill a column's nulls with the earliest value of the same video, and mark them in `flag`.
 
-    Only rows that can be filled go through the join, where adaptive execution splits a hot video.
+    Only rows that can be filled go through the join, in which a hot video is salted.
     """
     known = (
         rows.where(present(*VIDEO_KEY, "partition_date", column))
@@ -73,7 +81,7 @@ def backfill_column(rows: DataFrame, column: str, flag: str) -> DataFrame:
         .agg(earliest_value(column).alias(column))
     )
     fillable = F.col(column).isNull() & present(*VIDEO_KEY)
-    filled = rows.where(fillable).drop(column).join(known, list(VIDEO_KEY), "left")
+    filled = join_lookup(rows.where(fillable).drop(column), known, VIDEO_KEY)
     others = rows.where(~fillable).withColumn(flag, F.lit(False))
     return others.unionByName(filled.withColumn(flag, present(column)))
 

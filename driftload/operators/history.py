@@ -1,19 +1,16 @@
 """The history of loads: what the table held at any time, and what each rerun changed."""
 
-from __future__ import annotations
-
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.control import Lookup, settle
+from driftload.control import Lookup, distinct_days, is_among, settle
 from driftload.functions.aggregates import greatest_row, present
 from driftload.functions.dates import parse_ver_date, utc_literal
 from driftload.operators.diff import diff_rows
 from driftload.schema import VIDEO_KEY
-from driftload.sources.datasets import read_dataset
 
 # Run ids are not issued in time order; they only break ties.
 RUN_ORDER = ("run_at", "run_id")
@@ -27,15 +24,13 @@ class LoadHistory:
     """The log of runs, and the rows that they wrote under their `run_id`.
 
     Questions are answered on the log first. The runs that it picks become a filter on the rows,
-    so a history stored by run is read only where it is needed.
+    so a history stored by run is read only where it is needed. `is_clustered` says that each run's
+    rows lie together, which spares a shuffle when they are written.
     """
 
     runs: DataFrame
     rows: DataFrame
-
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> LoadHistory:
-        return cls(read_dataset(spark, folder, "job_runs"), read_dataset(spark, folder, "load_rows"))
+    is_clustered: bool = False
 
     @property
     def value_columns(self) -> list[str]:
@@ -80,14 +75,15 @@ def rows_without_deleted_values(history: LoadHistory) -> DataFrame:
         F.transform("absences", lambda last: last.isNull() | (last < place)).alias("_shown"),
     )
     values = [F.when(F.col("_shown")[i], F.col(name)).alias(name) for i, name in enumerate(columns)]
-    return Lookup.of(runs, "run_id").attach_to(history.rows).select("run_id", *values, "partition_date")
+    rows = Lookup.of(runs, "run_id").attach_to(history.rows)
+    return rows.select("run_id", *values, "partition_date")
 
 
 def diff_against_history(history: LoadHistory, published: DataFrame) -> DataFrame:
     """How the published rows differ from those of each date's last good run, on those dates."""
     runs = settle(history.latest_runs().select("partition_date", "run_id"))
     expected = history.rows_of(runs).drop("run_id")
-    return diff_rows(expected, published.join(runs, "partition_date", "left_semi"))
+    return diff_rows(expected, published.where(is_among("partition_date", distinct_days(runs))))
 
 
 def change_feed(history: LoadHistory) -> DataFrame:
@@ -112,7 +108,9 @@ def change_feed(history: LoadHistory) -> DataFrame:
     }
     is_same = figures["old_views"].eqNullSafe(figures["new_views"])
     is_same &= figures["old_likes"].eqNullSafe(figures["new_likes"])
-    kind = F.when(F.every(is_new), "insert").when(F.every(~is_new), "delete").when(~is_same, "update")
+    kind = (
+        F.when(F.every(is_new), "insert").when(F.every(~is_new), "delete").when(~is_same, "update")
+    )
     return (
         Lookup.of(roles, "run_id")
         .attach_to(history.rows.where(present(*VIDEO_KEY)))
@@ -129,9 +127,9 @@ def retention_verdicts(history: LoadHistory, row_counts: DataFrame, cutoff: date
     'orphan' (not in the log), 'running' or 'failed'.
     """
     place = F.struct(*RUN_ORDER)
-    in_force = history.good_runs(cutoff).groupBy("partition_date").agg(F.max(place).alias("in_force"))
-    good = history.good_runs().join(in_force, "partition_date", "left")
-    fates = good.select("run_id", F.when(place < F.col("in_force"), "expired").otherwise("kept").alias("fate"))
+    in_force = history.latest_runs(cutoff).select("partition_date", place.alias("in_force"))
+    fate = F.when(place < F.col("in_force"), "expired").otherwise("kept").alias("fate")
+    fates = history.good_runs().join(in_force, "partition_date", "left").select("run_id", fate)
     verdict = (
         F.when(F.col("run_state").isNull(), "orphan")
         .when(F.col("run_state") == RUNNING, "running")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import present, row_count
 from driftload.operators.components import smallest_connected
+from driftload.operators.skew import join_lookup
 from driftload.schema import VIDEO_KEY
 from driftload.scratch import materialize
 
@@ -21,20 +22,22 @@ def channel_rename_groups(rows: DataFrame) -> DataFrame:
         .select(*clip, "channel_name")
         .distinct()
         .groupBy(*clip)
-        .agg(F.min("channel_name").alias("one"), F.max("channel_name").alias("other"), row_count().alias("names"))
+        .agg(
+            F.min("channel_name").alias("one"),
+            F.max("channel_name").alias("other"),
+            row_count().alias("names"),
+        )
         .where(F.col("names") == 2)
     )
     renamed = smallest_connected(links.select("one", "other")).toDF("channel_name", "group_name")
     sizes = renamed.groupBy("group_name").agg((row_count() + 1).alias("group_size"))
-    return (
-        rows.where(present("channel_name"))
-        .select("channel_name")
-        .distinct()
-        .join(renamed, "channel_name", "left")
-        .withColumn("group_name", F.coalesce("group_name", "channel_name"))
-        .join(sizes, "group_name", "left")
-        .select("channel_name", "group_name", "group_size")
-        .fillna(1, "group_size")
+    first_names = sizes.withColumn("channel_name", F.col("group_name"))
+    grouped = join_lookup(renamed, sizes, ["group_name"], "inner").unionByName(first_names)
+    names = rows.where(present("channel_name")).select("channel_name").distinct()
+    return names.join(grouped, "channel_name", "left").select(
+        "channel_name",
+        F.coalesce("group_name", "channel_name").alias("group_name"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 

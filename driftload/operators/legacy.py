@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions.aggregates import row_count
+from driftload.functions.aggregates import computed_once, row_count
 from driftload.functions.dates import parse_ver_date, ver_date_error
 
 
 def with_partition_date(legacy: DataFrame) -> DataFrame:
     """Add the day that `ver_date` names, or null."""
-    return legacy.withColumn("partition_date", parse_ver_date(F.col("ver_date")))
+    return legacy.withColumn("partition_date", computed_once(parse_ver_date(F.col("ver_date"))))
 
 
 def batch_date_report(legacy: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def with_record_counts(files: RawFiles) -> DataFrame:
 
 def upload_manifest(files: RawFiles) -> DataFrame:
     """Every upload, whether it is the current one of its key, and its records and blank lines."""
-    lines = files.ids_only().lines().select("file_id", is_record(F.col("line_text")).alias("is_record"))
+    lines = files.ids_only().lines().withColumn("is_record", is_record(F.col("line_text")))
     counts = lines.groupBy("file_id").agg(
         F.count_if("is_record").alias("record_count"),
         F.count_if(~F.col("is_record")).alias("blank_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import greatest_row, present, row_count
+from driftload.operators.skew import join_lookup
 from driftload.schema import VIDEO_KEY
 
 LISTING_KEY = ("partition_date", *VIDEO_KEY)
@@ -47,16 +48,24 @@ def latest_figures(sightings: DataFrame) -> DataFrame:
     return merged.withColumn("first_date", F.col("earliest")).drop("earliest")
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str] = LISTING_KEY) -> DataFrame:
-    """Let each source row, one per key, replace the target rows with its key, or be added.
+def upsert(
+    target: DataFrame, source: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Let each key's last source row by `order` replace the target rows with that key, or be added.
 
-    `merge_action` says which happened. Adaptive execution splits a hot key of the target.
+    `merge_action` says which happened. The target's keys ride along in the aggregate that picks
+    the winners, so telling updates from inserts takes no join.
     """
-    key = list(key)
-    kept = target.join(source, key, "left_anti").withColumn("merge_action", F.lit(KEPT))
-    matches = target.select(*key, F.lit(UPDATED).alias("merge_action")).distinct()
-    merged = source.join(matches, key, "left").fillna(INSERTED, "merge_action")
-    return kept.unionByName(merged).select(*target.columns, "merge_action")
+    kept = join_lookup(target, source.select(*key).distinct(), key, "left_anti")
+    target_keys = target.select(*key, F.lit(False).alias("_is_source"))
+    both = source.withColumn("_is_source", F.lit(True)).unionByName(
+        target_keys, allowMissingColumns=True
+    )
+    action = F.when(F.every("_is_source"), INSERTED).otherwise(UPDATED).alias("merge_action")
+    winners = greatest_row(both, key, ["_is_source", *order], action).where("_is_source")
+    return winners.select(*target.columns, "merge_action").unionByName(
+        kept.withColumn("merge_action", F.lit(KEPT))
+    )
 
 
 def _precedence(rows: DataFrame) -> list[str]:

@@ -76,12 +76,11 @@ def volume_anomalies(
     rows: DataFrame, baseline_days: int = 7, low: float = 0.5, high: float = 1.5
 ) -> DataFrame:
     """Judge each calendar day's row count against the median of the loaded days just before it."""
-    counts = settle(
-        rows.where(present("partition_date")).groupBy("partition_date").agg(row_count().alias("record_count"))
-    )
-    span = counts.agg(F.min("partition_date").alias("first"), F.max("partition_date").alias("last"))
+    day = F.col("partition_date")
+    counts = settle(rows.where(day.isNotNull()).groupBy(day).agg(row_count().alias("record_count")))
+    span = counts.agg(F.min(day).alias("first"), F.max(day).alias("last"))
     calendar = span.select(each_day(F.col("first"), F.col("last")).alias("partition_date"))
-    days_after = each_day(F.date_add("partition_date", 1), F.date_add("partition_date", baseline_days))
+    days_after = each_day(F.date_add(day, 1), F.date_add(day, baseline_days))
     baselines = (
         counts.select(days_after.alias("partition_date"), "record_count")
         .groupBy("partition_date")
@@ -110,14 +109,14 @@ def value_drift(rows: DataFrame, columns: Sequence[str] = COUNT_COLUMNS) -> Data
     are compared by total variation distance. Swapped or shifted columns stand out.
     """
     classes = [_magnitude(F.col(name)).alias(name) for name in columns]
+    shares = [F.expr(f"sum(if(magnitude = {one}, rows, 0)) / sum(rows)") for one in MAGNITUDES]
     histograms = settle(
         rows.where(present("partition_date"))
-        .select("partition_date", *classes)
-        .unpivot("partition_date", list(columns), "column_name", "magnitude")
-        .groupBy("partition_date", "column_name", "magnitude")
+        .groupBy("partition_date", *classes)
         .agg(row_count().alias("rows"))
+        .unpivot(["partition_date", "rows"], list(columns), "column_name", "magnitude")
         .groupBy("partition_date", "column_name")
-        .agg(F.array(*[F.expr(f"sum(if(magnitude = {m}, rows, 0)) / sum(rows)") for m in MAGNITUDES]).alias("shares"))
+        .agg(F.array(*shares).alias("shares"))
     )
     earlier = histograms.toDF("previous_date", "column_name", "shares_before")
     gaps = F.zip_with("shares", "shares_before", lambda now, before: F.abs(now - before))
@@ -133,11 +132,11 @@ def value_drift(rows: DataFrame, columns: Sequence[str] = COUNT_COLUMNS) -> Data
 def reconcile(daily: RawFiles, rows: DataFrame) -> DataFrame:
     """Compare each day's row count and summed views between one bucket's files and the table."""
     daily = daily.settled()
-    views_only = StructType([FEED_SCHEMA["views"]])
-    delivered = _control_totals(read_rows(daily, views_only, Binding.NAME, ["partition_date"]), "file")
-    in_files = daily.manifest.select("partition_date").join(delivered, "partition_date", "left").fillna(0)
+    records = read_rows(daily, StructType([FEED_SCHEMA["views"]]), Binding.NAME, ["partition_date"])
+    days = daily.manifest.select("partition_date")
+    in_files = days.join(_control_totals(records, "file"), "partition_date", "left").fillna(0)
     in_table = _control_totals(rows.where(present("partition_date")), "table")
-    agree = (F.col("file_rows") == F.col("table_rows")) & (F.col("file_views") == F.col("table_views"))
+    agree = F.array("file_rows", "file_views") == F.array("table_rows", "table_views")
     outcome = (
         F.when(F.col("file_rows").isNull(), "no_file")
         .when(F.col("table_rows").isNull(), "not_loaded")

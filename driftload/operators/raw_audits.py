@@ -4,18 +4,17 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from driftload.functions.aggregates import row_count
 from driftload.functions.fields import is_unparsable, parse_text
 from driftload.operators.binding import (
     Binding,
-    bound_text,
     first_unparsable_column,
     split_records,
     with_header_slots,
 )
-from driftload.schema import COLUMN_TYPES
+from driftload.schema import COLUMN_TYPES, type_name
 from driftload.sources.raw_files import RawFiles
 
 # The types that an undeclared column is tried as, narrowest first, with the count kept for each.
@@ -42,17 +41,18 @@ def judge_records(files: RawFiles, schema: StructType, numbered: bool = False) -
 
 def unbound_fields(files: RawFiles, schema: StructType) -> DataFrame:
     """Every non-null field that reading by name gives to no declared column."""
-    records = split_records(with_header_slots(files, schema), numbered=True)
+    place = F.col("place")
     return (
-        records.select("file_id", "line_no", "header_names", "fields", _each_unbound_place())
+        split_records(with_header_slots(files, schema), numbered=True)
+        .select("*", F.posexplode("fields").alias("place", "field_text"))
+        .where(~F.array_contains("slots", place + 1) & (F.col("field_text") != ""))
         .select(
             "file_id",
             "line_no",
-            "field_no",
-            F.try_element_at("header_names", "field_no").alias("column_name"),
-            F.try_element_at("fields", "field_no").alias("field_text"),
+            (place + 1).alias("field_no"),
+            F.get("header_names", place).alias("column_name"),
+            "field_text",
         )
-        .where(F.col("field_text") != "")
     )
 
 
@@ -83,8 +83,8 @@ def infer_new_column_types(files: RawFiles, schema: StructType) -> DataFrame:
         .agg(row_count().alias("file_count"))
     )
     fitting = [
-        F.count(parse_text(F.col("text"), COLUMN_TYPES[type_name])).alias(counter)
-        for type_name, counter in CANDIDATE_TYPES.items()
+        F.count(parse_text(F.col("text"), COLUMN_TYPES[candidate])).alias(counter)
+        for candidate, counter in CANDIDATE_TYPES.items()
     ]
     value_counts = (
         split_records(carriers)
@@ -95,8 +95,8 @@ def infer_new_column_types(files: RawFiles, schema: StructType) -> DataFrame:
     )
     values = F.col("value_count")
     fits_all = [
-        F.when((values > 0) & (F.col(counter) == values), type_name)
-        for type_name, counter in CANDIDATE_TYPES.items()
+        F.when((values > 0) & (F.col(counter) == values), candidate)
+        for candidate, counter in CANDIDATE_TYPES.items()
     ]
     counts = file_counts.join(value_counts, "column_name", "left").fillna(0)
     return counts.withColumn("type_name", F.coalesce(*fits_all, F.lit("StringType")))
@@ -104,71 +104,61 @@ def infer_new_column_types(files: RawFiles, schema: StructType) -> DataFrame:
 
 def binding_mismatches(files: RawFiles, schema: StructType) -> DataFrame:
     """Per file and column, the values that a load by position gets right, loses or gets wrong."""
-
-    def outcome(index: int, field: StructField) -> dict[str, Column]:
-        by_position = parse_text(bound_text(index, Binding.POSITION), field.dataType)
-        by_name = parse_text(bound_text(index, Binding.NAME), field.dataType)
-        in_place = F.col("slots")[index] == index + 1
-        return {
-            "same_count": in_place | by_position.eqNullSafe(by_name),
-            "lost_count": by_position.isNull(),
-            "wrong_count": F.lit(True),
-        }
-
-    return _count_outcomes(files, schema, outcome, ["file_id"])
+    placed, named = F.get("fields", "place"), F.get("fields", F.col("slot") - 1)
+    agree = _under_own_type(
+        schema, lambda kind: parse_text(placed, kind).eqNullSafe(parse_text(named, kind))
+    )
+    outcomes = {
+        "same_count": (F.col("slot") == F.col("place") + 1) | agree,
+        "lost_count": _under_own_type(schema, lambda kind: parse_text(placed, kind).isNull()),
+        "wrong_count": F.lit(True),
+    }
+    return _count_outcomes(files, schema, outcomes, ["file_id"])
 
 
 def null_causes(daily: RawFiles, schema: StructType) -> DataFrame:
     """Per daily file and column, why values read null: absent, cut off, empty or unparsable."""
-
-    def outcome(index: int, field: StructField) -> dict[str, Column]:
-        slot, text = F.col("slots")[index], bound_text(index, Binding.NAME)
-        return {
-            "absent_count": slot == 0,
-            "short_count": slot > F.size("fields"),
-            "empty_count": text == "",
-            "unparsable_count": is_unparsable(text, field.dataType),
-            "value_count": F.lit(True),
-        }
-
-    return _count_outcomes(daily, schema, outcome, ["bucket_name", "partition_date"])
-
-
-def _each_unbound_place() -> Column:
-    places = F.sequence(F.lit(1), F.size("fields"))
-    return F.explode(F.array_except(places, "slots")).alias("field_no")
+    text = F.get("fields", F.col("slot") - 1)
+    outcomes = {
+        "absent_count": F.col("slot") == 0,
+        "short_count": text.isNull(),
+        "empty_count": text == "",
+        "unparsable_count": _under_own_type(schema, lambda kind: is_unparsable(text, kind)),
+        "value_count": F.lit(True),
+    }
+    return _count_outcomes(daily, schema, outcomes, ["bucket_name", "partition_date"])
 
 
 def _count_outcomes(
-    files: RawFiles,
-    schema: StructType,
-    outcome: Callable[[int, StructField], Mapping[str, Column]],
-    file_columns: Sequence[str],
+    files: RawFiles, schema: StructType, outcomes: Mapping[str, Column], file_columns: Sequence[str]
 ) -> DataFrame:
-    """Count each record, for each column, under the first outcome whose condition holds.
+    """Count each record, for each declared column, under the first outcome whose condition holds.
 
-    The counts are taken side by side in one aggregate. Only the row per file is then turned into
-    a row per column, so the records are never multiplied.
+    A condition sees the record's `fields`, the column's `place` in the schema, from 0, and its
+    `slot` in the header. Columns are visited in a loop ahead of the partial aggregate, so the
+    generated code stays small enough to be compiled and only counters are shuffled.
     """
     files = with_header_slots(files, schema).settled()
-    verdicts, per_column = [], []
-    for index, field in enumerate(schema):
-        conditions, verdict = outcome(index, field), f"verdict_{index}"
-        first_true = [F.when(holds, number) for number, holds in enumerate(conditions.values())]
-        verdicts.append(F.coalesce(*first_true).alias(verdict))
-        counts = [f"count_if({verdict} = {number}) AS {name}" for number, name in enumerate(conditions)]
-        per_column.append(F.expr(f"struct({', '.join(counts)})"))
+    first_true = [F.when(holds, number) for number, holds in enumerate(outcomes.values())]
+    counts = [F.count_if(F.col("outcome") == no).alias(name) for no, name in enumerate(outcomes)]
     totals = (
         split_records(files)
-        .select("file_id", *verdicts)
-        .groupBy("file_id")
-        .agg(F.array(*per_column).alias("counts"))
+        .select("file_id", "fields", F.posexplode("slots").alias("place", "slot"))
+        .withColumn("outcome", F.coalesce(*first_true))
+        .groupBy("file_id", "place")
+        .agg(*counts)
     )
-    each_column = F.posexplode(F.array(*map(F.lit, schema.names))).alias("index", "column_name")
     return (
-        files.manifest.join(totals, "file_id", "left")
-        .select(*file_columns, "counts", each_column)
-        .withColumn("counts", F.get("counts", "index"))
-        .select(*file_columns, "column_name", "counts.*")
-        .fillna(0)
+        files.manifest.select("*", F.posexplode(F.lit(schema.names)).alias("place", "column_name"))
+        .join(totals, ["file_id", "place"], "left")
+        .select(*file_columns, "column_name", *outcomes)
+        .fillna(0, list(outcomes))
     )
+
+
+def _under_own_type(schema: StructType, condition: Callable[[DataType], Column]) -> Column:
+    """A condition that is evaluated for the type of the declared column at `place`."""
+    type_names = [type_name(field.dataType) for field in schema]
+    own_type = F.get(F.lit(type_names), "place")
+    types = {type_name(field.dataType): field.dataType for field in schema}
+    return F.coalesce(*[F.when(own_type == name, condition(kind)) for name, kind in types.items()])

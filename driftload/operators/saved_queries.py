@@ -40,8 +40,8 @@ def top_by_views(rows: DataFrame, count: int = TOP_COUNT) -> DataFrame:
 
 def peak_views(rows: DataFrame, *groups: str) -> DataFrame:
     """Each video's greatest views, within each group if any are named."""
-    counted = rows.where(present(*VIDEO_KEY, "views"))
-    return counted.groupBy(*groups, "video_title", "channel_name").agg(F.max("views").alias("views"))
+    videos = rows.where(present(*VIDEO_KEY, "views")).groupBy(*groups, *VIDEO_KEY)
+    return videos.agg(F.max("views").alias("views"))
 
 
 def top_videos(rows: DataFrame, count: int = TOP_COUNT) -> DataFrame:
@@ -49,8 +49,12 @@ def top_videos(rows: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     leaders = peak_views(rows).orderBy(*most_viewed_first()).limit(count)
     # Flipping the bits reverses the order of the views and, unlike negation, cannot overflow.
     entry = F.struct(F.bitwise_not("views").alias("order"), "video_title", "channel_name", "views")
-    placed = leaders.agg(F.sort_array(F.collect_list(entry)).alias("list")).select(F.posexplode("list"))
-    return placed.select((F.col("pos") + 1).alias("rank_no"), "col.*").drop("order")
+    return (
+        leaders.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .select(F.posexplode("entries").alias("place", "entry"))
+        .select((F.col("place") + 1).alias("rank_no"), "entry.*")
+        .drop("order")
+    )
 
 
 def top_videos_per_date_category(rows: DataFrame, count: int = TOP_COUNT) -> DataFrame:

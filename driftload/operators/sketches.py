@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import present
@@ -57,16 +57,21 @@ def column_quantiles(
     A KLL sketch keeps 64-bit values as they are, where `percentile_approx` would pass them through
     a double, so every estimate is a value that occurs.
     """
-    sketches = (
-        rows.unpivot("partition_date", list(columns), "column_name", "value")
-        .where(present("value"))
-        .groupBy("partition_date", "column_name")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.kll_sketch_agg_bigint("value", KLL_SIZE).alias("sketch"),
+    ranks = F.lit([level / 100 for level in percent_levels])
+
+    def summary(name: str) -> Column:
+        estimates = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint(name, KLL_SIZE), ranks)
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(name).alias("value_count"),
+            F.when(F.count(name) > 0, estimates).alias("estimates"),
         )
+
+    level = F.get(F.lit(list(percent_levels)), "place").alias("percent_level")
+    return (
+        rows.groupBy("partition_date")
+        .agg(F.array(*map(summary, columns)).alias("summaries"))
+        .select("partition_date", F.inline("summaries"))
+        .select("*", F.posexplode("estimates").alias("place", "estimate"))
+        .select("partition_date", "column_name", level, "value_count", "estimate")
     )
-    ranks = F.lit([level / 100 for level in percent_levels])
-    by_level = F.map_from_arrays(F.lit(list(percent_levels)), F.kll_sketch_get_quantile_bigint("sketch", ranks))
-    estimates = sketches.select("*", F.explode(by_level).alias("percent_level", "estimate"))
-    return estimates.select("partition_date", "column_name", "percent_level", "value_count", "estimate")

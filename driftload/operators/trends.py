@@ -35,12 +35,12 @@ def daily_view_growth(rows: DataFrame) -> DataFrame:
 
 def daily_video_churn(rows: DataFrame) -> DataFrame:
     """The videos that entered, stayed in, returned to and left the feed since the previous load."""
-    last_seen = F.lag("partition_date").over(Window.partitionBy(*VIDEO_KEY).orderBy("partition_date"))
+    by_date = Window.partitionBy(*VIDEO_KEY).orderBy("partition_date")
     moves = settle(
         rows.where(present(*VIDEO_DAY))
         .select(*VIDEO_DAY)
         .distinct()
-        .withColumn("last_seen", last_seen)
+        .withColumn("last_seen", F.lag("partition_date").over(by_date))
         .groupBy("partition_date", "last_seen")
         .agg(row_count().alias("videos"))
     )
@@ -57,9 +57,9 @@ def daily_video_churn(rows: DataFrame) -> DataFrame:
     listed = moves.groupBy(F.col("partition_date").alias("previous_date")).agg(
         F.sum("videos").alias("listed_before")
     )
-    left_count = F.zeroifnull("listed_before") - F.col("stayed_count")
+    left_count = (F.zeroifnull("listed_before") - F.col("stayed_count")).alias("left_count")
     return per_day.join(listed, "previous_date", "left").select(
-        "partition_date", "new_count", "stayed_count", "returned_count", left_count.alias("left_count")
+        "partition_date", "new_count", "stayed_count", "returned_count", left_count
     )
 
 

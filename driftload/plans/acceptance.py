@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftload.functions.routing import TEST
 from driftload.operators.binding import Binding
 from driftload.operators.conform import conform
 from driftload.operators.diff import MISSING, UNEXPECTED, diff_rows
-from driftload.functions.routing import TEST
 from driftload.plans.daily_load import LoadOptions, run_daily_load
 from driftload.sinks.warehouse import DATABASE, Warehouse
 
@@ -56,12 +56,10 @@ def run_acceptance_check(
 
     It writes to the test database whatever the locations are called.
     """
-    options = LoadOptions(binding, allow_empty=True)
-    load = run_daily_load(
-        spark, input_location, output_location, ver_date, options, database=database, environment=TEST
-    )
-    actual = load.table.read()
-    table = Warehouse(spark, output_location, database, TEST).table(DIFFERENCES_TABLE, partition_by=None)
+    locations, options = (input_location, output_location), LoadOptions(binding, allow_empty=True)
+    load = run_daily_load(spark, *locations, ver_date, options, database=database, environment=TEST)
+    actual, warehouse = load.table.read(), Warehouse(spark, output_location, database, TEST)
+    table = warehouse.table(DIFFERENCES_TABLE, partition_by=None)
     table.replace(diff_rows(type_expected_rows(expected, actual.schema, load.day), actual))
     differences = table.read()
     totals = dict(differences.groupBy("side").agg(F.sum("row_count")).collect())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.control import local_frame, settle
+from driftload.control import is_among, local_frame, settle
 from driftload.errors import VerificationError
 from driftload.functions.aggregates import multiset_hash, row_count
 from driftload.sinks.table import PartitionValue, PublishedTable
@@ -26,9 +26,13 @@ def compact(table: PublishedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFr
             slices[day.partition_date] = needed
     if slices:
         _rewrite(table, slices, rows_per_file)
-    earlier = before.select(F.col("partition_date").alias("day"), F.col("files").alias("files_before"))
-    report = _file_layout(table).join(earlier, F.col("partition_date").eqNullSafe(F.col("day")))
-    return settle(report.select("partition_date", "record_count", "files_before", F.col("files").alias("files_after")))
+    earlier = before.select("partition_date", "files").toDF("day", "files_before")
+    return settle(
+        _file_layout(table)
+        .withColumnRenamed("files", "files_after")
+        .join(earlier, F.col("partition_date").eqNullSafe(F.col("day")))
+        .select("partition_date", "record_count", "files_before", "files_after")
+    )
 
 
 def _rewrite(table: PublishedTable, slices: dict[PartitionValue, int], rows_per_file: int) -> None:
@@ -37,8 +41,9 @@ def _rewrite(table: PublishedTable, slices: dict[PartitionValue, int], rows_per_
     A row's slice follows from where it lies and not from its values: equal rows spread evenly,
     and a retried task makes the same choice.
     """
-    rewritten = table.in_partitions(slices)
-    counts = local_frame(table.spark, slices.items(), "_day date, _slices bigint")
+    rewritten = is_among("partition_date", slices)
+    # One row per date, so the calendar bounds the broadcast.
+    counts = F.broadcast(local_frame(table.spark, slices.items(), "_day date, _slices bigint"))
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     tasks = max(sum(slices.values()) - len(slices), table.spark.sparkContext.defaultParallelism)
     sliced = (

@@ -83,12 +83,12 @@ def load_day(
     schema, table = warehouse.declared_schema(), warehouse.table()
     if options.accumulate and table.exists():
         verify_columns(table, schema)
-    rows = stamp_processed_at(stamp_partition_date(read_rows(daily, schema, options.binding), day), now)
-    staged = table.stage(rows, rebalance=False)
+    rows = stamp_partition_date(read_rows(daily, schema, options.binding), day)
+    staged = table.stage(stamp_processed_at(rows, now), rebalance=False)
     if not staged.row_count and not options.allow_empty:
         staged.discard()
         raise EmptyLoadError(f"{file.object_key} has no records")
-    notes = {"last_load": {"day": day.isoformat(), "file_id": file.file_id, "records": staged.row_count}}
+    notes = {"last_load": {"day": str(day), "file_id": file.file_id, "records": staged.row_count}}
     if options.accumulate:
         table.replace_partitions(staged, [day], notes)
     else:

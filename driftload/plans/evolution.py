@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from driftload.control import local_frame
 from driftload.errors import ChangesetError
-from driftload.operators.binding import Binding, read_stamped_rows
 from driftload.operators.evolution import read_changesets
+from driftload.plans.staging import stage_files
 from driftload.schema import SchemaChange, Step, plan_change, source_part, with_metadata
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import Warehouse
@@ -32,6 +32,16 @@ def evolve_table(table: PublishedTable, steps: Sequence[Step]) -> SchemaChange:
     return change
 
 
+def evolve_feed(warehouse: Warehouse, steps: Sequence[Step]) -> SchemaChange:
+    """Change the feed table and the declared schema, so that days can go on accumulating.
+
+    If the job stops between the two, loads are refused until `release_change` makes them agree.
+    """
+    change = evolve_table(warehouse.feed_table(), steps)
+    warehouse.declare_schema(change.schema)
+    return change
+
+
 def rebuild_from_raw(
     daily: RawFiles, warehouse: Warehouse, steps: Sequence[Step], now: datetime | None = None
 ) -> PublishedTable:
@@ -40,7 +50,7 @@ def rebuild_from_raw(
     The declaration changes last: if the load fails, it still matches the table.
     """
     change, table = plan_change(warehouse.declared_schema(), steps), warehouse.table()
-    table.replace(read_stamped_rows(daily, change.schema, Binding.NAME, now))
+    table.replace(stage_files(daily, table, change.schema, now=now))
     warehouse.declare_schema(change.schema)
     return table
 
@@ -74,8 +84,9 @@ def changeset_log(table: PublishedTable) -> DataFrame:
     """Each replayed changeset: why it was refused, or what it added, and the schema after it."""
     rows, version = [], 0
     for entry in table.notes().get("changesets", []):
-        version += entry["refusal"] is None
-        rows.append((entry["changeset_id"], entry["refusal"], entry["added"], version, entry["columns"]))
+        refusal = entry["refusal"]
+        version += refusal is None
+        rows.append((entry["changeset_id"], refusal, entry["added"], version, entry["columns"]))
     columns = (
         "changeset_id bigint, refusal string, added array<string>,"
         " schema_version int, source_columns array<string>"

@@ -18,13 +18,15 @@ RUN_LOG_TABLE = "load_history_runs"
 
 def store_history(history: LoadHistory, warehouse: Warehouse) -> None:
     """Publish the log and the rows, with a partition per run to read or drop it by itself."""
-    warehouse.table(HISTORY_TABLE, partition_by="run_id").replace_partitions(history.rows)
-    warehouse.table(RUN_LOG_TABLE, partition_by=None).replace(history.runs)
+    rows = warehouse.table(HISTORY_TABLE, partition_by="run_id")
+    rows.replace_partitions(rows.stage(history.rows, rebalance=not history.is_clustered))
+    runs = warehouse.table(RUN_LOG_TABLE, partition_by=None)
+    runs.replace(runs.stage(history.runs, rebalance=False))
 
 
 def stored_history(warehouse: Warehouse) -> LoadHistory:
     runs = settle(warehouse.table(RUN_LOG_TABLE).read())
-    return LoadHistory(runs, warehouse.table(HISTORY_TABLE).read())
+    return LoadHistory(runs, warehouse.table(HISTORY_TABLE).read(), is_clustered=True)
 
 
 def restore_table(
@@ -37,9 +39,10 @@ def restore_table(
     """
     runs = settle(history.latest_runs(moment).select("partition_date", "run_id"))
     wanted, held = dict(runs.collect()), _held_runs(table)
-    changed = {day for day in wanted.keys() | held.keys() if day not in wanted or wanted[day] != held.get(day)}
+    changed = {day for day, _ in wanted.items() ^ held.items()}
     restored = with_ids(runs, "run_id", [wanted[day] for day in changed & wanted.keys()])
-    table.replace_partitions(history.rows_of(restored), cleared=changed)
+    staged = table.stage(history.rows_of(restored), rebalance=not history.is_clustered)
+    table.replace_partitions(staged, cleared=changed)
     return changed & {*held, *table.partitions()}
 
 
@@ -57,13 +60,15 @@ def write_under_own_versions(history: LoadHistory, table: PublishedTable) -> Non
         versions[lacking][run.partition_date] = run.run_id
     for lacking, run_ids in versions.items():
         rows = history.rows_of(with_ids(runs, "run_id", list(run_ids.values())))
-        table.replace_partitions(rows.drop(*lacking), cleared=run_ids)
+        staged = table.stage(rows.drop(*lacking), rebalance=not history.is_clustered)
+        table.replace_partitions(staged, cleared=run_ids)
 
 
 def expire_loads(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     """Drop the runs that no read from `cutoff` on can need from the stored history.
 
-    Whole partitions are dropped and no row is rewritten. Returns every run's verdict and counts.
+    Whole partitions are dropped and no row is rewritten; the table then lists their folders as
+    unused, for the storage's clean-up. Returns every run's verdict and counts.
     """
     history, table = stored_history(warehouse), warehouse.table(HISTORY_TABLE)
     verdicts = settle(retention_verdicts(history, _rows_per_run(table, "rows_before"), cutoff))
@@ -77,7 +82,8 @@ def _held_runs(table: PublishedTable) -> dict[PartitionValue, int | None]:
     if not table.exists():
         return {}
     is_one_run = (F.min("run_id") == F.max("run_id")) & (F.count("run_id") == row_count())
-    return dict(table.read().groupBy("partition_date").agg(F.when(is_one_run, F.min("run_id"))).collect())
+    held = table.read().groupBy("partition_date").agg(F.when(is_one_run, F.min("run_id")))
+    return dict(held.collect())
 
 
 def _rows_per_run(table: PublishedTable, name: str) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftload.control import is_among
 from driftload.errors import VerificationError
 from driftload.operators.conform import conform
 from driftload.operators.legacy import batch_date_report, with_partition_date
@@ -22,14 +23,16 @@ class MigrationReport:
     quarantined_count: int
 
 
-def migrate_legacy(legacy: DataFrame, live: PublishedTable, quarantine: PublishedTable) -> MigrationReport:
+def migrate_legacy(
+    legacy: DataFrame, live: PublishedTable, quarantine: PublishedTable
+) -> MigrationReport:
     """Add the legacy days that the live table lacks, and quarantine rows with a bad batch date.
 
     Where both tables have a day the live one wins, so migrating again adds nothing. Nothing is
     published unless every legacy row is accounted for.
     """
     live_days = {day for day in live.partitions() if day is not None}
-    is_live, is_undated = live.in_partitions(live_days), F.col("partition_date").isNull()
+    is_live, is_undated = is_among("partition_date", live_days), F.col("partition_date").isNull()
     rows = F.col("row_count")
     totals = batch_date_report(legacy).agg(F.sum(rows), F.sum(F.when(is_live, rows))).first()
     total, skipped = (count or 0 for count in totals)

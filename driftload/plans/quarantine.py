@@ -24,17 +24,26 @@ class SplitRecords:
 def quarantine_malformed(files: RawFiles, warehouse: Warehouse) -> SplitRecords:
     """Publish clean records typed, and the others with their place, their line and their fault.
 
-    Each table is written straight from its own scan, which costs less than storing every line once
-    more or shuffling it.
+    Every line is parsed once: a single write sorts the records into two folders. The large one
+    becomes the clean table where it lies, and the small one is gathered into the quarantine.
     """
     schema, is_clean = warehouse.declared_schema(), F.col("reason").isNull()
-    judged = judge_records(files, schema, numbered=True)
-    typed = judged.where(is_clean).select("file_id", "line_no", *bound_values(schema, Binding.NAME))
-    faults = judged.where(~is_clean).select("file_id", "line_no", "line_text", "reason", "column_name")
+    judged = judge_records(files, schema, numbered=True).select(
+        "file_id",
+        "line_no",
+        *bound_values(schema, Binding.NAME),
+        F.when(~is_clean, F.struct("line_text", "reason", "column_name")).alias("_fault"),
+        is_clean.alias("_is_clean"),
+    )
     clean = warehouse.table(CLEAN_TABLE, partition_by=None)
-    clean.replace(clean.stage(typed, rebalance=False))
     quarantine = warehouse.table(QUARANTINE_TABLE, partition_by=None)
-    quarantine.replace(faults)
+    folder = clean.folder.new_folder("write")
+    with folder.removed_on_failure():
+        judged.write.partitionBy("_is_clean").parquet(str(folder), compression="snappy")
+        written = warehouse.spark.read.schema(judged.schema).parquet(str(folder))
+        faults = written.where(~F.col("_is_clean")).select("file_id", "line_no", "_fault.*")
+        quarantine.replace(faults)
+    clean.adopt(f"{folder}/_is_clean=true", written.drop("_fault", "_is_clean").schema)
     return SplitRecords(clean, quarantine)
 
 

@@ -10,10 +10,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.control import settle, with_ids
+from driftload.control import distinct_days, is_among, settle, with_ids
 from driftload.functions.aggregates import row_count
-from driftload.operators.binding import Binding, read_stamped_rows, with_header_slots
+from driftload.operators.binding import with_header_slots
 from driftload.operators.raw_audits import judge_records
+from driftload.plans.staging import stage_files
 from driftload.schema import source_part
 from driftload.sinks.table import Notes, PublishedTable
 from driftload.sources.raw_files import RawFiles
@@ -31,9 +32,9 @@ def reload_days(
     daily = daily.settled()
     days = daily.days()
     if days:
-        rows = read_stamped_rows(daily, source_part(table.schema()), Binding.NAME, now)
-        staged = table.replace_partitions(rows, days, notes)
-        log.info("loaded %d records for %d days into %s", staged.row_count, len(days), table.full_name)
+        staged = stage_files(daily, table, source_part(table.schema()), now=now)
+        table.replace_partitions(staged, days, notes)
+        log.info("read %d records of %d days into %s", staged.row_count, len(days), table.full_name)
     return days
 
 
@@ -42,8 +43,12 @@ def catch_up(daily: RawFiles, table: PublishedTable, now: datetime | None = None
 
     A day is stale if its file was uploaded after its last load. Returns each day's decision.
     """
-    loads = table.read().groupBy("partition_date").agg(
-        row_count().alias("rows_before"), F.max("processed_at").alias("loaded_at")
+    daily = daily.settled()
+    loads = (
+        table.read()
+        .where(is_among("partition_date", daily.days()))
+        .groupBy("partition_date")
+        .agg(row_count().alias("rows_before"), F.max("processed_at").alias("loaded_at"))
     )
     to_the_second = F.col("uploaded_at").cast("string").substr(1, 19)
     uploaded_at = F.replace(to_the_second, F.lit(" "), F.lit("T"))
@@ -55,8 +60,9 @@ def catch_up(daily: RawFiles, table: PublishedTable, now: datetime | None = None
     days = daily.manifest.join(loads, "partition_date", "left").fillna(0, "rows_before")
     days = settle(days.withColumn("decision", decision))
     reload_days(daily.with_manifest(days.where(F.col("decision") != "fresh")), table, now)
-    decisions = days.select("partition_date", "file_id", "decision", "rows_before")
-    return _with_stored_counts(decisions, table, "rows_after")
+    return _with_stored_counts(days, table, "rows_after").select(
+        "partition_date", "file_id", "decision", "rows_before", "rows_after"
+    )
 
 
 def publish_audited(
@@ -68,8 +74,10 @@ def publish_audited(
 ) -> DataFrame:
     """Audit every file first, and reload only the days whose file passes. Returns the verdicts."""
     schema, daily = source_part(table.schema()), daily.settled()
-    counts = judge_records(daily, schema).groupBy("file_id").agg(
-        row_count().alias("record_count"), F.count("reason").alias("malformed_count")
+    counts = (
+        judge_records(daily, schema)
+        .groupBy("file_id")
+        .agg(row_count().alias("record_count"), F.count("reason").alias("malformed_count"))
     )
     records, malformed = F.col("record_count"), F.col("malformed_count")
     lacking = F.array_except(F.lit(list(required_columns)), "header_names")
@@ -86,8 +94,9 @@ def publish_audited(
         .withColumn("verdict", verdict)
     )
     reload_days(daily.with_manifest(audited.where(F.col("verdict") == "published")), table, now)
-    verdicts = audited.select("partition_date", "record_count", "malformed_count", "verdict")
-    return _with_stored_counts(verdicts, table, "stored_count")
+    return _with_stored_counts(audited, table, "stored_count").select(
+        "partition_date", "record_count", "malformed_count", "verdict", "stored_count"
+    )
 
 
 def backfill(
@@ -117,5 +126,6 @@ def backfill(
 
 def _with_stored_counts(days: DataFrame, table: PublishedTable, name: str) -> DataFrame:
     """Add each day's number of rows as the table holds them now."""
-    counts = table.read().groupBy("partition_date").agg(row_count().alias(name))
+    stored = table.read().where(is_among("partition_date", distinct_days(days)))
+    counts = stored.groupBy("partition_date").agg(row_count().alias(name))
     return settle(days.join(counts, "partition_date", "left").fillna(0, name))

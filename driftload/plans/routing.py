@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.routing import PRODUCTION, TEST, bucket_environment
-from driftload.operators.binding import Binding, read_stamped_rows
+from driftload.operators.binding import Binding
+from driftload.plans.staging import stage_files
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.raw_files import RawFiles
@@ -28,15 +29,18 @@ def load_by_environment(
     """
     daily, tables = daily.settled(), {}
     for environment in (PRODUCTION, TEST):
-        own = daily.where(bucket_environment(F.col("bucket_name")) == environment)
+        own = daily.where(bucket_environment(F.col("bucket_name")) == environment).settled()
         target = warehouse.for_environment(environment)
-        rows = read_stamped_rows(own, target.declared_schema(), binding, now, keep)
-        tables[environment] = target.table()
-        tables[environment].replace_partitions(rows, cleared=own.days())
+        table = tables[environment] = target.table()
+        staged = stage_files(own, table, target.declared_schema(), binding, now, keep)
+        table.replace_partitions(staged, cleared=own.days())
     return tables
 
 
 def read_environments(tables: Mapping[str, PublishedTable]) -> DataFrame:
     """The tables together, after an `environment` column. Test may be a schema version ahead."""
-    tagged = [table.read().select(F.lit(name).alias("environment"), "*") for name, table in tables.items()]
+    tagged = [
+        table.read().select(F.lit(environment).alias("environment"), "*")
+        for environment, table in tables.items()
+    ]
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tagged)

@@ -63,8 +63,15 @@ def handle_event(
     try:
         if asked.status_code != STARTED:
             raise DriftloadError("the event is not bare, and its first element names no object")
-        locations = f"{raw_root}/{asked.input_bucket}", f"{output_root}/{asked.output_bucket}"
-        report = run_daily_load(spark, *locations, asked.ver_date, options, now=now, database=database)
+        report = run_daily_load(
+            spark,
+            f"{raw_root}/{asked.input_bucket}",
+            f"{output_root}/{asked.output_bucket}",
+            asked.ver_date,
+            options,
+            now=now,
+            database=database,
+        )
     except DriftloadError as refusal:
         log.warning("the firing at %s failed: %s", now, refusal)
         return Firing(now, error=str(refusal))
@@ -84,8 +91,8 @@ def load_requested_runs(
     Requests are merged per environment and date, and each environment's files are read in one job.
     A request with a bad date or without a file is only entered in the ledger.
     """
-    run = ["environment", "partition_date"]
-    requests = settle(requested_runs(events).withColumn("partition_date", parse_ver_date(F.col("ver_date"))))
+    run, day = ["environment", "partition_date"], parse_ver_date(F.col("ver_date"))
+    requests = settle(requested_runs(events).withColumn("partition_date", day))
     raw_buckets = [buckets.raw for buckets in ENVIRONMENT_BUCKETS.values()]
     daily = files.where(F.col("bucket_name").isin(raw_buckets)).daily()
     daily = daily.with_columns(environment=bucket_environment(F.col("bucket_name")))
@@ -101,8 +108,10 @@ def load_requested_runs(
         .when(F.col("record_count").isNull(), "no_file")
         .otherwise("loaded")
     )
-    entries = requests.join(loaded, run, "left").select(
-        "environment", "ver_date", "event_count", outcome.alias("outcome"), "record_count", "max_views"
+    entries = (
+        requests.join(loaded, run, "left")
+        .withColumn("outcome", outcome)
+        .select("environment", "ver_date", "event_count", "outcome", "record_count", "max_views")
     )
     ledger = warehouse.table(LEDGER_TABLE, partition_by=None)
     ledger.replace(entries)

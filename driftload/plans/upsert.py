@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions.aggregates import greatest_row, present
+from driftload.control import distinct_days, is_among
+from driftload.functions.aggregates import present
 from driftload.operators.binding import Binding, bound_values, split_records, with_header_slots
 from driftload.operators.conform import stamp_processed_at
 from driftload.operators.merging import KEPT, LISTING_KEY, upsert
@@ -32,20 +33,19 @@ def merge_deliveries(
     Records that name no video go to `quarantine`. Only the dates that get a record are rewritten.
     """
     schema, daily = source_part(table.schema()), daily.settled()
-    names_video = present(*VIDEO_KEY)
+    names_video, origin = present(*VIDEO_KEY), ["partition_date", "file_id", "line_no", "line_text"]
     parsed = (
         split_records(with_header_slots(daily, schema), numbered=True)
-        .select(*bound_values(schema, Binding.NAME), "partition_date", "file_id", "line_no", "line_text")
+        .select(*bound_values(schema, Binding.NAME), *origin)
         .withColumn("line_text", F.when(~names_video, F.col("line_text")))
     )
     with materialized(parsed) as records:
-        rejects = records.where(~names_video).select("partition_date", "file_id", "line_no", "line_text")
+        rejects = records.where(~names_video).select(*origin)
         rejected = quarantine.replace_partitions(rejects, cleared=daily.days())
         accepted = records.where(names_video).drop("file_id", "line_text")
-        days = [row[0] for row in accepted.select("partition_date").distinct().collect()]
-        winners = greatest_row(accepted, LISTING_KEY, ["line_no"]).drop("line_no")
-        touched = table.in_partitions(days)
+        touched = is_among("partition_date", distinct_days(accepted))
+        target, source = table.read().where(touched), stamp_processed_at(accepted, now)
         # The table does not declare merge_action, so only this report reads it from the new files.
-        merged = table.replace_partitions(upsert(table.read().where(touched), stamp_processed_at(winners, now)))
+        merged = table.replace_partitions(upsert(target, source, LISTING_KEY, ["line_no"]))
     untouched = table.read().where(~touched).withColumn("merge_action", F.lit(KEPT))
     return MergeReport(untouched.unionByName(merged.read()), rejected.row_count)

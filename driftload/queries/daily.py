@@ -19,8 +19,8 @@ from driftload.queries.workspace import (
     PLAIN_LOAD,
     RAW_BUCKET,
     TEST_BUCKET,
-    listings,
     scratch_warehouse,
+    starting_table,
 )
 from driftload.schema import add_column
 from driftload.sinks.export import export_result, read_export
@@ -58,9 +58,9 @@ ORDER BY views DESC NULLS LAST, video_title NULLS LAST, channel_name NULLS LAST
 
 def table_replace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Replace a loaded day by all the listings. No row of the first load survives."""
-    table = _load(scratch_warehouse(spark), sf_dir, FULL_LISTING)
-    table.replace(listings(spark, sf_dir))
-    return table.read()
+    warehouse = scratch_warehouse(spark)
+    _load(warehouse, sf_dir, FULL_LISTING)
+    return starting_table(warehouse, sf_dir).read()
 
 
 TABLE_REPLACE_SQL = "SELECT * FROM video_stats"
@@ -68,11 +68,12 @@ TABLE_REPLACE_SQL = "SELECT * FROM video_stats"
 
 def scheduled_daily_replace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fire the schedule on three mornings, and return the table that the last success left."""
-    roots = scratch_warehouse(spark)
+    scratch = scratch_warehouse(spark)
+    output_root, database = scratch.location, scratch.database
     for moment in SCHEDULE_FIRINGS:
-        handle_event(spark, {}, sf_dir, roots.location, PLAIN_LOAD, now=moment, database=roots.database)
-    processed = f"{roots.location}/{ENVIRONMENT_BUCKETS[PRODUCTION].processed}"
-    return Warehouse(spark, processed, roots.database).feed_table().read()
+        handle_event(spark, {}, sf_dir, output_root, PLAIN_LOAD, now=moment, database=database)
+    processed = f"{output_root}/{ENVIRONMENT_BUCKETS[PRODUCTION].processed}"
+    return Warehouse(spark, processed, database).feed_table().read()
 
 
 SCHEDULED_DAILY_REPLACE_SQL = f"""
@@ -146,7 +147,8 @@ SELECT environment, bucket_name, {sql.by_position()}, partition_date FROM daily_
 def event_driven_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run every load that the trigger events ask for, and return the ledger of the requests."""
     events, files = read_dataset(spark, sf_dir, "trigger_events"), open_archive(spark, sf_dir)
-    return load_requested_runs(events, files, scratch_warehouse(spark), Binding.POSITION, CLOCK).read()
+    ledger = load_requested_runs(events, files, scratch_warehouse(spark), Binding.POSITION, CLOCK)
+    return ledger.read()
 
 
 EVENT_DRIVEN_LOAD_SQL = f"""

@@ -17,7 +17,8 @@ WITH {sql.EVENTS}
 SELECT event_id, if(environment IS NULL, 500, 200) AS status_code, environment, ver_date,
     input_bucket, output_bucket
 FROM parsed_events LEFT JOIN requests USING (event_id) LEFT JOIN (
-    VALUES ('test', 'ads-test-raw', 'ads-test-processed'), ('production', 'ads-raw', 'ads-processed')
+    VALUES ('test', 'ads-test-raw', 'ads-test-processed'),
+        ('production', 'ads-raw', 'ads-processed')
 ) buckets(environment, input_bucket, output_bucket) USING (environment)"""
 
 

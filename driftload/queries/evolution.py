@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from driftload.errors import ChangesetError
 from driftload.operators.evolution import backfill_column, impact_plan
 from driftload.operators.monitoring import column_inventory
-from driftload.plans.evolution import changeset_log, evolve_table, rebuild_from_raw, replay_changesets
+from driftload.plans.evolution import (
+    changeset_log,
+    evolve_table,
+    rebuild_from_raw,
+    replay_changesets,
+)
 from driftload.queries import sql_terms as sql
 from driftload.queries.workspace import (
     CLOCK,
+    adopted_table,
     listings,
     production_days,
     publish,
     scratch_warehouse,
-    starting_table,
 )
 from driftload.schema import add_column, delete_column
 from driftload.sinks.warehouse import FEED_TABLE
@@ -30,7 +35,7 @@ DELETE_DURATION = delete_column("video_duration_minutes")
 
 def evolve_add_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Add `comment_count` after `likes` to the stored table, and read the table."""
-    table = starting_table(scratch_warehouse(spark), sf_dir)
+    table = adopted_table(spark, sf_dir)
     evolve_table(table, [ADD_COMMENT_COUNT])
     return table.read()
 
@@ -43,7 +48,7 @@ FROM video_stats"""
 
 def evolve_drop_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delete the duration, a column in the middle, from the stored table, and read the table."""
-    table = starting_table(scratch_warehouse(spark), sf_dir)
+    table = adopted_table(spark, sf_dir)
     evolve_table(table, [DELETE_DURATION])
     return table.read()
 
@@ -53,7 +58,7 @@ EVOLVE_DROP_COLUMN_SQL = "SELECT * EXCLUDE video_duration_minutes FROM video_sta
 
 def evolve_changeset(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Submit a changeset that is refused at its second step, then a valid one; read the table."""
-    table = starting_table(scratch_warehouse(spark), sf_dir)
+    table = adopted_table(spark, sf_dir)
     for steps in (
         [delete_column("likes"), add_column("video_category", "StringType")],
         [add_column("region_code", "StringType", after="channel_name"), DELETE_DURATION],
@@ -112,7 +117,7 @@ SELECT {sql.by_name(_REBUILT_TYPES)}, partition_date, {sql.STAMP} FROM productio
 
 
 def changeset_impact_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """For each requested changeset by itself: its validity, its columns and the data it destroys."""
+    """For each requested changeset alone: its validity, its columns and the data it destroys."""
     return impact_plan(read_dataset(spark, sf_dir, "schema_changes"), listings(spark, sf_dir))
 
 
@@ -156,7 +161,7 @@ SELECT changeset_id, false, bad_step, NULL, NULL, NULL FROM ends WHERE bad_step
 
 def changeset_queue_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the whole queue of changesets to the stored table, and list its final columns."""
-    table = starting_table(scratch_warehouse(spark), sf_dir)
+    table = adopted_table(spark, sf_dir)
     replay_changesets(read_dataset(spark, sf_dir, "schema_changes"), table)
     origins = (
         changeset_log(table)

@@ -22,6 +22,7 @@ from driftload.plans.history import (
 )
 from driftload.queries import sql_terms as sql
 from driftload.queries.workspace import listings, scratch_warehouse
+from driftload.sources.datasets import is_clustered, read_dataset
 
 AS_OF_TIMES = (
     datetime(2023, 11, 24),
@@ -36,7 +37,7 @@ EXPIRY_CUTOFF = datetime(2023, 12, 16)
 def read_as_of_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the history, and read from it the fully replaced table as it was at four times."""
     warehouse = scratch_warehouse(spark)
-    store_history(LoadHistory.open(spark, sf_dir), warehouse)
+    store_history(_history(spark, sf_dir), warehouse)
     history = stored_history(warehouse)
     snapshots = [
         replaced_table_as_of(history, moment).select(
@@ -57,7 +58,7 @@ SELECT as_of, run_id, {sql.FEED}, partition_date FROM chosen JOIN load_rows USIN
 
 def rollback_to_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the accumulating table, roll it back to noon on 2023-12-10, and read it."""
-    history, table = LoadHistory.open(spark, sf_dir), scratch_warehouse(spark).table()
+    history, table = _history(spark, sf_dir), scratch_warehouse(spark).table()
     restore_table(history, table)
     restore_table(history, table, ROLLBACK_TIME)
     return table.read()
@@ -74,12 +75,13 @@ SELECT {sql.FEED}, partition_date, run_id FROM chosen JOIN load_rows USING (run_
 def read_across_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each date under the columns that its run had, and read all of them as one table."""
     table = scratch_warehouse(spark).table()
-    write_under_own_versions(LoadHistory.open(spark, sf_dir), table)
+    write_under_own_versions(_history(spark, sf_dir), table)
     return table.read()
 
 
 _OWN_VERSION = ", ".join(
-    f"if(list_contains(source_columns, '{name}'), {name}, NULL) AS {name}" for name in sql.FEED_TYPES
+    f"if(list_contains(source_columns, '{name}'), {name}, NULL) AS {name}"
+    for name in sql.FEED_TYPES
 )
 READ_ACROSS_VERSIONS_SQL = f"""
 WITH {sql.RUNS}
@@ -88,12 +90,13 @@ SELECT {_OWN_VERSION}, partition_date, run_id FROM last_runs JOIN load_rows USIN
 
 def evolve_readd_column(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All good runs' rows, without the values of columns that were deleted at any later time."""
-    return rows_without_deleted_values(LoadHistory.open(spark, sf_dir))
+    return rows_without_deleted_values(_history(spark, sf_dir))
 
 
 _NEVER_DELETED = ", ".join(
     f"""if(turn > (
-        SELECT coalesce(max(turn), 0) FROM good_runs WHERE NOT list_contains(source_columns, '{name}')
+        SELECT coalesce(max(turn), 0) FROM good_runs
+        WHERE NOT list_contains(source_columns, '{name}')
     ), {name}, NULL) AS {name}"""
     for name in sql.FEED_TYPES
 )
@@ -104,7 +107,7 @@ SELECT run_id, {_NEVER_DELETED}, partition_date FROM good_runs JOIN load_rows US
 
 def table_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows by which the published table differs from what the logged runs wrote."""
-    return diff_against_history(LoadHistory.open(spark, sf_dir), listings(spark, sf_dir))
+    return diff_against_history(_history(spark, sf_dir), listings(spark, sf_dir))
 
 
 TABLE_DIFF_SQL = f"""
@@ -117,7 +120,7 @@ published AS (
 
 def load_change_feed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The videos that each rerun inserted, deleted or updated."""
-    return change_feed(LoadHistory.open(spark, sf_dir))
+    return change_feed(_history(spark, sf_dir))
 
 
 LOAD_CHANGE_FEED_SQL = f"""
@@ -143,7 +146,7 @@ WHERE change_kind <> 'update' OR o.views IS DISTINCT FROM n.views
 def expire_old_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the history, drop what no read from 2023-12-16 on needs, and return the verdicts."""
     warehouse = scratch_warehouse(spark)
-    store_history(LoadHistory.open(spark, sf_dir), warehouse)
+    store_history(_history(spark, sf_dir), warehouse)
     return expire_loads(warehouse, EXPIRY_CUTOFF)
 
 
@@ -158,6 +161,12 @@ WITH {sql.RUNS}, replaced AS (
             WHEN run_id NOT IN (SELECT run_id FROM good_runs) THEN 'failed'
             WHEN run_id IN (FROM replaced) THEN 'expired' ELSE 'kept' END AS verdict,
         coalesce(n, 0) AS rows_before
-    FROM job_runs FULL JOIN (SELECT run_id, count(*) AS n FROM load_rows GROUP BY ALL) USING (run_id)
+    FROM job_runs
+    FULL JOIN (SELECT run_id, count(*) AS n FROM load_rows GROUP BY ALL) USING (run_id)
 )
 SELECT *, if(verdict IN ('kept', 'running'), rows_before, 0) AS rows_after FROM verdicts"""
+
+
+def _history(spark: SparkSession, sf_dir: str) -> LoadHistory:
+    runs, rows = (read_dataset(spark, sf_dir, name) for name in ("job_runs", "load_rows"))
+    return LoadHistory(runs, rows, is_clustered(spark, sf_dir, "load_rows", "run_id"))

@@ -79,7 +79,8 @@ WITH cells AS (
     FROM video_stats WHERE partition_date IS NOT NULL
 ), shares AS (
     SELECT partition_date, column_name,
-        CASE WHEN cell IS NULL THEN -1 WHEN cell < 0 THEN 0 ELSE length(cell::VARCHAR) END AS digits,
+        CASE WHEN cell IS NULL THEN -1 WHEN cell < 0 THEN 0 ELSE length(cell::VARCHAR) END
+            AS digits,
         count(*) / sum(count(*)) OVER (PARTITION BY partition_date, column_name) AS part
     FROM cells GROUP BY partition_date, column_name, digits
 ), days AS (

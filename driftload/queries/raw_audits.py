@@ -44,7 +44,8 @@ WITH {sql.RAW}, calendar AS (
     FROM daily LEFT JOIN split_lines USING (file_id) GROUP BY ALL
 )
 SELECT bucket_name, partition_date,
-    CASE object_key[1] WHEN 's' THEN 'primary' WHEN '_' THEN 'fallback' ELSE 'missing' END AS outcome,
+    CASE object_key[1] WHEN 's' THEN 'primary' WHEN '_' THEN 'fallback' ELSE 'missing' END
+        AS outcome,
     file_id, record_count
 FROM calendar LEFT JOIN counted USING (bucket_name, partition_date)"""
 

@@ -29,7 +29,8 @@ def csv_scan_permissive(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 _ANY_UNPARSABLE = " OR ".join(
-    sql.unparsable(f"fields[{place}]", kind) for place, kind in enumerate(sql.FEED_TYPES.values(), 1)
+    sql.unparsable(f"fields[{place}]", kind)
+    for place, kind in enumerate(sql.FEED_TYPES.values(), start=1)
 )
 CSV_SCAN_PERMISSIVE_SQL = f"""
 WITH {sql.RAW}
@@ -50,8 +51,8 @@ def external_parquet_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Register the legacy data as a table where it lies, and read it through that name."""
     warehouse, name = scratch_warehouse(spark), "legacy_videos"
     warehouse.create_database()
-    columns = StructType.fromDDL(DATASET_COLUMNS[name])
-    return register_external_table(spark, warehouse.database, name, dataset_path(sf_dir, name), columns)
+    location, columns = dataset_path(sf_dir, name), StructType.fromDDL(DATASET_COLUMNS[name])
+    return register_external_table(spark, warehouse.database, name, location, columns)
 
 
 EXTERNAL_PARQUET_SCAN_SQL = "SELECT * FROM legacy_videos"
@@ -99,7 +100,8 @@ def stamp_run_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 STAMP_RUN_LINEAGE_SQL = """
-SELECT *, 'run-0001' AS job_run_id, strftime(partition_date, '%Y%m%d') AS ver_date FROM video_stats"""
+SELECT *, 'run-0001' AS job_run_id, strftime(partition_date, '%Y%m%d') AS ver_date
+FROM video_stats"""
 
 
 def parse_ver_date(spark: SparkSession, sf_dir: str) -> DataFrame:

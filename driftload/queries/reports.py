@@ -67,7 +67,8 @@ SELECT * REPLACE (
 
 def channel_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish each channel's daily totals and like rate, and return them."""
-    return publish(summaries.channel_daily_summary(listings(spark, sf_dir)), "channel_daily_summary")
+    totals = summaries.channel_daily_summary(listings(spark, sf_dir))
+    return publish(totals, "channel_daily_summary")
 
 
 CHANNEL_DAILY_SUMMARY_SQL = f"""

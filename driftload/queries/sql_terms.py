@@ -13,7 +13,8 @@ FEED_TYPES = {
 }
 FEED = ", ".join(FEED_TYPES)
 FEED_LIST = str(list(FEED_TYPES))
-FEED_TYPE_NAME = """CASE WHEN column_name IN ('views', 'channel_subscribers', 'likes') THEN 'LongType'
+FEED_TYPE_NAME = """CASE
+    WHEN column_name IN ('views', 'channel_subscribers', 'likes') THEN 'LongType'
     WHEN column_name = 'video_duration_minutes' THEN 'DoubleType' ELSE 'StringType' END"""
 STAMP = "'2024-02-01T06:00:00.000000' AS processed_at"
 

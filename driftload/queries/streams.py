@@ -11,7 +11,12 @@ from driftload.schema import FEED_COLUMNS
 from driftload.sources.archive import open_archive, stream_archive
 from driftload.sources.datasets import stream_dataset
 from driftload.streaming.arrivals import MONTH, count_arrivals
-from driftload.streaming.listings import SHARD, count_rows_by_date, keep_latest_figures, keep_top_videos
+from driftload.streaming.listings import (
+    SHARD,
+    count_rows_by_date,
+    keep_latest_figures,
+    keep_top_videos,
+)
 from driftload.streaming.uploads import follow_corrections, ingest_files, ingest_widening
 
 
@@ -19,7 +24,7 @@ def stream_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each current production upload, as it arrives, under the date in its name."""
     warehouse = scratch_warehouse(spark)
     table, rejects = warehouse.table(), warehouse.table("rejected_files", partition_by=None)
-    current = open_archive(spark, sf_dir).in_bucket(RAW_BUCKET).current()
+    current = open_archive(spark, sf_dir).in_bucket(RAW_BUCKET).current().settled()
     arrivals = stream_archive(spark, sf_dir).among(current)
     ingest_files(arrivals, table, rejects, binding=Binding.POSITION, now=CLOCK)
     return table.read()
@@ -39,7 +44,7 @@ def stream_corrected_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     table, sources = warehouse.table(), warehouse.table("source_files", partition_by=None)
     follow_corrections(stream_archive(spark, sf_dir).in_bucket(RAW_BUCKET), table, sources)
-    return table.read()
+    return table.read().drop("processed_at")
 
 
 STREAM_CORRECTED_FILES_SQL = f"""
@@ -49,7 +54,8 @@ WITH {sql.RAW} SELECT file_id, {sql.by_name()}, partition_date FROM production_r
 def stream_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the daily files, widening the table as headers drift, and list its final columns."""
     table = scratch_warehouse(spark).feed_table()
-    ingest_widening(stream_archive(spark, sf_dir).among(production_days(spark, sf_dir)), table, CLOCK)
+    arrivals = stream_archive(spark, sf_dir).among(production_days(spark, sf_dir).settled())
+    ingest_widening(arrivals, table, CLOCK)
     is_new = (~F.col("column_name").isin(*FEED_COLUMNS)).alias("is_new")
     return column_inventory(table.read()).select(
         "column_name", "type_name", is_new, "value_count", "null_count", "first_date"
@@ -63,7 +69,8 @@ _FEED_VALUE_COUNTS = " UNION ALL ".join(
 STREAM_NEW_COLUMNS_SQL = f"""
 WITH {sql.RAW}, typed AS (SELECT {sql.by_name()}, partition_date FROM production_records),
 carried AS (
-    SELECT DISTINCT file_id, partition_date, names, unnest(names) AS column_name FROM production_days
+    SELECT DISTINCT file_id, partition_date, names, unnest(names) AS column_name
+    FROM production_days
 ), cells AS (
     SELECT column_name, partition_date, fields[list_position(names, column_name)] AS cell
     FROM carried LEFT JOIN split_lines USING (file_id)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftload.control import is_among
 from driftload.operators.binding import Binding
 from driftload.operators.merging import deduplicate
 from driftload.plans.incremental import load_new_uploads
@@ -139,7 +140,7 @@ def legacy_migration(spark: SparkSession, sf_dir: str) -> DataFrame:
     live = starting_table(warehouse, sf_dir)
     quarantine = warehouse.table("undated_legacy_rows", partition_by=None)
     report = migrate_legacy(read_dataset(spark, sf_dir, "legacy_videos"), live, quarantine)
-    return live.read().where(live.in_partitions(report.migrated_days))
+    return live.read().where(is_among("partition_date", report.migrated_days))
 
 
 LEGACY_MIGRATION_SQL = f"""

@@ -12,7 +12,7 @@ from driftload.scratch import scratch_folder
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.archive import open_archive
-from driftload.sources.datasets import read_dataset
+from driftload.sources.datasets import dataset_path, is_clustered, read_dataset
 from driftload.sources.raw_files import RawFiles
 
 CLOCK = datetime(2024, 2, 1, 6)
@@ -38,8 +38,16 @@ def production_days(spark: SparkSession, sf_dir: str) -> RawFiles:
 
 def starting_table(warehouse: Warehouse, sf_dir: str) -> PublishedTable:
     """The listings, published as the warehouse's date-partitioned feed table."""
-    table = warehouse.table()
-    table.replace(listings(warehouse.spark, sf_dir))
+    spark, table = warehouse.spark, warehouse.table()
+    is_scattered = not is_clustered(spark, sf_dir, "video_stats", "partition_date")
+    table.replace(table.stage(listings(spark, sf_dir), rebalance=is_scattered))
+    return table
+
+
+def adopted_table(spark: SparkSession, sf_dir: str) -> PublishedTable:
+    """The listings as a feed table where they lie, for jobs that change columns and no rows."""
+    table = scratch_warehouse(spark).table()
+    table.adopt(dataset_path(sf_dir, "video_stats"), listings(spark, sf_dir).schema)
     return table
 
 

@@ -1,82 +1,34 @@
-"""Published tables: write to a new folder first, and point the catalog at it afterwards.
+"""Published tables: write to a new folder, check it, and point the catalog at it afterwards.
 
-Overwriting Parquet in place loses the old rows when the write dies. Here the name that readers use
-is a view over an ordinary external table. Publishing registers the next external table, with the
-partitions that stay and those just written, and then turns the view to it in one statement. So:
+Overwriting Parquet in place loses the old rows when the write dies. Writing first and registering
+afterwards means that
 
 * a reader sees all of a change or none of it, also across several dates;
 * a job can read the table that it is about to replace, and check its files before they count;
 * adding or deleting a column rewrites no data.
 
-The registration is also saved beside the data. A session whose catalog does not know the table,
-or that follows a crash in mid-publish, registers it again from there. A table has one writer at a
-time.
+Spark does all the reading, writing and pruning. A copy of the catalog entry is saved beside the
+data, so that a session without a metastore, or one that follows a crash in mid-publish, can
+register the table again. A table has one writer at a time.
 """
 
-from __future__ import annotations
-
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from driftload.catalog import quoted_name, quoted_text
-from driftload.errors import DriftloadError, SchemaMismatchError
+from driftload.errors import DriftloadError
 from driftload.filesystem import OwnFolder, Revisions, StoragePath
 from driftload.functions.aggregates import row_count
+from driftload.sinks.registration import NULL_PARTITION, CatalogEntry, Columns, Registration
 
 PartitionValue = date | int | None
 Notes = Mapping[str, Any] | None
 
-# Spark's folder name for a null partition value. An unpartitioned table has only this partition.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# A second, hidden partition column, so that appends can give one date several folders.
-WRITE_COLUMN = "_write"
-
-
-@dataclass(frozen=True)
-class Columns:
-    """Column names with their SQL types, in order.
-
-    Parquet matches columns by name, so a column that takes a deleted column's name would bring the
-    old values back. It is given another name inside the files, listed in `renamed`.
-    """
-
-    types: dict[str, str] = field(default_factory=dict)
-    renamed: dict[str, str] = field(default_factory=dict)
-
-    def stored_name(self, name: str) -> str:
-        return self.renamed.get(name, name)
-
-    def stored_names(self) -> list[str]:
-        return [self.stored_name(name) for name in self.types]
-
-    def stored_ddl(self) -> str:
-        pairs = zip(self.stored_names(), self.types.values(), strict=True)
-        return ", ".join(f"{quoted_name(name)} {sql_type}" for name, sql_type in pairs)
-
-    def for_schema(self, schema: StructType) -> Columns:
-        types = {column.name: column.dataType.simpleString() for column in schema}
-        return Columns(types, {name: to for name, to in self.renamed.items() if name in types})
-
-
-@dataclass(frozen=True)
-class Registration:
-    """What the catalog holds for a table. `writes` lists each partition's write folders."""
-
-    partition_by: str | None
-    columns: Columns = field(default_factory=Columns)
-    writes: dict[str, list[str]] = field(default_factory=dict)
-    names_in_files: list[str] = field(default_factory=list)
-    notes: dict[str, Any] = field(default_factory=dict)
-    external_tables: list[str] = field(default_factory=list)
-    number: int = 0
-
 
 @dataclass(frozen=True)
 class StagedRows:
@@ -111,16 +63,15 @@ class PublishedTable:
         partition_by: str | None,
     ):
         self.spark = spark
-        self.database = database
-        self.name = name
         self.folder = folder
-        self._revisions = Revisions(folder / "_registrations")
+        self._entry = CatalogEntry(spark, database, name, str(folder))
+        self._saved = Revisions(folder / "_registrations")
         self._known = Registration(partition_by)
         self._own_writes: dict[str, OwnFolder] = {}
 
     @property
     def full_name(self) -> str:
-        return quoted_name(self.database, self.name)
+        return self._entry.view
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -138,24 +89,17 @@ class PublishedTable:
     def read_with_files(self) -> DataFrame:
         """The rows, followed by `_metadata`, which says in which file and where each one lies."""
         current = self._existing()
-        stored = self.spark.table(quoted_name(self.database, current.external_tables[0]))
+        stored = self.spark.table(self._entry.external_table(current))
         rows = stored.select(*current.columns.stored_names(), "_metadata")
         return rows.toDF(*current.columns.types, "_metadata")
 
     def partitions(self) -> list[PartitionValue]:
         """The values of the partition column that have rows. No data is read."""
-        current = self._current()
+        current = self._in_own_folders()
         by_date = current.columns.types.get(current.partition_by) == "date"
         parse = date.fromisoformat if by_date else int
         return [None if name == NULL_PARTITION else parse(name) for name in sorted(current.writes)]
 
-    def in_partitions(self, values: Collection[PartitionValue]) -> Column:
-        """A condition, never null, that prunes a read to these partitions."""
-        column = quoted_name(self._current().partition_by)
-        literals = [f"DATE'{v}'" if isinstance(v, date) else str(v) for v in values if v is not None]
-        among = f"{column} IS NOT NULL AND {column} IN ({', '.join(literals)})" if literals else "false"
-        return F.expr(f"{column} IS NULL OR {among}" if None in values else among)
-
     def stage(self, rows: DataFrame, rebalance: bool = True, rows_per_file: int = 0) -> StagedRows:
         """Write rows to a new folder, counting them on the way.
 
@@ -168,12 +112,9 @@ class PublishedTable:
         folder, counted = self.folder.new_folder("write"), Observation()
         arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
         stored = arranged.toDF(*columns.stored_names()).observe(counted, row_count().alias("rows"))
-        try:
+        with folder.removed_on_failure():
             writer = stored.write.option("maxRecordsPerFile", rows_per_file)
             writer.parquet(str(folder), partitionBy=partition_by, compression="snappy")
-        except Exception:
-            folder.remove()
-            raise
         written = counted.get["rows"]
         if partition_by:
             partitions = [name.partition("=")[2] for name in folder.names() if "=" in name]
@@ -186,11 +127,23 @@ class PublishedTable:
         if not current.number:
             self._publish(replace(current, columns=current.columns.for_schema(schema)))
 
+    def adopt(self, location: str, schema: StructType) -> None:
+        """Make existing, unpartitioned Parquet data with these columns the table, without a copy.
+
+        The table can then be read and its columns changed. Its rows can only be replaced whole.
+        """
+        adopted = Registration(
+            self._current().partition_by,
+            Columns().for_schema(schema),
+            adopted=str(StoragePath(self.spark, location)),
+            names_in_files=sorted(schema.names),
+        )
+        self._publish(adopted)
+
     def replace(self, rows: DataFrame | StagedRows, notes: Notes = None) -> StagedRows:
         """Replace all rows, the columns and the notes."""
-        staged, current = self._staged(rows), self._current()
-        emptied = replace(current, columns=staged.columns, writes={}, names_in_files=[], notes={})
-        self._publish(emptied, staged, notes)
+        staged = self._staged(rows)
+        self._publish(Registration(self._current().partition_by), staged, notes)
         return staged
 
     def replace_partitions(
@@ -206,7 +159,7 @@ class PublishedTable:
 
     def append(self, rows: DataFrame | StagedRows, notes: Notes = None) -> StagedRows:
         staged = self._staged(rows)
-        self._publish(self._current(), staged, notes)
+        self._publish(self._in_own_folders(), staged, notes)
         return staged
 
     def drop_partitions(self, values: Iterable[PartitionValue]) -> None:
@@ -217,34 +170,43 @@ class PublishedTable:
         """Change the columns without touching a file. Those in `added` read null on stored rows."""
         current = self._existing()
         columns = current.columns.for_schema(schema)
-        _check_types(current.columns, columns, ignoring=added)
-        reused = {name: f"_{current.number}_{name}" for name in added if name in current.names_in_files}
-        columns = Columns(columns.types, columns.renamed | reused)
-        self._publish(replace(current, columns=columns), notes=notes)
+        current.columns.check_types(columns, ignoring=added)
+        reused = set(added) & set(current.names_in_files)
+        renamed = columns.renamed | {name: f"_{current.number}_{name}" for name in reused}
+        self._publish(replace(current, columns=Columns(columns.types, renamed)), notes=notes)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads, for the storage's clean-up to remove.
 
         Ask only while no job is writing: rows that are being staged are unused too.
         """
-        current = self._current()
-        used = {(write, part) for part, writes in current.writes.items() for write in writes}
-        used_writes, unused = _writes_of(current), []
+        current, unused = self._current(), []
         for write in (name for name in self.folder.names() if name.startswith("write-")):
-            if write not in used_writes:
-                unused.append(f"{self.folder}/{write}")
-                continue
-            for name in (self.folder / write).names():
-                if "=" in name and (write, name.partition("=")[2]) not in used:
-                    unused.append(f"{self.folder}/{write}/{name}")
+            folder = self.folder / write
+            if write in current.write_names():
+                labels = {name: name.partition("=")[2] for name in folder.names() if "=" in name}
+                unused += [
+                    str(folder / name)
+                    for name, label in labels.items()
+                    if write not in current.writes.get(label, [])
+                ]
+            elif not (current.adopted or "").startswith(str(folder)):
+                unused.append(str(folder))
         return unused
 
     def _staged(self, rows: DataFrame | StagedRows) -> StagedRows:
         return rows if isinstance(rows, StagedRows) else self.stage(rows)
 
-    def _without(self, partitions: Iterable[str]) -> Registration:
-        current, gone = self._current(), set(partitions)
-        return replace(current, writes={p: w for p, w in current.writes.items() if p not in gone})
+    def _without(self, labels: Iterable[str]) -> Registration:
+        current, gone = self._in_own_folders(), set(labels)
+        staying = {label: writes for label, writes in current.writes.items() if label not in gone}
+        return replace(current, writes=staying)
+
+    def _in_own_folders(self) -> Registration:
+        current = self._current()
+        if current.adopted:
+            raise DriftloadError(f"{self.full_name} has no partitions until its rows are replaced")
+        return current
 
     def _existing(self) -> Registration:
         current = self._current()
@@ -254,84 +216,50 @@ class PublishedTable:
 
     def _current(self) -> Registration:
         """The newest saved registration, with the catalog brought into line with it."""
-        number = self._revisions.latest_number()
+        number = self._saved.latest_number()
         if number > self._known.number:
-            saved = self._revisions.read(number)
-            latest = Registration(**saved | {"columns": Columns(**saved["columns"])})
-            if not self._is_registered(latest):
-                self._register(latest)
+            latest = Registration.from_json(self._saved.read(number))
+            if not self._entry.shows(latest):
+                self._entry.show(latest)
             self._known = latest
         return self._known
 
-    def _publish(self, base: Registration, staged: StagedRows | None = None, notes: Notes = None) -> None:
-        """Register `base` with the staged rows added. A first write also sets the columns."""
+    def _publish(
+        self, base: Registration, staged: StagedRows | None = None, notes: Notes = None
+    ) -> None:
+        """Register `base`, with the staged rows added."""
         previous = self._known
-        if staged:
-            _check_types(base.columns, staged.columns)
-            write = staged.folder.name
-            base = replace(
-                base,
-                columns=base.columns if base.number else staged.columns,
-                writes=base.writes | {p: [*base.writes.get(p, []), write] for p in staged.partitions},
-                names_in_files=sorted({*base.names_in_files, *staged.columns.types}),
-            )
+        external_name = f"{self._entry.name}__{uuid4().hex[:12]}"
         # The external table before this one is kept, with its files, for reads that have begun.
         published = replace(
-            base,
+            _with_rows(base, staged) if staged else base,
             notes=base.notes | dict(notes or {}),
-            external_tables=[f"{self.name}__{uuid4().hex[:12]}", *previous.external_tables[:1]],
+            external_tables=[external_name, *previous.external_tables[:1]],
             number=previous.number + 1,
         )
-        self._revisions.save(asdict(published), published.number)
-        self._register(published)
+        self._saved.save(asdict(published), published.number)
+        self._entry.show(published)
         self._known = published
         for outdated in previous.external_tables[1:]:
-            self.spark.sql(f"DROP TABLE IF EXISTS {quoted_name(self.database, outdated)}")
-        for write in self._own_writes.keys() - _writes_of(published) - _writes_of(previous):
+            self._entry.forget(outdated)
+        for write in self._own_writes.keys() - published.write_names() - previous.write_names():
             self._own_writes.pop(write).remove()
         if staged:
             self._own_writes[staged.folder.name] = staged.folder
 
-    def _is_registered(self, registration: Registration) -> bool:
-        if not self.spark.catalog.tableExists(self.full_name):
-            return False
-        definition = self.spark.sql(f"SHOW CREATE TABLE {self.full_name}").first()[0]
-        return registration.external_tables[0] in definition
-
-    def _register(self, registration: Registration) -> None:
-        columns, partition_by = registration.columns, registration.partition_by
-        external = quoted_name(self.database, registration.external_tables[0])
-        keys = [quoted_name(name) for name in (partition_by, WRITE_COLUMN) if name]
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {external}"
-            f" ({columns.stored_ddl()}, {quoted_name(WRITE_COLUMN)} string) USING parquet"
-            f" PARTITIONED BY ({', '.join(keys)}) LOCATION {quoted_text(self.folder)}"
-        )
-        clauses = []
-        for partition, writes in registration.writes.items():
-            for write in writes:
-                spec, location = f"{keys[-1]} = '{write}'", f"{self.folder}/{write}"
-                if partition_by:
-                    spec = f"{keys[0]} = '{partition}', {spec}"
-                    location = f"{location}/{partition_by}={partition}"
-                clauses.append(f"PARTITION ({spec}) LOCATION {quoted_text(location)}")
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(clauses)}")
-        shown = [f"{quoted_name(columns.stored_name(n))} AS {quoted_name(n)}" for n in columns.types]
-        verb = "ALTER" if self.spark.catalog.tableExists(self.full_name) else "CREATE"
-        self.spark.sql(f"{verb} VIEW {self.full_name} AS SELECT {', '.join(shown)} FROM {external}")
+
+def _with_rows(base: Registration, staged: StagedRows) -> Registration:
+    """Add the staged folder to its partitions. A first write also sets the columns."""
+    base.columns.check_types(staged.columns)
+    write = staged.folder.name
+    grown = {label: [*base.writes.get(label, []), write] for label in staged.partitions}
+    return replace(
+        base,
+        columns=base.columns if base.number else staged.columns,
+        writes=base.writes | grown,
+        names_in_files=sorted({*base.names_in_files, *staged.columns.types}),
+    )
 
 
 def _label(value: PartitionValue) -> str:
     return NULL_PARTITION if value is None else str(value)
-
-
-def _writes_of(registration: Registration) -> set[str]:
-    return {write for writes in registration.writes.values() for write in writes}
-
-
-def _check_types(declared: Columns, offered: Columns, ignoring: Collection[str] = ()) -> None:
-    """Files may lack declared columns or carry others, but cannot disagree on a type."""
-    for name, sql_type in offered.types.items():
-        if name not in ignoring and declared.types.get(name, sql_type) != sql_type:
-            raise SchemaMismatchError(f"{name} is declared {declared.types[name]}, not {sql_type}")

@@ -66,6 +66,11 @@ class Warehouse:
         table.create_if_absent(with_metadata(self.declared_schema()))
         return table
 
+    def published_tables(self) -> list[PublishedTable]:
+        """Every table at the location. Afterwards SQL finds them all in the session's catalog."""
+        tables = (self.table(name) for name in self.folder.names() if name[0].isalpha())
+        return [table for table in tables if table.exists()]
+
     def declared_schema(self) -> StructType:
         """The source columns that loads into this warehouse read: the feed's, until changed."""
         saved = self._declarations().latest()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from driftload.filesystem import StoragePath
 from driftload.functions.fields import is_record
-from driftload.sources.datasets import dataset_path, read_dataset, stream_dataset
+from driftload.sources.datasets import dataset_path, is_clustered, read_dataset, stream_dataset
 from driftload.sources.raw_files import RawFiles
 
 
@@ -15,7 +15,7 @@ from driftload.sources.raw_files import RawFiles
 class ArchivedLines:
     """Lines in Parquet. They are listed anew for each read, so a stream sees late additions.
 
-    No ids are needed here: the filter that `RawFiles` puts on `file_id` reaches the scan.
+    Reads need no ids here: the filter that `RawFiles` puts on `file_id` reaches the scan.
     """
 
     spark: SparkSession
@@ -27,6 +27,9 @@ class ArchivedLines:
     def records(self, file_ids: list[int] | None) -> DataFrame:
         return self.lines(file_ids).where(is_record(F.col("line_text"))).drop("line_no")
 
+    def keeps_together(self, file_ids: list[int] | None) -> bool:
+        return is_clustered(self.spark, self.folder, "feed_lines", "file_id", file_ids)
+
 
 def is_archive(spark: SparkSession, folder: str) -> bool:
     return StoragePath(spark, dataset_path(folder, "feed_files")).exists()
@@ -37,7 +40,9 @@ def open_archive(spark: SparkSession, folder: str) -> RawFiles:
     return RawFiles(read_dataset(spark, folder, "feed_files"), ArchivedLines(spark, folder))
 
 
-def stream_archive(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> RawFiles:
+def stream_archive(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> RawFiles:
     """The uploads as a stream. An upload's lines must be in the archive before its manifest row."""
     uploads = stream_dataset(spark, folder, "feed_files", files_per_batch)
     return RawFiles(uploads, ArchivedLines(spark, folder))

@@ -38,7 +38,8 @@ class Upload:
 
     @property
     def has_blank_header(self) -> bool:
-        return all(letter <= " " for letter in (self.header_line or "").removeprefix(BYTE_ORDER_MARK))
+        header = (self.header_line or "").removeprefix(BYTE_ORDER_MARK)
+        return all(letter <= " " for letter in header)
 
 
 @dataclass(frozen=True)
@@ -82,6 +83,9 @@ class FolderLines:
             .select("file_id", line_no.alias("line_no"), "line_text")
         )
 
+    def keeps_together(self, file_ids: list[int] | None) -> bool:
+        return True
+
     def _select(self, file_ids: list[int] | None) -> list[Upload]:
         return [self.uploads[one] for one in (self.uploads if file_ids is None else file_ids)]
 
@@ -142,7 +146,7 @@ def _find_uploads(bucket_name: str, entries: list[Listed], prefix: str = "") ->
             yield _upload(bucket_name, key, [entry])
         elif not key.endswith(".csv"):
             yield from _find_uploads(bucket_name, entry.path.listing(), f"{key}/")
-        elif parts := [part for part in entry.path.listing() if _is_data(part) and not part.is_folder]:
+        elif parts := [one for one in filter(_is_data, entry.path.listing()) if not one.is_folder]:
             yield _upload(bucket_name, key, parts)
 
 

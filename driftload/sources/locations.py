@@ -11,7 +11,9 @@ from driftload.sources.csv_folder import open_csv_folder
 from driftload.sources.raw_files import RawFiles
 
 
-def open_bucket(spark: SparkSession, location: str, keys: Collection[str] | None = None) -> RawFiles:
+def open_bucket(
+    spark: SparkSession, location: str, keys: Collection[str] | None = None
+) -> RawFiles:
     """The uploads of one bucket: a folder of CSV files, or `<archive folder>/<bucket name>`.
 
     `keys` names the only objects that the caller needs, which spares a folder its listing.

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.control import Lookup, settle
+from driftload.control import Lookup, distinct_days, settle
 from driftload.functions.aggregates import greatest_row
 from driftload.functions.dates import parse_ver_date, ver_date_of
 
@@ -33,6 +34,9 @@ class LineStore(Protocol):
     def records(self, file_ids: list[int] | None) -> DataFrame:
         """`file_id` and `line_text` of the lines that are not blank."""
 
+    def keeps_together(self, file_ids: list[int] | None) -> bool:
+        """Whether each task of a read gets the lines of only a few files."""
+
 
 @dataclass(frozen=True)
 class RawFiles:
@@ -94,15 +98,21 @@ class RawFiles:
         return self.with_manifest(settle(self.manifest))
 
     def days(self) -> list[date]:
-        """The distinct days of daily files, in order. The calendar bounds their number."""
-        return sorted(row[0] for row in self.manifest.select("partition_date").distinct().collect())
+        """The days of daily files, in order."""
+        return distinct_days(self.manifest)
 
     def lines(self) -> DataFrame:
         """Every line after a header, with its `line_no` and its file's manifest columns."""
-        files = Lookup.of(self.manifest, "file_id")
-        return files.attach_to(self.store.lines(files.ids))
+        return self._lookup.attach_to(self.store.lines(self._lookup.ids))
 
     def records(self) -> DataFrame:
         """Every line that is neither header nor blank, with its file's manifest columns."""
-        files = Lookup.of(self.manifest, "file_id")
-        return files.attach_to(self.store.records(files.ids))
+        return self._lookup.attach_to(self.store.records(self._lookup.ids))
+
+    def come_file_by_file(self) -> bool:
+        """Whether records arrive grouped by file, and so need no shuffle to be written by date."""
+        return self.store.keeps_together(self._lookup.ids)
+
+    @cached_property
+    def _lookup(self) -> Lookup:
+        return Lookup.of(self.manifest, "file_id")

@@ -1 +1 @@
-"""Structured Streaming jobs. Each keeps a published table current and can be stopped at any time."""
+"""Structured Streaming jobs. Each keeps a published table current and can stop at any time."""

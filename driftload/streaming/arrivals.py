@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from driftload.control import distinct_days, is_among, settle
 from driftload.functions.aggregates import row_count
 from driftload.functions.dates import name_digits, parse_ver_date
 from driftload.operators.events import notices
-from driftload.scratch import materialized
-from driftload.session import session_settings
 from driftload.sinks.table import Notes, PublishedTable
 from driftload.streaming.runner import stream_into
 
@@ -50,19 +49,18 @@ def count_arrivals(
     table.create_if_absent(_hourly_counts(new_notices).schema)
 
     def add_counts(batch: DataFrame, notes: Notes) -> None:
-        with materialized(_hourly_counts(batch)) as added:
-            months = [row[0] for row in added.select(MONTH).distinct().collect()]
-            both = table.read().where(table.in_partitions(months)).unionByName(added)
-            totals = both.groupBy(*WINDOW_KEY, MONTH).agg(*[F.sum(name).alias(name) for name in COUNTS])
-            table.replace_partitions(totals, notes=notes)
+        added = settle(_hourly_counts(batch))
+        stored = table.read().where(is_among(MONTH, distinct_days(added, MONTH)))
+        sums = [F.sum(name).alias(name) for name in COUNTS]
+        totals = stored.unionByName(added).groupBy(*WINDOW_KEY, MONTH).agg(*sums)
+        table.replace_partitions(totals, notes=notes)
 
-    with session_settings(events.sparkSession, LARGE_STATE):
-        return stream_into(new_notices, table, add_counts, interval, output_mode="update")
+    return stream_into(new_notices, table, add_counts, interval, "update", LARGE_STATE)
 
 
 def _hourly_counts(announced: DataFrame) -> DataFrame:
-    digits = F.col("digits")
-    counts = announced.groupBy(F.window("sent_at", "1 hour").start.alias("window_start"), "bucket_name").agg(
+    digits, hour = F.col("digits"), F.window("sent_at", "1 hour").start.alias("window_start")
+    counts = announced.groupBy(hour, "bucket_name").agg(
         row_count().alias("notice_count"),
         F.count_if(digits.isNull()).alias("undated_count"),
         F.count_if(digits.isNotNull() & parse_ver_date(digits).isNull()).alias("bad_date_count"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from driftload.control import is_among
 from driftload.functions.aggregates import row_count
 from driftload.operators.merging import as_sightings, latest_figures
 from driftload.operators.saved_queries import TOP_COUNT, top_videos
@@ -15,19 +16,21 @@ from driftload.streaming.runner import stream_into
 TOP_LIST_COLUMNS = "rank_no int, video_title string, channel_name string, views bigint"
 # The partition column of the table of latest figures, and its number of values.
 SHARD, SHARD_COUNT = "shard", 16
+# Every state partition writes checkpoint files in every batch. A row per date needs but few.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 
 def count_rows_by_date(
     listings: DataFrame, table: PublishedTable, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each date's row count and the times of its first and last load. State: a row per date."""
+    """Keep each date's row count and the times of its first and last load."""
     counts = listings.groupBy("partition_date").agg(
         row_count().alias("record_count"),
         F.min("processed_at").alias("first_processed_at"),
         F.max("processed_at").alias("last_processed_at"),
     )
     table.create_if_absent(counts.schema)
-    return stream_into(counts, table, table.replace, interval, output_mode="complete")
+    return stream_into(counts, table, table.replace, interval, "complete", SMALL_STATE)
 
 
 def keep_top_videos(
@@ -36,15 +39,18 @@ def keep_top_videos(
     """Keep the list of the videos with the greatest views ever reported.
 
     A peak never falls, so a video off the list can only return through a new row. The stored list
-    is therefore all the state there is, however many videos pass by.
+    is therefore all the state there is, and rows below a full list's last place are not shuffled.
     """
     table.create_if_absent(StructType.fromDDL(TOP_LIST_COLUMNS))
 
     def merge(batch: DataFrame, notes: Notes) -> None:
         leaders = table.read().drop("rank_no")
-        table.replace(top_videos(leaders.unionByName(batch.select(*leaders.columns)), count), notes)
+        if last := table.read().where(F.col("rank_no") == count).first():
+            batch = batch.where(F.col("views") >= last.views)
+        staged = table.stage(top_videos(leaders.unionByName(batch), count), rebalance=False)
+        table.replace(staged, notes)
 
-    return stream_into(listings, table, merge, interval)
+    return stream_into(listings.select(*VIDEO_KEY, "views"), table, merge, interval)
 
 
 def keep_latest_figures(
@@ -55,13 +61,15 @@ def keep_latest_figures(
     A video's shard is a hash of its channel and title, so the largest channel spreads over all of
     them. A batch rewrites the shards that it touches, each by as many tasks as its size calls for.
     """
-    shard = F.pmod(F.xxhash64(*VIDEO_KEY), F.lit(SHARD_COUNT))
-    sightings = as_sightings(listings).withColumn(SHARD, shard)
+    video_shard = F.pmod(F.xxhash64(*VIDEO_KEY), F.lit(SHARD_COUNT))
+    sightings = as_sightings(listings).withColumn(SHARD, video_shard)
     table.create_if_absent(sightings.schema)
 
     def merge(batch: DataFrame, notes: Notes) -> None:
-        touched = [row[0] for row in batch.select(SHARD).distinct().collect()]
-        stored = table.read().where(table.in_partitions(touched))
+        stored = table.read()
+        if table.partitions():
+            touched = [shard for (shard,) in batch.select(SHARD).distinct().collect()]
+            stored = stored.where(is_among(SHARD, touched))
         table.replace_partitions(latest_figures(stored.unionByName(batch)), notes=notes)
 
     return stream_into(sightings, table, merge, interval)

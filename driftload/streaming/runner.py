@@ -1,10 +1,11 @@
 """Run a stream into a published table, applying each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from driftload.session import session_settings
 from driftload.sinks.table import Notes, PublishedTable
 
 BatchHandler = Callable[[DataFrame, Notes], None]
@@ -16,6 +17,7 @@ def stream_into(
     apply_batch: BatchHandler,
     interval: str | None = None,
     output_mode: str = "append",
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch to `apply_batch`, with the notes that its last publish must carry.
 
@@ -24,7 +26,8 @@ def stream_into(
     table's folder, as one is of no use without the other.
 
     Without `interval` the call returns once all input that is there has been processed. With one,
-    such as '1 minute', it returns at once and the query keeps running.
+    such as '1 minute', it returns at once and the query keeps running. `settings` are SQL settings
+    for this query alone.
     """
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
@@ -35,13 +38,14 @@ def stream_into(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(apply_once)
         .outputMode(output_mode)
         .option("checkpointLocation", str(table.folder / "_stream"))
         .trigger(**trigger)
-        .start()
     )
+    with session_settings(stream.sparkSession, settings or {}):
+        query = writer.start()
     if not interval:
         query.awaitTermination()
     return query

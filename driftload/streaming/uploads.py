@@ -14,9 +14,17 @@ from pyspark.sql.types import StructType
 from driftload.functions.aggregates import present
 from driftload.functions.dates import name_digits, parse_ver_date, utc, ver_date_of
 from driftload.functions.fields import header_names
-from driftload.operators.binding import Binding, read_rows, read_stamped_rows
+from driftload.operators.binding import Binding
 from driftload.plans.evolution import evolve_table
-from driftload.schema import COLUMN_NAME_PATTERN, FEED_SCHEMA, add_column, declare, source_part, with_metadata
+from driftload.plans.staging import stage_files
+from driftload.schema import (
+    COLUMN_NAME_PATTERN,
+    FEED_SCHEMA,
+    add_column,
+    declare,
+    source_part,
+    with_metadata,
+)
 from driftload.sinks.table import Notes, PublishedTable
 from driftload.sources.raw_files import RawFiles
 from driftload.streaming.runner import stream_into
@@ -47,7 +55,7 @@ def ingest_files(
         if rejects.notes() != notes:
             rejects.append(refused.select("file_id", "bucket_name", "object_key", reason), notes)
         loadable = dated.where(present("partition_date"))
-        table.append(read_stamped_rows(loadable, schema, binding, moment, ["object_key"]), notes)
+        table.append(stage_files(loadable, table, schema, binding, moment, ["object_key"]), notes)
 
     return stream_into(arrivals.manifest, table, append_files, interval)
 
@@ -64,8 +72,7 @@ def follow_corrections(
     `sources` remembers the upload that each day came from. It is published after the rows, so a
     crash between the two makes the batch pick the same uploads and write the same days again.
     """
-    columns = StructType([*declare(file_id="LongType"), *schema, *declare(partition_date="DateType")])
-    table.create_if_absent(columns)
+    table.create_if_absent(StructType([*declare(file_id="LongType"), *with_metadata(schema)]))
     sources.create_if_absent(arrivals.manifest.schema)
 
     def replace_days(uploads: DataFrame, notes: Notes) -> None:
@@ -73,8 +80,7 @@ def follow_corrections(
         best = arrivals.with_manifest(held.unionByName(uploads)).daily().settled()
         new = best.with_manifest(best.manifest.join(held, "file_id", "left_anti")).settled()
         if days := new.days():
-            rows = read_rows(new, schema, Binding.NAME, ["file_id", "partition_date"])
-            table.replace_partitions(rows.select(*columns.names), cleared=days)
+            table.replace_partitions(stage_files(new, table, schema, keep=["file_id"]), days)
             sources.replace(best.manifest.select(*held.columns), notes)
 
     return stream_into(arrivals.manifest, sources, replace_days, interval)
@@ -97,6 +103,6 @@ def ingest_widening(
         usable = names.where(F.col("name").rlike(rf"\A{COLUMN_NAME_PATTERN}\z")).distinct()
         if new_names := {row.name for row in usable.collect()} - set(table.schema().names):
             evolve_table(table, [add_column(name, "StringType") for name in sorted(new_names)])
-        table.append(read_stamped_rows(daily, source_part(table.schema()), Binding.NAME, now), notes)
+        table.append(stage_files(daily, table, source_part(table.schema()), now=now), notes)
 
     return stream_into(daily_arrivals.manifest, table, widen_and_append, interval)
