@@ -1,0 +1,256 @@
+"""The jobs as commands, for a scheduler or a shell. A refused job or a failed check exits with 1."""
+
+import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from driftload.errors import DriftloadError
+from driftload.functions.routing import PRODUCTION, TEST
+from driftload.operators import monitoring, saved_queries
+from driftload.operators.binding import Binding
+from driftload.operators.history import LoadHistory, replaced_table_as_of
+from driftload.plans.acceptance import run_acceptance_check
+from driftload.plans.compaction import compact
+from driftload.plans.daily_load import LoadOptions, run_daily_load
+from driftload.plans.evolution import evolve_feed, release_change
+from driftload.plans.reloads import backfill, catch_up, publish_audited
+from driftload.plans.sampling import sample_into_bucket
+from driftload.plans.triggers import handle_event
+from driftload.schema import Step, add_column, delete_column, plan_change
+from driftload.session import build_session
+from driftload.sinks.archive import archive_uploads
+from driftload.sinks.export import export_result
+from driftload.sinks.warehouse import DATABASE, Warehouse
+from driftload.sources.datasets import read_dataset
+from driftload.sources.locations import open_bucket
+from driftload.sources.raw_files import RawFiles
+
+log = logging.getLogger(__name__)
+
+REPORTS = {
+    "preview": saved_queries.preview,
+    "count-by-date": saved_queries.count_by_date,
+    "top-by-views": saved_queries.top_by_views,
+    "column-profile": monitoring.profile_columns,
+    "volume-anomalies": monitoring.volume_anomalies,
+    "value-drift": monitoring.value_drift,
+}
+ROWS_SHOWN = 100
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("driftload").setLevel(logging.INFO)
+    try:
+        arguments.run(build_session(arguments.master), arguments)
+    except DriftloadError as refusal:
+        log.error("%s", refusal)
+        return 1
+    return 0
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="driftload", description=__doc__)
+    parser.add_argument("--master", help="where Spark runs; by default spark-submit decides")
+    parser.add_argument("--database", default=DATABASE, help="production's; test adds _test")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, *groups: Callable) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        subparser.set_defaults(run=run)
+        for add_arguments in groups:
+            add_arguments(subparser)
+        return subparser
+
+    load = command("load", _load, _input, _output, _load_options)
+    load.add_argument("--ver-date", help="the day to load, as yyyymmdd")
+
+    trigger = command("trigger", _trigger, _load_options)
+    trigger.add_argument("raw_root", help="the folder that holds the raw buckets")
+    trigger.add_argument("output_root", help="the folder that holds the processed buckets")
+    trigger.add_argument("--event", default="{}", help="JSON; by default the schedule's event")
+
+    command("backfill", _backfill, _input, _output)
+    command("catch-up", _catch_up, _input, _output, _results)
+    command("publish-audited", _publish_audited, _input, _output, _results)
+    command("compact", _compact, _output, _results)
+
+    change = command("change-schema", _change_schema, _output)
+    step = {"dest": "steps", "action": "append", "default": []}
+    change.add_argument("--add", type=_added_column, metavar="NAME:TYPE[:AFTER]", **step)
+    change.add_argument("--delete", type=delete_column, metavar="NAME", **step)
+    change.add_argument("--apply", choices=["now", "next-load"], help="by default, only plan")
+
+    check = command("check", _check, _input, _output)
+    check.add_argument("--ver-date", help="the day of the test file, as yyyymmdd")
+    check.add_argument("--expected", required=True, help="a CSV file of the expected rows")
+
+    command("report", _report, _output, _results).add_argument("name", choices=REPORTS)
+    command("query", _query, _output, _results).add_argument("sql")
+
+    as_of = command("as-of", _as_of, _results)
+    as_of.add_argument("history", help="the folder that holds job_runs and load_rows")
+    as_of.add_argument("time", type=datetime.fromisoformat, help="ISO time, by default in UTC")
+
+    sample = command("sample", _sample, _input)
+    sample.add_argument("target", help="the test bucket to fill")
+    sample.add_argument("--fraction", type=float, default=0.05)
+    sample.add_argument("--seed", type=int, default=0)
+
+    command("archive", _archive, _input).add_argument("folder", help="the upload archive")
+    command("unused", _unused, _output)
+    return parser
+
+
+def _input(parser: ArgumentParser) -> None:
+    parser.add_argument("input", help="a folder of CSV files, or ARCHIVE/BUCKET")
+
+
+def _output(parser: ArgumentParser) -> None:
+    parser.add_argument("output", help="the folder of the published tables")
+    parser.add_argument(
+        "--environment", choices=[PRODUCTION, TEST], help="by default the folder's name decides"
+    )
+
+
+def _results(parser: ArgumentParser) -> None:
+    parser.add_argument("--results", help="save all rows here as CSV instead of showing some")
+
+
+def _load_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--bind", type=Binding, choices=list(Binding), default=Binding.NAME)
+    parser.add_argument("--accumulate", action="store_true", help="replace only this day")
+    parser.add_argument("--allow-empty", action="store_true", help="accept a file without records")
+    parser.add_argument("--now", type=datetime.fromisoformat, help="the clock, as ISO time")
+
+
+def _added_column(text: str) -> Step:
+    parts = text.split(":")
+    if len(parts) not in (2, 3):
+        raise ArgumentTypeError(f"{text!r} is not NAME:TYPE or NAME:TYPE:AFTER")
+    return add_column(*parts)
+
+
+def _load(spark: SparkSession, given: Namespace) -> None:
+    """Load one day's file."""
+    run_daily_load(
+        spark,
+        given.input,
+        given.output,
+        given.ver_date,
+        LoadOptions(given.bind, given.accumulate, given.allow_empty),
+        now=given.now,
+        database=given.database,
+        environment=given.environment,
+    )
+
+
+def _trigger(spark: SparkSession, given: Namespace) -> None:
+    """Run the load that a storage or schedule event asks for."""
+    firing = handle_event(
+        spark,
+        given.event,
+        given.raw_root,
+        given.output_root,
+        LoadOptions(given.bind, given.accumulate, given.allow_empty),
+        now=given.now,
+        database=given.database,
+    )
+    if not firing.succeeded:
+        raise DriftloadError(firing.error)
+
+
+def _backfill(spark: SparkSession, given: Namespace) -> None:
+    """Load every day that no earlier backfill has loaded."""
+    backfill(_daily_files(spark, given), _warehouse(spark, given).feed_table())
+
+
+def _catch_up(spark: SparkSession, given: Namespace) -> None:
+    """Reload the days whose file came after their last load."""
+    _deliver(catch_up(_daily_files(spark, given), _warehouse(spark, given).feed_table()), given)
+
+
+def _publish_audited(spark: SparkSession, given: Namespace) -> None:
+    """Reload only the days whose file passes an audit."""
+    table = _warehouse(spark, given).feed_table()
+    _deliver(publish_audited(_daily_files(spark, given), table), given)
+
+
+def _compact(spark: SparkSession, given: Namespace) -> None:
+    """Rewrite the feed table's small files."""
+    _deliver(compact(_warehouse(spark, given).table()), given)
+
+
+def _change_schema(spark: SparkSession, given: Namespace) -> None:
+    """Add and delete columns, in the order given: all of them or none."""
+    warehouse = _warehouse(spark, given)
+    if given.apply:
+        change = (evolve_feed if given.apply == "now" else release_change)(warehouse, given.steps)
+    else:
+        change = plan_change(warehouse.declared_schema(), given.steps)
+    print("columns:", ", ".join(change.schema.names))
+    print("values lost in:", ", ".join(sorted(change.deleted)) or "none")
+
+
+def _check(spark: SparkSession, given: Namespace) -> None:
+    """Load a file into the test database and compare the table with the expected rows."""
+    expected = spark.read.csv(given.expected, header=True, escape='"')
+    report = run_acceptance_check(
+        spark, given.input, given.output, given.ver_date, expected, database=given.database
+    )
+    if not report.passed:
+        report.differences.show(ROWS_SHOWN)
+        raise DriftloadError(f"the check {report}")
+
+
+def _report(spark: SparkSession, given: Namespace) -> None:
+    """Run a saved query or a health check on the feed table."""
+    _deliver(REPORTS[given.name](_warehouse(spark, given).table().read()), given)
+
+
+def _query(spark: SparkSession, given: Namespace) -> None:
+    """Run SQL over the published tables."""
+    _warehouse(spark, given).published_tables()
+    _deliver(spark.sql(given.sql), given)
+
+
+def _as_of(spark: SparkSession, given: Namespace) -> None:
+    """Read the table as the last load at or before a time left it."""
+    runs, rows = (read_dataset(spark, given.history, name) for name in ("job_runs", "load_rows"))
+    _deliver(replaced_table_as_of(LoadHistory(runs, rows), given.time), given)
+
+
+def _sample(spark: SparkSession, given: Namespace) -> None:
+    """Copy a repeatable sample of each daily file to a test bucket."""
+    sample_into_bucket(_daily_files(spark, given), given.target, given.fraction, given.seed)
+
+
+def _archive(spark: SparkSession, given: Namespace) -> None:
+    """Add a bucket's new and corrected files to the upload archive."""
+    log.info("archived %d uploads", archive_uploads(open_bucket(spark, given.input), given.folder))
+
+
+def _unused(spark: SparkSession, given: Namespace) -> None:
+    """List the data folders that no table reads any more. Nothing is removed."""
+    for table in _warehouse(spark, given).published_tables():
+        for folder in table.unused_folders():
+            print(folder)
+
+
+def _warehouse(spark: SparkSession, given: Namespace) -> Warehouse:
+    return Warehouse.at(spark, given.output, given.database, given.environment)
+
+
+def _daily_files(spark: SparkSession, given: Namespace) -> RawFiles:
+    return open_bucket(spark, given.input).daily()
+
+
+def _deliver(result: DataFrame, given: Namespace) -> None:
+    if given.results:
+        print(export_result(result, given.results))
+    else:
+        result.show(ROWS_SHOWN, truncate=60)

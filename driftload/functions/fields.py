@@ -5,6 +5,7 @@ field from a missing one. Splitting lines with expressions lets one scan serve f
 number of different headers, and lets audits say exactly what was wrong with a line.
 """
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -45,6 +46,18 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
 
 
+def join_fields(texts: Sequence[Column]) -> Column:
+    """The line that `split_fields` takes back to these fields. A null is written as empty text."""
+
+    def written(text: Column) -> Column:
+        text = F.coalesce(text, F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        # Without quotes, a line of one empty field would be blank and so no record.
+        return F.when(text.rlike('[",]'), quoted).otherwise(text) if len(texts) > 1 else quoted
+
+    return F.concat_ws(",", *map(written, texts))
+
+
 def parse_text(text: Column, data_type: DataType) -> Column:
     """A field as a value of `data_type`; null if it is empty or no such value.
 

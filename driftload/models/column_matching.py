@@ -12,7 +12,7 @@ from driftload.functions.aggregates import row_count
 from driftload.functions.dates import utc_literal
 from driftload.functions.fields import DECIMAL, INTEGER
 from driftload.models.classifier import Predictions, classify, split_name
-from driftload.operators.binding import split_records, with_header_slots
+from driftload.operators.binding import Binding, bound_values, split_records, with_header_slots
 from driftload.scratch import materialize
 from driftload.sources.raw_files import RawFiles
 
@@ -52,6 +52,26 @@ def match_columns(files: RawFiles, schema: StructType, test_from: datetime) -> P
     return result
 
 
+def read_matched_rows(files: RawFiles, schema: StructType, matches: DataFrame) -> DataFrame:
+    """Read by name, and fill each column that a header lacks from the field matched to it.
+
+    `matches` are rows of `match_columns`. A field under a declared name is never taken for another
+    column, and of several fields matched to one column the first counts.
+    """
+    predicted = F.col("predicted_column")
+    places = [F.min(F.when(predicted == name, F.col("field_no"))) for name in schema.names]
+    unnamed = matches.where(F.col("known_column").isNull())
+    proposed = unnamed.groupBy("file_id").agg(F.array(*places).alias("proposed"))
+
+    def own_or_proposed(slot: Column, place: Column) -> Column:
+        return F.when(slot > 0, slot).otherwise(F.zeroifnull(F.get("proposed", place)))
+
+    manifest = with_header_slots(files, schema).manifest.join(proposed, "file_id", "left")
+    slots = F.transform("slots", own_or_proposed)
+    matched = files.with_manifest(manifest).with_columns(slots=slots)
+    return split_records(matched).select("file_id", *bound_values(schema, Binding.NAME))
+
+
 def value_shape(text: Column) -> Column:
     """A coarse description of a value, as a number below `SHAPE_COUNT`.
 

@@ -1,15 +1,17 @@
 """What requested column changes would do to the data, and values for a column added late."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from driftload.control import local_frame
 from driftload.errors import ChangesetError
 from driftload.functions.aggregates import present
+from driftload.operators.conform import conform
 from driftload.operators.skew import join_lookup
 from driftload.schema import VIDEO_KEY, Step, plan_change, source_part
 
@@ -86,6 +88,23 @@ def backfill_column(rows: DataFrame, column: str, flag: str) -> DataFrame:
     return others.unionByName(filled.withColumn(flag, present(column)))
 
 
+def promote_rescued(records: DataFrame, rescued: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """Change the columns of typed records, and fill the added ones from their rescued values.
+
+    Both tables name a record by `file_id` and `line_no`, so no raw file is read and the join has no
+    hot key. Of a record's values under one name, the first counts.
+    """
+    record = ["file_id", "line_no"]
+    change = plan_change(records.drop(*record).schema, steps)
+    changed, name = records.drop(*change.deleted), F.col("column_name")
+    if added := sorted(change.added):
+        placed = F.struct("field_no", "field_text")
+        texts = [F.min(F.when(name == one, placed))["field_text"].alias(one) for one in added]
+        values = rescued.where(name.isin(added)).groupBy(*record).agg(*texts)
+        changed = changed.join(values, record, "left")
+    return conform(changed, StructType([*records.select(*record).schema, *change.schema]))
+
+
 def _loss(deleted: tuple[str, ...]) -> Column:
     """An aggregate: the values and the rows that deleting these columns would touch."""
     held = sum((present(name).cast("int") for name in deleted), F.lit(0))

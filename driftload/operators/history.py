@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftload.control import Lookup, distinct_days, is_among, settle
-from driftload.functions.aggregates import greatest_row, present
+from driftload.functions.aggregates import greatest_row, present, row_count
 from driftload.functions.dates import parse_ver_date, utc_literal
 from driftload.operators.diff import diff_rows
 from driftload.schema import VIDEO_KEY
@@ -79,6 +79,35 @@ def rows_without_deleted_values(history: LoadHistory) -> DataFrame:
     return rows.select("run_id", *values, "partition_date")
 
 
+def column_lifetimes(history: LoadHistory) -> DataFrame:
+    """Each unbroken stretch of good runs that declared a column, and the values that they wrote.
+
+    `deleted_at` is the time of the next good run, which did without the column. The rows are
+    reduced to counts per run first, so only the log is put in order.
+    """
+    columns = history.value_columns
+    counts = history.rows.groupBy("run_id").agg(F.array(*map(F.count, columns)).alias("counts"))
+    in_order = Window.partitionBy("column_name").orderBy(*RUN_ORDER)
+    is_declared = F.array_contains("source_columns", F.col("column_name")).eqNullSafe(True)
+    return (
+        history.good_runs()
+        .join(counts, "run_id", "left")
+        .select("*", F.posexplode(F.lit(columns)).alias("place", "column_name"))
+        .withColumn("earlier_absences", F.count_if(~is_declared).over(in_order))
+        .withColumn("next_run_at", F.lead("run_at").over(in_order))
+        .where(is_declared)
+        .groupBy("column_name", "earlier_absences")
+        .agg(
+            F.min_by("run_id", F.struct(*RUN_ORDER)).alias("first_run_id"),
+            F.min("run_at").alias("added_at"),
+            F.max_by("next_run_at", F.struct(*RUN_ORDER)).alias("deleted_at"),
+            row_count().alias("run_count"),
+            F.zeroifnull(F.sum(F.get("counts", "place"))).alias("value_count"),
+        )
+        .drop("earlier_absences")
+    )
+
+
 def diff_against_history(history: LoadHistory, published: DataFrame) -> DataFrame:
     """How the published rows differ from those of each date's last good run, on those dates."""
     runs = settle(history.latest_runs().select("partition_date", "run_id"))

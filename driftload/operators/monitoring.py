@@ -24,12 +24,13 @@ INVENTORY_ENTRY = (
 )
 
 
-def profile_columns(rows: DataFrame, schema: StructType = FEED_SCHEMA) -> DataFrame:
-    """Per date and column: rows, nulls, exact distinct values, and the range of values.
+def profile_columns(rows: DataFrame) -> DataFrame:
+    """Per date and source column: rows, nulls, exact distinct values, and the range of values.
 
     The range of a text column is that of its lengths. Equal values are merged before the shuffle,
     which spreads them by value and not by date.
     """
+    schema = source_part(rows.schema)
     slots = {field.dataType.typeName(): field.dataType for field in schema}
 
     def cell(field: StructField) -> Column:

@@ -58,11 +58,14 @@ def run_daily_load(
     database: str = DATABASE,
     environment: str | None = None,
 ) -> LoadReport:
-    """Load the file of `ver_date` (yyyymmdd) from a raw bucket into the warehouse at a location."""
+    """Load the file of `ver_date` (yyyymmdd) from a raw bucket into the warehouse at a location.
+
+    If Spark or the storage fails, the load is tried once more.
+    """
     day = batch_date(ver_date)
     bucket = open_bucket(spark, input_location, daily_keys(day))
     warehouse = Warehouse.at(spark, output_location, database, environment)
-    return load_day(bucket, warehouse, day, options, now)
+    return load_day_with_retry(bucket, warehouse, day, options, clock=lambda: utc(now))
 
 
 def load_day(

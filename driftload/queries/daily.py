@@ -117,19 +117,11 @@ def acceptance_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     return report.differences
 
 
-_TYPED_CHECK_COLUMNS = ", ".join(
-    f"""{sql.parsed(f"nullif({name}, '')", kind)} AS {name}""" for name, kind in _FEED_TYPES
-)
 ACCEPTANCE_CHECK_SQL = f"""
-WITH {sql.RAW}, loaded AS (
+WITH {sql.RAW}, {sql.CHECK_ROWS}, loaded AS (
     SELECT {sql.by_position()}, partition_date FROM daily_records
     WHERE bucket_name = 'ads-test-raw' AND partition_date = '2024-01-15'
-), expected AS (
-    SELECT {_TYPED_CHECK_COLUMNS},
-        if(partition_date = 'yyyy-mm-dd', DATE '2024-01-15', {sql.parsed("partition_date", "DATE")})
-            AS partition_date
-    FROM check_rows
-) {sql.multiset_difference("expected", "loaded")}"""
+) {sql.multiset_difference("typed_check_rows", "loaded")}"""
 
 
 def routed_load(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from driftload.functions.dates import utc_literal
 from driftload.operators.history import (
     LoadHistory,
     change_feed,
+    column_lifetimes,
     diff_against_history,
     replaced_table_as_of,
     rows_without_deleted_values,
@@ -37,7 +38,7 @@ EXPIRY_CUTOFF = datetime(2023, 12, 16)
 def read_as_of_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the history, and read from it the fully replaced table as it was at four times."""
     warehouse = scratch_warehouse(spark)
-    store_history(_history(spark, sf_dir), warehouse)
+    store_history(_history(spark, sf_dir, to_write=True), warehouse)
     history = stored_history(warehouse)
     snapshots = [
         replaced_table_as_of(history, moment).select(
@@ -58,7 +59,7 @@ SELECT as_of, run_id, {sql.FEED}, partition_date FROM chosen JOIN load_rows USIN
 
 def rollback_to_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the accumulating table, roll it back to noon on 2023-12-10, and read it."""
-    history, table = _history(spark, sf_dir), scratch_warehouse(spark).table()
+    history, table = _history(spark, sf_dir, to_write=True), scratch_warehouse(spark).table()
     restore_table(history, table)
     restore_table(history, table, ROLLBACK_TIME)
     return table.read()
@@ -75,7 +76,7 @@ SELECT {sql.FEED}, partition_date, run_id FROM chosen JOIN load_rows USING (run_
 def read_across_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each date under the columns that its run had, and read all of them as one table."""
     table = scratch_warehouse(spark).table()
-    write_under_own_versions(_history(spark, sf_dir), table)
+    write_under_own_versions(_history(spark, sf_dir, to_write=True), table)
     return table.read()
 
 
@@ -105,6 +106,29 @@ WITH {sql.RUNS}
 SELECT run_id, {_NEVER_DELETED}, partition_date FROM good_runs JOIN load_rows USING (run_id)"""
 
 
+def column_lifetime_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each column was added and deleted, and how many values it got in between."""
+    return column_lifetimes(_history(spark, sf_dir))
+
+
+_VALUES_PER_RUN = " UNION ALL ".join(
+    f"SELECT run_id, '{name}', count({name}) FROM load_rows GROUP BY run_id"
+    for name in sql.FEED_TYPES
+)
+COLUMN_LIFETIME_REPORT_SQL = f"""
+WITH {sql.RUNS}, counts(run_id, column_name, n) AS ({_VALUES_PER_RUN}), declared AS (
+    SELECT *, turn - row_number() OVER (PARTITION BY column_name ORDER BY turn) AS stretch
+    FROM (SELECT *, unnest({sql.FEED_LIST}) AS column_name FROM good_runs)
+    WHERE list_contains(source_columns, column_name)
+), stretches AS (
+    SELECT column_name, arg_min(run_id, turn) AS first_run_id, min(run_at) AS added_at,
+        max(turn) + 1 AS turn, count(*) AS run_count, coalesce(sum(n), 0)::BIGINT AS value_count
+    FROM declared LEFT JOIN counts USING (run_id, column_name) GROUP BY column_name, stretch
+)
+SELECT column_name, first_run_id, added_at, run_at AS deleted_at, run_count, value_count
+FROM stretches LEFT JOIN good_runs USING (turn)"""
+
+
 def table_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows by which the published table differs from what the logged runs wrote."""
     return diff_against_history(_history(spark, sf_dir), listings(spark, sf_dir))
@@ -146,7 +170,7 @@ WHERE change_kind <> 'update' OR o.views IS DISTINCT FROM n.views
 def expire_old_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the history, drop what no read from 2023-12-16 on needs, and return the verdicts."""
     warehouse = scratch_warehouse(spark)
-    store_history(_history(spark, sf_dir), warehouse)
+    store_history(_history(spark, sf_dir, to_write=True), warehouse)
     return expire_loads(warehouse, EXPIRY_CUTOFF)
 
 
@@ -167,6 +191,7 @@ WITH {sql.RUNS}, replaced AS (
 SELECT *, if(verdict IN ('kept', 'running'), rows_before, 0) AS rows_after FROM verdicts"""
 
 
-def _history(spark: SparkSession, sf_dir: str) -> LoadHistory:
+def _history(spark: SparkSession, sf_dir: str, to_write: bool = False) -> LoadHistory:
+    """The layout of the rows is examined only for a job that will write them."""
     runs, rows = (read_dataset(spark, sf_dir, name) for name in ("job_runs", "load_rows"))
-    return LoadHistory(runs, rows, is_clustered(spark, sf_dir, "load_rows", "run_id"))
+    return LoadHistory(runs, rows, to_write and is_clustered(spark, sf_dir, "load_rows", "run_id"))

@@ -5,13 +5,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from driftload.models.categories import predict_categories
-from driftload.models.column_matching import match_columns
+from driftload.models.column_matching import match_columns, read_matched_rows
 from driftload.models.damage import score_rows
 from driftload.models.likes import impute_likes
 from driftload.queries.workspace import listings
 from driftload.schema import FEED_SCHEMA
 from driftload.sources.archive import open_archive
 
+COLUMNS_HELD_OUT_FROM = datetime(2024, 1, 19)
+
 
 def category_backfill_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A predicted category for every video. Videos new in 2024 are held out."""
@@ -20,7 +22,14 @@ def category_backfill_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def column_matching_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A proposed feed column for every file's columns. Uploads from 2024-01-19 are held out."""
-    return match_columns(open_archive(spark, sf_dir), FEED_SCHEMA, datetime(2024, 1, 19)).rows
+    return match_columns(open_archive(spark, sf_dir), FEED_SCHEMA, COLUMNS_HELD_OUT_FROM).rows
+
+
+def renamed_header_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every record by name, with the columns under unknown names recognised by their values."""
+    files = open_archive(spark, sf_dir)
+    matches = match_columns(files, FEED_SCHEMA, COLUMNS_HELD_OUT_FROM).rows
+    return read_matched_rows(files, FEED_SCHEMA, matches)
 
 
 def damaged_row_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

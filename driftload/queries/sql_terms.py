@@ -105,6 +105,18 @@ BAD_COLUMN = "CASE {} END".format(
     " ".join(f"WHEN {unparsable(named_text(n), kind)} THEN '{n}'" for n, kind in FEED_TYPES.items())
 )
 
+# typed_check_rows: the hand-kept rows, typed like fields and dated on the day of the test file.
+_TYPED_TEXTS = ", ".join(
+    parsed(f"nullif({name}, '')", kind) + f" AS {name}" for name, kind in FEED_TYPES.items()
+)
+CHECK_ROWS = f"""
+typed_check_rows AS (
+    SELECT {_TYPED_TEXTS},
+        if(partition_date = 'yyyy-mm-dd', DATE '2024-01-15', {parsed("partition_date", "DATE")})
+            AS partition_date
+    FROM check_rows
+)"""
+
 # notices: the elements that name a bucket and a key. requests: what each event asks for.
 EVENTS = f"""
 parsed_events AS (

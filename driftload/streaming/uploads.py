@@ -15,16 +15,10 @@ from driftload.functions.aggregates import present
 from driftload.functions.dates import name_digits, parse_ver_date, utc, ver_date_of
 from driftload.functions.fields import header_names
 from driftload.operators.binding import Binding
+from driftload.operators.proposals import usable_names
 from driftload.plans.evolution import evolve_table
 from driftload.plans.staging import stage_files
-from driftload.schema import (
-    COLUMN_NAME_PATTERN,
-    FEED_SCHEMA,
-    add_column,
-    declare,
-    source_part,
-    with_metadata,
-)
+from driftload.schema import FEED_SCHEMA, add_column, declare, source_part, with_metadata
 from driftload.sinks.table import Notes, PublishedTable
 from driftload.sources.raw_files import RawFiles
 from driftload.streaming.runner import stream_into
@@ -99,9 +93,8 @@ def ingest_widening(
 
     def widen_and_append(uploads: DataFrame, notes: Notes) -> None:
         daily = daily_arrivals.with_manifest(uploads).settled()
-        names = daily.manifest.select(F.explode(header_names(F.col("header_line"))).alias("name"))
-        usable = names.where(F.col("name").rlike(rf"\A{COLUMN_NAME_PATTERN}\z")).distinct()
-        if new_names := {row.name for row in usable.collect()} - set(table.schema().names):
+        names = daily.manifest.select(F.explode(usable_names(header_names(F.col("header_line")))))
+        if new_names := {name for (name,) in names.distinct().collect()} - {*table.schema().names}:
             evolve_table(table, [add_column(name, "StringType") for name in sorted(new_names)])
         table.append(stage_files(daily, table, source_part(table.schema()), now=now), notes)
 
