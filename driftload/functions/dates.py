@@ -12,7 +12,7 @@ from driftload.errors import MalformedBatchDateError, MissingBatchDateError
 # Patterns end in \z because $ would also match before a final line break.
 EIGHT_DIGITS = r"\A[0-9]{8}\z"
 ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-DATED_NAME = r"([0-9]{8})\.csv\z"
+DATED_ENDING = r"\A[0-9]{8}\.csv\z"
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -42,7 +42,8 @@ def format_ver_date(moment: Column) -> Column:
 
 def name_digits(key: Column) -> Column:
     """The eight digits right before a final lower-case `.csv`, else null."""
-    return F.nullif(F.regexp_extract(key, DATED_NAME, 1), F.lit(""))
+    ending = key.substr(-12, 12)
+    return F.when(ending.rlike(DATED_ENDING), ending.substr(1, 8))
 
 
 def each_day(first: Column, last: Column) -> Column:

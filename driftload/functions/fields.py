@@ -17,8 +17,9 @@ from driftload.functions.dates import parse_iso_date
 # A comma, any quoted stretches, and the text up to the next comma. The quantifiers are possessive,
 # so a line of any length is matched in one pass and without recursion.
 FIELD = r',((?:"[^"]*+"?+)*+[^,]*+)'
-# From a field's opening quote, or from the previous stretch: text, then a single or doubled quote.
-QUOTED_STRETCH = r'(?:(?<![^\n])"|\G(?!\A))([^"\n]*+)(?:"("?))?'
+# From a field's opening quote, or from the previous stretch: text, and then either a doubled quote
+# or the closing quote, after which the rest of the field is plain text.
+QUOTED_STRETCH = r'(?:(?<![^\n])"|\G(?!\A))([^"\n]*+)(?:"("|[^\n]*+))?'
 INTEGER = r"\A[+-]?[0-9]++\z"
 DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 BYTE_ORDER_MARK = "\ufeff"

@@ -15,19 +15,27 @@ RECORDS_PATH = "$[0].event.Records"
 ELEMENT = "struct<s3: struct<bucket: struct<name: variant>, object: struct<key: variant>>>"
 
 
-def event_elements(payload: Column) -> Column:
-    """The elements of `Records`, or null unless the payload is a JSON object with such a list."""
-    return F.try_variant_get(_parsed(payload), RECORDS_PATH, f"array<{ELEMENT}>")
+def parse_event(payload: Column) -> Column:
+    """The event that the functions below take apart; null unless the payload is a JSON object."""
+    opening, closing = map(F.lit, WRAPPER)
+    is_object = payload.startswith("{") | payload.rlike(r"\A[ \t\r\n]*+\{")
+    return F.when(is_object, F.try_parse_json(F.concat(opening, payload, closing)))
+
+
+def event_elements(event: Column) -> Column:
+    """The elements of `Records`, or null if the event has no such list."""
+    return F.try_variant_get(event, RECORDS_PATH, f"array<{ELEMENT}>")
+
 
+def first_element(event: Column) -> Column:
+    return F.try_variant_get(event, f"{RECORDS_PATH}[0]", ELEMENT)
 
-def is_bare_event(payload: Column, elements: Column) -> Column:
-    """Whether the payload is a JSON object with no `Records` or an empty list there. Never null.
 
-    `elements` are its `event_elements`, which settle most cases without parsing it again.
-    """
-    is_object = payload.rlike(r"\A[ \t\r\n]*+\{") & _parsed(payload).isNotNull()
-    lacks_records = F.try_variant_get(_parsed(payload), RECORDS_PATH, "variant").isNull()
-    return F.coalesce(F.array_size(elements) == 0, is_object & lacks_records)
+def is_bare_event(event: Column) -> Column:
+    """Whether there is an event, with no `Records` or an empty list there. Never null."""
+    lacks_records = F.try_variant_get(event, RECORDS_PATH, "variant").isNull()
+    size = F.array_size(F.try_variant_get(event, RECORDS_PATH, "array<variant>"))
+    return event.isNotNull() & F.coalesce(size == 0, lacks_records)
 
 
 def element_bucket(element: Column) -> Column:
@@ -38,10 +46,5 @@ def element_key(element: Column) -> Column:
     return _if_string(element["s3"]["object"]["key"])
 
 
-def _parsed(payload: Column) -> Column:
-    opening, closing = map(F.lit, WRAPPER)
-    return F.try_parse_json(F.concat(opening, payload, closing))
-
-
 def _if_string(member: Column) -> Column:
     return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))

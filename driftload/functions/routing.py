@@ -5,8 +5,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from driftload.functions.fields import ascii_lower
-
 TEST = "test"
 PRODUCTION = "production"
 
@@ -25,7 +23,7 @@ ENVIRONMENT_BUCKETS = {
 
 def bucket_environment(bucket_name: Column) -> Column:
     """'test' if the name contains that word in any case, even in `latest`; else 'production'."""
-    return F.when(ascii_lower(bucket_name).contains(TEST), TEST).otherwise(PRODUCTION)
+    return F.when(bucket_name.rlike(f"(?i){TEST}"), TEST).otherwise(PRODUCTION)
 
 
 def environment_of(location: str) -> str:

@@ -12,7 +12,13 @@ from driftload.functions.aggregates import row_count
 from driftload.functions.dates import utc_literal
 from driftload.functions.fields import DECIMAL, INTEGER
 from driftload.models.classifier import Predictions, classify, split_name
-from driftload.operators.binding import Binding, bound_values, split_records, with_header_slots
+from driftload.operators.binding import (
+    Binding,
+    bind,
+    bound_values,
+    split_records,
+    with_header_slots,
+)
 from driftload.scratch import materialize
 from driftload.sources.raw_files import RawFiles
 
@@ -69,7 +75,8 @@ def read_matched_rows(files: RawFiles, schema: StructType, matches: DataFrame) -
     manifest = with_header_slots(files, schema).manifest.join(proposed, "file_id", "left")
     slots = F.transform("slots", own_or_proposed)
     matched = files.with_manifest(manifest).with_columns(slots=slots)
-    return split_records(matched).select("file_id", *bound_values(schema, Binding.NAME))
+    records = bind(split_records(matched), schema, Binding.NAME)
+    return records.select("file_id", *bound_values(schema))
 
 
 def value_shape(text: Column) -> Column:

@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from driftload.functions.aggregates import computed_once
-from driftload.functions.fields import (
-    header_names,
-    is_record,
-    is_unparsable,
-    parse_text,
-    split_fields,
-)
+from driftload.functions.fields import header_names, is_record, parse_text, split_fields
 from driftload.sources.raw_files import RawFiles
 
 
@@ -50,39 +44,50 @@ def bound_text(index: int, binding: Binding) -> Column:
     return F.get("fields", place)
 
 
-def bound_values(schema: StructType, binding: Binding) -> list[Column]:
-    """The declared columns of a split record. Missing, empty and unparsable fields are null."""
-    return [
-        parse_text(bound_text(index, binding), field.dataType).alias(field.name)
-        for index, field in enumerate(schema)
-    ]
+def bind(records: DataFrame, schema: StructType, binding: Binding) -> DataFrame:
+    """Parse each declared column of split records once, for `bound_values` to select.
 
+    `bad_column` is the first declared column whose text is not of its type, else null.
+    """
+    values, faults = {}, []
+    for index, field in enumerate(schema):
+        text, parsed = bound_text(index, binding), _parsed_name(field.name)
+        values[parsed] = parse_text(text, field.dataType)
+        if not isinstance(field.dataType, StringType):
+            faults.append(F.when(F.col(parsed).isNull() & (text != ""), field.name))
+    bad_column = F.coalesce(*faults, F.lit(None).cast("string"))
+    return records.withColumns(values).withColumn("bad_column", bad_column)
 
-def first_unparsable_column(schema: StructType, binding: Binding) -> Column:
-    """The name of the first declared column whose text is not of its type, else null."""
-    faults = [
-        F.when(is_unparsable(bound_text(index, binding), field.dataType), field.name)
-        for index, field in enumerate(schema)
-        if not isinstance(field.dataType, StringType)
-    ]
-    return F.coalesce(*faults, F.lit(None).cast("string"))
+
+def bound_values(schema: StructType) -> list[Column]:
+    """The declared columns of bound records. Missing, empty and unparsable fields are null."""
+    return [F.col(_parsed_name(name)).alias(name) for name in schema.names]
+
+
+def bound_records(
+    files: RawFiles, schema: StructType, binding: Binding, numbered: bool = False
+) -> DataFrame:
+    """The files' records, split and bound."""
+    if binding == Binding.NAME:
+        files = with_header_slots(files, schema)
+    return bind(split_records(files, numbered), schema, binding)
 
 
 def read_rows(
     files: RawFiles, schema: StructType, binding: Binding, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One typed row per record, malformed ones included, after the manifest columns in `keep`."""
-    if binding == Binding.NAME:
-        files = with_header_slots(files, schema)
-    return split_records(files).select(*keep, *bound_values(schema, binding))
+    return bound_records(files, schema, binding).select(*keep, *bound_values(schema))
 
 
 def read_with_corrupt_records(files: RawFiles, schema: StructType) -> DataFrame:
     """Read by position, keeping in `corrupt_record` the line of a record that does not fit."""
-    has_bad_value = first_unparsable_column(schema, Binding.POSITION).isNotNull()
-    is_misfit = (F.size("fields") != len(schema)) | has_bad_value
-    return split_records(files).select(
-        "file_id",
-        *bound_values(schema, Binding.POSITION),
-        F.when(is_misfit, F.col("line_text")).alias("corrupt_record"),
-    )
+    is_misfit = (F.size("fields") != len(schema)) | F.col("bad_column").isNotNull()
+    corrupt_record = F.when(is_misfit, F.col("line_text")).alias("corrupt_record")
+    records = bound_records(files, schema, Binding.POSITION)
+    return records.select("file_id", *bound_values(schema), corrupt_record)
+
+
+def _parsed_name(name: str) -> str:
+    """A declared column may be called like a column of the records, such as `fields`."""
+    return f"_parsed_{name}"

@@ -9,9 +9,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions.aggregates import present, row_count
+from driftload.functions.aggregates import computed_once, present, row_count
 from driftload.functions.dates import format_ver_date, name_digits, parse_ver_date
-from driftload.functions.payloads import element_bucket, element_key, event_elements, is_bare_event
+from driftload.functions.payloads import (
+    element_bucket,
+    element_key,
+    event_elements,
+    first_element,
+    is_bare_event,
+    parse_event,
+)
 from driftload.functions.routing import ENVIRONMENT_BUCKETS, PRODUCTION, TEST, bucket_environment
 
 # The status of an event that starts a load, and of one that cannot.
@@ -22,16 +29,11 @@ DAILY_RUN_TIME = timedelta(hours=6)
 
 def notices(events: DataFrame) -> DataFrame:
     """One row per delivered element that names a bucket and a key. Works on streams too."""
-    elements = F.posexplode(event_elements(F.col("payload"))).alias("place", "element")
+    elements = F.posexplode(event_elements(parse_event(F.col("payload"))))
     record_no = (F.col("place") + 1).alias("record_no")
-    named = F.struct(
-        element_bucket(F.col("element")).alias("bucket_name"),
-        element_key(F.col("element")).alias("object_key"),
-    )
-    # Behind a generator, the names are not taken from the element a second time for the filter.
     return (
-        events.select("event_id", "sent_at", elements)
-        .select("event_id", "sent_at", record_no, F.inline(F.array(named)))
+        events.select("event_id", "sent_at", elements.alias("place", "element"))
+        .select("event_id", "sent_at", record_no, _names_in(F.col("element")))
         .where(present("bucket_name", "object_key"))
     )
 
@@ -42,21 +44,21 @@ def load_arguments(events: DataFrame) -> DataFrame:
     Only an event's first element counts: its bucket picks the environment and its key the date.
     A bare event, or a key without a date, means the day on which the event was sent.
     """
-    payload, first = F.col("payload"), F.get("elements", 0)
-    parsed = events.withColumn("elements", event_elements(payload)).select(
-        "event_id",
-        format_ver_date(F.col("sent_at")).alias("today"),
-        is_bare_event(payload, F.col("elements")).alias("is_bare"),
-        element_bucket(first).alias("bucket_name"),
-        element_key(first).alias("object_key"),
+    named = (
+        events.withColumn("event", computed_once(parse_event(F.col("payload"))))
+        .withColumn("element", first_element(F.col("event")))
+        .select("event_id", "sent_at", "event", _names_in(F.col("element")))
     )
-    bucket, key = F.col("bucket_name"), F.col("object_key")
-    starts = F.col("is_bare") | (bucket.isNotNull() & key.isNotNull())
-    requests = parsed.select(
+    environment = F.when(
+        present("bucket_name", "object_key"), bucket_environment(F.col("bucket_name"))
+    ).when(is_bare_event(F.col("event")), PRODUCTION)
+    starts = present("environment")
+    ver_date = F.coalesce(name_digits(F.col("object_key")), format_ver_date(F.col("sent_at")))
+    requests = named.withColumn("environment", computed_once(environment)).select(
         "event_id",
         F.when(starts, STARTED).otherwise(FAILED).alias("status_code"),
-        F.when(starts, bucket_environment(bucket)).alias("environment"),
-        F.when(starts, F.coalesce(name_digits(key), "today")).alias("ver_date"),
+        "environment",
+        F.when(starts, ver_date).alias("ver_date"),
     )
     test, production = ENVIRONMENT_BUCKETS[TEST], ENVIRONMENT_BUCKETS[PRODUCTION]
     return requests.select(
@@ -112,6 +114,12 @@ def late_arrivals(events: DataFrame, run_time: timedelta = DAILY_RUN_TIME) -> Da
     return per_day.where(F.col("object_count") > 0)
 
 
+def _names_in(element: Column) -> Column:
+    """`bucket_name` and `object_key`, behind a generator so that no filter works them out again."""
+    names = [element_bucket(element).alias("bucket_name"), element_key(element).alias("object_key")]
+    return F.inline(F.array(F.struct(*names)))
+
+
 def _by_environment(test: str, production: str) -> Column:
     environment = F.col("environment")
     return F.when(environment == TEST, test).when(environment == PRODUCTION, production)

@@ -8,12 +8,7 @@ from pyspark.sql.types import DataType, StructType
 
 from driftload.functions.aggregates import row_count
 from driftload.functions.fields import is_unparsable, parse_text
-from driftload.operators.binding import (
-    Binding,
-    first_unparsable_column,
-    split_records,
-    with_header_slots,
-)
+from driftload.operators.binding import Binding, bound_records, split_records, with_header_slots
 from driftload.schema import COLUMN_TYPES, type_name
 from driftload.sources.raw_files import RawFiles
 
@@ -27,16 +22,14 @@ def judge_records(files: RawFiles, schema: StructType, numbered: bool = False) -
     `reason` is null for a clean record, else 'too_few_fields', 'too_many_fields' or 'bad_number'.
     For a bad number, `column_name` is the first declared column that has one.
     """
-    surplus = F.size("fields") - F.size("header_names")
-    records = split_records(with_header_slots(files, schema), numbered).withColumn(
-        "column_name", F.when(surplus == 0, first_unparsable_column(schema, Binding.NAME))
-    )
+    surplus, bad_column = F.size("fields") - F.size("header_names"), F.col("bad_column")
     reason = (
         F.when(surplus < 0, "too_few_fields")
         .when(surplus > 0, "too_many_fields")
-        .when(F.col("column_name").isNotNull(), "bad_number")
+        .when(bad_column.isNotNull(), "bad_number")
     )
-    return records.withColumn("reason", reason)
+    verdict = {"reason": reason, "column_name": F.when(surplus == 0, bad_column)}
+    return bound_records(files, schema, Binding.NAME, numbered).withColumns(verdict)
 
 
 def unbound_fields(files: RawFiles, schema: StructType) -> DataFrame:

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
-from driftload.operators.binding import Binding, bound_values
+from driftload.operators.binding import bound_values
 from driftload.operators.raw_audits import judge_records, unbound_fields
+from driftload.session import tuned_for_writing
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.raw_files import RawFiles
@@ -31,14 +32,14 @@ def quarantine_malformed(files: RawFiles, warehouse: Warehouse) -> SplitRecords:
     judged = judge_records(files, schema, numbered=True).select(
         "file_id",
         "line_no",
-        *bound_values(schema, Binding.NAME),
+        *bound_values(schema),
         F.when(~is_clean, F.struct("line_text", "reason", "column_name")).alias("_fault"),
         is_clean.alias("_is_clean"),
     )
     clean = warehouse.table(CLEAN_TABLE, partition_by=None)
     quarantine = warehouse.table(QUARANTINE_TABLE, partition_by=None)
     folder = clean.folder.new_folder("write")
-    with folder.removed_on_failure():
+    with folder.removed_on_failure(), tuned_for_writing(warehouse.spark):
         judged.write.partitionBy("_is_clean").parquet(str(folder), compression="snappy")
         written = warehouse.spark.read.schema(judged.schema).parquet(str(folder))
         faults = written.where(~F.col("_is_clean")).select("file_id", "line_no", "_fault.*")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from driftload.control import distinct_days, is_among
 from driftload.functions.aggregates import present
-from driftload.operators.binding import Binding, bound_values, split_records, with_header_slots
+from driftload.operators.binding import Binding, bound_records, bound_values
 from driftload.operators.conform import stamp_processed_at
 from driftload.operators.merging import KEPT, LISTING_KEY, upsert
 from driftload.schema import VIDEO_KEY, source_part
@@ -35,8 +35,8 @@ def merge_deliveries(
     schema, daily = source_part(table.schema()), daily.settled()
     names_video, origin = present(*VIDEO_KEY), ["partition_date", "file_id", "line_no", "line_text"]
     parsed = (
-        split_records(with_header_slots(daily, schema), numbered=True)
-        .select(*bound_values(schema, Binding.NAME), *origin)
+        bound_records(daily, schema, Binding.NAME, numbered=True)
+        .select(*bound_values(schema), *origin)
         .withColumn("line_text", F.when(~names_video, F.col("line_text")))
     )
     with materialized(parsed) as records:

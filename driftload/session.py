@@ -1,19 +1,22 @@
 """Spark sessions with the settings that the jobs are tuned for."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# The JVM never compiles a longer method, so a wide schema is faster without whole-stage code.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+OPEN_FILES_PER_TASK = 16
+SPLITS_PER_CORE = 8
+
+SETTINGS = COMPILABLE_CODE | {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution splits oversized days on write and hot keys in joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM never compiles a longer method, so a wide schema is faster without whole-stage code.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -40,6 +43,18 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def tuned_for_writing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for one write to a table, in any session. Those that the session has made win."""
+    settings = COMPILABLE_CODE | {
+        # A task that meets only a few dates writes them side by side instead of sorting its rows.
+        "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES_PER_TASK,
+        # A load reads a few uploads of the archive. With one split per core, one core would get them.
+        "spark.sql.files.minPartitionNum": SPLITS_PER_CORE * spark.sparkContext.defaultParallelism,
+    }
+    unset = {key: str(value) for key, value in settings.items() if not spark.conf.get(key, None)}
+    return session_settings(spark, unset)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block and put the old values back."""

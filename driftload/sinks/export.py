@@ -14,6 +14,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left to itself, the reader takes U+0000 next to a quote for an escape character and drops it.
+READ_OPTIONS = CSV_DIALECT | {"multiLine": True, "charToEscapeQuoteEscaping": '"'}
 # A file whose text may hold line breaks cannot be split between tasks, so none may grow large.
 ROWS_PER_FILE = 1_000_000
 
@@ -43,7 +45,7 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     latest = _exports(results).latest()
     if latest is None:
         raise DriftloadError(f"nothing has been exported to {location}")
-    reader = spark.read.schema(latest["columns"]).options(**CSV_DIALECT, multiLine=True)
+    reader = spark.read.schema(latest["columns"]).options(**READ_OPTIONS)
     return reader.csv(str(results / latest["folder"]))
 
 

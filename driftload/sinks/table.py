@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 from driftload.errors import DriftloadError
 from driftload.filesystem import OwnFolder, Revisions, StoragePath
 from driftload.functions.aggregates import row_count
+from driftload.session import tuned_for_writing
 from driftload.sinks.registration import NULL_PARTITION, CatalogEntry, Columns, Registration
 
 PartitionValue = date | int | None
@@ -112,7 +113,7 @@ class PublishedTable:
         folder, counted = self.folder.new_folder("write"), Observation()
         arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
         stored = arranged.toDF(*columns.stored_names()).observe(counted, row_count().alias("rows"))
-        with folder.removed_on_failure():
+        with folder.removed_on_failure(), tuned_for_writing(rows.sparkSession):
             writer = stored.write.option("maxRecordsPerFile", rows_per_file)
             writer.parquet(str(folder), partitionBy=partition_by, compression="snappy")
         written = counted.get["rows"]

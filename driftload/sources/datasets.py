@@ -46,8 +46,8 @@ DATASET_COLUMNS = {
 }
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
-# Shuffling a smaller data set costs less than finding out whether that is needed.
-MIN_BYTES_TO_EXAMINE = 16 * 1024**2
+# Spark reads a smaller data set in one task, so only a shuffle lets several tasks write it.
+MIN_BYTES_TO_EXAMINE = 4 * 1024**2
 
 
 def dataset_path(folder: str, name: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from driftload.catalog import quoted_name, quoted_text
-from driftload.errors import SchemaMismatchError
+from driftload.errors import DriftloadError, SchemaMismatchError
 from driftload.filesystem import StoragePath
 
 
@@ -15,10 +15,12 @@ def register_external_table(
 
     Registering it again changes nothing, and dropping it leaves the files alone.
     """
-    table = quoted_name(database, name)
+    table, data = quoted_name(database, name), StoragePath(spark, location)
+    if not data.exists():
+        raise DriftloadError(f"there is no data at {location}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({columns.toDDL()}) USING parquet"
-        f" LOCATION {quoted_text(StoragePath(spark, location))}"
+        f" LOCATION {quoted_text(data)}"
     )
     rows = spark.table(table)
     if rows.schema.simpleString() != columns.simpleString():

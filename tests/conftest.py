@@ -6,15 +6,23 @@ import pytest
 
 from driftload.session import build_session
 from driftload.sinks.warehouse import Warehouse
+from driftload.sources.archive import open_archive
+from tests.feed import append_uploads, listings
+
+pytest.register_assert_rewrite("tests.sql_check")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
+        # Jobs on a few rows end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -27,3 +35,27 @@ def data_root():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "processed"), f"ads_{uuid4().hex[:8]}")
+
+
+@pytest.fixture
+def archive(spark, tmp_path):
+    """Store uploads, with ids from 1, in an archive of their own and open it."""
+
+    def store(*uploads):
+        folder = tmp_path / uuid4().hex
+        append_uploads(folder, uploads)
+        return open_archive(spark, str(folder))
+
+    return store
+
+
+@pytest.fixture
+def table_of(spark, warehouse):
+    """Publish listings as the warehouse's feed table."""
+
+    def publish(*rows):
+        table = warehouse.table()
+        table.replace(listings(spark, *rows))
+        return table
+
+    return publish

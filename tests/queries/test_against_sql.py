@@ -2,14 +2,32 @@
 
 import pytest
 
+from tests.queries.odd_tables import write_odd_tables
 from tests.queries.ready_made import QUERIES, STATEMENTS
 from tests.sql_check import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)
+
+
 def test_every_statement_is_named_after_a_query():
     assert STATEMENTS.keys() <= QUERIES.keys()
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_rows(spark, odd_folder, name):
+    assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], odd_folder)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_a_run_without_sql_survives_odd_rows(spark, odd_folder, name):
+    QUERIES[name](spark, odd_folder).collect()
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_data(spark, data_root, name):
     folder = str(data_root / "sf0.001")
