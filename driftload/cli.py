@@ -213,9 +213,8 @@ def _report(spark: SparkSession, given: Namespace) -> None:
 
 
 def _query(spark: SparkSession, given: Namespace) -> None:
-    """Run SQL over the published tables."""
-    _warehouse(spark, given).published_tables()
-    _deliver(spark.sql(given.sql), given)
+    """Run SQL over the published tables, which need no database in front of their names."""
+    _deliver(_warehouse(spark, given).sql(given.sql), given)
 
 
 def _as_of(spark: SparkSession, given: Namespace) -> None:

@@ -6,7 +6,7 @@ itself, with quantiles that a few percent of damaged rows do not move. It looks
 
 * ratios within a row, such as likes to views;
 * jumps away from the same video's neighbouring listings;
-* oddities, such as a number where a name should be.
+* oddities, such as a number where a name should be, or a video that no other day lists.
 
 Each signal is put in units of standard deviations, and the score is their Euclidean length.
 """
@@ -30,8 +30,11 @@ FIGURES = (*COUNT_COLUMNS, "video_duration_minutes")
 TEXTS = ("video_title", "channel_name", "video_category")
 # A hash stands in for a video's channel and title, so that no long text is sorted or stored.
 VIDEO_DAY = ("video_hash", "partition_date")
-# The listings before and after a day that it is compared with.
-NEIGHBOUR_OFFSETS = (-2, -1, 1, 2)
+# The listings before and after a day that it is compared with, if they are this close. Over a longer
+# gap, a running total may have grown by any factor.
+NEIGHBOUR_OFFSETS, MAX_GAP_DAYS = (-2, -1, 1, 2), 4
+# In powers of ten. The ratio of two smaller counts, such as no likes to no views, says nothing.
+MIN_RATIO_SIZE = 1.5
 # The 5th and 95th percentiles of a normal distribution lie this many deviations from its median.
 PERCENTILES, TAIL_DEVIATIONS = [0.05, 0.5, 0.95], 1.645
 # In powers of ten. A signal that is nearly always 0 must not make every wobble look extreme.
@@ -83,7 +86,8 @@ def score_rows(rows: DataFrame) -> DataFrame:
     listings = materialize(_listings(sized))
     deviations = DamageModel.fit(listings).deviations()
     ranges = [f"{name}_{end}" for name in FIGURES for end in ("low", "high")]
-    signals = join_lookup(sized, listings.select(*VIDEO_DAY, *ranges), VIDEO_DAY).select(
+    surroundings = listings.select(*VIDEO_DAY, *ranges, "lone_listing")
+    signals = join_lookup(sized, surroundings, VIDEO_DAY).select(
         *rows.columns, *[deviation.alias(name) for name, deviation in deviations.items()]
     )
     score = F.sqrt(sum(F.col(name) * F.col(name) for name in deviations))
@@ -97,26 +101,28 @@ def score_rows(rows: DataFrame) -> DataFrame:
 
 def _listings(sized: DataFrame) -> DataFrame:
     """Per video and day: its sizes and oddities, and the range of each size on the days around."""
-    listings = (
-        sized.where(present(*LISTING_KEY))
-        .groupBy(*VIDEO_DAY)
-        .agg(
-            *[F.max(f"{name}_size").alias(f"{name}_size") for name in FIGURES],
-            *[F.some(holds.eqNullSafe(True)).alias(name) for name, holds in _oddities().items()],
-        )
-    )
+    sizes = [F.max(f"{name}_size").alias(f"{name}_size") for name in FIGURES]
+    oddities = [F.some(odd.eqNullSafe(True)).alias(name) for name, odd in _odd_values().items()]
+    listings = sized.where(present(*LISTING_KEY)).groupBy(*VIDEO_DAY).agg(*sizes, *oddities)
     by_date, ranges = Window.partitionBy("video_hash").orderBy("partition_date"), {}
+    day = F.col("partition_date")
+    is_near = {
+        offset: F.abs(F.datediff(day, F.lag(day, offset).over(by_date))) <= MAX_GAP_DAYS
+        for offset in NEIGHBOUR_OFFSETS
+    }
     for name in FIGURES:
-        around = [F.lag(f"{name}_size", offset).over(by_date) for offset in NEIGHBOUR_OFFSETS]
+        size = f"{name}_size"
+        around = [F.when(near, F.lag(size, offset).over(by_date)) for offset, near in is_near.items()]
         ranges |= {f"{name}_low": F.least(*around), f"{name}_high": F.greatest(*around)}
-    return listings.withColumns(ranges)
+    other_day = F.coalesce(*[F.lag(day, offset).over(by_date) for offset in (-1, 1)])
+    return listings.withColumns(ranges | {"lone_listing": other_day.isNull()})
 
 
 def _measures() -> dict[str, Column]:
     """Ratios within a row, and how far each figure lies outside its range, in powers of ten."""
     measures = {
-        "likes_to_views": F.col("likes_size") - F.col("views_size"),
-        "views_to_subscribers": F.col("views_size") - F.col("channel_subscribers_size"),
+        "likes_to_views": _ratio("likes_size", "views_size"),
+        "views_to_subscribers": _ratio("views_size", "channel_subscribers_size"),
     }
     for name in FIGURES:
         nearest_usual = F.least(F.greatest(f"{name}_size", f"{name}_low"), f"{name}_high")
@@ -124,7 +130,16 @@ def _measures() -> dict[str, Column]:
     return measures
 
 
+def _ratio(size: str, other_size: str) -> Column:
+    return F.when(F.greatest(size, other_size) >= MIN_RATIO_SIZE, F.col(size) - F.col(other_size))
+
+
 def _oddities() -> dict[str, Column]:
+    """A shift into the title or the channel also makes up a video that is listed only once."""
+    return _odd_values() | {"lone_listing": F.col("lone_listing")}
+
+
+def _odd_values() -> dict[str, Column]:
     numeric_texts = {f"numeric_{name}": F.col(name).rlike(DECIMAL) for name in TEXTS}
     return numeric_texts | {f"null_{name}": F.col(name).isNull() for name in COUNT_COLUMNS}
 

@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 # The JVM never compiles a longer method, so a wide schema is faster without whole-stage code.
 COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-OPEN_FILES_PER_TASK = 16
 SPLITS_PER_CORE = 8
 
 SETTINGS = COMPILABLE_CODE | {
@@ -17,6 +16,8 @@ SETTINGS = COMPILABLE_CODE | {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that meets only a few dates writes them side by side instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -44,14 +45,14 @@ def build_session(
 
 
 def tuned_for_writing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for one write to a table, in any session. Those that the session has made win."""
-    settings = COMPILABLE_CODE | {
-        # A task that meets only a few dates writes them side by side instead of sorting its rows.
-        "spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES_PER_TASK,
-        # A load reads a few uploads of the archive. With one split per core, one core would get them.
-        "spark.sql.files.minPartitionNum": SPLITS_PER_CORE * spark.sparkContext.defaultParallelism,
-    }
-    unset = {key: str(value) for key, value in settings.items() if not spark.conf.get(key, None)}
+    """Settings that speed up one write to a table. Those that the session has made itself win.
+
+    A load reads only a few uploads of the archive. With Spark's one split per core, they would all
+    fall to one or two cores.
+    """
+    splits = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = COMPILABLE_CODE | {"spark.sql.files.minPartitionNum": str(splits)}
+    unset = {key: value for key, value in settings.items() if not spark.conf.get(key, None)}
     return session_settings(spark, unset)
 
 

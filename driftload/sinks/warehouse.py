@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from driftload.catalog import quoted_name, quoted_text
@@ -71,6 +71,18 @@ class Warehouse:
         tables = (self.table(name) for name in self.folder.names() if name[0].isalpha())
         return [table for table in tables if table.exists()]
 
+    def sql(self, query: str) -> DataFrame:
+        """Run SQL in this warehouse's database, so that one saved text serves test and production."""
+        self.create_database()
+        self.published_tables()
+        catalog = self.spark.catalog
+        before = catalog.currentDatabase()
+        catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(query)
+        finally:
+            catalog.setCurrentDatabase(before)
+
     def declared_schema(self) -> StructType:
         """The source columns that loads into this warehouse read: the feed's, until changed."""
         saved = self._declarations().latest()

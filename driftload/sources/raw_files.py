@@ -75,19 +75,22 @@ class RawFiles:
         keys, order = ["bucket_name", "object_key"], ["uploaded_at", "file_id"]
         return self.with_manifest(greatest_row(self.manifest, keys, order))
 
-    def daily(self) -> RawFiles:
-        """The one file that a load reads for each bucket and day.
-
-        The primary name beats the fallback name, however old or empty its file; the two are never
-        combined. Adds `partition_date` and `is_primary`.
-        """
+    def named_for_a_day(self) -> RawFiles:
+        """The uploads under a day's name, with `partition_date` and `is_primary`. Works on streams."""
         key = F.col("object_key")
-        named = self.with_columns(
+        return self.with_columns(
             partition_date=parse_ver_date(F.regexp_extract(key, DAILY_KEY, 1)),
             is_primary=key.startswith(PRIMARY_PREFIX),
         ).where(F.col("partition_date").isNotNull())
+
+    def daily(self) -> RawFiles:
+        """Of the uploads named for a day, the one that a load reads in each bucket.
+
+        The primary name beats the fallback name, however old or empty its file; the two are never
+        combined.
+        """
         keys, order = ["bucket_name", "partition_date"], ["is_primary", "uploaded_at", "file_id"]
-        return self.with_manifest(greatest_row(named.manifest, keys, order))
+        return self.with_manifest(greatest_row(self.named_for_a_day().manifest, keys, order))
 
     def of_day(self, day: date) -> RawFiles:
         """Each bucket's daily file for one day."""

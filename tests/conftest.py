@@ -8,6 +8,7 @@ from driftload.session import build_session
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.archive import open_archive
 from tests.feed import append_uploads, listings
+from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.sql_check")
 
@@ -16,13 +17,11 @@ pytest.register_assert_rewrite("tests.sql_check")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
-        # Jobs on a few rows end before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -59,3 +58,10 @@ def table_of(spark, warehouse):
         return table
 
     return publish
+
+
+@pytest.fixture(scope="session")
+def odd_folder(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd")
+    write_odd_tables(folder)
+    return str(folder)

@@ -79,7 +79,9 @@ def append_to_dataset(folder, name, rows):
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     target = Path(dataset_path(str(folder), name))
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), target / f"{uuid4().hex}.parquet")
+    # A running stream must not meet a half-written file.
+    pq.write_table(pa.Table.from_pylist(records, schema), target / ".draft")
+    (target / ".draft").rename(target / f"{uuid4().hex}.parquet")
 
 
 def append_uploads(folder, uploads, first_id=1):

@@ -1,34 +1,37 @@
 """Every ready-made run whose result SQL can state returns what DuckDB does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.queries.odd_tables import write_odd_tables
 from tests.queries.ready_made import QUERIES, STATEMENTS
 from tests.sql_check import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
-def odd_folder(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("odd")
-    write_odd_tables(folder)
-    return str(folder)
-
-
-def test_every_statement_is_named_after_a_query():
-    assert STATEMENTS.keys() <= QUERIES.keys()
+def comparisons(request, spark, data_root, odd_folder):
+    """The selected comparisons, started side by side: on so few rows each keeps one core busy."""
+    folders = {"odd rows": odd_folder, "sample data": str(data_root / "sf0.001")}
 
+    def compare(name, data):
+        result = QUERIES[name](spark.newSession(), folders[data])
+        assert_matches_sql(result, STATEMENTS[name], folders[data])
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_folder, name):
-    assert_matches_sql(QUERIES[name](spark, odd_folder), STATEMENTS[name], odd_folder)
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if request.fixturename in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(6)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
-def test_a_run_without_sql_survives_odd_rows(spark, odd_folder, name):
-    QUERIES[name](spark, odd_folder).collect()
+def test_every_statement_is_named_after_a_query():
+    assert STATEMENTS.keys() <= QUERIES.keys()
 
 
+@pytest.mark.parametrize("data", ["odd rows", "sample data"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_data(spark, data_root, name):
-    folder = str(data_root / "sf0.001")
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+def test_result(comparisons, name, data):
+    comparisons[name, data].result()

@@ -9,7 +9,7 @@ from driftload.session import session_settings
 from driftload.sources.csv_folder import open_csv_folder
 from driftload.sources.locations import open_bucket
 from tests.feed import Upload, bag, key, line, values, write_csv
-from tests.queries.odd_tables import DAMAGED_LINES
+from tests.odd_tables import DAMAGED_LINES
 
 
 def test_a_real_file_reads_like_its_archived_copy(spark, tmp_path, archive):

@@ -1,10 +1,11 @@
 """Hold a query's result against its SQL, run by DuckDB over the same data sets."""
 
 from math import isclose, isnan
+from pathlib import Path
 
 import duckdb
 
-from driftload.sources.datasets import DATASET_COLUMNS, dataset_path
+from driftload.sources.datasets import DATASET_COLUMNS
 
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -12,8 +13,9 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_nt
 def run_sql(statement, folder):
     """The result's columns as Spark would name their types, and its rows."""
     with duckdb.connect() as connection:
-        for name in DATASET_COLUMNS:
-            connection.read_parquet(dataset_path(folder, name)).create_view(name)
+        for dataset in Path(folder).glob("*.parquet"):
+            if dataset.stem in DATASET_COLUMNS:
+                connection.read_parquet(str(dataset)).create_view(dataset.stem)
         result = connection.sql(statement)
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, types, strict=True)), result.fetchall()

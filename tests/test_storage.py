@@ -40,8 +40,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 
 def test_write_settings_yield_to_the_session_and_do_not_outlast_the_write(spark):
-    own, other = "spark.sql.files.minPartitionNum", "spark.sql.maxConcurrentOutputFileWriters"
-    with session_settings(spark, {own: "3"}), tuned_for_writing(spark):
-        assert spark.conf.get(own) == "3"
-        assert int(spark.conf.get(other)) > 1
-    assert spark.conf.get(own, None) is spark.conf.get(other, None) is None
+    splits = "spark.sql.files.minPartitionNum"
+    with tuned_for_writing(spark):
+        assert int(spark.conf.get(splits)) > spark.sparkContext.defaultParallelism
+    with session_settings(spark, {splits: "3"}), tuned_for_writing(spark):
+        assert spark.conf.get(splits) == "3"
+    assert spark.conf.get(splits, None) is None
