@@ -104,18 +104,24 @@ def _listings(sized: DataFrame) -> DataFrame:
     sizes = [F.max(f"{name}_size").alias(f"{name}_size") for name in FIGURES]
     oddities = [F.some(odd.eqNullSafe(True)).alias(name) for name, odd in _odd_values().items()]
     listings = sized.where(present(*LISTING_KEY)).groupBy(*VIDEO_DAY).agg(*sizes, *oddities)
-    by_date, ranges = Window.partitionBy("video_hash").orderBy("partition_date"), {}
-    day = F.col("partition_date")
-    is_near = {
-        offset: F.abs(F.datediff(day, F.lag(day, offset).over(by_date))) <= MAX_GAP_DAYS
-        for offset in NEIGHBOUR_OFFSETS
+    day, by_date = F.col("partition_date"), Window.partitionBy("video_hash").orderBy("partition_date")
+    listing = F.struct(day, *[f"{name}_size" for name in FIGURES])
+    lagged = {f"lag{offset}": F.lag(listing, offset).over(by_date) for offset in NEIGHBOUR_OFFSETS}
+    near = {
+        other: F.when(F.abs(F.datediff(day, f"{other}.partition_date")) <= MAX_GAP_DAYS, F.col(other))
+        for other in lagged
     }
-    for name in FIGURES:
-        size = f"{name}_size"
-        around = [F.when(near, F.lag(size, offset).over(by_date)) for offset, near in is_near.items()]
-        ranges |= {f"{name}_low": F.least(*around), f"{name}_high": F.greatest(*around)}
-    other_day = F.coalesce(*[F.lag(day, offset).over(by_date) for offset in (-1, 1)])
-    return listings.withColumns(ranges | {"lone_listing": other_day.isNull()})
+    ranges = {
+        f"{name}_{end}": extreme(*[f"{other}.{name}_size" for other in lagged])
+        for name in FIGURES
+        for end, extreme in (("low", F.least), ("high", F.greatest))
+    }
+    return (
+        listings.withColumns(lagged)
+        .withColumns(near | {"lone_listing": F.coalesce(*lagged).isNull()})
+        .withColumns(ranges)
+        .drop(*lagged)
+    )
 
 
 def _measures() -> dict[str, Column]:

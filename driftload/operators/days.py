@@ -1,12 +1,15 @@
-"""Helpers for tables with a few rows per day, whose size the calendar bounds."""
+"""From one date with rows to the one before it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def previous_dates(per_day: DataFrame) -> DataFrame:
-    """Each distinct `partition_date` with the one before it, however far back, or null."""
-    dates = per_day.agg(F.sort_array(F.collect_set("partition_date")).alias("dates"))
-    placed = dates.select("dates", F.posexplode("dates").alias("place", "partition_date"))
+def previous_dates(rows: DataFrame, *key: str) -> DataFrame:
+    """Each distinct `partition_date` of a key, or of all rows, with the one before it or null.
+
+    A key's dates are merged into a set before the shuffle, and the calendar bounds that set.
+    """
+    dates = rows.groupBy(*key).agg(F.sort_array(F.collect_set("partition_date")).alias("dates"))
+    placed = dates.select("*", F.posexplode("dates").alias("place", "partition_date"))
     previous = F.get("dates", F.col("place") - 1).alias("previous_date")
-    return placed.select("partition_date", previous)
+    return placed.select(*key, "partition_date", previous)

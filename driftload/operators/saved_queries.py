@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftload.control import settle
 from driftload.functions.aggregates import present, row_count
 from driftload.functions.dates import format_ver_date
 from driftload.schema import VIDEO_KEY
 
 TOP_COUNT = 10
 PREVIEW_COUNT = 10
+LOTS_PER_PLACE = 3
 
 
 def most_viewed_first() -> list[Column]:
@@ -60,10 +62,30 @@ def top_videos(rows: DataFrame, count: int = TOP_COUNT) -> DataFrame:
 def top_videos_per_date_category(rows: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The most viewed videos of every date and category, each video counted once.
 
-    Spark applies the rank filter on both sides of the shuffle, so even the largest group sends
-    only `count` rows per task to the window.
+    Only contenders are shuffled. However many of them tie, Spark applies the rank filter on both
+    sides of the window's shuffle, so a group sends it only `count` rows per task.
     """
     group = ["partition_date", "video_category"]
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(*most_viewed_first()))
-    ranked = peak_views(rows, *group).withColumn("rank_no", rank).where(F.col("rank_no") <= count)
+    peaks = peak_views(_contenders(rows, group, count), *group)
+    ranked = peaks.withColumn("rank_no", rank).where(F.col("rank_no") <= count)
     return ranked.select(*group, "rank_no", "video_title", "channel_name", "views")
+
+
+def _contenders(rows: DataFrame, group: list[str], count: int) -> DataFrame:
+    """The rows without those that `count` videos of their group are proven to beat.
+
+    A first scan deals each group's videos into a few lots and keeps each lot's greatest views.
+    Different lots hold different videos, so no place goes to fewer views than the `count`-th lot has.
+    """
+    listed = rows.where(present(*VIDEO_KEY, "views")).withColumn("group", F.struct(*group))
+    lot = F.pmod(F.xxhash64(*VIDEO_KEY), F.lit(LOTS_PER_PLACE * count))
+    to_beat = F.get(F.sort_array(F.collect_list("views"), asc=False), count - 1)
+    bars = settle(
+        listed.groupBy(*group, lot)
+        .agg(F.max("views").alias("views"))
+        .groupBy(F.struct(*group).alias("group"))
+        .agg(to_beat.alias("bar"))
+        .where(present("bar"))
+    )
+    return listed.join(bars, "group", "left").where(F.col("views") >= F.coalesce("bar", "views"))

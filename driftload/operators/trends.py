@@ -35,12 +35,9 @@ def daily_view_growth(rows: DataFrame) -> DataFrame:
 
 def daily_video_churn(rows: DataFrame) -> DataFrame:
     """The videos that entered, stayed in, returned to and left the feed since the previous load."""
-    by_date = Window.partitionBy(*VIDEO_KEY).orderBy("partition_date")
     moves = settle(
-        rows.where(present(*VIDEO_DAY))
-        .select(*VIDEO_DAY)
-        .distinct()
-        .withColumn("last_seen", F.lag("partition_date").over(by_date))
+        previous_dates(rows.where(present(*VIDEO_DAY)), *VIDEO_KEY)
+        .withColumnRenamed("previous_date", "last_seen")
         .groupBy("partition_date", "last_seen")
         .agg(row_count().alias("videos"))
     )

@@ -14,6 +14,7 @@ from driftload.errors import DailyFileNotFoundError, EmptyLoadError, SchemaMisma
 from driftload.functions.dates import batch_date, utc
 from driftload.operators.binding import Binding, read_rows
 from driftload.operators.conform import stamp_partition_date, stamp_processed_at
+from driftload.plans.staging import stage_parsed
 from driftload.schema import with_metadata
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import DATABASE, Warehouse
@@ -87,7 +88,7 @@ def load_day(
     if options.accumulate and table.exists():
         verify_columns(table, schema)
     rows = stamp_partition_date(read_rows(daily, schema, options.binding), day)
-    staged = table.stage(stamp_processed_at(rows, now), rebalance=False)
+    staged = stage_parsed(stamp_processed_at(rows, now), table)
     if not staged.row_count and not options.allow_empty:
         staged.discard()
         raise EmptyLoadError(f"{file.object_key} has no records")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions.dates import utc_literal
 from driftload.operators.binding import Binding, read_rows
+from driftload.plans.staging import stage_parsed
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.raw_files import RawFiles
@@ -44,7 +45,7 @@ def load_new_uploads(
         files = files.with_manifest(files.manifest.join(bookmark.read(), "file_id", "left_anti"))
     new = files.settled()
     rows = read_rows(new, warehouse.declared_schema(), binding, ["file_id"])
-    staged = table.stage(rows.select(F.lit(run_no).alias("run_no"), "*"), rebalance=False)
+    staged = stage_parsed(rows.select(F.lit(run_no).alias("run_no"), "*"), table)
     table.replace_partitions(staged, cleared=[run_no])
     marked = bookmark.append(new.ids_only().manifest, {"runs": run_no})
     return IncrementalRun(table, run_no, marked.row_count, staged.row_count)

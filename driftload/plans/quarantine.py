@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from driftload.operators.binding import bound_values
 from driftload.operators.raw_audits import judge_records, unbound_fields
-from driftload.session import tuned_for_writing
+from driftload.plans.staging import stage_parsed
+from driftload.session import tuned_for_parsing
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.raw_files import RawFiles
@@ -39,7 +40,7 @@ def quarantine_malformed(files: RawFiles, warehouse: Warehouse) -> SplitRecords:
     clean = warehouse.table(CLEAN_TABLE, partition_by=None)
     quarantine = warehouse.table(QUARANTINE_TABLE, partition_by=None)
     folder = clean.folder.new_folder("write")
-    with folder.removed_on_failure(), tuned_for_writing(warehouse.spark):
+    with folder.removed_on_failure(), tuned_for_parsing(warehouse.spark):
         judged.write.partitionBy("_is_clean").parquet(str(folder), compression="snappy")
         written = warehouse.spark.read.schema(judged.schema).parquet(str(folder))
         faults = written.where(~F.col("_is_clean")).select("file_id", "line_no", "_fault.*")
@@ -51,5 +52,5 @@ def quarantine_malformed(files: RawFiles, warehouse: Warehouse) -> SplitRecords:
 def rescue_unknown_columns(files: RawFiles, warehouse: Warehouse) -> PublishedTable:
     """Publish the fields that no declared column takes, to fill a column that is added later."""
     table = warehouse.table(RESCUE_TABLE, partition_by=None)
-    table.replace(table.stage(unbound_fields(files, warehouse.declared_schema()), rebalance=False))
+    table.replace(stage_parsed(unbound_fields(files, warehouse.declared_schema()), table))
     return table

@@ -1,16 +1,24 @@
-"""The step that all loads of many days share."""
+"""The step that all loads share: from raw lines to files that are ready to be published."""
 
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from driftload.operators.binding import Binding, read_rows
 from driftload.operators.conform import stamp_processed_at
+from driftload.session import tuned_for_parsing
 from driftload.sinks.table import PublishedTable, StagedRows
 from driftload.sources.raw_files import RawFiles
 
 
+def stage_parsed(rows: DataFrame, table: PublishedTable, rebalance: bool = False) -> StagedRows:
+    """Stage rows that are parsed from raw lines as they are written."""
+    with tuned_for_parsing(rows.sparkSession):
+        return table.stage(rows, rebalance)
+
+
 def stage_files(
     dated: RawFiles,
     table: PublishedTable,
@@ -27,4 +35,4 @@ def stage_files(
     dated = dated.settled()
     rows = read_rows(dated, schema, binding, [*keep, "partition_date"])
     stamped = stamp_processed_at(rows.select(*keep, *schema.names, "partition_date"), now)
-    return table.stage(stamped, rebalance=not dated.come_file_by_file())
+    return stage_parsed(stamped, table, rebalance=not dated.come_file_by_file())

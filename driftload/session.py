@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 # The JVM never compiles a longer method, so a wide schema is faster without whole-stage code.
 COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-SPLITS_PER_CORE = 8
+SPLITS_PER_CORE, SMALLEST_SPLIT = 8, "1m"
 
 SETTINGS = COMPILABLE_CODE | {
     "spark.ui.enabled": "false",
@@ -44,14 +44,17 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def tuned_for_writing(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings that speed up one write to a table. Those that the session has made itself win.
+def tuned_for_parsing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a job that parses raw lines. Those that the session has made itself win.
 
-    A load reads only a few uploads of the archive. With Spark's one split per core, they would all
-    fall to one or two cores.
+    A line costs far more to parse than to scan, and a load reads only a few uploads of the archive.
+    With Spark's one split per core, they would all fall to one or two cores.
     """
     splits = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
-    settings = COMPILABLE_CODE | {"spark.sql.files.minPartitionNum": str(splits)}
+    settings = COMPILABLE_CODE | {
+        "spark.sql.files.minPartitionNum": str(splits),
+        "spark.sql.files.openCostInBytes": SMALLEST_SPLIT,
+    }
     unset = {key: value for key, value in settings.items() if not spark.conf.get(key, None)}
     return session_settings(spark, unset)
 

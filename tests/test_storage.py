@@ -6,7 +6,7 @@ import pytest
 from driftload.errors import ConcurrentWriteError, DriftloadError
 from driftload.filesystem import Revisions, StoragePath
 from driftload.scratch import materialized, shared_folder
-from driftload.session import session_settings, tuned_for_writing
+from driftload.session import session_settings, tuned_for_parsing
 
 
 def test_the_newest_revision_is_seen_by_every_reader(spark, tmp_path):
@@ -39,10 +39,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_write_settings_yield_to_the_session_and_do_not_outlast_the_write(spark):
+def test_a_jobs_settings_yield_to_the_sessions_own_and_do_not_outlast_it(spark):
     splits = "spark.sql.files.minPartitionNum"
-    with tuned_for_writing(spark):
+    with tuned_for_parsing(spark):
         assert int(spark.conf.get(splits)) > spark.sparkContext.defaultParallelism
-    with session_settings(spark, {splits: "3"}), tuned_for_writing(spark):
+    with session_settings(spark, {splits: "3"}), tuned_for_parsing(spark):
         assert spark.conf.get(splits) == "3"
     assert spark.conf.get(splits, None) is None
