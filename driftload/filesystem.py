@@ -57,6 +57,10 @@ class StoragePath:
         """The percent-encoded form, as Spark reports it in `_metadata.file_path`."""
         return self._path.toUri().toString()
 
+    def relative(self, location: str) -> str:
+        """The path from this folder to a qualified location inside it."""
+        return location.removeprefix(self._text).lstrip("/")
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 

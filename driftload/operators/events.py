@@ -44,25 +44,13 @@ def load_arguments(events: DataFrame) -> DataFrame:
     Only an event's first element counts: its bucket picks the environment and its key the date.
     A bare event, or a key without a date, means the day on which the event was sent.
     """
-    named = (
-        events.withColumn("event", computed_once(parse_event(F.col("payload"))))
-        .withColumn("element", first_element(F.col("event")))
-        .select("event_id", "sent_at", "event", _names_in(F.col("element")))
-    )
-    environment = F.when(
-        present("bucket_name", "object_key"), bucket_environment(F.col("bucket_name"))
-    ).when(is_bare_event(F.col("event")), PRODUCTION)
-    starts = present("environment")
-    ver_date = F.coalesce(name_digits(F.col("object_key")), format_ver_date(F.col("sent_at")))
-    requests = named.withColumn("environment", computed_once(environment)).select(
+    test = ENVIRONMENT_BUCKETS[TEST]
+    production = ENVIRONMENT_BUCKETS[PRODUCTION]
+    return _requests(events).select(
         "event_id",
-        F.when(starts, STARTED).otherwise(FAILED).alias("status_code"),
+        F.when(present("environment"), STARTED).otherwise(FAILED).alias("status_code"),
         "environment",
-        F.when(starts, ver_date).alias("ver_date"),
-    )
-    test, production = ENVIRONMENT_BUCKETS[TEST], ENVIRONMENT_BUCKETS[PRODUCTION]
-    return requests.select(
-        "*",
+        "ver_date",
         _by_environment(test.raw, production.raw).alias("input_bucket"),
         _by_environment(test.processed, production.processed).alias("output_bucket"),
     )
@@ -87,7 +75,7 @@ def date_announced_objects(events: DataFrame) -> DataFrame:
         "event_id",
         "record_no",
         file_name.alias("file_name"),
-        F.coalesce(digits, format_ver_date(F.col("sent_at"))).alias("ver_date"),
+        _announced_day().alias("ver_date"),
         F.when(digits.isNull(), "today").otherwise("name").alias("dated_by"),
     )
     return dated.distinct().withColumn("partition_date", parse_ver_date(F.col("ver_date")))
@@ -114,6 +102,62 @@ def late_arrivals(events: DataFrame, run_time: timedelta = DAILY_RUN_TIME) -> Da
     return per_day.where(F.col("object_count") > 0)
 
 
+def unloaded_announcements(events: DataFrame) -> DataFrame:
+    """The days that were announced behind an event's first element, and not asked for since.
+
+    The trigger acts only on the first element, so such a day stays missing or stale until someone
+    loads it by hand. `last_requested_at` is null if no event ever started its load.
+    """
+    ignored = (
+        notices(events)
+        .where(F.col("record_no") > 1)
+        .select(
+            bucket_environment(F.col("bucket_name")).alias("environment"),
+            _announced_day().alias("ver_date"),
+            F.col("sent_at").alias("announced_at"),
+        )
+    )
+    requested = _requests(events).select(
+        "environment", "ver_date", F.col("sent_at").alias("requested_at")
+    )
+    announced_at = F.max("announced_at")
+    requested_at = F.max("requested_at")
+    is_pending = F.coalesce(requested_at < announced_at, announced_at.isNotNull())
+    return (
+        ignored.unionByName(requested, allowMissingColumns=True)
+        .groupBy("environment", "ver_date")
+        .agg(
+            announced_at.alias("last_announced_at"),
+            requested_at.alias("last_requested_at"),
+            is_pending.alias("is_pending"),
+        )
+        .where("is_pending")
+        .drop("is_pending")
+    )
+
+
+def _requests(events: DataFrame) -> DataFrame:
+    """Each delivery with the `environment` and `ver_date` that it asks for, or nulls."""
+    named = (
+        events.withColumn("event", computed_once(parse_event(F.col("payload"))))
+        .withColumn("element", first_element(F.col("event")))
+        .select("event_id", "sent_at", "event", _names_in(F.col("element")))
+    )
+    is_notice = present("bucket_name", "object_key")
+    environment = F.coalesce(
+        F.when(is_notice, bucket_environment(F.col("bucket_name"))),
+        F.when(is_bare_event(F.col("event")), PRODUCTION),
+    )
+    routed = named.withColumn("environment", computed_once(environment))
+    ver_date = F.when(present("environment"), _announced_day()).alias("ver_date")
+    return routed.select("event_id", "sent_at", "environment", ver_date)
+
+
+def _announced_day() -> Column:
+    """The digits in the key's name, or else the day on which the event was sent."""
+    return F.coalesce(name_digits(F.col("object_key")), format_ver_date(F.col("sent_at")))
+
+
 def _names_in(element: Column) -> Column:
     """`bucket_name` and `object_key`, behind a generator so that no filter works them out again."""
     names = [element_bucket(element).alias("bucket_name"), element_key(element).alias("object_key")]

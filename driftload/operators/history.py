@@ -62,6 +62,11 @@ def replaced_table_as_of(history: LoadHistory, moment: datetime) -> DataFrame:
     return history.rows_of(history.good_runs(moment).orderBy(*map(F.desc, RUN_ORDER)).limit(1))
 
 
+def accumulated_table_as_of(history: LoadHistory, moment: datetime) -> DataFrame:
+    """A table of which every run replaces its own date, as the good runs up to `moment` left it."""
+    return history.rows_of(history.latest_runs(moment))
+
+
 def rows_without_deleted_values(history: LoadHistory) -> DataFrame:
     """The rows of all good runs, where a column that was added again counts as a new column.
 

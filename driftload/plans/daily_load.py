@@ -14,6 +14,7 @@ from driftload.errors import DailyFileNotFoundError, EmptyLoadError, SchemaMisma
 from driftload.functions.dates import batch_date, utc
 from driftload.operators.binding import Binding, read_rows
 from driftload.operators.conform import stamp_partition_date, stamp_processed_at
+from driftload.plans.history import record_load
 from driftload.plans.staging import stage_parsed
 from driftload.schema import with_metadata
 from driftload.sinks.table import PublishedTable
@@ -30,11 +31,13 @@ class LoadOptions:
 
     With `accumulate` it replaces only its own day, otherwise the whole table and its columns.
     A file without records is refused unless `allow_empty`, as it would wipe what it replaces.
+    With `keep_history` a copy of the rows is recorded, so that the table can be read as of any time.
     """
 
     binding: Binding = Binding.NAME
     accumulate: bool = False
     allow_empty: bool = False
+    keep_history: bool = False
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -78,8 +81,9 @@ def load_day(
 ) -> LoadReport:
     """Read, conform, stamp, count and write a day's file in one pass and without a shuffle.
 
-    Whatever goes wrong, readers keep the table as it was.
+    Until the last row is written, readers keep the table as it was.
     """
+    now = utc(now)
     daily = bucket.of_day(day).settled()
     file = daily.manifest.first()
     if file is None:
@@ -98,6 +102,8 @@ def load_day(
     else:
         table.replace(staged, notes)
     verify_columns(table, schema)
+    if options.keep_history:
+        record_load(warehouse, staged.read().select(*schema.names), day, now)
     log.info("read %d records from %s into %s", staged.row_count, file.object_key, table.full_name)
     return LoadReport(table, day, file.object_key, staged.row_count)
 

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from driftload.control import local_frame
-from driftload.errors import ChangesetError
+from driftload.errors import ChangesetError, DailyFileNotFoundError
 from driftload.operators.evolution import read_changesets
 from driftload.plans.staging import stage_files
 from driftload.schema import SchemaChange, Step, plan_change, source_part, with_metadata
@@ -47,9 +47,14 @@ def rebuild_from_raw(
 ) -> PublishedTable:
     """Change the schema and load every day again, so new columns get what old files carried.
 
-    The declaration changes last: if the load fails, it still matches the table.
+    A rebuild that would lose a stored day is refused. The declaration changes last: if the load
+    fails, it still matches the table.
     """
-    change, table = plan_change(warehouse.declared_schema(), steps), warehouse.table()
+    change = plan_change(warehouse.declared_schema(), steps)
+    table = warehouse.table()
+    daily = daily.settled()
+    if lost := set(table.partitions()) - set(daily.days()):
+        raise DailyFileNotFoundError(f"{len(lost)} days of the table have no file to rebuild from")
     table.replace(stage_files(daily, table, change.schema, now=now))
     warehouse.declare_schema(change.schema)
     return table

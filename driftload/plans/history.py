@@ -1,16 +1,19 @@
 """Jobs over the load history: store it, restore a table from it, and let it expire."""
 
 from collections import defaultdict
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from driftload.control import settle, with_ids
+from driftload.control import local_frame, settle, with_ids
 from driftload.functions.aggregates import row_count
-from driftload.operators.history import REMOVABLE, LoadHistory, retention_verdicts
+from driftload.functions.dates import utc, ver_date_of
+from driftload.operators.history import REMOVABLE, SUCCEEDED, LoadHistory, retention_verdicts
 from driftload.sinks.table import PartitionValue, PublishedTable
 from driftload.sinks.warehouse import Warehouse
+from driftload.sources.datasets import dataset_schema
 
 HISTORY_TABLE = "load_history"
 RUN_LOG_TABLE = "load_history_runs"
@@ -24,6 +27,27 @@ def store_history(history: LoadHistory, warehouse: Warehouse) -> None:
     runs.replace(runs.stage(history.runs, rebalance=False))
 
 
+def record_load(warehouse: Warehouse, rows: DataFrame, day: date, moment: datetime) -> None:
+    """Add the source columns of a finished load to the stored history, as the next run.
+
+    The history keeps every column that any run had. The log is written last, so the rows of a run
+    that dies here are never read, and expire as an orphan's.
+    """
+    runs = warehouse.table(RUN_LOG_TABLE, partition_by=None)
+    runs.create_if_absent(dataset_schema("job_runs"))
+    stored = warehouse.table(HISTORY_TABLE, partition_by="run_id")
+    last_logged = runs.read().agg(F.max("run_id")).first()[0] or 0
+    run_id = max([last_logged, *stored.partitions()]) + 1
+    numbered = rows.select(F.lit(run_id).cast("bigint").alias("run_id"), "*")
+    stored.create_if_absent(numbered.schema)
+    known = stored.schema()
+    if added := [field for field in numbered.schema if field.name not in known.names]:
+        stored.redeclare(StructType([*known, *added]), [field.name for field in added])
+    stored.append(stored.stage(numbered, rebalance=False))
+    entry = (run_id, ver_date_of(day), utc(moment), SUCCEEDED, rows.columns)
+    runs.append(local_frame(warehouse.spark, [entry], runs.schema()))
+
+
 def stored_history(warehouse: Warehouse) -> LoadHistory:
     runs = settle(warehouse.table(RUN_LOG_TABLE).read())
     return LoadHistory(runs, warehouse.table(HISTORY_TABLE).read(), is_clustered=True)

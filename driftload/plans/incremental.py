@@ -42,7 +42,7 @@ def load_new_uploads(
     if uploaded_before is not None:
         files = files.where(F.col("uploaded_at") < utc_literal(uploaded_before))
     if bookmark.exists():
-        files = files.with_manifest(files.manifest.join(bookmark.read(), "file_id", "left_anti"))
+        files = files.without(bookmark.read())
     new = files.settled()
     rows = read_rows(new, warehouse.declared_schema(), binding, ["file_id"])
     staged = stage_parsed(rows.select(F.lit(run_no).alias("run_no"), "*"), table)

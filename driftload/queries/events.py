@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftload.operators.events import date_announced_objects, dispatch, late_arrivals
+from driftload.operators.events import (
+    date_announced_objects,
+    dispatch,
+    late_arrivals,
+    unloaded_announcements,
+)
 from driftload.queries import sql_terms as sql
 from driftload.sources.datasets import read_dataset
 
@@ -51,3 +56,21 @@ SELECT bucket_name, partition_date, count(*) AS object_count,
     count(*) FILTER (announcements > 1) AS resent_count,
     min(arrival) AS first_arrival, max(arrival) AS last_arrival
 FROM objects WHERE partition_date IS NOT NULL GROUP BY ALL"""
+
+
+def missed_trigger_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The days left missing or stale because the trigger reads only an event's first element."""
+    return unloaded_announcements(read_dataset(spark, sf_dir, "trigger_events"))
+
+
+MISSED_TRIGGER_REPORT_SQL = f"""
+WITH {sql.EVENTS}, ignored AS (
+    SELECT if(bucket_name ILIKE '%test%', 'test', 'production') AS environment,
+        coalesce(digits, today) AS ver_date, max(sent_at) AS last_announced_at
+    FROM notices WHERE record_no > 1 GROUP BY ALL
+), started AS (
+    SELECT environment, ver_date, max(sent_at) AS last_requested_at
+    FROM requests JOIN parsed_events USING (event_id) GROUP BY ALL
+)
+FROM ignored LEFT JOIN started USING (environment, ver_date)
+WHERE last_requested_at IS NULL OR last_requested_at < last_announced_at"""

@@ -1,11 +1,12 @@
 """Reading, comparing, restoring and expiring the history of loads."""
 
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftload.functions.dates import utc_literal
+from driftload.functions.dates import batch_date, utc_literal
 from driftload.operators.history import (
     LoadHistory,
     change_feed,
@@ -14,6 +15,7 @@ from driftload.operators.history import (
     replaced_table_as_of,
     rows_without_deleted_values,
 )
+from driftload.plans.daily_load import load_day
 from driftload.plans.history import (
     expire_loads,
     restore_table,
@@ -22,7 +24,15 @@ from driftload.plans.history import (
     write_under_own_versions,
 )
 from driftload.queries import sql_terms as sql
-from driftload.queries.workspace import listings, scratch_warehouse
+from driftload.queries.workspace import (
+    CLOCK,
+    FULL_LISTING,
+    PLAIN_LOAD,
+    RAW_BUCKET,
+    listings,
+    scratch_warehouse,
+)
+from driftload.sources.archive import open_archive
 from driftload.sources.datasets import is_clustered, read_dataset
 
 AS_OF_TIMES = (
@@ -57,6 +67,22 @@ WITH {sql.RUNS}, chosen AS (
 SELECT as_of, run_id, {sql.FEED}, partition_date FROM chosen JOIN load_rows USING (run_id)"""
 
 
+def recorded_load_time_travel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the full listing, replace it by a later day, and read it back from the kept history."""
+    warehouse = scratch_warehouse(spark)
+    bucket = open_archive(spark, sf_dir).in_bucket(RAW_BUCKET)
+    options = replace(PLAIN_LOAD, keep_history=True)
+    load_day(bucket, warehouse, batch_date(FULL_LISTING), options, CLOCK)
+    load_day(bucket, warehouse, bucket.daily().days()[-1], options, CLOCK + timedelta(days=1))
+    return replaced_table_as_of(stored_history(warehouse), CLOCK + timedelta(hours=12))
+
+
+RECORDED_LOAD_TIME_TRAVEL_SQL = f"""
+WITH {sql.RAW}
+SELECT {sql.by_position()}, partition_date, 1::BIGINT AS run_id
+FROM production_records WHERE partition_date = '2024-01-15'"""
+
+
 def rollback_to_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the accumulating table, roll it back to noon on 2023-12-10, and read it."""
     history, table = _history(spark, sf_dir, to_write=True), scratch_warehouse(spark).table()

@@ -1,7 +1,6 @@
 """The single steps of a load: scanning raw and legacy data, conforming it and stamping it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from driftload.functions.dates import batch_date
 from driftload.operators import conform
@@ -11,7 +10,7 @@ from driftload.queries import sql_terms as sql
 from driftload.queries.workspace import CLOCK, FULL_LISTING, listings, scratch_warehouse
 from driftload.schema import FEED_SCHEMA
 from driftload.sources.archive import open_archive
-from driftload.sources.datasets import DATASET_COLUMNS, dataset_path, read_dataset
+from driftload.sources.datasets import dataset_path, dataset_schema, read_dataset
 from driftload.sources.external import register_external_table
 
 
@@ -51,7 +50,7 @@ def external_parquet_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Register the legacy data as a table where it lies, and read it through that name."""
     warehouse, name = scratch_warehouse(spark), "legacy_videos"
     warehouse.create_database()
-    location, columns = dataset_path(sf_dir, name), StructType.fromDDL(DATASET_COLUMNS[name])
+    location, columns = dataset_path(sf_dir, name), dataset_schema(name)
     return register_external_table(spark, warehouse.database, name, location, columns)
 
 

@@ -10,6 +10,7 @@ from driftload.queries.workspace import CLOCK, RAW_BUCKET, production_days, scra
 from driftload.schema import FEED_COLUMNS
 from driftload.sources.archive import open_archive, stream_archive
 from driftload.sources.datasets import stream_dataset
+from driftload.sources.locations import stream_bucket
 from driftload.streaming.arrivals import MONTH, count_arrivals
 from driftload.streaming.listings import (
     SHARD,
@@ -24,9 +25,9 @@ def stream_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each current production upload, as it arrives, under the date in its name."""
     warehouse = scratch_warehouse(spark)
     table, rejects = warehouse.table(), warehouse.table("rejected_files", partition_by=None)
-    current = open_archive(spark, sf_dir).in_bucket(RAW_BUCKET).current().settled()
-    arrivals = stream_archive(spark, sf_dir).among(current)
-    ingest_files(arrivals, table, rejects, binding=Binding.POSITION, now=CLOCK)
+    current = open_archive(spark, sf_dir).in_bucket(RAW_BUCKET).current()
+    uploads = stream_archive(spark, sf_dir).narrowed(lambda files: files.among(current))
+    ingest_files(uploads, table, rejects, binding=Binding.POSITION, now=CLOCK)
     return table.read()
 
 
@@ -43,7 +44,7 @@ def stream_corrected_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each day equal to its newest delivery while all production uploads arrive."""
     warehouse = scratch_warehouse(spark)
     table, sources = warehouse.table(), warehouse.table("source_files", partition_by=None)
-    follow_corrections(stream_archive(spark, sf_dir).in_bucket(RAW_BUCKET), table, sources)
+    follow_corrections(stream_bucket(spark, f"{sf_dir}/{RAW_BUCKET}"), table, sources)
     return table.read().drop("processed_at")
 
 
@@ -54,8 +55,9 @@ WITH {sql.RAW} SELECT file_id, {sql.by_name()}, partition_date FROM production_r
 def stream_new_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Ingest the daily files, widening the table as headers drift, and list its final columns."""
     table = scratch_warehouse(spark).feed_table()
-    arrivals = stream_archive(spark, sf_dir).among(production_days(spark, sf_dir).settled())
-    ingest_widening(arrivals, table, CLOCK)
+    daily = production_days(spark, sf_dir)
+    uploads = stream_archive(spark, sf_dir).narrowed(lambda files: files.among(daily))
+    ingest_widening(uploads, table, CLOCK)
     is_new = (~F.col("column_name").isin(*FEED_COLUMNS)).alias("is_new")
     return column_inventory(table.read()).select(
         "column_name", "type_name", is_new, "value_count", "null_count", "first_date"

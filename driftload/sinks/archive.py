@@ -26,8 +26,7 @@ def _absent_from(files: RawFiles, folder: str, name: str) -> RawFiles:
     spark = files.manifest.sparkSession
     if not StoragePath(spark, dataset_path(folder, name)).exists():
         return files
-    held = read_dataset(spark, folder, name).select("file_id").distinct()
-    return files.with_manifest(files.manifest.join(held, "file_id", "left_anti"))
+    return files.without(read_dataset(spark, folder, name).select("file_id").distinct())
 
 
 def _append(rows: DataFrame, folder: str, name: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from driftload.filesystem import StoragePath
 from driftload.functions.fields import is_record
 from driftload.sources.datasets import dataset_path, is_clustered, read_dataset, stream_dataset
-from driftload.sources.raw_files import RawFiles
+from driftload.sources.raw_files import RawFiles, UploadStream
 
 
 @dataclass(frozen=True)
@@ -40,9 +40,8 @@ def open_archive(spark: SparkSession, folder: str) -> RawFiles:
     return RawFiles(read_dataset(spark, folder, "feed_files"), ArchivedLines(spark, folder))
 
 
-def stream_archive(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> RawFiles:
+def stream_archive(spark: SparkSession, folder: str) -> UploadStream:
     """The uploads as a stream. An upload's lines must be in the archive before its manifest row."""
-    uploads = stream_dataset(spark, folder, "feed_files", files_per_batch)
-    return RawFiles(uploads, ArchivedLines(spark, folder))
+    lines = ArchivedLines(spark, folder)
+    uploads = stream_dataset(spark, folder, "feed_files")
+    return UploadStream(uploads, lambda manifest: RawFiles(manifest, lines))

@@ -20,10 +20,15 @@ from driftload.functions.aggregates import row_count
 from driftload.functions.fields import BYTE_ORDER_MARK, is_record
 from driftload.scratch import materialize
 from driftload.sources.datasets import DATASET_COLUMNS
-from driftload.sources.raw_files import RawFiles
+from driftload.sources.raw_files import RawFiles, UploadStream
 
 # A path that Spark neither hides, nor takes for a pattern, nor reports in an encoded form.
 PLAIN_PATH = re.compile(r"[\w:/.@=-]*/[a-zA-Z0-9][\w.-]*\.csv", re.ASCII)
+# The end of the path of one part of an upload.
+PART_OF_UPLOAD = re.compile(r"(?<=\.csv)/[^/]+\Z")
+BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+# A copied file keeps its old modification time, and by default a stream ignores it after a week.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFilesPerTrigger": 1000, "maxFileAge": "36500d"}
 
 
 @dataclass(frozen=True)
@@ -130,7 +135,7 @@ def open_csv_folder(
     listing, only each upload's first line is read here.
     """
     folder = StoragePath(spark, location)
-    uploads = list(_find_uploads(folder.name, folder.listing(keys)))
+    uploads = list(_find_uploads(folder, folder.listing(keys)))
     manifest = local_frame(
         spark,
         [(u.file_id, folder.name, u.object_key, u.uploaded_at, u.header_line) for u in uploads],
@@ -139,15 +144,32 @@ def open_csv_folder(
     return RawFiles(manifest, FolderLines(spark, {upload.file_id: upload for upload in uploads}))
 
 
-def _find_uploads(bucket_name: str, entries: list[Listed], prefix: str = "") -> Iterator[Upload]:
+def stream_csv_folder(spark: SparkSession, location: str) -> UploadStream:
+    """The files that arrive under a folder. Each part of an upload counts as one, under its key.
+
+    Spark sees a path only once, and hides names that start with an underscore. A bucket that gets
+    corrections in place or fallback names has to be archived, and the archive streamed.
+    """
+    folder = StoragePath(spark, location)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_COLUMNS)
+    paths = reader.options(**WATCH_OPTIONS).load(str(folder)).select("path")
+
+    def open_batch(batch: DataFrame) -> RawFiles:
+        keys = [folder.relative(path) for (path,) in batch.collect()]
+        return open_csv_folder(spark, location, keys)
+
+    return UploadStream(paths, open_batch)
+
+
+def _find_uploads(bucket: StoragePath, entries: list[Listed]) -> Iterator[Upload]:
     for entry in filter(_is_data, entries):
-        key = prefix + entry.path.name
+        key = bucket.relative(str(entry.path))
         if not entry.is_folder:
-            yield _upload(bucket_name, key, [entry])
+            yield _upload(bucket.name, PART_OF_UPLOAD.sub("", key), [entry])
         elif not key.endswith(".csv"):
-            yield from _find_uploads(bucket_name, entry.path.listing(), f"{key}/")
+            yield from _find_uploads(bucket, entry.path.listing())
         elif parts := [one for one in filter(_is_data, entry.path.listing()) if not one.is_folder]:
-            yield _upload(bucket_name, key, parts)
+            yield _upload(bucket.name, key, parts)
 
 
 def _is_data(entry: Listed) -> bool:
@@ -158,7 +180,8 @@ def _is_data(entry: Listed) -> bool:
 def _upload(bucket_name: str, key: str, files: list[Listed]) -> Upload:
     """The id stays the same from one listing to the next, and changes with a new upload."""
     uploaded_at = max(file.modified_at for file in files)
-    identity = f"{bucket_name}/{key} {uploaded_at} {sum(file.size for file in files)}"
+    sizes = {file.path.name: file.size for file in files}
+    identity = f"{bucket_name}/{key} {uploaded_at} {sizes}"
     file_id = int.from_bytes(blake2b(identity.encode(), digest_size=8).digest()) >> 1
     parts = [file.path for file in files if file.size]
     return Upload(file_id, key, uploaded_at, parts[0].first_line() if parts else None, parts)

@@ -4,6 +4,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from driftload.control import with_ids
 from driftload.filesystem import StoragePath
@@ -54,6 +55,10 @@ def dataset_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def dataset_schema(name: str) -> StructType:
+    return StructType.fromDDL(DATASET_COLUMNS[name])
+
+
 def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(DATASET_COLUMNS[name]).parquet(dataset_path(folder, name))
 
@@ -78,14 +83,9 @@ def is_clustered(
     return pieces <= 2 * (tasks + keys)
 
 
-def stream_dataset(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A data set as a stream of its files, in micro-batches of bounded size."""
     reader = spark.readStream.schema(DATASET_COLUMNS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # A plain path would have to be a folder; a pattern may also match a single file.
     return reader.parquet(dataset_path(folder, f"{{{name}}}"))

@@ -6,9 +6,9 @@ from pyspark.sql import SparkSession
 
 from driftload.errors import DriftloadError
 from driftload.filesystem import StoragePath
-from driftload.sources.archive import is_archive, open_archive
-from driftload.sources.csv_folder import open_csv_folder
-from driftload.sources.raw_files import RawFiles
+from driftload.sources.archive import is_archive, open_archive, stream_archive
+from driftload.sources.csv_folder import open_csv_folder, stream_csv_folder
+from driftload.sources.raw_files import RawFiles, UploadStream
 
 
 def open_bucket(
@@ -20,7 +20,20 @@ def open_bucket(
     """
     if StoragePath(spark, location).exists():
         return open_csv_folder(spark, location, keys)
+    archive, bucket_name = _archived_bucket(spark, location)
+    return open_archive(spark, archive).in_bucket(bucket_name)
+
+
+def stream_bucket(spark: SparkSession, location: str) -> UploadStream:
+    """The uploads of the bucket that `open_bucket` would open, as they arrive."""
+    if StoragePath(spark, location).exists():
+        return stream_csv_folder(spark, location)
+    archive, bucket_name = _archived_bucket(spark, location)
+    return stream_archive(spark, archive).narrowed(lambda files: files.in_bucket(bucket_name))
+
+
+def _archived_bucket(spark: SparkSession, location: str) -> tuple[str, str]:
     archive, _, bucket_name = location.rstrip("/").rpartition("/")
-    if archive and is_archive(spark, archive):
-        return open_archive(spark, archive).in_bucket(bucket_name)
-    raise DriftloadError(f"{location} is neither a folder nor a bucket of an upload archive")
+    if not archive or not is_archive(spark, archive):
+        raise DriftloadError(f"{location} is neither a folder nor a bucket of an upload archive")
+    return archive, bucket_name

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -67,8 +68,12 @@ class RawFiles:
         return self.where(F.col("bucket_name") == bucket_name)
 
     def among(self, chosen: RawFiles) -> RawFiles:
-        """Those of these files, which may be a stream, that are in `chosen`, with its columns."""
-        return self.with_manifest(self.ids_only().manifest.join(chosen.manifest, "file_id"))
+        """Those of these files that are also in `chosen`."""
+        return self.with_manifest(self.manifest.join(chosen.manifest, "file_id", "left_semi"))
+
+    def without(self, known: DataFrame) -> RawFiles:
+        """Those of these files whose `file_id` is not in `known`."""
+        return self.with_manifest(self.manifest.join(known, "file_id", "left_anti"))
 
     def current(self) -> RawFiles:
         """The newest upload of each bucket and key."""
@@ -76,7 +81,7 @@ class RawFiles:
         return self.with_manifest(greatest_row(self.manifest, keys, order))
 
     def named_for_a_day(self) -> RawFiles:
-        """The uploads under a day's name, with `partition_date` and `is_primary`. Works on streams."""
+        """The uploads under a day's name, with `partition_date` and `is_primary`."""
         key = F.col("object_key")
         return self.with_columns(
             partition_date=parse_ver_date(F.regexp_extract(key, DAILY_KEY, 1)),
@@ -119,3 +124,19 @@ class RawFiles:
     @cached_property
     def _lookup(self) -> Lookup:
         return Lookup.of(self.manifest, "file_id")
+
+
+@dataclass(frozen=True)
+class UploadStream:
+    """A stream with one small row per arriving upload, and a way to open a micro-batch of them.
+
+    The lines never flow through the stream. Each micro-batch reads its own files as a batch, and so
+    each file under its own header.
+    """
+
+    arrivals: DataFrame
+    open_batch: Callable[[DataFrame], RawFiles]
+
+    def narrowed(self, choose: Callable[[RawFiles], RawFiles]) -> UploadStream:
+        """The stream of what `choose` leaves of each micro-batch."""
+        return UploadStream(self.arrivals, lambda batch: choose(self.open_batch(batch)))

@@ -1,8 +1,4 @@
-"""Streams of uploads.
-
-The `RawFiles` given to these jobs has a streaming manifest. Only those small rows flow through the
-stream; each micro-batch then reads its files' lines as a batch, each file under its own header.
-"""
+"""Tables kept current while uploads arrive."""
 
 from datetime import datetime
 
@@ -20,12 +16,13 @@ from driftload.plans.evolution import evolve_table
 from driftload.plans.staging import stage_files
 from driftload.schema import FEED_SCHEMA, add_column, declare, source_part, with_metadata
 from driftload.sinks.table import Notes, PublishedTable
-from driftload.sources.raw_files import RawFiles
+from driftload.sources.datasets import dataset_schema
+from driftload.sources.raw_files import UploadStream
 from driftload.streaming.runner import stream_into
 
 
 def ingest_files(
-    arrivals: RawFiles,
+    uploads: UploadStream,
     table: PublishedTable,
     rejects: PublishedTable,
     schema: StructType = FEED_SCHEMA,
@@ -39,11 +36,15 @@ def ingest_files(
     """
     table.create_if_absent(StructType([*declare(object_key="StringType"), *with_metadata(schema)]))
 
-    def append_files(uploads: DataFrame, notes: Notes) -> None:
+    def append_files(batch: DataFrame, notes: Notes) -> None:
         moment = utc(now)
         ver_date = F.coalesce(name_digits(F.col("object_key")), F.lit(ver_date_of(moment.date())))
-        dated = arrivals.with_manifest(uploads).with_columns(ver_date=ver_date)
-        dated = dated.with_columns(partition_date=parse_ver_date(F.col("ver_date"))).settled()
+        dated = (
+            uploads.open_batch(batch)
+            .with_columns(ver_date=ver_date)
+            .with_columns(partition_date=parse_ver_date(F.col("ver_date")))
+            .settled()
+        )
         reason = F.concat("ver_date", F.lit(" is not a real day")).alias("reason")
         refused = dated.manifest.where(~present("partition_date"))
         if rejects.notes() != notes:
@@ -51,51 +52,52 @@ def ingest_files(
         loadable = dated.where(present("partition_date"))
         table.append(stage_files(loadable, table, schema, binding, moment, ["object_key"]), notes)
 
-    return stream_into(arrivals.manifest, table, append_files, interval)
+    return stream_into(uploads.arrivals, table, append_files, interval)
 
 
 def follow_corrections(
-    arrivals: RawFiles,
+    uploads: UploadStream,
     table: PublishedTable,
     sources: PublishedTable,
     schema: StructType = FEED_SCHEMA,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep each day equal to the best of one bucket's uploads for it, in whatever order they come.
+    """Keep each day equal to its best upload in an archived bucket, in whatever order they come.
 
     `sources` remembers the upload that each day came from. It is published after the rows, so a
     crash between the two makes the batch pick the same uploads and write the same days again.
     """
     table.create_if_absent(StructType([*declare(file_id="LongType"), *with_metadata(schema)]))
-    sources.create_if_absent(arrivals.manifest.schema)
+    sources.create_if_absent(dataset_schema("feed_files"))
 
-    def replace_days(uploads: DataFrame, notes: Notes) -> None:
+    def replace_days(batch: DataFrame, notes: Notes) -> None:
         held = sources.read()
-        best = arrivals.with_manifest(held.unionByName(uploads)).daily().settled()
-        new = best.with_manifest(best.manifest.join(held, "file_id", "left_anti")).settled()
+        arrived = uploads.open_batch(batch)
+        best = arrived.with_manifest(held.unionByName(arrived.manifest)).daily().settled()
+        new = best.without(held).settled()
         if days := new.days():
             table.replace_partitions(stage_files(new, table, schema, keep=["file_id"]), days)
             sources.replace(best.manifest.select(*held.columns), notes)
 
-    return stream_into(arrivals.manifest, sources, replace_days, interval)
+    return stream_into(uploads.arrivals, sources, replace_days, interval)
 
 
 def ingest_widening(
-    daily_arrivals: RawFiles,
+    uploads: UploadStream,
     table: PublishedTable,
     now: datetime | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append arriving daily files by name, first adding a text column for each new header name.
+    """Append every upload that is named for a day, adding a text column for each new header name.
 
     Adding a column rewrites nothing. A name that cannot be a column's is ignored.
     """
 
-    def widen_and_append(uploads: DataFrame, notes: Notes) -> None:
-        daily = daily_arrivals.with_manifest(uploads).settled()
-        names = daily.manifest.select(F.explode(usable_names(header_names(F.col("header_line")))))
+    def widen_and_append(batch: DataFrame, notes: Notes) -> None:
+        dated = uploads.open_batch(batch).named_for_a_day().settled()
+        names = dated.manifest.select(F.explode(usable_names(header_names(F.col("header_line")))))
         if new_names := {name for (name,) in names.distinct().collect()} - {*table.schema().names}:
             evolve_table(table, [add_column(name, "StringType") for name in sorted(new_names)])
-        table.append(stage_files(daily, table, source_part(table.schema()), now=now), notes)
+        table.append(stage_files(dated, table, source_part(table.schema()), now=now), notes)
 
-    return stream_into(daily_arrivals.manifest, table, widen_and_append, interval)
+    return stream_into(uploads.arrivals, table, widen_and_append, interval)

@@ -113,7 +113,7 @@ PAYLOADS = [
     storage_event(("ads-raw", key(15)), ("ads-raw", key(15)), ("ads-raw", "in/20240101/")),
     storage_event(("ads-LaTeSt", f"a/b%2F{key(15)}")),
     storage_event(("ads-raw", "x_20240230.csv")),
-    storage_event(("ads-raw", "120240101.csv")),
+    storage_event(("ads-raw", "120240101.csv"), ("ads-test-raw", key(3))),
     storage_event(("ads-raw", "20240101.CSV"), ("", "20240101.csv\n")),
     storage_event((7, key(2)), ("ads-raw", None), ("ads-raw", key(15))),
     '{"Records": [3, null, {"s3": []}]}',

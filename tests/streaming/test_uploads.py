@@ -1,11 +1,13 @@
+import os
 from datetime import datetime
 
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import FEED_TABLE
 from driftload.sources.archive import stream_archive
+from driftload.sources.locations import stream_bucket
 from driftload.streaming.uploads import follow_corrections, ingest_files, ingest_widening
 from tests.faults import broken
-from tests.feed import NOW, Upload, append_uploads, data_files, jan, key, line, values
+from tests.feed import NOW, Upload, append_uploads, data_files, jan, key, line, values, write_csv
 
 
 def test_each_file_is_loaded_or_rejected_once_across_a_crash(spark, tmp_path, warehouse):
@@ -24,6 +26,28 @@ def test_each_file_is_loaded_or_rejected_once_across_a_crash(spark, tmp_path, wa
     assert values(rejects.read(), "file_id", "reason") == [(2, "20240230 is not a real day")]
 
 
+def test_real_files_are_picked_up_once_each_under_their_own_headers(spark, tmp_path, warehouse):
+    bucket = tmp_path / "ads raw"
+
+    def run():
+        tables = warehouse.table(), warehouse.table("rejects", partition_by=None)
+        ingest_files(stream_bucket(spark, str(bucket)), *tables, now=NOW)
+        return tables[0].read()
+
+    write_csv(bucket / key(1) / "part-0.csv", line("a"))
+    write_csv(bucket / "in 100%" / key(2), "7,b", header="views,video_title")
+    run()
+    for part in "cd":
+        write_csv(bucket / key(1) / f"part-{part}.csv", line(part))
+        os.utime(bucket / key(1) / f"part-{part}.csv", (86_400, 86_400))
+    assert values(run(), "video_title", "object_key", "partition_date") == [
+        ("a", key(1), jan(1)),
+        ("b", f"in 100%/{key(2)}", jan(2)),
+        ("c", key(1), jan(1)),
+        ("d", key(1), jan(1)),
+    ]
+
+
 def test_a_day_follows_its_best_upload_in_whatever_order_they_come(spark, tmp_path, warehouse):
     def deliver(first_id, *uploads):
         append_uploads(tmp_path, uploads, first_id)
@@ -48,7 +72,7 @@ def test_a_new_column_widens_the_table_without_rewriting_it(spark, tmp_path, war
     def deliver(day, header, record):
         append_uploads(tmp_path, [Upload(key(day), [record], header)], day)
         table = warehouse.feed_table()
-        ingest_widening(stream_archive(spark, str(tmp_path)).named_for_a_day(), table)
+        ingest_widening(stream_archive(spark, str(tmp_path)), table)
         return table
 
     untouched = data_files(deliver(1, "video_title,region", "a,north"))

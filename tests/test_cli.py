@@ -1,7 +1,10 @@
+import re
+
 import pytest
 
 from driftload import cli
 from driftload.sinks.export import read_export
+from driftload.sources.datasets import dataset_path
 from tests.feed import HEADER, key, line, storage_event, values, write_csv
 
 
@@ -51,6 +54,54 @@ def test_archive_backfill_and_save_a_report(spark, run, raw, out, tmp_path):
     assert run("unused", out) == ""
 
 
+def test_recorded_loads_can_be_read_as_of_a_time_until_they_expire(run, raw, out):
+    def load(ver_date, now):
+        run("load", raw, out, "--ver-date", ver_date, "--now", now, "--keep-history")
+
+    def titles_as_of(*arguments):
+        return set(re.findall("first|second|north", run("as-of", out, *arguments)))
+
+    load("20240101", "2024-01-01T06:00")
+    run("change-schema", out, "--add", "region:StringType", "--apply", "next-load")
+    write_csv(raw / key(2), "second,north", header="video_title,region")
+    load("20240102", "2024-01-02T06:00")
+    assert titles_as_of("2024-01-02T14:59+09:00") == {"first"}
+    assert titles_as_of("2024-01-02T06:00") == {"second", "north"}
+    load("20240101", "2024-01-03T06:00")
+    assert "expired" in run("expire", out, "2024-01-04")
+    assert titles_as_of("2024-01-01T12:00") == set()
+    assert titles_as_of("2024-01-04", "--accumulate") == {"first", "second", "north"}
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    {
+        "catch-up": "video_advertisement",
+        "publish-audited": "video_advertisement",
+        "merge": "video_advertisement",
+        "rebuild": "video_advertisement",
+        "resume": "uploaded_rows",
+        "stream": "streamed_listings",
+        "quarantine": "clean_records",
+    }.items(),
+)
+def test_each_way_of_loading_a_bucket_can_start_from_nothing(run, raw, out, name, table):
+    run(name, raw, out)
+    shown = run("query", out, f"SELECT video_title FROM {table}")
+    assert "first" in shown and "second" in shown
+
+
+def test_migrate_and_compact(run, out, odd_folder):
+    run("migrate", dataset_path(odd_folder, "legacy_videos"), out)
+    assert "2023-10-20" in run("compact", out)
+
+
+def test_sample_and_audit(run, raw, out, tmp_path):
+    write_csv(raw / key(3), "third,1.5", header="video_title,spend")
+    run("sample", raw, tmp_path / "sampled", "--fraction", "1")
+    assert "DoubleType" in run("audit", tmp_path / "sampled", out, "new-columns")
+
+
 @pytest.mark.parametrize("title, status", [("first", 0), ("other", 1)])
 def test_the_check_exits_with_its_verdict(run, raw, out, tmp_path, title, status):
     expected = tmp_path / "expected.csv"
