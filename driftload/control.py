@@ -53,7 +53,8 @@ def is_among(name: str, values: Collection[date | int | None]) -> Column:
 
     The condition is written as SQL because `isin` calls the JVM once for every value.
     """
-    column, known = quoted_name(name), sorted(set(values) - {None})
+    column = quoted_name(name)
+    known = sorted(set(values) - {None})
     listed = ", ".join(f"DATE'{one}'" if isinstance(one, date) else f"{one:d}" for one in known)
     among = f"{column} IS NOT NULL AND {column} IN ({listed})" if known else "false"
     return F.expr(f"{column} IS NULL OR {among}" if None in values else among)

@@ -39,7 +39,8 @@ class StoragePath:
             path = self._java("org.apache.hadoop.fs.Path")(str(location))
             file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
             location = file_system.makeQualified(path).toString()
-        self._fs, self._text = file_system, location
+        self._fs = file_system
+        self._text = location
 
     def __str__(self) -> str:
         return self._text

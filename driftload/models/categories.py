@@ -3,6 +3,7 @@
 import logging
 from datetime import date
 
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ log = logging.getLogger(__name__)
 
 # Tokens are hashed into this many features, so the model is 1 MB per class at any size of feed.
 FEATURE_COUNT = 2**17
-SMOOTHING = 0.3
 
 
 def predict_categories(rows: DataFrame, test_from: date) -> Predictions:
@@ -37,7 +37,9 @@ def predict_categories(rows: DataFrame, test_from: date) -> Predictions:
     )
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_COUNT)
     examples = hasher.transform(videos.withColumn("tokens", _tokens())).drop("tokens", "duration")
-    result = classify(examples, "known_category", "predicted_category", SMOOTHING)
+    # The plain model favours the large categories; this one does not (Rennie et al., 2003).
+    learner = NaiveBayes(modelType="complement")
+    result = classify(examples, "known_category", "predicted_category", learner)
     log.info("category accuracy on %d test videos: %s", result.test_count, result.accuracy)
     return result
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import row_count
 
-TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
+TRAIN = "train"
+TEST = "test"
+UNLABELLED = "unlabelled"
 # Values shifted in from other columns make for any number of labels, each with a few examples. Only
 # the commonest become classes, which bounds the model. Every example is still given one of them.
 MAX_CLASSES = 64
@@ -29,7 +31,7 @@ def split_name(known: Column, is_recent: Column) -> Column:
     return split.alias("split_name")
 
 
-def classify(examples: DataFrame, known: str, predicted: str, smoothing: float) -> Predictions:
+def classify(examples: DataFrame, known: str, predicted: str, learner: NaiveBayes) -> Predictions:
     """Learn the column `known` from the train examples, and add `predicted` to all of them.
 
     `examples` has a `split_name` and a vector of `features`, and is read several times. Predicting
@@ -40,8 +42,8 @@ def classify(examples: DataFrame, known: str, predicted: str, smoothing: float)
     labels = F.lit([row[known] for row in commonest]).cast("array<string>")
     if len(commonest) > 1:
         numbered = training.withColumn("label", F.array_position(labels, F.col(known)) - 1)
-        learner = NaiveBayes(smoothing=smoothing, probabilityCol="", rawPredictionCol="")
-        scored = learner.fit(numbered.where(F.col("label") >= 0)).transform(examples)
+        model = learner.fit(numbered.where(F.col("label") >= 0))
+        scored = model.setProbabilityCol("").setRawPredictionCol("").transform(examples)
     else:
         scored = examples.withColumn("prediction", F.lit(0))
     label = F.get(labels, F.col("prediction").cast("int"))

@@ -3,6 +3,7 @@
 import logging
 from datetime import datetime
 
+from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ def match_columns(files: RawFiles, schema: StructType, test_from: datetime) -> P
     A position is described by the shapes of all its values, counted in one scan; its name and place
     are not features. Files uploaded from `test_from` on are held out to measure accuracy.
     """
-    files, field_no = with_header_slots(files, schema).settled(), F.col("field_no")
+    files = with_header_slots(files, schema).settled()
+    field_no = F.col("field_no")
     known = F.when(F.array_contains("slots", field_no), F.try_element_at("header_names", field_no))
     columns = materialize(
         _shape_counts(files)
@@ -53,7 +55,7 @@ def match_columns(files: RawFiles, schema: StructType, test_from: datetime) -> P
         )
     )
     examples = columns.withColumn("features", array_to_vector("features"))
-    result = classify(examples, "known_column", "predicted_column", SMOOTHING)
+    result = classify(examples, "known_column", "predicted_column", NaiveBayes(smoothing=SMOOTHING))
     log.info("column accuracy on %d test columns: %s", result.test_count, result.accuracy)
     return result
 

@@ -30,13 +30,15 @@ FIGURES = (*COUNT_COLUMNS, "video_duration_minutes")
 TEXTS = ("video_title", "channel_name", "video_category")
 # A hash stands in for a video's channel and title, so that no long text is sorted or stored.
 VIDEO_DAY = ("video_hash", "partition_date")
-# The listings before and after a day that it is compared with, if they are this close. Over a longer
-# gap, a running total may have grown by any factor.
-NEIGHBOUR_OFFSETS, MAX_GAP_DAYS = (-2, -1, 1, 2), 4
+# The listings before and after a day that it is compared with, if they are this close. Over a
+# longer gap, a running total may have grown by any factor.
+NEIGHBOUR_OFFSETS = (-2, -1, 1, 2)
+MAX_GAP_DAYS = 4
 # In powers of ten. The ratio of two smaller counts, such as no likes to no views, says nothing.
 MIN_RATIO_SIZE = 1.5
 # The 5th and 95th percentiles of a normal distribution lie this many deviations from its median.
-PERCENTILES, TAIL_DEVIATIONS = [0.05, 0.5, 0.95], 1.645
+PERCENTILES = [0.05, 0.5, 0.95]
+TAIL_DEVIATIONS = 1.645
 # In powers of ten. A signal that is nearly always 0 must not make every wobble look extreme.
 MIN_DEVIATION = 0.15
 # An oddity that no listing has is taken to be this rare.
@@ -104,13 +106,12 @@ def _listings(sized: DataFrame) -> DataFrame:
     sizes = [F.max(f"{name}_size").alias(f"{name}_size") for name in FIGURES]
     oddities = [F.some(odd.eqNullSafe(True)).alias(name) for name, odd in _odd_values().items()]
     listings = sized.where(present(*LISTING_KEY)).groupBy(*VIDEO_DAY).agg(*sizes, *oddities)
-    day, by_date = F.col("partition_date"), Window.partitionBy("video_hash").orderBy("partition_date")
+    day = F.col("partition_date")
+    by_date = Window.partitionBy("video_hash").orderBy("partition_date")
     listing = F.struct(day, *[f"{name}_size" for name in FIGURES])
     lagged = {f"lag{offset}": F.lag(listing, offset).over(by_date) for offset in NEIGHBOUR_OFFSETS}
-    near = {
-        other: F.when(F.abs(F.datediff(day, f"{other}.partition_date")) <= MAX_GAP_DAYS, F.col(other))
-        for other in lagged
-    }
+    gaps = {other: F.abs(F.datediff(day, f"{other}.partition_date")) for other in lagged}
+    near = {other: F.when(gap <= MAX_GAP_DAYS, F.col(other)) for other, gap in gaps.items()}
     ranges = {
         f"{name}_{end}": extreme(*[f"{other}.{name}_size" for other in lagged])
         for name in FIGURES

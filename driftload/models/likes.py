@@ -31,7 +31,9 @@ def fit_likes(rows: DataFrame) -> LikesModel | None:
 
     One aggregate gives the means and covariances, from which the solution follows directly.
     """
-    x, z, y = F.log1p("views"), F.log1p("channel_subscribers"), F.log1p("likes")
+    x = F.log1p("views")
+    z = F.log1p("channel_subscribers")
+    y = F.log1p("likes")
     both_vary = (F.min(x) < F.max(x)) & (F.min(z) < F.max(z))
     covariances = [F.covar_pop(*pair) for pair in ((x, x), (z, z), (x, z), (x, y), (z, y))]
     moments = rows.where(_is_usable() & (F.col("likes") >= 0)).agg(

@@ -49,9 +49,11 @@ def bind(records: DataFrame, schema: StructType, binding: Binding) -> DataFrame:
 
     `bad_column` is the first declared column whose text is not of its type, else null.
     """
-    values, faults = {}, []
+    values = {}
+    faults = []
     for index, field in enumerate(schema):
-        text, parsed = bound_text(index, binding), _parsed_name(field.name)
+        text = bound_text(index, binding)
+        parsed = _parsed_name(field.name)
         values[parsed] = parse_text(text, field.dataType)
         if not isinstance(field.dataType, StringType):
             faults.append(F.when(F.col(parsed).isNull() & (text != ""), field.name))

@@ -35,7 +35,8 @@ def smallest_connected(links: DataFrame) -> DataFrame:
         if not unsettled:
             return pointers
         hubs = hot_keys(ends, ["name"]) if most_links > ROWS_PER_SALT else []
-        pointers, spent = _small_star(_large_star(pointers, hubs), hubs), folder
+        pointers = _small_star(_large_star(pointers, hubs), hubs)
+        spent = folder
 
 
 def _large_star(pointers: DataFrame, hubs: Sequence[Row]) -> DataFrame:

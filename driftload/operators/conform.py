@@ -20,7 +20,8 @@ def project_canonical(rows: DataFrame, schema: StructType) -> DataFrame:
     """Keep exactly the declared columns, in their order and types. Text is parsed like a field."""
 
     def canonical(field: StructField) -> Column:
-        value, found = F.col(field.name), rows.schema[field.name].dataType
+        value = F.col(field.name)
+        found = rows.schema[field.name].dataType
         if found == field.dataType:
             return value
         if isinstance(found, StringType):

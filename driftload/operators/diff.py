@@ -5,7 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MISSING, UNEXPECTED = "missing", "unexpected"
+MISSING = "missing"
+UNEXPECTED = "unexpected"
 
 
 def diff_rows(

@@ -22,7 +22,8 @@ from driftload.functions.payloads import (
 from driftload.functions.routing import ENVIRONMENT_BUCKETS, PRODUCTION, TEST, bucket_environment
 
 # The status of an event that starts a load, and of one that cannot.
-STARTED, FAILED = 200, 500
+STARTED = 200
+FAILED = 500
 # The time of day, in UTC, at which the schedule fires.
 DAILY_RUN_TIME = timedelta(hours=6)
 

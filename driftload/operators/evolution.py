@@ -50,7 +50,9 @@ def impact_plan(requests: DataFrame, rows: DataFrame) -> DataFrame:
 
     One scan of the columns at risk measures the losses of all changesets.
     """
-    source, verdicts, at_risk = source_part(rows.schema), [], {()}
+    source = source_part(rows.schema)
+    verdicts = []
+    at_risk = {()}
     for changeset in read_changesets(requests):
         try:
             change = plan_change(source, changeset.steps)
@@ -58,7 +60,8 @@ def impact_plan(requests: DataFrame, rows: DataFrame) -> DataFrame:
             bad_step = changeset.step_numbers[refusal.step_index]
             verdicts.append((changeset.changeset_id, False, bad_step, None, None))
         else:
-            deleted, column_list = tuple(sorted(change.deleted)), ",".join(change.schema.names)
+            deleted = tuple(sorted(change.deleted))
+            column_list = ",".join(change.schema.names)
             at_risk.add(deleted)
             verdicts.append((changeset.changeset_id, True, None, column_list, deleted))
     losses = rows.agg(F.array(*map(_loss, sorted(at_risk))).alias("losses"))
@@ -96,7 +99,8 @@ def promote_rescued(records: DataFrame, rescued: DataFrame, steps: Sequence[Step
     """
     record = ["file_id", "line_no"]
     change = plan_change(records.drop(*record).schema, steps)
-    changed, name = records.drop(*change.deleted), F.col("column_name")
+    changed = records.drop(*change.deleted)
+    name = F.col("column_name")
     if added := sorted(change.added):
         placed = F.struct("field_no", "field_text")
         texts = [F.min(F.when(name == one, placed))["field_text"].alias(one) for one in added]

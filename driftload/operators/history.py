@@ -14,7 +14,8 @@ from driftload.schema import VIDEO_KEY
 
 # Run ids are not issued in time order; they only break ties.
 RUN_ORDER = ("run_at", "run_id")
-SUCCEEDED, RUNNING = "SUCCEEDED", "RUNNING"
+SUCCEEDED = "SUCCEEDED"
+RUNNING = "RUNNING"
 # The verdicts of the runs whose rows no read from the cutoff on can need.
 REMOVABLE = ("orphan", "failed", "expired")
 
@@ -72,7 +73,9 @@ def rows_without_deleted_values(history: LoadHistory) -> DataFrame:
 
     A value shows only if its run came after the last run that did without the column.
     """
-    good, columns, place = history.good_runs(), history.value_columns, F.struct(*RUN_ORDER)
+    good = history.good_runs()
+    columns = history.value_columns
+    place = F.struct(*RUN_ORDER)
     last_absences = [F.max(F.when(~declares(name), place)) for name in columns]
     runs = good.withColumn("absences", good.agg(F.array(*last_absences)).scalar()).select(
         "run_id",

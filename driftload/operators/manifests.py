@@ -59,7 +59,8 @@ def header_drift(files: RawFiles, schema: StructType) -> DataFrame:
     at the end shift nothing.
     """
     declared = F.array(*map(F.lit, schema.names))
-    names, slots = F.col("header_names"), F.col("slots")
+    names = F.col("header_names")
+    slots = F.col("slots")
     found_slots = F.array_remove(slots, 0)
     same_start = F.slice(names, 1, len(schema)) == F.slice(declared, 1, F.size(names))
     return with_record_counts(with_header_slots(files, schema)).select(

@@ -19,7 +19,9 @@ PRECEDENCE = (
     "video_duration_minutes",
     "video_category",
 )
-KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
+KEPT = "kept"
+UPDATED = "updated"
+INSERTED = "inserted"
 
 
 def deduplicate(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from driftload.schema import COUNT_COLUMNS, FEED_SCHEMA, source_part, type_name
 from driftload.sources.raw_files import RawFiles
 
 # The classes of a count: null, negative, or one of the 19 lengths of a 64-bit number.
-UNKNOWN, NEGATIVE = -1, 0
+UNKNOWN = -1
+NEGATIVE = 0
 MAGNITUDES = range(UNKNOWN, 20)
 
 INVENTORY_ENTRY = (
@@ -87,7 +88,8 @@ def volume_anomalies(
         .groupBy("partition_date")
         .agg(F.median("record_count").alias("baseline"))
     )
-    found, baseline = F.col("record_count"), F.col("baseline")
+    found = F.col("record_count")
+    baseline = F.col("baseline")
     verdict = (
         F.when(found == 0, "missing")
         .when(baseline.isNull(), "unknown")

@@ -24,7 +24,8 @@ def propose_changesets(files: RawFiles, schema: StructType) -> DataFrame:
     are not this feed and get no proposal. The rows have the shape of requested changesets, under
     the upload's id, so `impact_plan` can say what accepting one would destroy.
     """
-    declared, names = F.lit(schema.names), F.col("names")
+    declared = F.lit(schema.names)
+    names = F.col("names")
 
     def add_step(name: Column) -> Column:
         return _step("add", name, F.get(names, F.array_position(names, name).cast("int") - 2))

@@ -22,7 +22,8 @@ def judge_records(files: RawFiles, schema: StructType, numbered: bool = False) -
     `reason` is null for a clean record, else 'too_few_fields', 'too_many_fields' or 'bad_number'.
     For a bad number, `column_name` is the first declared column that has one.
     """
-    surplus, bad_column = F.size("fields") - F.size("header_names"), F.col("bad_column")
+    surplus = F.size("fields") - F.size("header_names")
+    bad_column = F.col("bad_column")
     reason = (
         F.when(surplus < 0, "too_few_fields")
         .when(surplus > 0, "too_many_fields")
@@ -97,7 +98,8 @@ def infer_new_column_types(files: RawFiles, schema: StructType) -> DataFrame:
 
 def binding_mismatches(files: RawFiles, schema: StructType) -> DataFrame:
     """Per file and column, the values that a load by position gets right, loses or gets wrong."""
-    placed, named = F.get("fields", "place"), F.get("fields", F.col("slot") - 1)
+    placed = F.get("fields", "place")
+    named = F.get("fields", F.col("slot") - 1)
     agree = _under_own_type(
         schema, lambda kind: parse_text(placed, kind).eqNullSafe(parse_text(named, kind))
     )

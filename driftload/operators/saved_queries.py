@@ -76,7 +76,7 @@ def _contenders(rows: DataFrame, group: list[str], count: int) -> DataFrame:
     """The rows without those that `count` videos of their group are proven to beat.
 
     A first scan deals each group's videos into a few lots and keeps each lot's greatest views.
-    Different lots hold different videos, so no place goes to fewer views than the `count`-th lot has.
+    Different lots hold different videos, so the `count`-th best lot sets a bar for the last place.
     """
     listed = rows.where(present(*VIDEO_KEY, "views")).withColumn("group", F.struct(*group))
     lot = F.pmod(F.xxhash64(*VIDEO_KEY), F.lit(LOTS_PER_PLACE * count))

@@ -54,7 +54,8 @@ def join_lookup(
         return rows.join(lookup, list(key), how)
     salt_counts = F.broadcast(local_frame(rows.sparkSession, hot, "_hash bigint, _salts bigint"))
     key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in key])
-    is_hot, salts = key_hash == F.col("_hash"), F.coalesce("_salts", F.lit(1))
+    is_hot = key_hash == F.col("_hash")
+    salts = F.coalesce("_salts", F.lit(1))
     draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
     dealt = rows.join(salt_counts, is_hot, "left").select(
         *rows.columns, F.when(salts > 1, F.pmod(draw, salts)).otherwise(0).alias("_salt")

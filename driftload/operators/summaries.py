@@ -26,7 +26,8 @@ def channel_daily_summary(rows: DataFrame) -> DataFrame:
     known = [F.max(F.when(F.col(name) >= 0, F.col(name))).alias(name) for name in COUNT_COLUMNS]
     key = ["partition_date", *VIDEO_KEY]
     videos = rows.where(present(*key)).groupBy(*key).agg(*known)
-    views, likes = F.col("views"), F.col("likes")
+    views = F.col("views")
+    likes = F.col("likes")
     rated_likes = F.sum(F.when(views.isNotNull(), likes))
     rated_views = F.sum(F.when(likes.isNotNull(), views))
     return videos.groupBy("partition_date", "channel_name").agg(

@@ -41,7 +41,9 @@ def daily_video_churn(rows: DataFrame) -> DataFrame:
         .groupBy("partition_date", "last_seen")
         .agg(row_count().alias("videos"))
     )
-    seen, previous, videos = F.col("last_seen"), F.col("previous_date"), F.col("videos")
+    seen = F.col("last_seen")
+    previous = F.col("previous_date")
+    videos = F.col("videos")
     per_day = (
         moves.join(previous_dates(moves), "partition_date")
         .groupBy("partition_date", "previous_date")

@@ -56,9 +56,11 @@ def run_acceptance_check(
 
     It writes to the test database whatever the locations are called.
     """
-    locations, options = (input_location, output_location), LoadOptions(binding, allow_empty=True)
+    locations = (input_location, output_location)
+    options = LoadOptions(binding, allow_empty=True)
     load = run_daily_load(spark, *locations, ver_date, options, database=database, environment=TEST)
-    actual, warehouse = load.table.read(), Warehouse(spark, output_location, database, TEST)
+    actual = load.table.read()
+    warehouse = Warehouse(spark, output_location, database, TEST)
     table = warehouse.table(DIFFERENCES_TABLE, partition_by=None)
     table.replace(diff_rows(type_expected_rows(expected, actual.schema, load.day), actual))
     differences = table.read()

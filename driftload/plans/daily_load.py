@@ -31,7 +31,7 @@ class LoadOptions:
 
     With `accumulate` it replaces only its own day, otherwise the whole table and its columns.
     A file without records is refused unless `allow_empty`, as it would wipe what it replaces.
-    With `keep_history` a copy of the rows is recorded, so that the table can be read as of any time.
+    With `keep_history` a copy of the rows is kept, so that the table can be read as of any time.
     """
 
     binding: Binding = Binding.NAME
@@ -88,7 +88,8 @@ def load_day(
     file = daily.manifest.first()
     if file is None:
         raise DailyFileNotFoundError(f"found neither {' nor '.join(daily_keys(day))}")
-    schema, table = warehouse.declared_schema(), warehouse.table()
+    schema = warehouse.declared_schema()
+    table = warehouse.table()
     if options.accumulate and table.exists():
         verify_columns(table, schema)
     rows = stamp_partition_date(read_rows(daily, schema, options.binding), day)
@@ -134,6 +135,7 @@ def load_day_with_retry(
 
 def verify_columns(table: PublishedTable, source: StructType) -> None:
     """Check that readers see the declared columns, with their types and in their order."""
-    stored, declared = table.schema().simpleString(), with_metadata(source).simpleString()
+    stored = table.schema().simpleString()
+    declared = with_metadata(source).simpleString()
     if stored != declared:
         raise SchemaMismatchError(f"{table.full_name} is {stored}, but {declared} is declared")

@@ -66,7 +66,8 @@ def replay_changesets(requests: DataFrame, table: PublishedTable) -> None:
     The table goes straight to the final schema. Its notes log every verdict, and a changeset that
     is already in the log is not judged again.
     """
-    schema, added = source_part(table.schema()), set()
+    schema = source_part(table.schema())
+    added = set()
     entries = list(table.notes().get("changesets", []))
     judged = {entry["changeset_id"] for entry in entries}
     for changeset in read_changesets(requests):
@@ -79,7 +80,8 @@ def replay_changesets(requests: DataFrame, table: PublishedTable) -> None:
             log.info("changeset %d is refused: %s", changeset.changeset_id, refusal)
             entry["refusal"] = str(refusal)
         else:
-            schema, entry["added"] = change.schema, sorted(change.added)
+            schema = change.schema
+            entry["added"] = sorted(change.added)
             added |= change.added
         entries.append(entry | {"columns": schema.names})
     table.redeclare(with_metadata(schema), added & set(schema.names), {"changesets": entries})
@@ -87,7 +89,8 @@ def replay_changesets(requests: DataFrame, table: PublishedTable) -> None:
 
 def changeset_log(table: PublishedTable) -> DataFrame:
     """Each replayed changeset: why it was refused, or what it added, and the schema after it."""
-    rows, version = [], 0
+    rows = []
+    version = 0
     for entry in table.notes().get("changesets", []):
         refusal = entry["refusal"]
         version += refusal is None

@@ -62,7 +62,8 @@ def restore_table(
     left whole, so restoring to the present undoes a rollback.
     """
     runs = settle(history.latest_runs(moment).select("partition_date", "run_id"))
-    wanted, held = dict(runs.collect()), _held_runs(table)
+    wanted = dict(runs.collect())
+    held = _held_runs(table)
     changed = {day for day, _ in wanted.items() ^ held.items()}
     restored = with_ids(runs, "run_id", [wanted[day] for day in changed & wanted.keys()])
     staged = table.stage(history.rows_of(restored), rebalance=not history.is_clustered)
@@ -76,7 +77,8 @@ def write_under_own_versions(history: LoadHistory, table: PublishedTable) -> Non
     The table declares all columns. Parquet matches them by name, so older files read null for
     what they lack and are never rewritten. There is one write per version, not per date.
     """
-    runs, columns = settle(history.latest_runs()), history.value_columns
+    runs = settle(history.latest_runs())
+    columns = history.value_columns
     table.create_if_absent(history.rows_of(runs).schema)
     versions = defaultdict(dict)
     for run in runs.collect():
@@ -94,7 +96,8 @@ def expire_loads(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     Whole partitions are dropped and no row is rewritten; the table then lists their folders as
     unused, for the storage's clean-up. Returns every run's verdict and counts.
     """
-    history, table = stored_history(warehouse), warehouse.table(HISTORY_TABLE)
+    history = stored_history(warehouse)
+    table = warehouse.table(HISTORY_TABLE)
     verdicts = settle(retention_verdicts(history, _rows_per_run(table, "rows_before"), cutoff))
     removable = verdicts.where(F.col("verdict").isin(*REMOVABLE) & (F.col("rows_before") > 0))
     table.drop_partitions(run.run_id for run in removable.collect())

@@ -32,7 +32,8 @@ def migrate_legacy(
     published unless every legacy row is accounted for.
     """
     live_days = {day for day in live.partitions() if day is not None}
-    is_live, is_undated = is_among("partition_date", live_days), F.col("partition_date").isNull()
+    is_live = is_among("partition_date", live_days)
+    is_undated = F.col("partition_date").isNull()
     rows = F.col("row_count")
     totals = batch_date_report(legacy).agg(F.sum(rows), F.sum(F.when(is_live, rows))).first()
     total, skipped = (count or 0 for count in totals)

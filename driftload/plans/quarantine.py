@@ -29,7 +29,8 @@ def quarantine_malformed(files: RawFiles, warehouse: Warehouse) -> SplitRecords:
     Every line is parsed once: a single write sorts the records into two folders. The large one
     becomes the clean table where it lies, and the small one is gathered into the quarantine.
     """
-    schema, is_clean = warehouse.declared_schema(), F.col("reason").isNull()
+    schema = warehouse.declared_schema()
+    is_clean = F.col("reason").isNull()
     judged = judge_records(files, schema, numbered=True).select(
         "file_id",
         "line_no",

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload.control import distinct_days, is_among, settle, with_ids
-from driftload.functions.aggregates import row_count
-from driftload.operators.binding import with_header_slots
+from driftload.functions.aggregates import present, row_count
+from driftload.operators.binding import bound_values, with_header_slots
+from driftload.operators.conform import stamp_processed_at
 from driftload.operators.raw_audits import judge_records
-from driftload.plans.staging import stage_files
+from driftload.plans.staging import stage_files, stage_parsed
 from driftload.schema import source_part
 from driftload.sinks.table import Notes, PublishedTable
 from driftload.sources.raw_files import RawFiles
@@ -72,14 +73,24 @@ def publish_audited(
     required_columns: Sequence[str] = REQUIRED_COLUMNS,
     max_malformed_percent: int = 10,
 ) -> DataFrame:
-    """Audit every file first, and reload only the days whose file passes. Returns the verdicts."""
-    schema, daily = source_part(table.schema()), daily.settled()
-    counts = (
-        judge_records(daily, schema)
-        .groupBy("file_id")
-        .agg(row_count().alias("record_count"), F.count("reason").alias("malformed_count"))
+    """Write every file, audit what was written, and publish only the days that pass.
+
+    Each line is parsed once: the staged files carry a mark on malformed records, which the table
+    does not declare. Returns the verdicts.
+    """
+    schema = source_part(table.schema())
+    daily = daily.settled()
+    marked = judge_records(daily, schema).select(
+        *bound_values(schema), "partition_date", present("reason").alias("_is_malformed")
     )
-    records, malformed = F.col("record_count"), F.col("malformed_count")
+    is_scattered = not daily.come_file_by_file()
+    staged = stage_parsed(stamp_processed_at(marked, now), table, rebalance=is_scattered)
+    written = staged.read()
+    counts = written.groupBy("partition_date").agg(
+        row_count().alias("record_count"), F.count_if("_is_malformed").alias("malformed_count")
+    )
+    records = F.col("record_count")
+    malformed = F.col("malformed_count")
     lacking = F.array_except(F.lit(list(required_columns)), "header_names")
     verdict = (
         F.when(records == 0, "empty")
@@ -89,11 +100,12 @@ def publish_audited(
     )
     audited = settle(
         with_header_slots(daily, schema)
-        .manifest.join(counts, "file_id", "left")
+        .manifest.join(counts, "partition_date", "left")
         .fillna(0, ["record_count", "malformed_count"])
         .withColumn("verdict", verdict)
     )
-    reload_days(daily.with_manifest(audited.where(F.col("verdict") == "published")), table, now)
+    passed = distinct_days(audited.where(F.col("verdict") == "published"))
+    table.replace_partitions(staged.only(passed))
     return _with_stored_counts(audited, table, "stored_count").select(
         "partition_date", "record_count", "malformed_count", "verdict", "stored_count"
     )
@@ -111,7 +123,8 @@ def backfill(
     Each step publishes its rows together with the note that its days are complete, so a stop at
     any point costs at most one step. Returns the days loaded by this run.
     """
-    daily, loaded = daily.settled(), []
+    daily = daily.settled()
+    loaded = []
     complete = table.notes().get("backfilled_files", {})
     files = sorted(daily.manifest.select("partition_date", "file_id").collect())
     pending = [(day, file_id) for day, file_id in files if complete.get(str(day)) != file_id]

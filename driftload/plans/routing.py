@@ -27,7 +27,8 @@ def load_by_environment(
     Each loaded day is replaced by the files of all the environment's buckets together, so a rerun
     adds nothing. `keep` names manifest columns to store, such as `bucket_name`.
     """
-    daily, tables = daily.settled(), {}
+    daily = daily.settled()
+    tables = {}
     for environment in (PRODUCTION, TEST):
         own = daily.where(bucket_environment(F.col("bucket_name")) == environment).settled()
         target = warehouse.for_environment(environment)

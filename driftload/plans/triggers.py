@@ -91,7 +91,8 @@ def load_requested_runs(
     Requests are merged per environment and date, and each environment's files are read in one job.
     A request with a bad date or without a file is only entered in the ledger.
     """
-    run, day = ["environment", "partition_date"], parse_ver_date(F.col("ver_date"))
+    run = ["environment", "partition_date"]
+    day = parse_ver_date(F.col("ver_date"))
     requests = settle(requested_runs(events).withColumn("partition_date", day))
     raw_buckets = [buckets.raw for buckets in ENVIRONMENT_BUCKETS.values()]
     daily = files.where(F.col("bucket_name").isin(raw_buckets)).daily()

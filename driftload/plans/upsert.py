@@ -33,8 +33,10 @@ def merge_deliveries(
 
     Records that name no video go to `quarantine`. Only the dates that get a record are rewritten.
     """
-    schema, daily = source_part(table.schema()), daily.settled()
-    names_video, origin = present(*VIDEO_KEY), ["partition_date", "file_id", "line_no", "line_text"]
+    schema = source_part(table.schema())
+    daily = daily.settled()
+    names_video = present(*VIDEO_KEY)
+    origin = ["partition_date", "file_id", "line_no", "line_text"]
     parsed = (
         bound_records(daily, schema, Binding.NAME, numbered=True)
         .select(*bound_values(schema), *origin)
@@ -45,7 +47,8 @@ def merge_deliveries(
         rejected = quarantine.replace_partitions(rejects, cleared=daily.days())
         accepted = records.where(names_video).drop("file_id", "line_text")
         touched = is_among("partition_date", distinct_days(accepted))
-        target, source = table.read().where(touched), stamp_processed_at(accepted, now)
+        target = table.read().where(touched)
+        source = stamp_processed_at(accepted, now)
         # The table does not declare merge_action, so only this report reads it from the new files.
         merged = table.replace_partitions(upsert(target, source, LISTING_KEY, ["line_no"]))
     untouched = table.read().where(~touched).withColumn("merge_action", F.lit(KEPT))

@@ -69,7 +69,8 @@ TABLE_REPLACE_SQL = "SELECT * FROM video_stats"
 def scheduled_daily_replace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fire the schedule on three mornings, and return the table that the last success left."""
     scratch = scratch_warehouse(spark)
-    output_root, database = scratch.location, scratch.database
+    output_root = scratch.location
+    database = scratch.database
     for moment in SCHEDULE_FIRINGS:
         handle_event(spark, {}, sf_dir, output_root, PLAIN_LOAD, now=moment, database=database)
     processed = f"{output_root}/{ENVIRONMENT_BUCKETS[PRODUCTION].processed}"
@@ -126,7 +127,8 @@ WITH {sql.RAW}, {sql.CHECK_ROWS}, loaded AS (
 
 def routed_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load every bucket's daily files into its environment, and return both tables together."""
-    daily, warehouse = open_archive(spark, sf_dir).daily(), scratch_warehouse(spark)
+    daily = open_archive(spark, sf_dir).daily()
+    warehouse = scratch_warehouse(spark)
     tables = load_by_environment(daily, warehouse, Binding.POSITION, CLOCK, keep=["bucket_name"])
     return read_environments(tables).drop("processed_at")
 
@@ -138,7 +140,8 @@ SELECT environment, bucket_name, {sql.by_position()}, partition_date FROM daily_
 
 def event_driven_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run every load that the trigger events ask for, and return the ledger of the requests."""
-    events, files = read_dataset(spark, sf_dir, "trigger_events"), open_archive(spark, sf_dir)
+    events = read_dataset(spark, sf_dir, "trigger_events")
+    files = open_archive(spark, sf_dir)
     ledger = load_requested_runs(events, files, scratch_warehouse(spark), Binding.POSITION, CLOCK)
     return ledger.read()
 

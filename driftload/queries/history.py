@@ -85,7 +85,8 @@ FROM production_records WHERE partition_date = '2024-01-15'"""
 
 def rollback_to_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the accumulating table, roll it back to noon on 2023-12-10, and read it."""
-    history, table = _history(spark, sf_dir, to_write=True), scratch_warehouse(spark).table()
+    history = _history(spark, sf_dir, to_write=True)
+    table = scratch_warehouse(spark).table()
     restore_table(history, table)
     restore_table(history, table, ROLLBACK_TIME)
     return table.read()

@@ -48,9 +48,11 @@ CSV_SCAN_BY_NAME_SQL = f"WITH {sql.RAW} SELECT file_id, {sql.by_name()} FROM rec
 
 def external_parquet_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Register the legacy data as a table where it lies, and read it through that name."""
-    warehouse, name = scratch_warehouse(spark), "legacy_videos"
+    warehouse = scratch_warehouse(spark)
+    name = "legacy_videos"
     warehouse.create_database()
-    location, columns = dataset_path(sf_dir, name), dataset_schema(name)
+    location = dataset_path(sf_dir, name)
+    columns = dataset_schema(name)
     return register_external_table(spark, warehouse.database, name, location, columns)
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from driftload.operators import identity, saved_queries, summaries, trends
-from driftload.queries.workspace import listings, publish
+from driftload.queries.workspace import adopted_table, listings, publish
 from driftload.scratch import scratch_folder
-from driftload.sinks.export import export_result, read_export
+from driftload.sinks.export import export_query, read_export
 
 _LISTED = "channel_name IS NOT NULL AND video_title IS NOT NULL AND partition_date IS NOT NULL"
 
@@ -52,9 +52,9 @@ FROM videos WHERE views IS NOT NULL QUALIFY rank_no <= 10"""
 
 
 def query_result_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Save all listings as CSV, and return what the saved files hold."""
+    """Save a query of all listings as CSV, and return what the saved files hold."""
     results = str(scratch_folder(spark, "results"))
-    export_result(listings(spark, sf_dir), results)
+    export_query(spark, f"SELECT * FROM {adopted_table(spark, sf_dir).full_name}", results)
     return read_export(spark, results)
 
 

@@ -24,7 +24,8 @@ from driftload.streaming.uploads import follow_corrections, ingest_files, ingest
 def stream_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append each current production upload, as it arrives, under the date in its name."""
     warehouse = scratch_warehouse(spark)
-    table, rejects = warehouse.table(), warehouse.table("rejected_files", partition_by=None)
+    table = warehouse.table()
+    rejects = warehouse.table("rejected_files", partition_by=None)
     current = open_archive(spark, sf_dir).in_bucket(RAW_BUCKET).current()
     uploads = stream_archive(spark, sf_dir).narrowed(lambda files: files.among(current))
     ingest_files(uploads, table, rejects, binding=Binding.POSITION, now=CLOCK)
@@ -43,7 +44,8 @@ FROM dated WHERE partition_date IS NOT NULL"""
 def stream_corrected_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each day equal to its newest delivery while all production uploads arrive."""
     warehouse = scratch_warehouse(spark)
-    table, sources = warehouse.table(), warehouse.table("source_files", partition_by=None)
+    table = warehouse.table()
+    sources = warehouse.table("source_files", partition_by=None)
     follow_corrections(stream_bucket(spark, f"{sf_dir}/{RAW_BUCKET}"), table, sources)
     return table.read().drop("processed_at")
 
@@ -116,7 +118,7 @@ WHERE COLUMNS(*) IS NOT NULL QUALIFY rank_no <= 10"""
 def stream_latest_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each video's latest figures while the listings arrive."""
     table = scratch_warehouse(spark).table("latest_figures", partition_by=SHARD)
-    keep_latest_figures(stream_dataset(spark, sf_dir, "video_stats"), table)
+    keep_latest_figures(stream_dataset(spark, sf_dir, "video_stats", bytes_per_batch=None), table)
     return table.read().drop(SHARD)
 
 

@@ -86,7 +86,8 @@ FROM audits a"""
 
 def backfill_all_dates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the table from all production files, stopping halfway and starting again."""
-    daily, warehouse = production_days(spark, sf_dir).settled(), scratch_warehouse(spark)
+    daily = production_days(spark, sf_dir).settled()
+    warehouse = scratch_warehouse(spark)
     backfill(daily, warehouse.feed_table(), CLOCK, stop_after_days=len(daily.days()) // 2)
     table = warehouse.feed_table()
     backfill(daily, table, CLOCK)
@@ -99,7 +100,8 @@ WITH {sql.RAW} SELECT {sql.by_name()}, partition_date, {sql.STAMP} FROM producti
 
 def incremental_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run four times on one bookmark while more uploads come into view, and return the table."""
-    files, warehouse = open_archive(spark, sf_dir).in_bucket(RAW_BUCKET), scratch_warehouse(spark)
+    files = open_archive(spark, sf_dir).in_bucket(RAW_BUCKET)
+    warehouse = scratch_warehouse(spark)
     for horizon in (datetime(2024, 1, 5), datetime(2024, 1, 16), None, None):
         run = load_new_uploads(files, warehouse, Binding.POSITION, uploaded_before=horizon)
     return run.table.read()
@@ -115,7 +117,8 @@ FROM records WHERE bucket_name = 'ads-raw'"""
 def daily_upsert_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge all production files into the table by day and video, and return the merged rows."""
     warehouse = scratch_warehouse(spark)
-    table, quarantine = starting_table(warehouse, sf_dir), warehouse.table("rejected_records")
+    table = starting_table(warehouse, sf_dir)
+    quarantine = warehouse.table("rejected_records")
     return merge_deliveries(production_days(spark, sf_dir), table, quarantine, CLOCK).rows
 
 

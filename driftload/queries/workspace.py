@@ -18,7 +18,8 @@ from driftload.sources.raw_files import RawFiles
 CLOCK = datetime(2024, 2, 1, 6)
 # The day of the supplier's full listing, which is the largest file.
 FULL_LISTING = "20240115"
-RAW_BUCKET, TEST_BUCKET = ENVIRONMENT_BUCKETS[PRODUCTION].raw, ENVIRONMENT_BUCKETS[TEST].raw
+RAW_BUCKET = ENVIRONMENT_BUCKETS[PRODUCTION].raw
+TEST_BUCKET = ENVIRONMENT_BUCKETS[TEST].raw
 # The plainest load: header names are ignored, and the file replaces the table whatever it holds.
 PLAIN_LOAD = LoadOptions(Binding.POSITION, allow_empty=True)
 
@@ -38,7 +39,8 @@ def production_days(spark: SparkSession, sf_dir: str) -> RawFiles:
 
 def starting_table(warehouse: Warehouse, sf_dir: str) -> PublishedTable:
     """The listings, published as the warehouse's date-partitioned feed table."""
-    spark, table = warehouse.spark, warehouse.table()
+    spark = warehouse.spark
+    table = warehouse.table()
     is_scattered = not is_clustered(spark, sf_dir, "video_stats", "partition_date")
     table.replace(table.stage(listings(spark, sf_dir), rebalance=is_scattered))
     return table

@@ -104,7 +104,8 @@ def plan_change(source: StructType, steps: Iterable[Step]) -> SchemaChange:
 
     Raises `ChangesetError` for the first step that is not valid.
     """
-    fields, added = list(source), set()
+    fields = list(source)
+    added = set()
     for index, step in enumerate(steps):
         names = [field.name for field in fields]
         if reason := _refusal(step, names):

@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 # The JVM never compiles a longer method, so a wide schema is faster without whole-stage code.
 COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-SPLITS_PER_CORE, SMALLEST_SPLIT = 8, "1m"
+SPLITS_PER_CORE = 8
+SMALLEST_SPLIT = "1m"
 
 SETTINGS = COMPILABLE_CODE | {
     "spark.ui.enabled": "false",

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from driftload.filesystem import StoragePath
-from driftload.sources.datasets import dataset_path, read_dataset
+from driftload.sources.archive import ArchivedLines, is_archive, open_archive
+from driftload.sources.datasets import dataset_path
 from driftload.sources.raw_files import RawFiles
 
 
@@ -13,20 +14,25 @@ def archive_uploads(files: RawFiles, folder: str) -> int:
     Lines go first and the manifest last, so a stream never meets an upload without its lines. A run
     that died between the two is completed by the next, which stores no line twice.
     """
-    new = _absent_from(files, folder, "feed_files").settled()
+    spark = files.manifest.sparkSession
+    if is_archive(spark, folder):
+        files = files.without(open_archive(spark, folder).manifest)
+    new = files.settled()
     count = new.manifest.count()
     if count:
-        lines = _absent_from(new, folder, "feed_lines").lines()
+        lines = _without_stored_lines(new, folder).lines()
         _append(lines.select("file_id", "line_no", "line_text"), folder, "feed_lines")
         _append(new.manifest.hint("rebalance"), folder, "feed_files")
     return count
 
 
-def _absent_from(files: RawFiles, folder: str, name: str) -> RawFiles:
-    spark = files.manifest.sparkSession
-    if not StoragePath(spark, dataset_path(folder, name)).exists():
-        return files
-    return files.without(read_dataset(spark, folder, name).select("file_id").distinct())
+def _without_stored_lines(new: RawFiles, folder: str) -> RawFiles:
+    """Only the new ids are looked for, so the scan skips the rest of the archive."""
+    spark = new.manifest.sparkSession
+    if not StoragePath(spark, dataset_path(folder, "feed_lines")).exists():
+        return new
+    stored = RawFiles(new.manifest, ArchivedLines(spark, folder)).lines()
+    return new.without(stored.select("file_id").distinct())
 
 
 def _append(rows: DataFrame, folder: str, name: str) -> None:

@@ -113,7 +113,8 @@ class CatalogEntry:
             raise DriftloadError(f"{self.view} is a managed table; dropping it would delete data")
         if kind == "EXTERNAL":
             self.forget(self.name)
-        verb, columns = "ALTER" if kind == "VIEW" else "CREATE", registration.columns.select_list()
+        verb = "ALTER" if kind == "VIEW" else "CREATE"
+        columns = registration.columns.select_list()
         self.spark.sql(f"{verb} VIEW {self.view} AS SELECT {columns} FROM {external}")
 
     def forget(self, external_name: str) -> None:
@@ -125,7 +126,8 @@ class CatalogEntry:
         return catalog.getTable(self.view).tableType if catalog.tableExists(self.view) else None
 
     def _declarations(self, external: str, registration: Registration) -> list[str]:
-        create, columns = f"CREATE TABLE IF NOT EXISTS {external}", registration.columns
+        create = f"CREATE TABLE IF NOT EXISTS {external}"
+        columns = registration.columns
         if registration.adopted:
             location = quoted_text(registration.adopted)
             return [f"{create} ({columns.stored_ddl()}) USING parquet LOCATION {location}"]
@@ -145,7 +147,8 @@ class CatalogEntry:
         return [table, f"ALTER TABLE {external} ADD IF NOT EXISTS {partitions}"]
 
     def _partition_clause(self, partition_by: str | None, value: str, write: str) -> str:
-        spec, location = f"{WRITE_COLUMN} = {quoted_text(write)}", f"{self.folder}/{write}"
+        spec = f"{WRITE_COLUMN} = {quoted_text(write)}"
+        location = f"{self.folder}/{write}"
         if partition_by:
             spec = f"{quoted_name(partition_by)} = {quoted_text(value)}, {spec}"
             location = f"{location}/{partition_by}={value}"

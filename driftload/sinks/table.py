@@ -15,7 +15,7 @@ register the table again. A table has one writer at a time.
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date
-from typing import Any
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -44,6 +44,11 @@ class StagedRows:
         stored = self.spark.read.schema(self.columns.stored_ddl()).parquet(str(self.folder))
         return stored.select(*self.columns.stored_names()).toDF(*self.columns.types)
 
+    def only(self, values: Iterable[PartitionValue]) -> Self:
+        """The same write, of which only these partitions are to be published."""
+        chosen = set(map(_label, values))
+        return replace(self, partitions=[label for label in self.partitions if label in chosen])
+
     def discard(self) -> None:
         self.folder.remove()
 
@@ -109,7 +114,8 @@ class PublishedTable:
         current = self._current()
         partition_by = [current.partition_by] if current.partition_by else []
         columns = current.columns.for_schema(rows.schema)
-        folder, counted = self.folder.new_folder("write"), Observation()
+        folder = self.folder.new_folder("write")
+        counted = Observation()
         arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
         stored = arranged.toDF(*columns.stored_names()).observe(counted, row_count().alias("rows"))
         with folder.removed_on_failure():
@@ -180,7 +186,8 @@ class PublishedTable:
 
         Ask only while no job is writing: rows that are being staged are unused too.
         """
-        current, unused = self._current(), []
+        current = self._current()
+        unused = []
         for write in (name for name in self.folder.names() if name.startswith("write-")):
             folder = self.folder / write
             if write in current.write_names():
@@ -198,7 +205,8 @@ class PublishedTable:
         return rows if isinstance(rows, StagedRows) else self.stage(rows)
 
     def _without(self, labels: Iterable[str]) -> Registration:
-        current, gone = self._in_own_folders(), set(labels)
+        current = self._in_own_folders()
+        gone = set(labels)
         staying = {label: writes for label, writes in current.writes.items() if label not in gone}
         return replace(current, writes=staying)
 

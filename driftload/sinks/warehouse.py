@@ -50,7 +50,8 @@ class Warehouse:
 
     def create_database(self) -> None:
         if not self.spark.catalog.databaseExists(quoted_name(self.database)):
-            name, location = quoted_name(self.database), quoted_text(self.folder)
+            name = quoted_name(self.database)
+            location = quoted_text(self.folder)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
 
     def table(
@@ -72,7 +73,7 @@ class Warehouse:
         return [table for table in tables if table.exists()]
 
     def sql(self, query: str) -> DataFrame:
-        """Run SQL in this warehouse's database, so that one saved text serves test and production."""
+        """Run SQL in this warehouse's database, so that one text serves test and production."""
         self.create_database()
         self.published_tables()
         catalog = self.spark.catalog

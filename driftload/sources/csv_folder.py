@@ -103,7 +103,8 @@ class FolderLines:
         Spark silently skips a file whose name starts with an underscore, as the fallback name
         does. Such a file is read through a Hadoop view that gives it a plain name without a copy.
         """
-        view, parts = f"raw{uuid4().hex}", []
+        view = f"raw{uuid4().hex}"
+        parts = []
         for upload in uploads:
             for part_no, part in enumerate(upload.parts):
                 path = str(part)

@@ -83,9 +83,12 @@ def is_clustered(
     return pieces <= 2 * (tasks + keys)
 
 
-def stream_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A data set as a stream of its files, in micro-batches of bounded size."""
+def stream_dataset(
+    spark: SparkSession, folder: str, name: str, bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
+) -> DataFrame:
+    """A data set as a stream of its files. Without a size, a micro-batch takes all new files."""
     reader = spark.readStream.schema(DATASET_COLUMNS[name])
-    reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A plain path would have to be a folder; a pattern may also match a single file.
     return reader.parquet(dataset_path(folder, f"{{{name}}}"))

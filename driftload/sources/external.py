@@ -15,7 +15,8 @@ def register_external_table(
 
     Registering it again changes nothing, and dropping it leaves the files alone.
     """
-    table, data = quoted_name(database, name), StoragePath(spark, location)
+    table = quoted_name(database, name)
+    data = StoragePath(spark, location)
     if not data.exists():
         raise DriftloadError(f"there is no data at {location}")
     spark.sql(

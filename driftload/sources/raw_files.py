@@ -77,7 +77,8 @@ class RawFiles:
 
     def current(self) -> RawFiles:
         """The newest upload of each bucket and key."""
-        keys, order = ["bucket_name", "object_key"], ["uploaded_at", "file_id"]
+        keys = ["bucket_name", "object_key"]
+        order = ["uploaded_at", "file_id"]
         return self.with_manifest(greatest_row(self.manifest, keys, order))
 
     def named_for_a_day(self) -> RawFiles:
@@ -94,7 +95,8 @@ class RawFiles:
         The primary name beats the fallback name, however old or empty its file; the two are never
         combined.
         """
-        keys, order = ["bucket_name", "partition_date"], ["is_primary", "uploaded_at", "file_id"]
+        keys = ["bucket_name", "partition_date"]
+        order = ["is_primary", "uploaded_at", "file_id"]
         return self.with_manifest(greatest_row(self.named_for_a_day().manifest, keys, order))
 
     def of_day(self, day: date) -> RawFiles:

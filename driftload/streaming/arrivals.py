@@ -59,7 +59,8 @@ def count_arrivals(
 
 
 def _hourly_counts(announced: DataFrame) -> DataFrame:
-    digits, hour = F.col("digits"), F.window("sent_at", "1 hour").start.alias("window_start")
+    digits = F.col("digits")
+    hour = F.window("sent_at", "1 hour").start.alias("window_start")
     counts = announced.groupBy(hour, "bucket_name").agg(
         row_count().alias("notice_count"),
         F.count_if(digits.isNull()).alias("undated_count"),

@@ -15,7 +15,8 @@ from driftload.streaming.runner import stream_into
 
 TOP_LIST_COLUMNS = "rank_no int, video_title string, channel_name string, views bigint"
 # The partition column of the table of latest figures, and its number of values.
-SHARD, SHARD_COUNT = "shard", 16
+SHARD = "shard"
+SHARD_COUNT = 16
 # Every state partition writes checkpoint files in every batch. A row per date needs but few.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
@@ -60,6 +61,7 @@ def keep_latest_figures(
 
     A video's shard is a hash of its channel and title, so the largest channel spreads over all of
     them. A batch rewrites the shards that it touches, each by as many tasks as its size calls for.
+    A whole load touches them all, so a backlog should come as one batch and not as many.
     """
     video_shard = F.pmod(F.xxhash64(*VIDEO_KEY), F.lit(SHARD_COUNT))
     sightings = as_sightings(listings).withColumn(SHARD, video_shard)

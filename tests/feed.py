@@ -86,7 +86,8 @@ def append_to_dataset(folder, name, rows):
 
 def append_uploads(folder, uploads, first_id=1):
     """Add uploads to the archive in `folder`, numbered in the order given."""
-    files, lines = [], []
+    files = []
+    lines = []
     for file_id, one in enumerate(uploads, start=first_id):
         files.append((file_id, one.bucket, one.key, one.uploaded_at, one.header))
         lines += [(file_id, line_no, text) for line_no, text in enumerate(one.lines, start=2)]

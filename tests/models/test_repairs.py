@@ -41,10 +41,13 @@ def test_without_a_unique_fit_there_is_no_estimate(spark, subscribers):
 
 
 def test_planted_damage_is_suspect_and_sound_rows_are_not(spark):
-    random, rows = Random(0), []
+    random = Random(0)
+    rows = []
     for video in range(200):
-        views, minutes = int(10 ** random.uniform(3, 6)), random.uniform(3, 60)
-        subscribers, rate = int(views * random.lognormvariate(0, 1)), random.uniform(0.01, 0.05)
+        views = int(10 ** random.uniform(3, 6))
+        minutes = random.uniform(3, 60)
+        subscribers = int(views * random.lognormvariate(0, 1))
+        rate = random.uniform(0.01, 0.05)
         for day in range(1, 11):
             views = int(views * random.uniform(1, 1.2))
             figures = views, "c", subscribers, int(views * rate), minutes

@@ -15,9 +15,11 @@ from tests.feed import (
     storage_event,
 )
 
-NAN, INFINITY = float("nan"), float("inf")
+NAN = float("nan")
+INFINITY = float("inf")
 # By code point the second sorts last; by UTF-16 unit it would sort first.
-LAST_OF_PLANE, EMOJI = "\uffee", "\U0001f600"
+LAST_OF_PLANE = "\uffee"
+EMOJI = "\U0001f600"
 
 DAMAGED_LINES = [
     line("plain"),

@@ -32,7 +32,8 @@ def test_the_acceptance_check_counts_differences_and_spares_production(
 ):
     production = table_of(Listing("live"))
     write_csv(tmp_path / "raw" / key(1), line("a"), line("b"))
-    locations, expected = (str(tmp_path / "raw"), warehouse.location), expected_rows(spark, *"aaa")
+    locations = (str(tmp_path / "raw"), warehouse.location)
+    expected = expected_rows(spark, *"aaa")
     report = run_acceptance_check(
         spark, *locations, "20240101", expected, database=warehouse.database
     )
@@ -43,7 +44,8 @@ def test_the_acceptance_check_counts_differences_and_spares_production(
 def test_a_rehearsal_changes_schema_file_and_expectation_together(
     spark, tmp_path, warehouse, archive
 ):
-    bucket, changed = archive(Upload(key(1), [line('"a,b"')])), tmp_path / "changed"
+    bucket = archive(Upload(key(1), [line('"a,b"')]))
+    changed = tmp_path / "changed"
     steps = [delete_column("views"), add_column("rank", "LongType", after="likes")]
     expected = expected_rows(spark, "a,b")
     assert rehearse_change(bucket, "20240101", expected, steps, warehouse, str(changed)).passed

@@ -98,7 +98,8 @@ def test_days_go_on_accumulating_across_a_column_change(load, raw, warehouse):
 
 def test_events_pick_the_day_and_the_environment(spark, tmp_path, raw, warehouse):
     def fire(event, day):
-        roots, now = (str(tmp_path), warehouse.location), datetime(2024, 1, day, 6)
+        roots = (str(tmp_path), warehouse.location)
+        now = datetime(2024, 1, day, 6)
         return handle_event(spark, event, *roots, now=now, database=warehouse.database)
 
     write_csv(tmp_path / "ads-test-raw" / key(9), line("trial"))

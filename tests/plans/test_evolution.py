@@ -58,7 +58,8 @@ def test_a_replay_logs_every_verdict_and_judges_no_changeset_twice(spark, table_
 
 
 def test_a_rebuild_that_fails_keeps_the_old_rows_and_declaration(archive, table_of, warehouse):
-    table, daily = table_of(Listing()), archive(Upload(key(1), [line("new")])).daily()
+    table = table_of(Listing())
+    daily = archive(Upload(key(1), [line("new")])).daily()
     with pytest.raises(DailyFileNotFoundError):
         rebuild_from_raw(daily.in_bucket("mistyped"), warehouse, [delete_column("likes")])
     with broken(PublishedTable, "stage"):

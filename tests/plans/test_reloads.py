@@ -14,7 +14,8 @@ def old_days(*days):
 
 
 def titles_by_day(table):
-    return [(day.day, title) for day, title in values(table.read(), "partition_date", "video_title")]
+    rows = values(table.read(), "partition_date", "video_title")
+    return [(day.day, title) for day, title in rows]
 
 
 def test_a_reload_touches_only_its_days_and_can_be_repeated(archive, table_of):
@@ -72,7 +73,8 @@ def test_every_upload_is_loaded_once_though_the_bookmark_failed_to_move(archive,
     stages = archive(first), archive(first, backdated), archive(first, backdated)
     runs = [load_new_uploads(files, warehouse) for files in stages]
     assert [run.file_count for run in runs] == [1, 1, 0]
-    assert values(runs[-1].table.read(), "run_no", "video_title") == [(1, "first"), (2, "backdated")]
+    loaded = values(runs[-1].table.read(), "run_no", "video_title")
+    assert loaded == [(1, "first"), (2, "backdated")]
 
 
 def test_buckets_of_one_environment_add_up_and_a_rerun_adds_nothing(archive, warehouse):
@@ -86,7 +88,8 @@ def test_buckets_of_one_environment_add_up_and_a_rerun_adds_nothing(archive, war
 
 def test_a_merge_keeps_what_a_delivery_does_not_mention(archive, table_of, warehouse):
     table = table_of(Listing("a", 1), Listing("a", 2), Listing("b", 3), *old_days(2))
-    untouched, quarantine = data_files(table, jan(2)), warehouse.table("rejected")
+    untouched = data_files(table, jan(2))
+    quarantine = warehouse.table("rejected")
     daily = archive(
         Upload(key(1), [line("a", 9), line("a", ""), line("c", 4)]), Upload(key(2), [line("")])
     ).daily()

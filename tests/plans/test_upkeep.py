@@ -37,7 +37,8 @@ def losing_rows():
 
 
 def test_compaction_leaves_few_files_and_the_same_rows(fragmented):
-    rows, tidy = bag(fragmented.read()), data_files(fragmented, jan(2))
+    rows = bag(fragmented.read())
+    tidy = data_files(fragmented, jan(2))
     report = values(compact(fragmented, rows_per_file=5))
     assert [entry[:3] for entry in report] == [(None, 12, 12), (jan(1), 12, 12), (jan(2), 1, 1)]
     assert all(3 <= files_after <= 6 for *_, files_after in report[:2])
@@ -55,7 +56,8 @@ def test_compaction_that_is_stopped_or_loses_rows_publishes_nothing(fragmented):
 
 
 def test_migrating_again_adds_nothing(legacy, table_of, warehouse):
-    live, quarantine = table_of(Listing()), warehouse.table("undated", partition_by=None)
+    live = table_of(Listing())
+    quarantine = warehouse.table("undated", partition_by=None)
     first, second = (migrate_legacy(legacy, live, quarantine) for _ in range(2))
     assert tuple(vars(first).values()) == ({date(2023, 10, 20)}, 2, 1, 1)
     assert tuple(vars(second).values()) == (set(), 0, 3, 1)
@@ -64,7 +66,8 @@ def test_migrating_again_adds_nothing(legacy, table_of, warehouse):
 
 
 def test_a_migration_whose_rows_do_not_add_up_publishes_nothing(legacy, table_of, warehouse):
-    live, quarantine = table_of(Listing()), warehouse.table("undated", partition_by=None)
+    live = table_of(Listing())
+    quarantine = warehouse.table("undated", partition_by=None)
     with losing_rows(), pytest.raises(VerificationError):
         migrate_legacy(legacy, live, quarantine)
     assert values(live.read()) == [Listing()]

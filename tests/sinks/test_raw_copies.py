@@ -11,7 +11,8 @@ from tests.feed import Upload, key, values, write_csv
 
 
 def test_daily_files_are_written_under_their_own_names_and_headers(archive, tmp_path):
-    daily = archive(Upload(key(1), ["b", "", '"a'], "x,y"), Upload("_20240102.csv", [], "z")).daily()
+    uploads = Upload(key(1), ["b", "", '"a'], "x,y"), Upload("_20240102.csv", [], "z")
+    daily = archive(*uploads).daily()
     write_daily_files(daily, daily.lines(), str(tmp_path / "copy"))
     written = {file.name: file.read_text() for file in (tmp_path / "copy").glob("[!.]*")}
     assert written == {key(1): 'x,y\nb\n\n"a\n', "_20240102.csv": "z\n"}
@@ -34,7 +35,8 @@ def test_a_file_that_the_bucket_has_is_not_overwritten(archive, tmp_path):
 
 
 def test_the_archive_keeps_every_version_once_even_after_a_crash(spark, tmp_path):
-    bucket, folder = tmp_path / "ads-raw", str(tmp_path / "archive")
+    bucket = tmp_path / "ads-raw"
+    folder = str(tmp_path / "archive")
 
     def run():
         return archive_uploads(open_csv_folder(spark, str(bucket)), folder)

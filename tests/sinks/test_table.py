@@ -101,13 +101,16 @@ def test_the_files_of_an_earlier_run_are_listed_as_unused_and_not_removed(table_
     (first,) = data_files(table_of(Listing("first")))
     table_of(Listing("second"))
     table = table_of(Listing("third"))
-    unused, (used,) = tuple(table.unused_folders()), data_files(table)
+    unused = tuple(table.unused_folders())
+    (used,) = data_files(table)
     assert len(unused) == 2 and first.startswith(unused) and not used.startswith(unused)
     assert Path(first.removeprefix("file:")).exists()
 
 
 def test_adopted_data_is_read_where_it_lies_and_never_removed(spark, warehouse, tmp_path):
-    rows, location, table = listings(spark, *ROWS), str(tmp_path / "old"), warehouse.table()
+    rows = listings(spark, *ROWS)
+    location = str(tmp_path / "old")
+    table = warehouse.table()
     rows.write.parquet(location)
     table.adopt(location, rows.schema)
     assert all(location in file for file in data_files(table))

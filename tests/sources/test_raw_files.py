@@ -3,7 +3,8 @@ from datetime import datetime
 from driftload import control
 from tests.feed import Upload, jan, key, line, values
 
-EARLY, LATE = datetime(2024, 1, 1), datetime(2024, 1, 2)
+EARLY = datetime(2024, 1, 1)
+LATE = datetime(2024, 1, 2)
 
 
 def test_the_latest_upload_of_a_key_is_current_and_the_id_breaks_a_tie(archive):

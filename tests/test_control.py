@@ -38,6 +38,7 @@ def test_a_large_lookup_is_an_ordinary_join(spark, tight_limit):
 @pytest.mark.parametrize("wanted", [[], [None], [jan(1)], [None, jan(2)]])
 def test_is_among_and_its_negation_divide_the_rows(spark, wanted):
     days = [None, jan(1), jan(2)]
-    rows, among = local_frame(spark, zip(days), "day date"), is_among("day", wanted)
+    rows = local_frame(spark, zip(days), "day date")
+    among = is_among("day", wanted)
     assert values(rows.where(among), "day") == wanted
     assert values(rows.where(~among), "day") == [day for day in days if day not in wanted]
