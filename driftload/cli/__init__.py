@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from driftload.cli.commands import COMMANDS
 from driftload.errors import DriftloadError
+from driftload.scratch import scratch_scope
 from driftload.session import build_session
 from driftload.sinks.warehouse import DATABASE
 
@@ -17,7 +18,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("driftload").setLevel(logging.INFO)
     try:
-        given.run(build_session(given.master), given)
+        with scratch_scope():
+            given.run(build_session(given.master), given)
     except DriftloadError as refusal:
         log.error("%s", refusal)
         return 1

@@ -38,8 +38,7 @@ from driftload.sinks.archive import archive_uploads
 from driftload.sinks.export import export_result
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.datasets import dataset_schema
-from driftload.sources.locations import open_bucket, stream_bucket
-from driftload.sources.raw_files import RawFiles
+from driftload.sources.locations import open_bucket, open_daily_files, stream_bucket
 from driftload.streaming.uploads import ingest_files
 
 log = logging.getLogger(__name__)
@@ -112,21 +111,21 @@ def trigger(spark: SparkSession, given: Namespace) -> None:
 @command(INPUT, *WAREHOUSE)
 def backfill(spark: SparkSession, given: Namespace) -> None:
     """Load every day that no earlier backfill has loaded."""
-    reloads.backfill(_daily_files(spark, given), _warehouse(spark, given).feed_table())
+    reloads.backfill(open_daily_files(spark, given.input), _warehouse(spark, given).feed_table())
 
 
 @command(INPUT, *WAREHOUSE, RESULTS)
 def catch_up(spark: SparkSession, given: Namespace) -> None:
     """Reload the days whose file came after their last load."""
     table = _warehouse(spark, given).feed_table()
-    _deliver(reloads.catch_up(_daily_files(spark, given), table), given)
+    _deliver(reloads.catch_up(open_daily_files(spark, given.input), table), given)
 
 
 @command(INPUT, *WAREHOUSE, RESULTS)
 def publish_audited(spark: SparkSession, given: Namespace) -> None:
     """Reload only the days whose file passes an audit."""
     table = _warehouse(spark, given).feed_table()
-    _deliver(reloads.publish_audited(_daily_files(spark, given), table), given)
+    _deliver(reloads.publish_audited(open_daily_files(spark, given.input), table), given)
 
 
 @command(INPUT, *WAREHOUSE)
@@ -134,7 +133,8 @@ def merge(spark: SparkSession, given: Namespace) -> None:
     """Upsert the daily files by day and video, keeping the rows that they do not mention."""
     warehouse = _warehouse(spark, given)
     rejects = warehouse.table("rejected_records")
-    merged = merge_deliveries(_daily_files(spark, given), warehouse.feed_table(), rejects)
+    daily = open_daily_files(spark, given.input)
+    merged = merge_deliveries(daily, warehouse.feed_table(), rejects)
     log.info("%d records name no video and are in %s", merged.rejected_count, rejects.full_name)
 
 
@@ -185,7 +185,7 @@ def change_schema(spark: SparkSession, given: Namespace) -> None:
 @command(INPUT, *WAREHOUSE, *STEPS)
 def rebuild(spark: SparkSession, given: Namespace) -> None:
     """Change the columns and replace the feed table by all the daily files."""
-    rebuild_from_raw(_daily_files(spark, given), _warehouse(spark, given), given.steps)
+    rebuild_from_raw(open_daily_files(spark, given.input), _warehouse(spark, given), given.steps)
 
 
 @command(INPUT, OUTPUT, VER_DATE, Argument("--expected", required=True, help="a CSV file"))
@@ -204,7 +204,7 @@ def check(spark: SparkSession, given: Namespace) -> None:
 def audit(spark: SparkSession, given: Namespace) -> None:
     """Compare the daily files with the declared schema, without loading them."""
     schema = _warehouse(spark, given).declared_schema()
-    _deliver(AUDITS[given.name](_daily_files(spark, given), schema), given)
+    _deliver(AUDITS[given.name](open_daily_files(spark, given.input), schema), given)
 
 
 @command(INPUT, *WAREHOUSE)
@@ -249,7 +249,8 @@ def expire(spark: SparkSession, given: Namespace) -> None:
 )
 def sample(spark: SparkSession, given: Namespace) -> None:
     """Copy a repeatable sample of each daily file to a test bucket."""
-    sample_into_bucket(_daily_files(spark, given), given.target, given.fraction, given.seed)
+    daily = open_daily_files(spark, given.input)
+    sample_into_bucket(daily, given.target, given.fraction, given.seed)
 
 
 @command(INPUT, Argument("folder", help="the upload archive"))
@@ -280,10 +281,6 @@ def _warehouse(spark: SparkSession, given: Namespace) -> Warehouse:
     return Warehouse.at(spark, given.output, given.database, given.environment)
 
 
-def _daily_files(spark: SparkSession, given: Namespace) -> RawFiles:
-    return open_bucket(spark, given.input).daily()
-
-
 def _deliver(result: DataFrame, given: Namespace) -> None:
     if given.results:
         print(export_result(result, given.results))

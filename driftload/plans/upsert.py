@@ -12,7 +12,7 @@ from driftload.operators.binding import Binding, bound_records, bound_values
 from driftload.operators.conform import stamp_processed_at
 from driftload.operators.merging import KEPT, LISTING_KEY, upsert
 from driftload.schema import VIDEO_KEY, source_part
-from driftload.scratch import materialized
+from driftload.scratch import materialize, scratch_scope
 from driftload.session import tuned_for_parsing
 from driftload.sinks.table import PublishedTable
 from driftload.sources.raw_files import RawFiles
@@ -42,7 +42,9 @@ def merge_deliveries(
         .select(*bound_values(schema), *origin)
         .withColumn("line_text", F.when(~names_video, F.col("line_text")))
     )
-    with tuned_for_parsing(parsed.sparkSession), materialized(parsed) as records:
+    with scratch_scope():
+        with tuned_for_parsing(parsed.sparkSession):
+            records = materialize(parsed)
         rejects = records.where(~names_video).select(*origin)
         rejected = quarantine.replace_partitions(rejects, cleared=daily.days())
         accepted = records.where(names_video).drop("file_id", "line_text")

@@ -2,13 +2,16 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftload.errors import DriftloadError
 from driftload.filesystem import OwnFolder, StoragePath
 
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -23,8 +26,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder in the shared folder."""
-    return StoragePath(spark, shared_folder(spark)).new_folder(f"driftload-{purpose}")
+    """A new folder in the shared folder. It stays, unless it is made inside `scratch_scope`."""
+    folder = StoragePath(spark, shared_folder(spark)).new_folder(f"driftload-{purpose}")
+    if removals := _removals.get():
+        removals.callback(folder.remove)
+    return folder
 
 
 def materialize(frame: DataFrame, folder: StoragePath | None = None) -> DataFrame:
@@ -39,10 +45,8 @@ def materialize(frame: DataFrame, folder: StoragePath | None = None) -> DataFram
 
 
 @contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for a result that is needed only inside a block."""
-    folder = scratch_folder(frame.sparkSession, "step")
-    try:
-        yield materialize(frame, folder)
-    finally:
-        folder.remove()
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block made when it ends. Nothing may read them later."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield

@@ -1,5 +1,6 @@
 """Open the input location of a job, whichever kind it is."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import SparkSession
@@ -8,7 +9,7 @@ from driftload.errors import DriftloadError
 from driftload.filesystem import StoragePath
 from driftload.sources.archive import is_archive, open_archive, stream_archive
 from driftload.sources.csv_folder import open_csv_folder, stream_csv_folder
-from driftload.sources.raw_files import RawFiles, UploadStream
+from driftload.sources.raw_files import DAILY_KEY, RawFiles, UploadStream
 
 
 def open_bucket(
@@ -24,6 +25,12 @@ def open_bucket(
     return open_archive(spark, archive).in_bucket(bucket_name)
 
 
+def open_daily_files(spark: SparkSession, location: str) -> RawFiles:
+    """The daily files of one bucket. Whatever else a folder holds is not opened."""
+    keys = [name for name in StoragePath(spark, location).names() if re.fullmatch(DAILY_KEY, name)]
+    return open_bucket(spark, location, keys).daily()
+
+
 def stream_bucket(spark: SparkSession, location: str) -> UploadStream:
     """The uploads of the bucket that `open_bucket` would open, as they arrive."""
     if StoragePath(spark, location).exists():

@@ -18,7 +18,7 @@ from driftload.functions.dates import parse_ver_date, ver_date_of
 # A day's file is named with the primary prefix or, failing that, the fallback prefix.
 PRIMARY_PREFIX = "sns_advertisement_"
 FALLBACK_PREFIX = "_"
-DAILY_KEY = rf"\A(?:{PRIMARY_PREFIX}|{FALLBACK_PREFIX})([0-9]{{8}})\.csv\z"
+DAILY_KEY = rf"(?:{PRIMARY_PREFIX}|{FALLBACK_PREFIX})([0-9]{{8}})\.csv"
 
 
 def daily_keys(day: date) -> list[str]:
@@ -85,7 +85,7 @@ class RawFiles:
         """The uploads under a day's name, with `partition_date` and `is_primary`."""
         key = F.col("object_key")
         return self.with_columns(
-            partition_date=parse_ver_date(F.regexp_extract(key, DAILY_KEY, 1)),
+            partition_date=parse_ver_date(F.regexp_extract(key, rf"\A{DAILY_KEY}\z", 1)),
             is_primary=key.startswith(PRIMARY_PREFIX),
         ).where(F.col("partition_date").isNotNull())
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from driftload.scratch import scratch_scope
 from driftload.session import session_settings
 from driftload.sinks.table import Notes, PublishedTable
 
@@ -32,7 +33,8 @@ def stream_into(
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         if batch_no > table.notes().get("stream_batch", -1):
-            apply_batch(batch, {"stream_batch": batch_no})
+            with scratch_scope():
+                apply_batch(batch, {"stream_batch": batch_no})
         elif output_mode != "append":
             # An aggregate saves its state only when its output is read to the end.
             batch.write.format("noop").mode("append").save()

@@ -5,7 +5,7 @@ import pytest
 
 from driftload.errors import ConcurrentWriteError, DriftloadError
 from driftload.filesystem import Revisions, StoragePath
-from driftload.scratch import materialized, shared_folder
+from driftload.scratch import materialize, scratch_scope, shared_folder
 from driftload.session import session_settings, tuned_for_parsing
 
 
@@ -26,11 +26,14 @@ def test_a_revision_is_never_overwritten(spark, tmp_path):
 
 
 def test_an_intermediate_result_lies_in_the_shared_folder_while_it_is_needed(spark):
-    with materialized(spark.range(3)) as rows:
+    earlier = materialize(spark.range(1))
+    with scratch_scope():
+        rows = materialize(spark.range(3))
         files = [Path(file.removeprefix("file://")) for file in rows.inputFiles()]
         assert rows.count() == 3
     assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
     assert not any(file.exists() for file in files)
+    assert earlier.count() == 1
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():
