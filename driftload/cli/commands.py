@@ -4,6 +4,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from driftload.cli.arguments import (
@@ -225,7 +226,11 @@ def report(spark: SparkSession, given: Namespace) -> None:
 @command(*WAREHOUSE, Argument("sql"), RESULTS)
 def query(spark: SparkSession, given: Namespace) -> None:
     """Run SQL over the published tables, which need no database in front of their names."""
-    _deliver(_warehouse(spark, given).sql(given.sql), given)
+    try:
+        result = _warehouse(spark, given).sql(given.sql)
+    except AnalysisException as mistake:
+        raise DriftloadError(str(mistake)) from mistake
+    _deliver(result, given)
 
 
 @command(*WAREHOUSE, TIME, ACCUMULATE, RESULTS)

@@ -14,12 +14,14 @@ from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType,
 
 from driftload.functions.dates import parse_iso_date
 
-# A comma, any quoted stretches, and the text up to the next comma. The quantifiers are possessive,
-# so a line of any length is matched in one pass and without recursion.
-FIELD = r',((?:"[^"]*+"?+)*+[^,]*+)'
-# From a field's opening quote, or from the previous stretch: text, and then either a doubled quote
-# or the closing quote, after which the rest of the field is plain text.
-QUOTED_STRETCH = r'(?:(?<![^\n])"|\G(?!\A))([^"\n]*+)(?:"("|[^\n]*+))?'
+# One piece of a line that has a comma put in front. The quantifiers are possessive, so a line of
+# any length is matched in one pass and without recursion.
+PIECE = r"""(?x)
+    (?: (?: ," | (") ) ([^"]*+) "?+   # after an opening or a doubled quote, up to the next quote
+      | ,                             # or the start of a field without quotes
+    )
+    ( (?!") [^,]*+ )?+                # then plain text up to the next comma
+"""
 INTEGER = r"\A[+-]?[0-9]++\z"
 DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 BYTE_ORDER_MARK = "\ufeff"
@@ -40,11 +42,12 @@ def split_fields(line: Column) -> Column:
     """The fields of a line, without their enclosing quotes. An empty field is empty text.
 
     Inside quotes, `""` is one quote; an unclosed quote runs to the line's end. A line with quotes
-    first has its separating commas turned into line breaks, which it cannot otherwise hold.
+    gets a line break, which it cannot otherwise hold, before each piece. Only a piece that follows
+    a doubled quote then starts with a quote, and it is joined to the one before it again.
     """
-    separated = F.regexp_replace(F.concat(F.lit(","), line), FIELD, "\n$1")
-    unquoted = F.regexp_replace(F.substr(separated, F.lit(2)), QUOTED_STRETCH, "$1$2")
-    return F.when(line.contains('"'), F.split(unquoted, "\n")).otherwise(F.split(line, ","))
+    pieces = F.regexp_replace(F.concat(F.lit(","), line), PIECE, "\n$1$2$3")
+    fields = F.substr(F.replace(pieces, F.lit('\n"'), F.lit('"')), F.lit(2))
+    return F.when(line.contains('"'), F.split(fields, "\n")).otherwise(F.split(line, ","))
 
 
 def join_fields(texts: Sequence[Column]) -> Column:

@@ -9,11 +9,14 @@ from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from hashlib import blake2b
+from statistics import mode
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from driftload.catalog import quoted_name
 from driftload.control import local_frame
 from driftload.filesystem import Listed, StoragePath
 from driftload.functions.aggregates import row_count
@@ -24,6 +27,8 @@ from driftload.sources.raw_files import RawFiles, UploadStream
 
 # A path that Spark neither hides, nor takes for a pattern, nor reports in an encoded form.
 PLAIN_PATH = re.compile(r"[\w:/.@=-]*/[a-zA-Z0-9][\w.-]*\.csv", re.ASCII)
+# With a separator and a quote that cannot occur inside a line, the CSV reader gives whole lines.
+WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\n"}
 # The end of the path of one part of an upload.
 PART_OF_UPLOAD = re.compile(r"(?<=\.csv)/[^/]+\Z")
 BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
@@ -41,10 +46,14 @@ class Upload:
     header_line: str | None
     parts: list[StoragePath]
 
+    @property
+    def header(self) -> str:
+        """The first line as Spark reads it, without a byte-order mark."""
+        return (self.header_line or "").removeprefix(BYTE_ORDER_MARK)
+
     @property
     def has_blank_header(self) -> bool:
-        header = (self.header_line or "").removeprefix(BYTE_ORDER_MARK)
-        return all(letter <= " " for letter in header)
+        return all(letter <= " " for letter in self.header)
 
 
 @dataclass(frozen=True)
@@ -55,20 +64,21 @@ class FolderLines:
     uploads: dict[int, Upload]
 
     def records(self, file_ids: list[int] | None) -> DataFrame:
-        """One pass without a shuffle."""
+        """One pass without a shuffle.
+
+        The CSV reader would skip a blank header and drop the first record instead, so such files
+        are read as plain text.
+        """
         uploads = self._select(file_ids)
-        # The CSV reader is used only to drop each file's header: with a separator and a quote that
-        # cannot occur inside a line, it hands over whole lines. It would skip a blank header and
-        # drop the first record instead, so such files are read as plain text.
-        under_header = self.spark.read.format("csv").options(header=True, sep="\r", quote="\n")
-        headed = self._scan(under_header, [one for one in uploads if not one.has_blank_header])
-        bare = self._scan(self._text(), [one for one in uploads if one.has_blank_header])
-        records = headed.unionByName(bare.where(is_record(F.col("line_text"))))
+        records = self._scan_below_header([one for one in uploads if not one.has_blank_header])
+        if bare := [one for one in uploads if one.has_blank_header and one.parts]:
+            lines = self._scan_whole(bare)
+            records = records.unionByName(lines.where(is_record(F.col("line_text"))))
         return records.select("file_id", "line_text")
 
     def lines(self, file_ids: list[int] | None) -> DataFrame:
         """Number lines within each block of a file, then add the size of the blocks before it."""
-        scanned = materialize(self._scan(self._text(), self._select(file_ids)))
+        scanned = materialize(self._scan_whole(self._select(file_ids)))
         block = ["file_id", "part_no", "block_start"]
         earlier_blocks = (
             Window.partitionBy("file_id")
@@ -94,8 +104,17 @@ class FolderLines:
     def _select(self, file_ids: list[int] | None) -> list[Upload]:
         return [self.uploads[one] for one in (self.uploads if file_ids is None else file_ids)]
 
-    def _text(self) -> DataFrameReader:
-        return self.spark.read.format("text")
+    def _scan_whole(self, uploads: list[Upload]) -> DataFrame:
+        return self._scan(self.spark.read.format("text").schema("value string"), uploads)
+
+    def _scan_below_header(self, uploads: list[Upload]) -> DataFrame:
+        """Let the CSV reader drop each file's header and blank lines, and split nothing.
+
+        Its one column is named like the usual header, so it warns only of files that have another.
+        """
+        usual = mode([one.header for one in uploads if "," in one.header] or ["value"])
+        reader = self.spark.read.format("csv").schema(StructType().add(usual, "string"))
+        return self._scan(reader.options(**WHOLE_LINES), uploads)
 
     def _scan(self, reader: DataFrameReader, uploads: list[Upload]) -> DataFrame:
         """Read the uploads' parts and tell each line its file, its part and its block.
@@ -113,15 +132,12 @@ class FolderLines:
                     reader = reader.option(f"fs.viewfs.mounttable.{view}.link.{link}", part.uri)
                     path = f"viewfs://{view}{link}"
                 parts.append((path, upload.file_id, part_no))
-        lines = (
-            reader.schema("line_text string")
-            .load([path for path, _, _ in parts])
-            .select(
-                "line_text",
-                F.col("_metadata.file_path").alias("path"),
-                F.col("_metadata.file_block_start").alias("block_start"),
-                F.monotonically_increasing_id().alias("serial"),
-            )
+        scanned = reader.load([path for path, _, _ in parts])
+        lines = scanned.select(
+            F.col(quoted_name(*scanned.columns)).alias("line_text"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.monotonically_increasing_id().alias("serial"),
         )
         owners = local_frame(self.spark, parts, "path string, file_id bigint, part_no int")
         return lines.join(owners, "path").drop("path")

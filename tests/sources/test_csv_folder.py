@@ -30,7 +30,7 @@ def test_reading_by_position_agrees_with_sparks_own_reader(spark, tmp_path):
 def test_names_that_spark_would_hide_or_take_for_patterns_are_read(spark, tmp_path):
     keys = ["_20240101.csv", "a b[1]*.csv", "100%25.csv", "in/_old/a.csv", "notes.txt"]
     for name in keys:
-        write_csv(tmp_path / name, name)
+        write_csv(tmp_path / name, name, header="a.b,`c`,*")
     records = open_csv_folder(spark, str(tmp_path)).records()
     assert values(records, "object_key", "line_text") == [(name, name) for name in sorted(keys)]
 

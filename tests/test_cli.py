@@ -43,6 +43,7 @@ def test_load_change_and_query(run, raw, out):
     run("trigger", raw.parent, out.parent, "--accumulate", "--event", storage_event(("a", key(2))))
     shown = run("query", out, "SELECT video_title FROM video_advertisement WHERE rank IS NULL")
     assert "first" in shown and "second" in shown
+    run("query", out, "SELECT likes FROM video_advertisement", status=1)
 
 
 def test_archive_backfill_and_save_a_report(spark, run, raw, out, tmp_path):
