@@ -80,11 +80,10 @@ def publish_audited(
     """
     schema = source_part(table.schema())
     daily = daily.settled()
-    marked = judge_records(daily, schema).select(
+    marked = judge_records(daily.clustered(), schema).select(
         *bound_values(schema), "partition_date", present("reason").alias("_is_malformed")
     )
-    is_scattered = not daily.come_file_by_file()
-    staged = stage_parsed(stamp_processed_at(marked, now), table, rebalance=is_scattered)
+    staged = stage_parsed(stamp_processed_at(marked, now), table)
     written = staged.read()
     counts = written.groupBy("partition_date").agg(
         row_count().alias("record_count"), F.count_if("_is_malformed").alias("malformed_count")

@@ -13,10 +13,10 @@ from driftload.sinks.table import PublishedTable, StagedRows
 from driftload.sources.raw_files import RawFiles
 
 
-def stage_parsed(rows: DataFrame, table: PublishedTable, rebalance: bool = False) -> StagedRows:
-    """Stage rows that are parsed from raw lines as they are written."""
+def stage_parsed(rows: DataFrame, table: PublishedTable) -> StagedRows:
+    """Stage rows that are parsed as they are written, for one partition or from clustered files."""
     with tuned_for_parsing(rows.sparkSession):
-        return table.stage(rows, rebalance)
+        return table.stage(rows, rebalance=False)
 
 
 def stage_files(
@@ -30,9 +30,8 @@ def stage_files(
     """Read, stamp and stage files that have a `partition_date`, after the columns in `keep`.
 
     Records that come file by file go from the scan straight to the writer, so a large file is
-    written by as many tasks as read it. Only scattered records are shuffled by date first.
+    written by as many tasks as read it. Only scattered lines are shuffled first.
     """
-    dated = dated.settled()
-    rows = read_rows(dated, schema, binding, [*keep, "partition_date"])
+    rows = read_rows(dated.clustered(), schema, binding, [*keep, "partition_date"])
     stamped = stamp_processed_at(rows.select(*keep, *schema.names, "partition_date"), now)
-    return stage_parsed(stamped, table, rebalance=not dated.come_file_by_file())
+    return stage_parsed(stamped, table)

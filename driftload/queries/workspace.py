@@ -12,7 +12,8 @@ from driftload.scratch import scratch_folder
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.archive import open_archive
-from driftload.sources.datasets import dataset_path, is_clustered, read_dataset
+from driftload.sources.clustering import read_clustered
+from driftload.sources.datasets import dataset_path, read_dataset
 from driftload.sources.raw_files import RawFiles
 
 CLOCK = datetime(2024, 2, 1, 6)
@@ -39,10 +40,9 @@ def production_days(spark: SparkSession, sf_dir: str) -> RawFiles:
 
 def starting_table(warehouse: Warehouse, sf_dir: str) -> PublishedTable:
     """The listings, published as the warehouse's date-partitioned feed table."""
-    spark = warehouse.spark
+    rows = read_clustered(warehouse.spark, sf_dir, "video_stats", "partition_date")
     table = warehouse.table()
-    is_scattered = not is_clustered(spark, sf_dir, "video_stats", "partition_date")
-    table.replace(table.stage(listings(spark, sf_dir), rebalance=is_scattered))
+    table.replace(table.stage(rows, rebalance=False))
     return table
 
 

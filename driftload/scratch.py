@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftload.errors import DriftloadError
 from driftload.filesystem import OwnFolder, StoragePath
+from driftload.session import is_local
 
 _removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise DriftloadError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="driftload-"))
     return context.getCheckpointDir()

@@ -10,8 +10,13 @@ COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 SPLITS_PER_CORE = 8
 SMALLEST_SPLIT = "1m"
 
-SETTINGS = COMPILABLE_CODE | {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SQL_SETTINGS = COMPILABLE_CODE | {
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution splits oversized days on write and hot keys in joins.
     "spark.sql.adaptive.enabled": "true",
@@ -19,12 +24,12 @@ SETTINGS = COMPILABLE_CODE | {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task that meets only a few dates writes them side by side instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
-
+CLUSTER_SETTINGS = {
+    # Adaptive execution merges an aggregate's small partitions, but cannot split its large ones.
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
+}
 LOCAL_SETTINGS = {
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     # Keep every core busy when a few megabytes are written to many dates.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
@@ -36,13 +41,22 @@ LOCAL_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("driftload").config(map=SETTINGS)
+    """Start or reuse a session. Without `master`, spark-submit decides where it runs.
+
+    SQL settings that are given here, to spark-submit or in the cluster's defaults win over ours.
+    """
+    builder = SparkSession.builder.appName("driftload")
     if master:
         builder = builder.master(master)
-        if master.startswith("local"):
-            builder = builder.config(map=LOCAL_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
+    defaults = SQL_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS)
+    for key, value in _unset(spark, defaults).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def tuned_for_parsing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -56,8 +70,7 @@ def tuned_for_parsing(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.files.minPartitionNum": str(splits),
         "spark.sql.files.openCostInBytes": SMALLEST_SPLIT,
     }
-    unset = {key: value for key, value in settings.items() if not spark.conf.get(key, None)}
-    return session_settings(spark, unset)
+    return session_settings(spark, _unset(spark, settings))
 
 
 @contextmanager
@@ -74,3 +87,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}

@@ -1,34 +1,37 @@
 """The upload archive: every version of every raw file, kept as `feed_files` and `feed_lines`."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftload.control import with_ids
 from driftload.filesystem import StoragePath
 from driftload.functions.fields import is_record
-from driftload.sources.datasets import dataset_path, is_clustered, read_dataset, stream_dataset
+from driftload.sources.clustering import read_clustered
+from driftload.sources.datasets import dataset_path, read_dataset, stream_dataset
 from driftload.sources.raw_files import RawFiles, UploadStream
 
 
 @dataclass(frozen=True)
 class ArchivedLines:
-    """Lines in Parquet. They are listed anew for each read, so a stream sees late additions.
-
-    Reads need no ids here: the filter that `RawFiles` puts on `file_id` reaches the scan.
-    """
+    """Lines in Parquet. They are listed anew for each read, so a stream sees late additions."""
 
     spark: SparkSession
     folder: str
+    is_clustered: bool = False
 
     def lines(self, file_ids: list[int] | None) -> DataFrame:
-        return read_dataset(self.spark, self.folder, "feed_lines")
+        if self.is_clustered:
+            return read_clustered(self.spark, self.folder, "feed_lines", "file_id", file_ids)
+        return with_ids(read_dataset(self.spark, self.folder, "feed_lines"), "file_id", file_ids)
 
     def records(self, file_ids: list[int] | None) -> DataFrame:
         return self.lines(file_ids).where(is_record(F.col("line_text"))).drop("line_no")
 
-    def keeps_together(self, file_ids: list[int] | None) -> bool:
-        return is_clustered(self.spark, self.folder, "feed_lines", "file_id", file_ids)
+    def clustered(self) -> Self:
+        return replace(self, is_clustered=True)
 
 
 def is_archive(spark: SparkSession, folder: str) -> bool:

@@ -1,0 +1,68 @@
+"""Read a data set so that each task meets only a few values of a key.
+
+A write that is partitioned by the key then gives few and large files. Rows that are stored that
+way, as a load leaves them, are not shuffled at all.
+"""
+
+from collections.abc import Collection
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from driftload import control
+from driftload.filesystem import StoragePath
+from driftload.functions.aggregates import row_count
+from driftload.sources.datasets import dataset_path, read_dataset
+
+# Spark reads a smaller data set in one task, so only a shuffle lets several tasks write it.
+MIN_BYTES_TO_EXAMINE = 4 * 1024**2
+ROWS_PER_TASK = 2_000_000
+
+
+def read_clustered(
+    spark: SparkSession, folder: str, name: str, key: str, ids: Collection[int] | None = None
+) -> DataFrame:
+    """All rows, or those whose `key` is among `ids`. Only the key is read to see how they lie."""
+    rows = control.with_ids(read_dataset(spark, folder, name), key, ids)
+    if StoragePath(spark, dataset_path(folder, name)).size() < MIN_BYTES_TO_EXAMINE:
+        return rows.hint("rebalance", key)
+    layout = _layout(rows, key).take(control.MAX_ROWS + 1)
+    if len(layout) > control.MAX_ROWS:
+        return rows.hint("rebalance", key)
+    tasks = 1 + max((entry.last_task for entry in layout), default=0)
+    if sum(entry.pieces for entry in layout) <= 2 * (tasks + len(layout)):
+        return rows
+    return _in_equal_stretches(rows, key, layout)
+
+
+def _layout(rows: DataFrame, key: str) -> DataFrame:
+    """Each key's rows, and its pieces: one in every task that meets it, and each a file to be."""
+    tasks = rows.select(F.col(key).alias("key"), F.spark_partition_id().alias("task"))
+    pieces = tasks.groupBy("key", "task").count()
+    return pieces.groupBy("key").agg(
+        F.sum("count").alias("size"), row_count().alias("pieces"), F.max("task").alias("last_task")
+    )
+
+
+def _in_equal_stretches(rows: DataFrame, key: str, layout: list[Row]) -> DataFrame:
+    """Line the keys up and give every task an equal stretch of the line, so a hot key gets many.
+
+    A row's position within its key follows from where it is stored and not from its values: equal
+    rows spread as well, and a retried task makes the same choice.
+    """
+    spark = rows.sparkSession
+    *starts, total = accumulate((entry.size for entry in layout), initial=0)
+    spans = control.local_frame(
+        spark,
+        [(entry.key, start, entry.size) for entry, start in zip(layout, starts, strict=True)],
+        f"_key {rows.schema[key].dataType.simpleString()}, _start bigint, _size bigint",
+    )
+    tasks = max(spark.sparkContext.defaultParallelism, total // ROWS_PER_TASK)
+    position = F.col("_start") + F.pmod("_place", "_size")
+    return (
+        rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        .join(F.broadcast(spans), F.col(key).eqNullSafe(F.col("_key")))
+        .repartitionById(tasks, (position / total * tasks).cast("int"))
+        .select(*rows.columns)
+    )

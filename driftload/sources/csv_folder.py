@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from hashlib import blake2b
 from statistics import mode
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -98,8 +99,8 @@ class FolderLines:
             .select("file_id", line_no.alias("line_no"), "line_text")
         )
 
-    def keeps_together(self, file_ids: list[int] | None) -> bool:
-        return True
+    def clustered(self) -> Self:
+        return self
 
     def _select(self, file_ids: list[int] | None) -> list[Upload]:
         return [self.uploads[one] for one in (self.uploads if file_ids is None else file_ids)]

@@ -1,14 +1,8 @@
 """The data sets kept around the feed, each stored as `<folder>/<name>.parquet`."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from driftload.control import with_ids
-from driftload.filesystem import StoragePath
-from driftload.functions.aggregates import row_count
 from driftload.schema import FEED_SCHEMA
 
 _FEED = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in FEED_SCHEMA)
@@ -47,8 +41,6 @@ DATASET_COLUMNS = {
 }
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
-# Spark reads a smaller data set in one task, so only a shuffle lets several tasks write it.
-MIN_BYTES_TO_EXAMINE = 4 * 1024**2
 
 
 def dataset_path(folder: str, name: str) -> str:
@@ -63,26 +55,6 @@ def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(DATASET_COLUMNS[name]).parquet(dataset_path(folder, name))
 
 
-def is_clustered(
-    spark: SparkSession, folder: str, name: str, key: str, ids: Collection[int] | None = None
-) -> bool:
-    """Whether the rows of each `key`, or of those among `ids`, lie together in a large data set.
-
-    Each task then meets only a few keys, so a partitioned write gives large files without a
-    shuffle. Only the key column is read to find out.
-    """
-    if StoragePath(spark, dataset_path(folder, name)).size() < MIN_BYTES_TO_EXAMINE:
-        return False
-    rows = with_ids(read_dataset(spark, folder, name), key, ids)
-    pieces, tasks, keys = (
-        rows.select(F.spark_partition_id().alias("task"), key)
-        .distinct()
-        .agg(row_count(), F.approx_count_distinct("task"), F.approx_count_distinct(key))
-        .first()
-    )
-    return pieces <= 2 * (tasks + keys)
-
-
 def stream_dataset(
     spark: SparkSession, folder: str, name: str, bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
 ) -> DataFrame:

@@ -35,8 +35,8 @@ class LineStore(Protocol):
     def records(self, file_ids: list[int] | None) -> DataFrame:
         """`file_id` and `line_text` of the lines that are not blank."""
 
-    def keeps_together(self, file_ids: list[int] | None) -> bool:
-        """Whether each task of a read gets the lines of only a few files."""
+    def clustered(self) -> LineStore:
+        """The same contents, read so that each task gets the lines of only a few files."""
 
 
 @dataclass(frozen=True)
@@ -119,9 +119,9 @@ class RawFiles:
         """Every line that is neither header nor blank, with its file's manifest columns."""
         return self._lookup.attach_to(self.store.records(self._lookup.ids))
 
-    def come_file_by_file(self) -> bool:
-        """Whether records arrive grouped by file, and so need no shuffle to be written by date."""
-        return self.store.keeps_together(self._lookup.ids)
+    def clustered(self) -> RawFiles:
+        """The same files with their records grouped by file, ready to be written by date."""
+        return RawFiles(self.manifest, self.store.clustered())
 
     @cached_property
     def _lookup(self) -> Lookup:

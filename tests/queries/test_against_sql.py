@@ -10,7 +10,10 @@ from tests.sql_check import assert_matches_sql
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, data_root, odd_folder):
-    """The selected comparisons, started side by side: on so few rows each keeps one core busy."""
+    """The selected comparisons, started side by side: on so few rows each keeps one core busy.
+
+    Each gets a new session, without the SQL settings that `build_session` adds.
+    """
     folders = {"odd rows": odd_folder, "sample data": str(data_root / "sf0.001")}
 
     def compare(name, data):

@@ -6,7 +6,7 @@ import pytest
 from driftload.errors import ConcurrentWriteError, DriftloadError
 from driftload.filesystem import Revisions, StoragePath
 from driftload.scratch import materialize, scratch_scope, shared_folder
-from driftload.session import session_settings, tuned_for_parsing
+from driftload.session import build_session, session_settings, tuned_for_parsing
 
 
 def test_the_newest_revision_is_seen_by_every_reader(spark, tmp_path):
@@ -49,3 +49,10 @@ def test_a_jobs_settings_yield_to_the_sessions_own_and_do_not_outlast_it(spark):
     with session_settings(spark, {splits: "3"}), tuned_for_parsing(spark):
         assert spark.conf.get(splits) == "3"
     assert spark.conf.get(splits, None) is None
+
+
+def test_the_librarys_defaults_yield_to_the_sessions_own(spark):
+    zone = "spark.sql.session.timeZone"
+    assert spark.conf.get(zone) == "UTC"
+    with session_settings(spark, {zone: "Asia/Tokyo"}):
+        assert build_session().conf.get(zone) == "Asia/Tokyo"
