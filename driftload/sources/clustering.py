@@ -17,7 +17,8 @@ from driftload.sources.datasets import dataset_path, read_dataset
 
 # Spark reads a smaller data set in one task, so only a shuffle lets several tasks write it.
 MIN_BYTES_TO_EXAMINE = 4 * 1024**2
-ROWS_PER_TASK = 2_000_000
+# Adaptive execution splits a hot key by its bytes, which evens out the tasks only beyond this size.
+ROWS_PER_CORE = 2_000_000
 
 
 def read_clustered(
@@ -33,6 +34,8 @@ def read_clustered(
     tasks = 1 + max((entry.last_task for entry in layout), default=0)
     if sum(entry.pieces for entry in layout) <= 2 * (tasks + len(layout)):
         return rows
+    if sum(entry.size for entry in layout) > ROWS_PER_CORE * spark.sparkContext.defaultParallelism:
+        return rows.hint("rebalance", key)
     return _in_equal_stretches(rows, key, layout)
 
 
@@ -46,7 +49,7 @@ def _layout(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _in_equal_stretches(rows: DataFrame, key: str, layout: list[Row]) -> DataFrame:
-    """Line the keys up and give every task an equal stretch of the line, so a hot key gets many.
+    """Line the keys up and give every core an equal stretch of the line, so a hot key gets many.
 
     A row's position within its key follows from where it is stored and not from its values: equal
     rows spread as well, and a retried task makes the same choice.
@@ -58,7 +61,7 @@ def _in_equal_stretches(rows: DataFrame, key: str, layout: list[Row]) -> DataFra
         [(entry.key, start, entry.size) for entry, start in zip(layout, starts, strict=True)],
         f"_key {rows.schema[key].dataType.simpleString()}, _start bigint, _size bigint",
     )
-    tasks = max(spark.sparkContext.defaultParallelism, total // ROWS_PER_TASK)
+    tasks = spark.sparkContext.defaultParallelism
     position = F.col("_start") + F.pmod("_place", "_size")
     return (
         rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
