@@ -23,7 +23,7 @@ from driftload.cli.arguments import (
 from driftload.errors import DriftloadError
 from driftload.operators import manifests, monitoring, proposals, raw_audits, saved_queries
 from driftload.operators.history import accumulated_table_as_of, replaced_table_as_of
-from driftload.plans import compaction, reloads
+from driftload.plans import compaction, reloads, repairs
 from driftload.plans.acceptance import run_acceptance_check
 from driftload.plans.daily_load import LoadOptions, run_daily_load
 from driftload.plans.evolution import evolve_feed, rebuild_from_raw, release_change
@@ -264,6 +264,20 @@ def archive(spark: SparkSession, given: Namespace) -> None:
     log.info("archived %d uploads", archive_uploads(open_bucket(spark, given.input), given.folder))
 
 
+@command(*WAREHOUSE)
+def deduplicate(spark: SparkSession, given: Namespace) -> None:
+    """Keep one row per video and day, that of the latest load."""
+    days = repairs.remove_double_listings(_warehouse(spark, given).table())
+    log.info("%d dates listed a video more than once", len(days))
+
+
+@command(*WAREHOUSE, Argument("column"))
+def fill_column(spark: SparkSession, given: Namespace) -> None:
+    """Fill a column's nulls with the earliest value that the same video has."""
+    days = repairs.fill_from_other_listings(_warehouse(spark, given).table(), given.column)
+    log.info("filled %s on %d dates", given.column, len(days))
+
+
 @command(*WAREHOUSE, RESULTS)
 def compact(spark: SparkSession, given: Namespace) -> None:
     """Rewrite the feed table's small files."""

@@ -6,6 +6,7 @@ import pytest
 from driftload.errors import VerificationError
 from driftload.plans.compaction import compact
 from driftload.plans.migration import migrate_legacy
+from driftload.plans.repairs import fill_from_other_listings, remove_double_listings
 from driftload.sinks.table import PublishedTable
 from tests.faults import broken
 from tests.feed import Listing, bag, data_files, dataset, jan, listings, values
@@ -72,3 +73,22 @@ def test_a_migration_whose_rows_do_not_add_up_publishes_nothing(legacy, table_of
         migrate_legacy(legacy, live, quarantine)
     assert values(live.read()) == [Listing()]
     assert not quarantine.exists() and not live.unused_folders()
+
+
+def test_only_days_with_a_double_listing_are_cleaned(table_of):
+    reloaded = Listing(views=1, processed_at="2024-01-11T06:00:00")
+    untitled = [Listing(None), Listing(None)]
+    table = table_of(Listing(), reloaded, *untitled, Listing(day=jan(2)))
+    untouched = data_files(table, jan(2))
+    assert [remove_double_listings(table) for _ in range(2)] == [[jan(1)], []]
+    assert values(table.read()) == [*untitled, reloaded, Listing(day=jan(2))]
+    assert data_files(table, jan(2)) == untouched
+
+
+def test_only_days_with_a_gap_that_can_be_filled_are_replaced(table_of):
+    unknown = Listing("b", day=jan(2), category=None)
+    table = table_of(Listing(), Listing(day=None, category=None), unknown)
+    untouched = data_files(table, jan(1)) | data_files(table, jan(2))
+    assert fill_from_other_listings(table, "video_category") == [None]
+    assert values(table.read()) == [Listing(day=None), Listing(), unknown]
+    assert untouched < data_files(table)

@@ -92,8 +92,11 @@ def test_each_way_of_loading_a_bucket_can_start_from_nothing(run, raw, out, name
     assert "first" in shown and "second" in shown
 
 
-def test_migrate_and_compact(run, out, odd_folder):
+def test_migrate_repair_and_compact(run, out, odd_folder):
     run("migrate", dataset_path(odd_folder, "legacy_videos"), out)
+    run("deduplicate", out)
+    run("fill-column", out, "video_category")
+    run("fill-column", out, "channel_name", status=1)
     assert "2023-10-20" in run("compact", out)
 
 
