@@ -102,10 +102,13 @@ class StoragePath:
             reader.close()
 
     def write_line(self, line: str) -> None:
-        """Create a file of one line. An existing file is never overwritten."""
+        self.write_bytes(f"{line}\n".encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. An existing file is never overwritten."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(f"{line}\n".encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftload.catalog import quoted_name
+
 
 def present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, it keeps NaN and reaches the scan."""
@@ -22,6 +24,11 @@ def row_count() -> Column:
     return F.count(F.lit(1))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash for dealing rows out evenly. It leaves out maps, which Spark cannot hash."""
+    return F.xxhash64(*(quoted_name(name) for name, kind in rows.dtypes if "map<" not in kind))
+
+
 def checked_sum(values: Column) -> Column:
     """A sum that fails on overflow instead of wrapping, with or without ANSI mode."""
     total = F.try_sum(values)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from driftload.control import local_frame
-from driftload.functions.aggregates import row_count
+from driftload.functions.aggregates import row_count, row_hash
 
 # A key is hot from twice this many rows on, and gets a salt for every so many.
 ROWS_PER_SALT = 10_000
@@ -56,7 +56,7 @@ def join_lookup(
     key_hash = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in key])
     is_hot = key_hash == F.col("_hash")
     salts = F.coalesce("_salts", F.lit(1))
-    draw = F.xxhash64(F.spark_partition_id(), *rows.columns)
+    draw = F.xxhash64(F.spark_partition_id(), row_hash(rows))
     dealt = rows.join(salt_counts, is_hot, "left").select(
         *rows.columns, F.when(salts > 1, F.pmod(draw, salts)).otherwise(0).alias("_salt")
     )
