@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import row_hash
+from driftload.llm.columns import whole_row
 from driftload.llm.runtime import Batches, ship_package
 from driftload.llm.tokenizing import ID_TYPE, TextEncoder, cut_documents
 
