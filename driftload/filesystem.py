@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -18,6 +19,11 @@ from pyspark.sql import SparkSession
 
 from driftload.errors import ConcurrentWriteError
 
+MOVES_AT_A_TIME = 16
+
+# The files and folders that this run has made. Nothing else is ever removed.
+_made: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Listed:
@@ -117,6 +123,15 @@ class StoragePath:
         self._fs.mkdirs(target._path.getParent())
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise ConcurrentWriteError(f"{target} already exists")
+        if self._is_own():
+            _made.add(str(target))
+
+    def remove_if_own(self) -> bool:
+        """Remove this file or folder if this run made it, and say whether it did."""
+        if is_own := self._is_own():
+            self._fs.delete(self._path, True)
+            _made.discard(self._text)
+        return is_own
 
     def new_folder(self, prefix: str) -> OwnFolder:
         """Reserve a folder inside this one under a name that nothing else has."""
@@ -126,6 +141,9 @@ class StoragePath:
     def _path(self) -> Any:
         return self._java("org.apache.hadoop.fs.Path")(self._text)
 
+    def _is_own(self) -> bool:
+        return self._text in _made or self._text.rpartition("/")[0] in _made
+
     def _java(self, class_name: str) -> Any:
         return getattr(self._spark._jvm, class_name)
 
@@ -135,9 +153,10 @@ class OwnFolder(StoragePath):
 
     def __init__(self, parent: StoragePath, prefix: str):
         super().__init__(parent._spark, str(parent / f"{prefix}-{uuid4().hex}"), parent._fs)
+        _made.add(self._text)
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        self.remove_if_own()
 
     @contextmanager
     def removed_on_failure(self) -> Iterator[None]:
@@ -149,6 +168,13 @@ class OwnFolder(StoragePath):
             raise
 
 
+def move_all(moves: Iterable[tuple[StoragePath, StoragePath]]) -> None:
+    """Move each path to its target, many at a time, as an object store takes long over each."""
+    with ThreadPoolExecutor(MOVES_AT_A_TIME) as pool:
+        for move in [pool.submit(source.move_to, target) for source, target in moves]:
+            move.result()
+
+
 class Revisions:
     """A small JSON document that is changed by saving it again under the next number.
 

@@ -51,7 +51,8 @@ def merge_deliveries(
         touched = is_among("partition_date", distinct_days(accepted))
         target = table.read().where(touched)
         source = stamp_processed_at(accepted, now)
-        # The table does not declare merge_action, so only this report reads it from the new files.
-        merged = table.replace_partitions(upsert(target, source, LISTING_KEY, ["line_no"]))
-    untouched = table.read().where(~touched).withColumn("merge_action", F.lit(KEPT))
-    return MergeReport(untouched.unionByName(merged.read()), rejected.row_count)
+        upserted = upsert(target, source, LISTING_KEY, ["line_no"])
+        merged = table.replace_partitions(upserted.withColumnRenamed("merge_action", "_action"))
+    untouched = table.read().where(~touched).withColumn("_action", F.lit(KEPT))
+    rows = untouched.unionByName(merged.read()).withColumnRenamed("_action", "merge_action")
+    return MergeReport(rows, rejected.row_count)

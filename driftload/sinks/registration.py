@@ -1,14 +1,15 @@
 """How a published table appears in Spark's catalog: as a view over an ordinary external table.
 
-The external table lists the folders that hold the rows. The view gives the columns their declared
-names and order, which a partitioned Parquet table cannot, and can be turned to another external
-table in one statement.
+The external table lists the folders that hold the rows, each under the number of the publish that
+brought it. The view gives the columns their declared names and order, which a partitioned Parquet
+table cannot, and says up to which number the folders count. So a publish registers only its own
+folders, and they all take effect with one statement.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -20,7 +21,7 @@ from driftload.errors import DriftloadError, SchemaMismatchError
 # Spark's folder name for a null partition value. An unpartitioned table has only this partition.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A second, hidden partition column, so that appends can give one date several folders.
-WRITE_COLUMN = "_write"
+NUMBER_COLUMN = "_publish"
 
 
 @dataclass(frozen=True)
@@ -49,37 +50,107 @@ class Columns:
         types = {column.name: column.dataType.simpleString() for column in schema}
         return Columns(types, {name: to for name, to in self.renamed.items() if name in types})
 
+    def widened(self, offered: Columns) -> Columns:
+        """These columns and the new ones on offer, each after the column that it follows there.
+
+        A name that starts with an underscore is a job's own mark on its rows, and never declared.
+        """
+        self.check_types(offered)
+        names, place = list(self.types), 0
+        for name in offered.types:
+            if name not in names and not name.startswith("_"):
+                names.insert(place, name)
+            if name in names:
+                place = names.index(name) + 1
+        types, renamed = offered.types | self.types, offered.renamed | self.renamed
+        return Columns(
+            {name: types[name] for name in names},
+            {name: renamed[name] for name in names if name in renamed},
+        )
+
     def check_types(self, offered: Columns, ignoring: Collection[str] = ()) -> None:
-        """Files may lack declared columns or carry others, but cannot disagree on a type."""
         for name, sql_type in offered.types.items():
             if name not in ignoring and self.types.get(name, sql_type) != sql_type:
                 raise SchemaMismatchError(f"{name} is declared {self.types[name]}, not {sql_type}")
 
 
+@dataclass(frozen=True)
+class Change:
+    """One publish: the partitions that it empties, and those that it then fills from a folder."""
+
+    cleared: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+    write: str | None = None
+    filled: list[str] = field(default_factory=list)
+    names_in_files: list[str] = field(default_factory=list)
+
+
 @dataclass(frozen=True)
 class Registration:
     """All that it takes to enter a table in a catalog.
 
-    The rows lie in `writes`, each partition's folders, or else at the `adopted` location.
-    `external_tables` names the present external table and the one before it.
+    The rows lie in `writes`, each partition's folders with their numbers, or else at the `adopted`
+    location. `external_tables` names the present external table and the one before it. `cleared`
+    says which partitions each publish has emptied since the present one was declared.
     """
 
     partition_by: str | None
     columns: Columns = field(default_factory=Columns)
-    writes: dict[str, list[str]] = field(default_factory=dict)
+    writes: dict[str, dict[str, int]] = field(default_factory=dict)
     adopted: str | None = None
     names_in_files: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
     external_tables: list[str] = field(default_factory=list)
+    cleared: list[tuple[int, list[str]]] = field(default_factory=list)
     number: int = 0
 
     @classmethod
     def from_json(cls, saved: dict[str, Any]) -> Registration:
         return cls(**saved | {"columns": Columns(**saved["columns"])})
 
+    def after(self, change: Change) -> Registration:
+        number, writes = self.number + 1, dict(self.writes)
+        emptied = [label for label in change.cleared if writes.pop(label, None)]
+        for label in change.filled:
+            writes[label] = writes.get(label, {}) | {change.write: number}
+        return replace(
+            self,
+            writes=writes,
+            names_in_files=sorted({*self.names_in_files, *change.names_in_files}),
+            notes=self.notes | change.notes,
+            cleared=[*self.cleared, (number, emptied)] if emptied else self.cleared,
+            number=number,
+        )
+
+    def columns_for(self, schema: StructType, added: Collection[str] = ()) -> Columns:
+        """How rows of `schema` are stored. A new column never takes a name that old files have."""
+        columns = self.columns.for_schema(schema)
+        reused = {*added, *(columns.types.keys() - self.columns.types)} & {*self.names_in_files}
+        fresh = {name: f"_{self.number}_{name}" for name in reused}
+        return Columns(columns.types, columns.renamed | fresh)
+
     def write_names(self) -> set[str]:
         return {write for writes in self.writes.values() for write in writes}
 
+    def visible(self) -> str:
+        """The condition on the partition columns that picks the folders that count."""
+        if self.adopted:
+            return "true"
+        hidden = (
+            f" AND NOT ({NUMBER_COLUMN} < {number} AND {self._is_among(labels)})"
+            for number, labels in self.cleared
+        )
+        return f"({NUMBER_COLUMN} <= {self.number}{''.join(hidden)})"
+
+    def _is_among(self, labels: list[str]) -> str:
+        if not self.partition_by:
+            return "true"
+        key, sql_type = quoted_name(self.partition_by), self.columns.types[self.partition_by]
+        named = [label for label in labels if label != NULL_PARTITION]
+        values = ", ".join(f"CAST({quoted_text(label)} AS {sql_type})" for label in named)
+        among = f"{key} IN ({values})" if named else "false"
+        return f"IF({key} IS NULL, {NULL_PARTITION in labels}, {among})"
+
 
 @dataclass(frozen=True)
 class CatalogEntry:
@@ -101,21 +172,30 @@ class CatalogEntry:
         if self._kind() != "VIEW":
             return False
         definition = self.spark.sql(f"SHOW CREATE TABLE {self.view}").first()[0]
-        return registration.external_tables[0] in definition
+        return self._query(registration) in definition
+
+    def show(self, registration: Registration, change: Change | None = None) -> None:
+        """Register the folders, and only then turn the view to them.
 
-    def show(self, registration: Registration) -> None:
-        """Declare the external table, and only then turn the view to it."""
+        With `change`, the catalog shows the registration before it, and gets only what is new.
+        """
         external = self.external_table(registration)
-        for statement in self._declarations(external, registration):
-            self.spark.sql(statement)
-        kind = self._kind()
+        if change:
+            folders = [(label, change.write, registration.number) for label in change.filled]
+        else:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {external} {self._layout(registration)}")
+            writes = registration.writes
+            folders = [(label, *write) for label in writes for write in writes[label].items()]
+        if folders:
+            clauses = (self._partition_clause(registration.partition_by, *one) for one in folders)
+            self.spark.sql(f"ALTER TABLE {external} ADD IF NOT EXISTS {' '.join(clauses)}")
+        kind = "VIEW" if change else self._kind()
         if kind == "MANAGED":
             raise DriftloadError(f"{self.view} is a managed table; dropping it would delete data")
         if kind == "EXTERNAL":
             self.forget(self.name)
         verb = "ALTER" if kind == "VIEW" else "CREATE"
-        columns = registration.columns.select_list()
-        self.spark.sql(f"{verb} VIEW {self.view} AS SELECT {columns} FROM {external}")
+        self.spark.sql(f"{verb} VIEW {self.view} AS {self._query(registration)}")
 
     def forget(self, external_name: str) -> None:
         """Take an external table out of the catalog. Its files stay."""
@@ -125,31 +205,24 @@ class CatalogEntry:
         catalog = self.spark.catalog
         return catalog.getTable(self.view).tableType if catalog.tableExists(self.view) else None
 
-    def _declarations(self, external: str, registration: Registration) -> list[str]:
-        create = f"CREATE TABLE IF NOT EXISTS {external}"
-        columns = registration.columns
+    def _query(self, registration: Registration) -> str:
+        columns, external = registration.columns.select_list(), self.external_table(registration)
+        return f"SELECT {columns} FROM {external} WHERE {registration.visible()}"
+
+    def _layout(self, registration: Registration) -> str:
+        columns = registration.columns.stored_ddl()
         if registration.adopted:
-            location = quoted_text(registration.adopted)
-            return [f"{create} ({columns.stored_ddl()}) USING parquet LOCATION {location}"]
-        partition_by = registration.partition_by
-        keys = ", ".join(quoted_name(name) for name in (partition_by, WRITE_COLUMN) if name)
-        table = (
-            f"{create} ({columns.stored_ddl()}, {WRITE_COLUMN} string) USING parquet"
+            return f"({columns}) USING parquet LOCATION {quoted_text(registration.adopted)}"
+        keys = ", ".join(map(quoted_name, filter(None, [registration.partition_by, NUMBER_COLUMN])))
+        return (
+            f"({columns}, {NUMBER_COLUMN} bigint) USING parquet"
             f" PARTITIONED BY ({keys}) LOCATION {quoted_text(self.folder)}"
         )
-        partitions = " ".join(
-            self._partition_clause(partition_by, value, write)
-            for value, writes in registration.writes.items()
-            for write in writes
-        )
-        if not partitions:
-            return [table]
-        return [table, f"ALTER TABLE {external} ADD IF NOT EXISTS {partitions}"]
 
-    def _partition_clause(self, partition_by: str | None, value: str, write: str) -> str:
-        spec = f"{WRITE_COLUMN} = {quoted_text(write)}"
+    def _partition_clause(self, key: str | None, value: str, write: str, number: int) -> str:
+        spec = f"{NUMBER_COLUMN} = {number}"
         location = f"{self.folder}/{write}"
-        if partition_by:
-            spec = f"{quoted_name(partition_by)} = {quoted_text(value)}, {spec}"
-            location = f"{location}/{partition_by}={value}"
+        if key:
+            spec = f"{quoted_name(key)} = {quoted_text(value)}, {spec}"
+            location = f"{location}/{key}={value}"
         return f"PARTITION ({spec}) LOCATION {quoted_text(location)}"

@@ -15,6 +15,7 @@ register the table again. A table has one writer at a time.
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import reduce
 from typing import Any, Self
 from uuid import uuid4
 
@@ -24,11 +25,17 @@ from pyspark.sql.types import StructType
 from driftload.errors import DriftloadError
 from driftload.filesystem import OwnFolder, Revisions, StoragePath
 from driftload.functions.aggregates import row_count
-from driftload.sinks.registration import NULL_PARTITION, CatalogEntry, Columns, Registration
+from driftload.sinks.registration import NULL_PARTITION, CatalogEntry, Change, Columns, Registration
 
 PartitionValue = date | int | None
 Notes = Mapping[str, Any] | None
 
+# The view hides replaced folders, with a condition per publish. After this many, the external table
+# is declared anew without them.
+MAX_CONDITIONS = 64
+# A publish saves only its change. Now and then it saves all, which bounds what a new session reads.
+SAVE_ALL_EVERY = 128
+
 
 @dataclass(frozen=True)
 class StagedRows:
@@ -56,6 +63,9 @@ class StagedRows:
 class PublishedTable:
     """Snappy Parquet under a catalog name, partitioned by a date or integer column or not at all.
 
+    Rows that are added may lack columns, which then read null. A column that they bring is added to
+    the table in the same publish, and reads null on the rows before them.
+
     `notes` are small JSON values, such as a job's progress, that are published with the rows.
     """
 
@@ -73,6 +83,7 @@ class PublishedTable:
         self._saved = Revisions(folder / "_registrations")
         self._known = Registration(partition_by)
         self._own_writes: dict[str, OwnFolder] = {}
+        self._outdated: set[str] = set()
 
     @property
     def full_name(self) -> str:
@@ -94,7 +105,7 @@ class PublishedTable:
     def read_with_files(self) -> DataFrame:
         """The rows, followed by `_metadata`, which says in which file and where each one lies."""
         current = self._existing()
-        stored = self.spark.table(self._entry.external_table(current))
+        stored = self.spark.table(self._entry.external_table(current)).where(current.visible())
         rows = stored.select(*current.columns.stored_names(), "_metadata")
         return rows.toDF(*current.columns.types, "_metadata")
 
@@ -113,7 +124,7 @@ class PublishedTable:
         """
         current = self._current()
         partition_by = [current.partition_by] if current.partition_by else []
-        columns = current.columns.for_schema(rows.schema)
+        columns = current.columns_for(rows.schema)
         folder = self.folder.new_folder("write")
         counted = Observation()
         arranged = rows.hint("rebalance", *partition_by) if rebalance else rows
@@ -131,7 +142,7 @@ class PublishedTable:
     def create_if_absent(self, schema: StructType) -> None:
         current = self._current()
         if not current.number:
-            self._publish(replace(current, columns=current.columns.for_schema(schema)))
+            self._publish(replace(current, columns=current.columns_for(schema)))
 
     def adopt(self, location: str, schema: StructType) -> None:
         """Make existing, unpartitioned Parquet data with these columns the table, without a copy.
@@ -160,7 +171,8 @@ class PublishedTable:
     ) -> StagedRows:
         """Replace the partitions that `rows` has, and empty those in `cleared` that it has not."""
         staged = self._staged(rows)
-        self._publish(self._without([*staged.partitions, *map(_label, cleared)]), staged, notes)
+        emptied = [*staged.partitions, *map(_label, cleared)]
+        self._publish(self._in_own_folders(), staged, notes, emptied)
         return staged
 
     def append(self, rows: DataFrame | StagedRows, notes: Notes = None) -> StagedRows:
@@ -170,16 +182,14 @@ class PublishedTable:
 
     def drop_partitions(self, values: Iterable[PartitionValue]) -> None:
         self._existing()
-        self._publish(self._without(map(_label, values)))
+        self._publish(self._in_own_folders(), cleared=map(_label, values))
 
     def redeclare(self, schema: StructType, added: Collection[str], notes: Notes = None) -> None:
         """Change the columns without touching a file. Those in `added` read null on stored rows."""
         current = self._existing()
-        columns = current.columns.for_schema(schema)
+        columns = current.columns_for(schema, added)
         current.columns.check_types(columns, ignoring=added)
-        reused = set(added) & set(current.names_in_files)
-        renamed = columns.renamed | {name: f"_{current.number}_{name}" for name in reused}
-        self._publish(replace(current, columns=Columns(columns.types, renamed)), notes=notes)
+        self._publish(replace(current, columns=columns), notes=notes)
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer reads, for the storage's clean-up to remove.
@@ -201,15 +211,14 @@ class PublishedTable:
                 unused.append(str(folder))
         return unused
 
+    def remove_own_unused(self) -> list[str]:
+        """Remove the unused folders that this run wrote. Returns the others, which stay."""
+        folders = (StoragePath(self.spark, location) for location in self.unused_folders())
+        return [str(folder) for folder in folders if not folder.remove_if_own()]
+
     def _staged(self, rows: DataFrame | StagedRows) -> StagedRows:
         return rows if isinstance(rows, StagedRows) else self.stage(rows)
 
-    def _without(self, labels: Iterable[str]) -> Registration:
-        current = self._in_own_folders()
-        gone = set(labels)
-        staying = {label: writes for label, writes in current.writes.items() if label not in gone}
-        return replace(current, writes=staying)
-
     def _in_own_folders(self) -> Registration:
         current = self._current()
         if current.adopted:
@@ -226,47 +235,64 @@ class PublishedTable:
         """The newest saved registration, with the catalog brought into line with it."""
         number = self._saved.latest_number()
         if number > self._known.number:
-            latest = Registration.from_json(self._saved.read(number))
+            latest = self._load(number)
             if not self._entry.shows(latest):
                 self._entry.show(latest)
             self._known = latest
         return self._known
 
+    def _load(self, number: int) -> Registration:
+        """Go back to a registration that is known or was saved whole, and apply what came since."""
+        start, changes = self._known, []
+        for earlier in range(number, start.number, -1):
+            saved = self._saved.read(earlier)
+            if "change" not in saved:
+                start = Registration.from_json(saved)
+                break
+            changes.append(Change(**saved["change"]))
+        return reduce(Registration.after, reversed(changes), start)
+
     def _publish(
-        self, base: Registration, staged: StagedRows | None = None, notes: Notes = None
+        self,
+        base: Registration,
+        staged: StagedRows | None = None,
+        notes: Notes = None,
+        cleared: Iterable[str] = (),
     ) -> None:
-        """Register `base`, with the staged rows added."""
+        """Register `base` without the `cleared` partitions, and with the staged rows."""
         previous = self._known
-        external_name = f"{self._entry.name}__{uuid4().hex[:12]}"
-        # The external table before this one is kept, with its files, for reads that have begun.
-        published = replace(
-            _with_rows(base, staged) if staged else base,
-            notes=base.notes | dict(notes or {}),
-            external_tables=[external_name, *previous.external_tables[:1]],
-            number=previous.number + 1,
-        )
+        change, columns = Change(list(cleared), dict(notes or {})), base.columns
+        if staged:
+            write, names = staged.folder.name, list(staged.columns.types)
+            change = replace(change, write=write, filled=staged.partitions, names_in_files=names)
+            columns = columns.widened(staged.columns)
+        published = replace(base, columns=columns, number=previous.number).after(change)
+        same_table = base is previous and columns == previous.columns
+        if same_table and len(published.cleared) <= MAX_CONDITIONS:
+            is_brief = published.number % SAVE_ALL_EVERY
+            saved = {"change": asdict(change)} if is_brief else asdict(published)
+            self._saved.save(saved, published.number)
+            self._entry.show(published, change)
+            self._known = published
+        else:
+            self._declare_anew(published)
+        if staged:
+            self._own_writes[staged.folder.name] = staged.folder
+
+    def _declare_anew(self, published: Registration) -> None:
+        """The external table before this one is kept, with its files, for reads that have begun."""
+        earlier = self._known.external_tables
+        name = f"{self._entry.name}__{uuid4().hex[:12]}"
+        published = replace(published, external_tables=[name, *earlier[:1]], cleared=[])
         self._saved.save(asdict(published), published.number)
         self._entry.show(published)
         self._known = published
-        for outdated in previous.external_tables[1:]:
-            self._entry.forget(outdated)
-        for write in self._own_writes.keys() - published.write_names() - previous.write_names():
+        for forgotten in earlier[1:]:
+            self._entry.forget(forgotten)
+        used = published.write_names()
+        for write in self._outdated - used:
             self._own_writes.pop(write).remove()
-        if staged:
-            self._own_writes[staged.folder.name] = staged.folder
-
-
-def _with_rows(base: Registration, staged: StagedRows) -> Registration:
-    """Add the staged folder to its partitions. A first write also sets the columns."""
-    base.columns.check_types(staged.columns)
-    write = staged.folder.name
-    grown = {label: [*base.writes.get(label, []), write] for label in staged.partitions}
-    return replace(
-        base,
-        columns=base.columns if base.number else staged.columns,
-        writes=base.writes | grown,
-        names_in_files=sorted({*base.names_in_files, *staged.columns.types}),
-    )
+        self._outdated = self._own_writes.keys() - used
 
 
 def _label(value: PartitionValue) -> str:

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftload.errors import DriftloadError, SchemaMismatchError
 from driftload.session import session_settings
+from driftload.sinks import table as table_module
 from driftload.sinks.registration import CatalogEntry
 from tests.faults import FAULT, broken
 from tests.feed import Listing, data_files, jan, listings, values
@@ -128,3 +130,38 @@ def test_an_oversized_day_is_written_by_several_tasks(spark, warehouse):
         table.replace(spark.range(0, 200_000, 1, 8).withColumn("partition_date", day))
     assert len(data_files(table, jan(1))) >= 4
     assert len(data_files(table, jan(2))) == 1
+
+
+def test_the_200th_append_registers_and_saves_no_more_than_the_first(spark, warehouse, table_of):
+    table = table_of(*ROWS)
+    staged = table.stage(listings(spark, Listing("more")))
+    registered = []
+    for _ in range(200):
+        with patch.object(spark, "sql", wraps=spark.sql) as sql:
+            table.append(staged)
+        registered.append(sum(call.args[0].count("PARTITION (") for call in sql.call_args_list))
+    assert set(registered) == {1}
+    saved = sorted(Path(str(table.folder).removeprefix("file:")).glob("_registrations/*.json"))
+    assert saved[-1].stat().st_size == saved[1].stat().st_size
+    assert warehouse.table()._current() == table._current()
+
+
+def test_a_day_can_be_replaced_again_and_again_while_others_read(
+    spark, warehouse, table_of, monkeypatch
+):
+    monkeypatch.setattr(table_module, "MAX_CONDITIONS", 1)
+    table, before = table_of(*ROWS), "one"
+    for version in "abcde":
+        begun = table.read()
+        table.replace_partitions(listings(spark, Listing(version)))
+        assert values(begun, "video_title") == sorted([before, "none", "two"])
+        assert titles(warehouse.table()) == [version, "none", "two"]
+        before = version
+    assert len(spark.catalog.listTables(warehouse.database)) == 3
+
+
+def test_a_column_that_comes_back_with_new_rows_does_not_bring_its_old_values(spark, table_of):
+    table = table_of(Listing("old", likes=1))
+    table.redeclare(table.read().drop("likes").schema, added=[])
+    table.append(listings(spark, Listing("new", likes=2)))
+    assert values(table.read()) == [Listing("new", likes=2), Listing("old", likes=None)]
