@@ -1,9 +1,11 @@
 """Query results saved as CSV, in a form that reads back unchanged."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from driftload.errors import DriftloadError
-from driftload.filesystem import Revisions, StoragePath
+from driftload.filesystem import Revisions, StoragePath, move_all
 
 # RFC 4180 quoting. Spark's defaults would trim text and escape quotes with backslashes.
 CSV_DIALECT = {
@@ -18,20 +20,31 @@ CSV_DIALECT = {
 READ_OPTIONS = CSV_DIALECT | {"multiLine": True, "charToEscapeQuoteEscaping": '"'}
 # A file whose text may hold line breaks cannot be split between tasks, so none may grow large.
 ROWS_PER_FILE = 1_000_000
+PREFIX = "export"
+FILE_NAME = re.compile(PREFIX + r"-[0-9a-f]{32}-[0-9]+\.csv")
 
 
 def export_result(result: DataFrame, location: str) -> str:
-    """Save a result under `location` as CSV files with headers, and return their folder.
+    """Save a result as CSV files with headers directly in `location`, where any tool can read them.
 
-    The export replaces the one before it once it is complete. The files of that one are left for
-    the storage's clean-up, as someone may still be downloading them.
+    The export replaces the one before it once it is complete. That one's files are removed if this
+    run wrote them. Otherwise they go to the folder `_replaced`, which readers skip.
     """
     results = StoragePath(result.sparkSession, location)
-    folder = results.new_folder("export")
+    staging = results.new_folder(f"_{PREFIX}")
+    name = staging.name.removeprefix("_")
     writer = result.write.options(**CSV_DIALECT, quoteAll=True, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(str(folder))
-    _exports(results).save({"folder": folder.name, "columns": result.schema.toDDL()})
-    return str(folder)
+    try:
+        writer.csv(str(staging))
+        parts = enumerate(part for part in staging.names() if part.endswith(".csv"))
+        move_all((staging / part, results / f"{name}-{number:06d}.csv") for number, part in parts)
+    finally:
+        staging.remove()
+    _exports(results).save({"name": name, "columns": result.schema.toDDL()})
+    older = (file for file in results.names() if FILE_NAME.fullmatch(file) and name not in file)
+    foreign = [file for file in older if not (results / file).remove_if_own()]
+    move_all((results / file, results / "_replaced" / file) for file in foreign)
+    return str(results)
 
 
 def export_query(spark: SparkSession, query: str, location: str) -> str:
@@ -46,7 +59,7 @@ def read_export(spark: SparkSession, location: str) -> DataFrame:
     if latest is None:
         raise DriftloadError(f"nothing has been exported to {location}")
     reader = spark.read.schema(latest["columns"]).options(**READ_OPTIONS)
-    return reader.csv(str(results / latest["folder"]))
+    return reader.csv(str(results), pathGlobFilter=f"{latest['name']}-*")
 
 
 def _exports(results: StoragePath) -> Revisions:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from driftload import filesystem
 from driftload.control import local_frame
 from driftload.errors import DriftloadError
 from driftload.sinks.export import export_query, export_result, read_export
@@ -52,3 +53,23 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
         read_export(spark, str(tmp_path))
     export_result(spark.range(5), str(tmp_path))
     assert values(round_trip(spark.sql("SELECT 'new' AS text"), tmp_path)) == [("new",)]
+
+
+@pytest.mark.parametrize(("same_run", "set_aside"), [(True, 0), (False, 3)])
+def test_an_ordinary_reader_finds_only_the_second_export(
+    spark, tmp_path, monkeypatch, same_run, set_aside
+):
+    export_result(spark.range(0, 3, 1, 3), str(tmp_path))
+    if not same_run:
+        monkeypatch.setattr(filesystem, "_made", set())
+    export_result(spark.range(7, 9), str(tmp_path))
+    for recursive in (False, True):
+        found = spark.read.csv(str(tmp_path), header=True, recursiveFileLookup=recursive)
+        assert values(found, "id") == ["7", "8"]
+    assert len(list(tmp_path.glob("*/*.csv"))) == set_aside
+
+
+def test_an_export_leaves_other_files_alone_and_may_be_empty(spark, tmp_path):
+    (tmp_path / "export-notes.csv").write_text("id\n1\n")
+    assert values(round_trip(spark.range(0), tmp_path)) == []
+    assert (tmp_path / "export-notes.csv").exists()
