@@ -30,10 +30,11 @@ def row_hash(rows: DataFrame) -> Column:
 
 
 def checked_sum(values: Column) -> Column:
-    """A sum that fails on overflow instead of wrapping, with or without ANSI mode."""
-    total = F.try_sum(values)
-    overflowed = total.isNull() & (F.count(values) > 0)
-    return F.when(overflowed, F.raise_error("a sum does not fit in 64 bits")).otherwise(total)
+    """A sum that fails if, and only if, its total is beyond 64 bits, with or without ANSI mode."""
+    total = F.sum(values.cast("decimal(28,0)"))
+    fitted = total.try_cast("bigint")
+    overflowed = fitted.isNull() & total.isNotNull()
+    return F.when(overflowed, F.raise_error("a sum does not fit in 64 bits")).otherwise(fitted)
 
 
 def multiset_hash(*values: Column) -> Column:

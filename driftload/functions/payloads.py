@@ -5,21 +5,35 @@ Payloads are read as variants, which keep JSON's types: one odd element does not
 neighbours, and a number is not mistaken for a name.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The parser would stop after a payload's first value. Inside a wrapper, further text is an error.
-WRAPPER = ('[{"event":', "}]")
-RECORDS_PATH = "$[0].event.Records"
+from driftload.functions.aggregates import computed_once
+from driftload.session import default_settings
+
+RECORDS_PATH = "$[0].Records"
+# JSON allows an object to repeat a member, and the last one counts. Spark must be told to agree.
+REPEATED_MEMBERS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 # Where an element of a storage event keeps its bucket and its key.
 ELEMENT = "struct<s3: struct<bucket: struct<name: variant>, object: struct<key: variant>>>"
 
 
-def parse_event(payload: Column) -> Column:
-    """The event that the functions below take apart; null unless the payload is a JSON object."""
-    opening, closing = map(F.lit, WRAPPER)
+def with_event(deliveries: DataFrame) -> DataFrame:
+    """Add the `event` that the functions below take apart; null unless `payload` is a JSON object.
+
+    The parser ignores whatever follows a first value. So the payload is put in a list before its
+    own hash, and counts only if the hash is then read as the second element. No payload can hold
+    its own hash, and so none can complete the list by itself.
+    """
+    default_settings(deliveries.sparkSession, REPEATED_MEMBERS)
+    payload, seal = F.col("payload"), F.xxhash64("payload")
     is_object = payload.startswith("{") | payload.rlike(r"\A[ \t\r\n]*+\{")
-    return F.when(is_object, F.try_parse_json(F.concat(opening, payload, closing)))
+    sealed = F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]"))
+    parsed = computed_once(F.when(is_object, F.try_parse_json(sealed)))
+    is_whole = F.try_variant_get("event", "$[1]", "bigint") == seal
+    return deliveries.withColumn("event", parsed).withColumn(
+        "event", F.when(is_whole, F.col("event"))
+    )
 
 
 def event_elements(event: Column) -> Column:

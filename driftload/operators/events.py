@@ -17,7 +17,7 @@ from driftload.functions.payloads import (
     event_elements,
     first_element,
     is_bare_event,
-    parse_event,
+    with_event,
 )
 from driftload.functions.routing import ENVIRONMENT_BUCKETS, PRODUCTION, TEST, bucket_environment
 
@@ -30,10 +30,11 @@ DAILY_RUN_TIME = timedelta(hours=6)
 
 def notices(events: DataFrame) -> DataFrame:
     """One row per delivered element that names a bucket and a key. Works on streams too."""
-    elements = F.posexplode(event_elements(parse_event(F.col("payload"))))
+    elements = F.posexplode(event_elements(F.col("event")))
     record_no = (F.col("place") + 1).alias("record_no")
     return (
-        events.select("event_id", "sent_at", elements.alias("place", "element"))
+        with_event(events)
+        .select("event_id", "sent_at", elements.alias("place", "element"))
         .select("event_id", "sent_at", record_no, _names_in(F.col("element")))
         .where(present("bucket_name", "object_key"))
     )
@@ -140,7 +141,7 @@ def unloaded_announcements(events: DataFrame) -> DataFrame:
 def _requests(events: DataFrame) -> DataFrame:
     """Each delivery with the `environment` and `ver_date` that it asks for, or nulls."""
     named = (
-        events.withColumn("event", computed_once(parse_event(F.col("payload"))))
+        with_event(events)
         .withColumn("element", first_element(F.col("event")))
         .select("event_id", "sent_at", "event", _names_in(F.col("element")))
     )

@@ -49,14 +49,19 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
-    defaults = SQL_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS)
-    for key, value in _unset(spark, defaults).items():
-        spark.conf.set(key, value)
+    default_settings(spark, SQL_SETTINGS)
+    default_settings(spark, LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS)
     return spark
 
 
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Make these SQL settings for good, except for those that the session has made itself."""
+    for key, value in _unset(spark, settings).items():
+        spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def tuned_for_parsing(spark: SparkSession) -> AbstractContextManager[None]:

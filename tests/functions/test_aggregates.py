@@ -16,6 +16,12 @@ def test_a_sum_beyond_64_bits_fails(spark, ansi):
             total.collect()
 
 
+def test_a_sum_may_pass_beyond_64_bits_on_its_way(spark):
+    largest = 2**63 - 1
+    rows = local_frame(spark, [(largest,), (1,), (-1,), (None,)], "views bigint").coalesce(1)
+    assert rows.agg(checked_sum(F.col("views"))).first()[0] == largest
+
+
 def test_a_checksum_ignores_order_but_not_repeats_or_the_place_of_a_null(spark):
     groups = {
         "base": [(1, None), (2, 2)],

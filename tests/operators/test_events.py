@@ -1,6 +1,6 @@
 from datetime import datetime
 
-from driftload.operators.events import dispatch, late_arrivals, unloaded_announcements
+from driftload.operators.events import dispatch, late_arrivals, notices, unloaded_announcements
 from tests.feed import dataset, jan, key, storage_event, values
 
 
@@ -19,6 +19,12 @@ def test_what_each_kind_of_payload_starts(spark):
         '{"Records": null}': refused,
         '{"Records": [': refused,
         "{} {}": refused,
+        '{},"x":1': refused,
+        '{}},{"a":{}': refused,
+        "{},{}": refused,
+        "{},1]": refused,
+        '{"a":1,"a":2}': (200, "production", "20240109"),
+        storage_event(("b", key(3))).replace("{", '{"a":1,"a":2,'): (200, "production", "20240103"),
         "[]": refused,
         None: refused,
     }
@@ -27,6 +33,13 @@ def test_what_each_kind_of_payload_starts(spark):
     assert [row[1:4] for row in started] == list(expected.values())
 
 
+def test_only_whole_payloads_give_notices(spark):
+    whole = storage_event(("b", key(3)))
+    payloads = [whole + ',"x":1', whole + "]", whole.replace("{", '{"a":1,"a":2,')]
+    events = dataset(spark, "trigger_events", [(n, at(6), text) for n, text in enumerate(payloads)])
+    assert values(notices(events), "event_id") == [2]
+
+
 def test_an_object_is_late_by_its_first_notice_and_a_redelivery_is_no_resend(spark):
     punctual = storage_event(("b", key(9)))
     late = (3, at(6, second=1), storage_event(("b", f"in/{key(9)}")))
