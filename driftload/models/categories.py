@@ -1,6 +1,7 @@
 """Predict the category of videos that left the feed before that column was added."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
@@ -9,21 +10,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import present
-from driftload.models.classifier import Predictions, classify, split_name
+from driftload.models.classifier import MAX_TRAINING_ROWS, Predictions, classify, split_name
 from driftload.operators.evolution import earliest_value
 from driftload.schema import VIDEO_KEY
 from driftload.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Tokens are hashed into this many features, so the model is 1 MB per class at any size of feed.
-FEATURE_COUNT = 2**17
+# Tokens are hashed into as many features as keep the model within its size. Values shifted in from
+# other columns can make for any number of labels, and then each gets fewer features.
+MAX_FEATURES = 2**17
+MAX_MODEL_WEIGHTS = 2**23
 
 
-def predict_categories(rows: DataFrame, test_from: date) -> Predictions:
+def predict_categories(
+    rows: DataFrame, test_from: date, max_training_videos: int = MAX_TRAINING_ROWS
+) -> Predictions:
     """Learn categories from title, channel and duration, and predict one for every video.
 
-    Labelled videos that first appear on or after `test_from` are held out to measure accuracy.
+    Labelled videos that first appear on or after `test_from` are held out to measure accuracy. Of
+    the others, at most `max_training_videos` are learned from.
     """
     known = earliest_value("video_category")
     videos = materialize(
@@ -35,13 +41,19 @@ def predict_categories(rows: DataFrame, test_from: date) -> Predictions:
             F.max("video_duration_minutes").alias("duration"),
         )
     )
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURE_COUNT)
-    examples = hasher.transform(videos.withColumn("tokens", _tokens())).drop("tokens", "duration")
     # The plain model favours the large categories; this one does not (Rennie et al., 2003).
     learner = NaiveBayes(modelType="complement")
-    result = classify(examples, "known_category", "predicted_category", learner)
+    result = classify(
+        videos, "known_category", "predicted_category", learner, _featurize, max_training_videos
+    )
     log.info("category accuracy on %d test videos: %s", result.test_count, result.accuracy)
-    return result
+    return replace(result, rows=result.rows.drop("duration"))
+
+
+def _featurize(videos: DataFrame, labels: int) -> DataFrame:
+    features = max(min(MAX_FEATURES, MAX_MODEL_WEIGHTS // labels), 1)
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features)
+    return hasher.transform(videos.withColumn("tokens", _tokens())).drop("tokens")
 
 
 def _tokens() -> Column:

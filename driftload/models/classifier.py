@@ -1,19 +1,20 @@
 """Label examples with Spark ML's naive Bayes, and measure it on the ones that were held out."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.functions.aggregates import row_count
+from driftload.functions.aggregates import row_count, row_hash
+from driftload.scratch import materialize
 
 TRAIN = "train"
 TEST = "test"
 UNLABELLED = "unlabelled"
-# Values shifted in from other columns make for any number of labels, each with a few examples. Only
-# the commonest become classes, which bounds the model. Every example is still given one of them.
-MAX_CLASSES = 64
+MAX_TRAINING_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -31,23 +32,38 @@ def split_name(known: Column, is_recent: Column) -> Column:
     return split.alias("split_name")
 
 
-def classify(examples: DataFrame, known: str, predicted: str, learner: NaiveBayes) -> Predictions:
+def classify(
+    examples: DataFrame,
+    known: str,
+    predicted: str,
+    learner: NaiveBayes,
+    featurize: Callable[[DataFrame, int], DataFrame],
+    max_rows: int = MAX_TRAINING_ROWS,
+) -> Predictions:
     """Learn the column `known` from the train examples, and add `predicted` to all of them.
 
-    `examples` has a `split_name` and a vector of `features`, and is read several times. Predicting
-    needs no shuffle. Without train examples every prediction is null.
+    `examples` has a `split_name` and is read several times. `featurize` adds the `features`, given
+    the number of labels. At most `max_rows` train examples are used, chosen by a hash, and
+    every label among them is learned. Predicting needs no shuffle. Without train examples every
+    prediction is null.
     """
-    training = examples.where(F.col("split_name") == TRAIN)
-    commonest = training.groupBy(known).count().orderBy(F.desc("count"), known).take(MAX_CLASSES)
-    labels = F.lit([row[known] for row in commonest]).cast("array<string>")
-    if len(commonest) > 1:
-        numbered = training.withColumn("label", F.array_position(labels, F.col(known)) - 1)
-        model = learner.fit(numbered.where(F.col("label") >= 0))
-        scored = model.setProbabilityCol("").setRawPredictionCol("").transform(examples)
+    training = materialize(_at_most(examples.where(F.col("split_name") == TRAIN), max_rows))
+    numbering = StringIndexer(inputCol=known, outputCol="label").fit(training)
+    labels = numbering.labels
+    if len(labels) > 1:
+        model = learner.fit(featurize(numbering.transform(training), len(labels)))
+        model.setProbabilityCol("").setRawPredictionCol("")
+        naming = IndexToString(inputCol="prediction", outputCol=predicted, labels=labels)
+        scored = model.transform(featurize(examples, len(labels)))
+        rows = naming.transform(scored).drop("features", "prediction")
     else:
-        scored = examples.withColumn("prediction", F.lit(0))
-    label = F.get(labels, F.col("prediction").cast("int"))
-    rows = scored.withColumn(predicted, label).drop("features", "prediction")
+        rows = examples.withColumn(predicted, F.lit(min(labels, default=None)).cast("string"))
     is_right = F.col(known).eqNullSafe(F.col(predicted)).cast("int")
     held_out = rows.where(F.col("split_name") == TEST)
     return Predictions(rows, *held_out.agg(row_count(), F.avg(is_right)).first())
+
+
+def _at_most(rows: DataFrame, count: int) -> DataFrame:
+    """The rows of lowest hash. Those that stand no chance are left out before they are gathered."""
+    draw = row_hash(rows) / 2.0**64 + 0.5
+    return rows.where(draw * rows.count() <= 2 * count).orderBy(draw).limit(count)

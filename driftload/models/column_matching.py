@@ -1,6 +1,7 @@
 """Recognise a file's columns by their values, for files with renamed or missing headers."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.ml.classification import NaiveBayes
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from driftload.functions.aggregates import row_count
 from driftload.functions.dates import utc_literal
 from driftload.functions.fields import DECIMAL, INTEGER
-from driftload.models.classifier import Predictions, classify, split_name
+from driftload.models.classifier import TRAIN, Predictions, classify, split_name
 from driftload.operators.binding import (
     Binding,
     bind,
@@ -25,19 +26,27 @@ from driftload.sources.raw_files import RawFiles
 
 log = logging.getLogger(__name__)
 
+FIELD = ["file_id", "field_no"]
 # A shape is one of three kinds of value with two sizes, each on a scale of this many steps.
 SCALE_STEPS = 32
 SHAPE_COUNT = 3 * SCALE_STEPS**2
 # Every column weighs as much as this many values, so that a huge file does not drown the rest.
 COLUMN_WEIGHT = 100
 SMOOTHING = 0.02
+# A shape that a column has never had is taken to be this rare in it.
+RAREST_SHARE = 1e-4
+# A field fits a column if its values surprise by at most this many nats more than the column's own.
+MAX_MISFIT = 2.0
+# A name with another separator in it is several names run together.
+FOREIGN_SEPARATOR = r"[;|\t]"
 
 
 def match_columns(files: RawFiles, schema: StructType, test_from: datetime) -> Predictions:
     """Propose a declared column for every header position of every file that has values.
 
     A position is described by the shapes of all its values, counted in one scan; its name and place
-    are not features. Files uploaded from `test_from` on are held out to measure accuracy.
+    are not features. Files uploaded from `test_from` on are held out to measure accuracy. The
+    classifier must name some column, so `misfit` says how unlike that column's the values are.
     """
     files = with_header_slots(files, schema).settled()
     field_no = F.col("field_no")
@@ -51,34 +60,41 @@ def match_columns(files: RawFiles, schema: StructType, test_from: datetime) -> P
             "value_count",
             split_name(known, F.col("uploaded_at") >= utc_literal(test_from)),
             known.alias("known_column"),
-            _histogram().alias("features"),
+            "shapes",
         )
     )
-    examples = columns.withColumn("features", array_to_vector("features"))
-    result = classify(examples, "known_column", "predicted_column", NaiveBayes(smoothing=SMOOTHING))
+    learner = NaiveBayes(smoothing=SMOOTHING)
+    result = classify(columns, "known_column", "predicted_column", learner, _featurize)
     log.info("column accuracy on %d test columns: %s", result.test_count, result.accuracy)
-    return result
+    matches = materialize(result.rows)
+    return replace(result, rows=matches.drop("shapes").join(_misfits(matches), FIELD, "left"))
 
 
 def read_matched_rows(files: RawFiles, schema: StructType, matches: DataFrame) -> DataFrame:
     """Read by name, and fill each column that a header lacks from the field matched to it.
 
-    `matches` are rows of `match_columns`. A field under a declared name is never taken for another
-    column, and of several fields matched to one column the first counts.
+    `matches` are rows of `match_columns`. `recovered_columns` lists what was filled in this way. A
+    column that nothing matches stays null, and of several fields matched to one the first counts.
     """
+    files = with_header_slots(files, schema)
     predicted = F.col("predicted_column")
     places = [F.min(F.when(predicted == name, F.col("field_no"))) for name in schema.names]
-    unnamed = matches.where(F.col("known_column").isNull())
-    proposed = unnamed.groupBy("file_id").agg(F.array(*places).alias("proposed"))
+    renamed = _renamed_fields(files.manifest, matches)
+    proposed = renamed.groupBy("file_id").agg(F.array(*places).alias("proposed"))
 
     def own_or_proposed(slot: Column, place: Column) -> Column:
         return F.when(slot > 0, slot).otherwise(F.zeroifnull(F.get("proposed", place)))
 
-    manifest = with_header_slots(files, schema).manifest.join(proposed, "file_id", "left")
-    slots = F.transform("slots", own_or_proposed)
-    matched = files.with_manifest(manifest).with_columns(slots=slots)
+    def is_recovered(name: Column, place: Column) -> Column:
+        return (F.get("slots", place) == 0) & F.get("proposed", place).isNotNull()
+
+    matched = files.with_manifest(files.manifest.join(proposed, "file_id", "left"))
+    matched = matched.with_columns(
+        recovered_columns=F.array_join(F.filter(F.lit(schema.names), is_recovered), ","),
+        slots=F.transform("slots", own_or_proposed),
+    )
     records = bind(split_records(matched), schema, Binding.NAME)
-    return records.select("file_id", *bound_values(schema))
+    return records.select("file_id", *bound_values(schema), "recovered_columns")
 
 
 def value_shape(text: Column) -> Column:
@@ -97,6 +113,48 @@ def value_shape(text: Column) -> Column:
     )
 
 
+def _renamed_fields(headers: DataFrame, matches: DataFrame) -> DataFrame:
+    """The fields under unknown names that can be trusted to be declared columns, renamed.
+
+    A name that some header has beside the matched column is a column of its own. And one count
+    looks much like another, so a header with any field that fits nothing is taken to have got new
+    columns and not new names: none of its fields is used.
+    """
+    beside = headers.select(F.col("header_names").alias("others")).distinct()
+    beside = beside.withColumn("seen", F.explode("others"))
+    is_own_column = F.expr("name = seen AND array_contains(others, predicted_column)")
+    unknown = (
+        matches.where(F.col("known_column").isNull())
+        .join(headers.select("file_id", "header_names"), "file_id")
+        .withColumn("name", F.try_element_at("header_names", "field_no"))
+        .join(beside, is_own_column, "left_anti")
+    )
+    is_foreign = (F.col("misfit") > MAX_MISFIT) | F.col("name").rlike(FOREIGN_SEPARATOR)
+    return unknown.join(unknown.where(is_foreign).select("file_id"), "file_id", "left_anti")
+
+
+def _misfits(matches: DataFrame) -> DataFrame:
+    """Per field, the cross-entropy of its shapes under its matched column, less the entropy."""
+    share = F.col("share")
+    shapes = matches.select("*", F.explode("shapes").alias("shape", "values")).withColumn(
+        "share", F.col("values") / F.col("value_count")
+    )
+    usual = (
+        shapes.where(F.col("split_name") == TRAIN)
+        .groupBy(F.col("known_column").alias("predicted_column"), "shape")
+        .agg(F.sum(share).alias("usual"))
+        .withColumn("usual", F.expr("usual / sum(usual) OVER (PARTITION BY predicted_column)"))
+    )
+    entropies = usual.groupBy("predicted_column").agg(F.expr("-sum(usual * ln(usual)) AS entropy"))
+    surprise = -F.log(F.greatest("usual", F.lit(RAREST_SHARE)))
+    return (
+        shapes.join(entropies, "predicted_column")
+        .join(usual, ["predicted_column", "shape"], "left")
+        .groupBy(*FIELD)
+        .agg(F.sum(share * (surprise - F.col("entropy"))).alias("misfit"))
+    )
+
+
 def _shape(kind: int, *sizes: Column) -> Column:
     """Small sizes are told apart exactly, and large ones by their logarithm."""
     shape = F.lit(kind)
@@ -124,7 +182,8 @@ def _shape_counts(files: RawFiles) -> DataFrame:
     )
 
 
-def _histogram() -> Column:
+def _featurize(columns: DataFrame, labels: int) -> DataFrame:
     per_value = COLUMN_WEIGHT / F.col("value_count")
-    all_shapes = F.sequence(F.lit(0), F.lit(SHAPE_COUNT - 1))
-    return F.transform(all_shapes, lambda shape: F.zeroifnull(F.col("shapes")[shape]) * per_value)
+    every_shape = F.sequence(F.lit(0), F.lit(SHAPE_COUNT - 1))
+    histogram = F.transform(every_shape, lambda one: F.zeroifnull(F.col("shapes")[one]) * per_value)
+    return columns.withColumn("features", array_to_vector(histogram))

@@ -22,7 +22,8 @@ def category_backfill_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def column_matching_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A proposed feed column for every file's columns. Uploads from 2024-01-19 are held out."""
-    return match_columns(open_archive(spark, sf_dir), FEED_SCHEMA, COLUMNS_HELD_OUT_FROM).rows
+    matches = match_columns(open_archive(spark, sf_dir), FEED_SCHEMA, COLUMNS_HELD_OUT_FROM)
+    return matches.rows.drop("misfit")
 
 
 def renamed_header_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,11 +5,18 @@ from datetime import datetime
 from random import Random
 from statistics import mean
 
+from pyspark.sql import functions as F
+
 from driftload.models.categories import predict_categories
 from driftload.models.column_matching import match_columns, read_matched_rows
-from driftload.queries.predictions import category_backfill_model, column_matching_model
+from driftload.queries.predictions import (
+    category_backfill_model,
+    column_matching_model,
+    renamed_header_recovery,
+)
 from driftload.schema import FEED_SCHEMA
-from tests.feed import Listing, Upload, jan, listings, values
+from driftload.sources.datasets import read_dataset
+from tests.feed import HEADER, Listing, Upload, jan, listings, values
 
 
 def test_categories_are_learned_from_the_train_videos_alone(spark):
@@ -41,6 +48,19 @@ def test_with_one_known_category_or_none_there_is_nothing_to_learn(spark):
         assert values(result.rows, "predicted_category") == [predicted] * 2
 
 
+def test_every_one_of_many_categories_is_learned_and_the_training_rows_can_be_bounded(spark):
+    rows = [
+        Listing(f"topic{no} clip{clip}", channel=f"c{no}", category=f"k{no}", day=jan(clip))
+        for no in range(100)
+        for clip in (1, 2, 3, 20)
+    ]
+    result = predict_categories(listings(spark, *rows), test_from=jan(20))
+    assert (result.test_count, result.accuracy) == (100, 1.0)
+    bounded = predict_categories(listings(spark, *rows), jan(20), max_training_videos=10)
+    predicted = values(bounded.rows, "predicted_category")
+    assert len(predicted) == 400 and 1 < len(set(predicted)) <= 10
+
+
 def test_categories_beat_the_commonest_one_on_held_out_videos(spark, data_root):
     videos = category_backfill_model(spark, str(data_root / "sf0.1")).collect()
     trained = Counter(row.known_category for row in videos if row.split_name == "train")
@@ -66,3 +86,46 @@ def test_columns_under_unknown_names_are_recovered_by_their_values(archive):
     files = archive(Upload("a", named, ",".join(columns)), Upload("b", renamed, "title,,x,y"))
     matches = match_columns(files, FEED_SCHEMA, test_from=datetime(2025, 1, 1)).rows
     assert values(read_matched_rows(files, FEED_SCHEMA, matches), *columns) == videos
+
+
+def test_new_columns_and_unsplit_lines_are_not_taken_for_missing_columns(archive):
+    random = Random(0)
+
+    def lines(*last):
+        counts = (random.sample(range(100, 10**5), 3) for _ in range(150))
+        texts = ",".join(last)
+        return [f"a clip {a},{a}1,Clip TV,{b}000,{c},{a % 60}.5,{texts}" for a, b, c in counts]
+
+    first_four = HEADER.rsplit(",", 3)[0]
+    files = archive(
+        Upload("known", lines("Music", "North"), f"{HEADER},region"),
+        Upload("new", lines("JP"), f"{first_four},comment_count,ad_spend,region_code"),
+        Upload("alike", lines("North"), HEADER.replace("video_category", "region")),
+        Upload("semicolons", ["a clip 17;1;TV"] * 150, HEADER.replace(",", ";")),
+        Upload("renamed", lines("Music"), HEADER.replace("video_category", "genre")),
+    )
+    matches = match_columns(files, FEED_SCHEMA, test_from=datetime(2025, 1, 1)).rows
+    rows = read_matched_rows(files, FEED_SCHEMA, matches)
+    filled = rows.groupBy("file_id", "recovered_columns").agg(
+        *map(F.count, ("video_title", "likes", "video_category"))
+    )
+    assert values(filled)[1:] == [
+        (2, "", 150, 0, 0),
+        (3, "", 150, 150, 0),
+        (4, "", 0, 0, 0),
+        (5, "video_category", 150, 150, 150),
+    ]
+
+
+def test_the_suppliers_renamed_files_are_recovered(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    rows = renamed_header_recovery(spark, folder).select("file_id", "recovered_columns").distinct()
+    files = rows.join(read_dataset(spark, folder, "feed_files"), "file_id")
+    recovered = files.where("recovered_columns != '' AND header_line NOT RLIKE '[0-9]'")
+    assert set(values(recovered, "header_line", "recovered_columns")) == {
+        ("owner,headline,hearts,plays,audience,topic,runtime", HEADER),
+        (
+            "video_title,views,channel_name,followers,thumbs_up,length_min,genre",
+            HEADER.split(",", 3)[3],
+        ),
+    }
