@@ -8,20 +8,26 @@ sets that `driftload.llm.queries` describes. All but the last return the columns
 given. Null and empty texts go in the first stage, and repeated rows in the third.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftload.llm.packing import assemble_sequences
 from driftload.llm.quality_ranker import drop_weak
 from driftload.llm.quality_rules import drop_outliers
 from driftload.llm.queries import (
+    END_OF_DOCUMENT,
+    SEQUENCE_TOKENS,
     learn_quality_standard,
-    packing_manifest,
+    packed_pieces,
     read_corpus,
     surrogate_key,
 )
 from driftload.llm.simhash import drop_near_duplicates
 from driftload.llm.surrogates import replace_personal_data
-from driftload.scratch import materialize
+from driftload.scratch import materialize, scratch_folder, scratch_scope
+from driftload.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +58,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence."""
-    return packing_manifest(docs)
+    """Give every piece of every document its token ids and its place in a sequence."""
+    return packed_pieces(docs, with_ids=True)
 
 
 STAGES = [
@@ -66,8 +72,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored before the next starts."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents.
+
+    Each result is stored in the shared folder before the next stage starts, and whatever led to it
+    is then removed.
+    """
+    docs, spent = read_corpus(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            docs = materialize(stage(spark, docs, sf_dir), folder)
+        if spent:
+            spent.remove()
+        spent = folder
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("folder", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences, as Parquet")
+    given = parser.parse_args(arguments)
+    with scratch_scope():
+        pieces = run(build_session(), given.folder)
+        assemble_sequences(pieces, SEQUENCE_TOKENS, END_OF_DOCUMENT).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()

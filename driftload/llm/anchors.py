@@ -86,7 +86,7 @@ def routes_to_anchors(width: int, reach: int) -> list[tuple[int, int, bool]]:
 
 
 def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect the same values as the given ones, each to the smallest that it reaches."""
+    """Links that connect the same values as the given ones, each to the least it reaches."""
     values, places = np.unique(np.concatenate([one, other]), return_inverse=True)
     ends = places.reshape(2, -1)
     root = np.arange(len(values))

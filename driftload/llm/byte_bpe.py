@@ -55,7 +55,7 @@ class _Windows(Memo):
         self._tokens = Decoder(ranks).tokens
 
     def compute(self, key: Ids) -> Ids:
-        """Merge the pair of lowest rank, the leftmost of equal ones, for as long as there is one."""
+        """Merge the pair of lowest rank, the leftmost of equal ones, while there is one."""
         data, ranks = b"".join(map(self._tokens.__getitem__, key)), self._ranks
         size = len(data)
         end_of, start_of = list(range(1, size + 2)), list(range(-1, size))

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from hashlib import sha256
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, groupby, starmap
 from operator import itemgetter
 from typing import Any, NamedTuple
 
@@ -123,7 +123,7 @@ def format_windows(turns: DataFrame, ranks_path: str, budget: Budget = Budget())
 
     def windows(batches: Batches) -> Iterator[tuple]:
         for section, rows in groupby(rows_of(batches), itemgetter("conv_id", "section")):
-            written = (writer.value.write(row["role"], row["text"], row["repeated"]) for row in rows)
+            written = starmap(writer.value.write, map(itemgetter("role", "text", "repeated"), rows))
             for number, (context, new) in enumerate(_section_windows(written, budget)):
                 yield *section, number, *_window(context, new, budget)
 

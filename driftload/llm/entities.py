@@ -66,7 +66,7 @@ def names_in(text: Column, given_names: Iterable[str]) -> Column:
     is a known given name. A capitalised word on its own is too weak a sign.
     """
     given = "|".join(rf"\Q{name}\E" for name in given_names) or "(?!)"
-    worth_trying = r"(?=\p{L}++\.? \p{Lu})"
+    worth_trying = r"(?=[\p{Ll}\p{Lu}]++\.? \p{Lu})"
     opening = rf"(?:(?:{_TITLE} ){{1,3}}+|(?=(?:{given}) {_NAME}))"
     words = rf"({_NAME}(?:[ -](?!{_TITLE} ){_NAME}){{0,2}})"
     found = F.regexp_extract_all(text, F.lit(_WORD_START + worth_trying + opening + words), 1)

@@ -59,7 +59,7 @@ class Guess(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`code` and `trust` have a row per language, `weights` one per bucket, all a column per bit."""
+    """Columns are bits. Rows are languages in `code` and `trust`, and buckets in `weights`."""
 
     languages: tuple[str, ...]
     code: np.ndarray
@@ -81,7 +81,7 @@ class LanguageModel:
 
 
 def codewords(languages: int) -> np.ndarray:
-    """A row of +1 and -1 for each language: the exhaustive code, or the best of some random ones."""
+    """A row of +1 and -1 per language: the exhaustive code, or the best of some random ones."""
     if languages <= MOST_FOR_EXHAUSTIVE_CODE:
         splits = [(1, *rest) for rest in product((-1, 1), repeat=max(languages - 1, 0))][:-1]
         return np.array(splits, np.float32).reshape(len(splits), languages).T
@@ -128,7 +128,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    guess = per_value(spark, lambda text: shared.value.guess(text, min_lead), text_or_empty(), GUESS)
+    guess = per_value(spark, lambda one: shared.value.guess(one, min_lead), text_or_empty(), GUESS)
     return with_fields(docs, guess, Guess._fields)
 
 
@@ -169,8 +169,9 @@ def _margins(weights: np.ndarray, grams: Grams) -> np.ndarray:
 def _examples_of(text: str) -> list[Grams]:
     words = _words(text)
     random = np.random.default_rng(len(text))
-    starts = {size: random.integers(len(words) - size) for size in EXCERPT_WORDS if size < len(words)}
-    return [_grams(words), *(_grams(words[start : start + size]) for size, start in starts.items())]
+    starts = {size: len(words) - size for size in EXCERPT_WORDS if size < len(words)}
+    excerpts = (words[random.integers(choices) :][:size] for size, choices in starts.items())
+    return [_grams(words), *map(_grams, excerpts)]
 
 
 def _words(text: str) -> list[str]:

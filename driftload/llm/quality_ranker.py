@@ -17,6 +17,7 @@ from driftload.functions.aggregates import present, row_count
 from driftload.llm.columns import text_or_empty
 from driftload.llm.quality_features import quality_features
 from driftload.llm.runtime import per_value
+from driftload.operators.skew import join_lookup
 from driftload.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
@@ -56,14 +57,16 @@ def fit_preferences(features: np.ndarray, winners: np.ndarray, losers: np.ndarra
     if not len(winners):
         return weights
     centered = features - features.mean(axis=0)
-    games = np.bincount(np.concatenate([winners, losers]), minlength=len(features))
+    players = np.concatenate([winners, losers])
+    games = np.bincount(players, minlength=len(features))
     spread = centered.T @ (centered * (games / len(winners)).astype(np.float32)[:, None])
     most_curvature = float(np.linalg.eigvalsh(spread)[-1]) / 2 + REGULARIZATION
     for step in range(DESCENT_STEPS):
         strengths = centered @ ahead
         upset = np.exp(-np.logaddexp(0, strengths[winners] - strengths[losers])) / len(winners)
-        pull = np.bincount(winners, upset, len(features)) - np.bincount(losers, upset, len(features))
-        moved = ahead + (pull.astype(np.float32) @ centered - REGULARIZATION * ahead) / most_curvature
+        pull = np.bincount(players, np.concatenate([upset, -upset]), len(features))
+        descent = pull.astype(np.float32) @ centered - REGULARIZATION * ahead
+        moved = ahead + descent / most_curvature
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights
 
@@ -72,11 +75,12 @@ def train_ranker(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
     """Learn that documents with `quality` 1 are preferred to those with 0.
 
     At most `max_rows` labelled documents are used, half of each label, chosen by a hash of their
-    ids. A label is ignored if it is null, is contradicted, or does not name exactly one row of
-    `docs`. If one of the two labels is missing there are no pairs, and every strength is 0.
+    ids. A label is ignored if it is null, is contradicted, or names no row of `docs`. Of rows that
+    share an id, the text that sorts first counts. If one of the two labels is missing there are no
+    pairs, and every strength is 0.
     """
-    unique = docs.groupBy("doc_id").agg(row_count().alias("rows")).where(F.col("rows") == 1)
-    usable = materialize(_agreed(labels).join(unique, "doc_id", "left_semi"))
+    known_ids = docs.select("doc_id").distinct()
+    usable = materialize(_agreed(labels).join(known_ids, "doc_id", "left_semi"))
     bad, good = (
         usable.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows // 2)
         for label in (0, 1)
@@ -87,6 +91,8 @@ def train_ranker(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
     sample = (
         docs.select("doc_id", "text")
         .join(F.broadcast(bad.union(good)), "doc_id")
+        .groupBy("doc_id", "quality")
+        .agg(F.min("text").alias("text"))
         .select("doc_id", "quality", described.alias("features"))
         .toArrow()
         .sort_by("doc_id")
@@ -102,7 +108,7 @@ def separating_quantile(ranked: DataFrame, labels: DataFrame) -> float:
     Every label counts here, not only those sampled for training. Of equally good quantiles, it is
     the one nearest to the middle of their strengths. Without labels it is 0.
     """
-    labelled = ranked.select("doc_id", "strength").join(_agreed(labels), "doc_id", "left")
+    labelled = join_lookup(ranked.select("doc_id", "strength"), _agreed(labels), ["doc_id"])
     of_label = (F.count_if(F.col("quality") == label) for label in (0, 1))
     cuts, (below, bad_below, good_below) = _cumulative_counts(labelled, row_count(), *of_label)
     if not bad_below[-1]:

@@ -78,13 +78,17 @@ def learn_quality_standard(docs: DataFrame, labels: DataFrame) -> QualityStandar
     return QualityStandard(ranker, ranked, cut)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
+def packed_pieces(docs: DataFrame, with_ids: bool) -> DataFrame:
+    """Each piece of each document with its place and the checksum of its ids.
+
+    The `ids` themselves are nearly all of the shuffle, so a mere plan is far cheaper without them.
+    """
     encoder = WordEncoder(vocabulary_path(WORD_VOCABULARY))
     pieces = cut_documents(docs, encoder, SEQUENCE_TOKENS, END_OF_DOCUMENT).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
     )
-    return pack_pieces(pieces, SEQUENCE_TOKENS, shards_for(docs))
+    carried = pieces if with_ids else pieces.drop("ids")
+    return pack_pieces(carried, SEQUENCE_TOKENS, shards_for(docs))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
@@ -119,8 +123,8 @@ FROM scored QUALIFY rank <= 10
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents, packed into sequences of 4096 tokens."""
-    return packing_manifest(read_corpus(spark, sf_dir))
+    """Where each piece of each document lies in the sequences of 4096 tokens."""
+    return packed_pieces(read_corpus(spark, sf_dir), with_ids=False)
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

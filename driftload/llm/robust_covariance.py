@@ -25,7 +25,7 @@ from driftload.session import COMPILABLE_CODE, session_settings
 
 # Points whose squared distances differ by under 2% share a shell, and count as tied.
 SHELLS_PER_DOUBLING = 32
-# The steps end once no group's log determinant falls by more than this.
+# A group's steps end once its log determinant falls by no more than this. It cannot fall below 0.
 SETTLED_GAIN = 0.01
 # The final estimate is made from all points within this quantile of the half's estimate.
 REWEIGHT_QUANTILE = 0.975
@@ -66,8 +66,11 @@ def fit_groups(points: DataFrame, dimensions: int, min_points: int) -> Estimates
     with session_settings(points.sparkSession, COMPILABLE_CODE):
         starts = materialize(_starts(points, dimensions, min_points))
         estimates = Estimates(starts, starts.count(), dimensions)
-        while not estimates.table.where(F.col("gain") > SETTLED_GAIN).isEmpty():
-            estimates = replace(estimates, table=materialize(_concentrate(points, estimates)))
+        is_moving = F.col("gain") > SETTLED_GAIN
+        while not (moving := estimates.table.where(is_moving)).isEmpty():
+            stepped = _concentrate(points, replace(estimates, table=moving))
+            table = materialize(stepped.unionByName(estimates.table.where(~is_moving)))
+            estimates = replace(estimates, table=table)
         best = F.min_by(F.struct("center", "precision"), F.struct("log_det", "start")).alias("best")
         winners = estimates.table.groupBy("group").agg(best).select("group", "best.*")
         reweighted = materialize(_reweight(points, replace(estimates, table=winners)))

@@ -39,7 +39,7 @@ def ship_package(spark: SparkSession) -> None:
             for module in package.rglob("*.py"):
                 archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
         folder = StoragePath(spark, shared_folder(spark)).new_folder("driftload-code")
-        target = folder / "driftload-tasks.zip"
+        target = folder / f"{folder.name}.zip"
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(target.uri)
     _shipped_to.add(spark.sparkContext)

@@ -33,7 +33,7 @@ HEX_RUN = re.compile("[0-9a-f]{24,}")
 # Strings that look random but are public by design: digests, UUIDs, ULIDs and content addresses.
 KNOWN_DIGEST = re.compile(
     r"""(?<![A-Za-z0-9])(?:
-        (?i:(?:0x)?(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})
+        (?i:(?:0x)?(?:[0-9a-f]{40} | [0-9a-f]{56} | (?:[0-9a-f]{32}){1,4})
             | [0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})
         | sha(?:1|256|384|512)-[A-Za-z0-9+/]{27,86}
         | [0-7][0-9A-HJKMNP-TV-Z]{25}

@@ -112,7 +112,8 @@ def _replacements(affected: DataFrame, key: str, given_names: NameLists) -> Data
         .withColumn("value", value_of(F.col("kind"), F.col("mention")))
     )
     mentions = materialize(mentions)
-    surrogates = assign_surrogates(materialize(mentions.select(ENTITY).distinct()), key, given_names)
+    entities = materialize(mentions.select(ENTITY).distinct())
+    surrogates = assign_surrogates(entities, key, given_names)
     spelt = spelt_like(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("spelt")
     in_order = F.sort_array(F.collect_list(F.struct("place", spelt)))["spelt"]
     matched = join_lookup(mentions, surrogates, ENTITY, "inner")

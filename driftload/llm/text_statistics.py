@@ -46,7 +46,7 @@ def _counts(words: Column, lines: Column, unusual: Column) -> Column:
 
 
 def _words_in_repeats(words: Column) -> Column:
-    """Triples are first compared by a hash, which clears nearly all, and the rest by their words."""
+    """Triples are compared by a hash, which clears nearly all, and then by their words."""
 
     def triple(at: Column) -> list[Column]:
         return [words[at], words[at + 1], words[at + 2]]

@@ -16,8 +16,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "Two WORDS",
-    "ÉCOLE İstanbul ǅ ß 😀 日本語 é a b c d e\x1cf g\x85h \x00 it's 12,5% <|x|>",
-    "x" * 70_000,
+    "ÉCOLE İstanbul ǅ ß 😀 日本語 e\u0301 a\u00a0b c\u2028d e\x1cf g\x85h \x00 it's 12,5% <|x|>",
+    "x" * 70_000 + "語" * 30_000,
     "word after word " * 25_000,
 ]
 

@@ -14,7 +14,7 @@ from driftload.llm.tokenizing import WordEncoder
 from driftload.llm.vocabulary import vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
-TRICKY = st.sampled_from([*"abIJé \n\t.,!'s1Σ́̌ \x1c", "<|endoftext|>", "'ll"])
+TRICKY = st.sampled_from([*"abIJé \n\t.,!'s1Σ\u0301\u030c\u00a0\x1c", "<|endoftext|>", "'ll"])
 
 
 @pytest.fixture(scope="module")

@@ -41,10 +41,10 @@ def test_unseen_junk_is_dropped_and_unseen_prose_is_kept(spark):
     texts, quality = corpus(range(200))
     odd_labels = [(None, 0), (1, None), (2, 0), (3, 1), (999, 0)]
     labels = with_clashes(local_frame(spark, [*enumerate(quality), *odd_labels], LABEL), "text")
-    training = documents(spark, [*texts, *ODD_TEXTS], [*range(200), *[5, None] * 4])
+    training = documents(spark, texts * 2 + ODD_TEXTS, [*range(200)] * 2 + [5, None] * 4)
     standard = learn_quality_standard(with_clashes(training, "quality", "strength"), labels)
     scores = grade(standard.ranked, standard.cut).collect()
-    assert len(scores) == 208
+    assert len(scores) == 408
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in scores)
 
     texts, quality = corpus(range(1000, 1100))

@@ -65,7 +65,7 @@ def test_a_document_is_judged_by_its_own_language_and_source(spark):
     good = [(n, prose(n), "xx", "blogs") for n in range(150)]
     good += [(n, table(n), "xx", None) for n in range(200, 260)]
     good += [(300, prose(300), "xx", "rare"), (None, prose(301, 20_000), None, None), good[0]]
-    bad = [(400, table(400), "xx", "blogs"), (0, prose(401), "xx", None), (402, None, "xx", "blogs")]
+    bad = [(400, table(400), "xx", "blogs"), (0, prose(401), "xx", None), (402, None, None, None)]
     bad += [(403, table(403), "xx", "rare"), (404, prose(404).upper(), None, None)]
     bad += [(n, prose(500).upper(), "xx", "blogs") for n in range(500, 700)]
     docs = with_clashes(local_frame(spark, good + bad, DOCUMENT), "kept", "n_words", "group")

@@ -73,5 +73,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
 
 def test_an_empty_corpus_passes_through_the_pipeline(spark, folder, tmp_path):
     for name in ("documents", "labels"):
-        queries.read_corpus(spark, folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+        empty = queries.read_corpus(spark, folder, name).limit(0)
+        empty.write.parquet(f"{tmp_path}/{name}.parquet")
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "sequences")])
+    assert spark.read.parquet(str(tmp_path / "sequences")).select("ids").collect() == []

@@ -26,7 +26,7 @@ def scanner():
         ("passwd=short", []),
         ("token=token=x", [("assign", 0, 13)]),
         ("token:token: abcdefgh", []),
-        ("toKen=abcdefgh", []),
+        ("to\u212aen=abcdefgh", []),
         ("xAKIA" + "A" * 16, [("access", 1, 21)]),
         ("AKIA" + "A" * 15, []),
         ("0" * 23 + " " + "ab" * 12, [("hex", 24, 48)]),

@@ -13,23 +13,23 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 # Each text, and what it must look like afterwards.
 CASES = {
-    "email": ("Write to Jo.Doe7@mail.example.com.", r"Write to (\w\w\.\w{3}\d@\w{4}\.\w{7}\.com)\."),
+    "email": ("Mail Jo.Doe7@mail.example.com.", r"Mail (\w\w\.\w{3}\d@\w{4}\.\w{7}\.com)\."),
     "same email": ("jo.doe7@mail.example.com", r"([a-z0-9.@]+)"),
     "unspaced": ("連絡先はkai@example.orgです", r"連絡先は([a-z]{3}@[a-z]{7}\.org)です"),
-    "phone": ("+1 (212) 555-0134 or 212.555.0134", r"\+1 \((\d{3})\) (\d{3})-(\d{4}) or \1\.\2\.\3"),
+    "phone": ("+1 (212) 555-0134, 212.555.0134", r"\+1 \((\d{3})\) (\d{3})-(\d{4}), \1\.\2\.\3"),
     "abroad": ("+49 30 5550 1234, 030 5550 1234", r"\+49 (\d\d \d{4} \d{4}), 0\1"),
     "card": ("4000 1234 5678 9010 4000123456789010", r"(4\d{3}) (\d{4}) (\d{4}) (\d{4}) \1\2\3\4"),
     "iban": ("IBAN DE00 1234 5678 9012 3456 78", r"IBAN (DE\d\d(?: \d{4}){4} \d\d)"),
     "ssn": ("(900-12-3456)", r"\((\d{3}-\d\d-\d{4})\)"),
     "ip": ("192.0.2.44:80 and 2001:db8::ff00:42", r"(\d{3}\.\d\.\d\.\d\d):80 and ([0-9a-f:]{17})"),
-    "woman": ("Anna Weber left. Then Anna rang Dr. Weber.", r"(\w+) (\w+) left. Then \1 rang Dr. \2."),
+    "woman": ("Anna Weber left, so Anna rang Dr. Weber.", r"(\w+) (\w+) left, so \1 rang Dr. \2."),
     "man": ("said Иван Петров, и Петров ушёл", r"said (\w+) ([А-Я][а-я]{3}ов), и \2 ушёл"),
     "greek": ("Ελένη Παππάδου", r"(\w+) ([Α-Ω][α-ω]{5}ου)"),
 }
 CLEAN = [
     *ODD_TEXTS,
     prose(0, 500),
-    "Version 2.0. of 2024-01-15, pi is 3.1415926535897932, build 1.2.3.4.5 at 12:30:45 for 1,000.50",
+    "Version 2.0. of 2024-01-15, pi is 3.1415926535897932, build 1.2.3.4.5 at 12:30:45, 1,000.50",
     "The General Public License. Weber grills. Anna alone. std::vector and user@host",
 ]
 
@@ -81,7 +81,8 @@ def test_numbers_are_valid_of_their_kind(parts):
 def test_colliding_entities_draw_again_until_all_are_distinct(spark):
     # There are only 729 addresses of this shape, so that many of the first draws collide.
     values = [f"{a}.{b}.{c}" for a in range(1, 5) for b in range(1, 6) for c in range(1, 4)]
-    entities = local_frame(spark, [("ipv4", value) for value in values], "kind string, value string")
+    rows = [("ipv4", value) for value in values]
+    entities = local_frame(spark, rows, "kind string, value string")
     assigned = assign_surrogates(entities, "first key").where("kind = 'ipv4'").collect()
     assert sorted(row.value for row in assigned) == values
     assert len({row.surrogate for row in assigned} - set(values)) == len(values)
