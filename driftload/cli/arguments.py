@@ -24,6 +24,13 @@ def added_column(text: str) -> Step:
     return add_column(*parts)
 
 
+def sample_value(text: str) -> tuple[str, str]:
+    name, has_value, value = text.partition("=")
+    if not has_value:
+        raise ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 INPUT = Argument("input", help="a folder of CSV files, or ARCHIVE/BUCKET")
 OUTPUT = Argument("output", help="the folder of the published tables")
 WAREHOUSE = (
@@ -40,6 +47,7 @@ LOAD_OPTIONS = (
     ACCUMULATE,
     Argument("--allow-empty", action="store_true", help="accept a file without records"),
     Argument("--keep-history", action="store_true", help="record the load, for as-of"),
+    Argument("--lineage", action="store_true", help="stamp the run's id on every row"),
     Argument("--now", type=datetime.fromisoformat, help="the clock, as ISO time"),
 )
 _STEP = {"dest": "steps", "action": "append", "default": []}
@@ -47,3 +55,12 @@ STEPS = (
     Argument("--add", type=added_column, metavar="NAME:TYPE[:AFTER]", **_STEP),
     Argument("--delete", type=delete_column, metavar="NAME", **_STEP),
 )
+SAMPLES = Argument(
+    "--sample",
+    type=sample_value,
+    action="append",
+    default=[],
+    metavar="NAME=VALUE",
+    help="a value of an added column, as the supplier will write it",
+)
+EXPECTED = Argument("--expected", required=True, help="a CSV file of the rows that the load gives")

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from driftload.cli.arguments import (
     ACCUMULATE,
     BIND,
+    EXPECTED,
     INPUT,
     LOAD_OPTIONS,
     OUTPUT,
     RESULTS,
+    SAMPLES,
     STEPS,
     TIME,
     VER_DATE,
@@ -21,6 +23,7 @@ from driftload.cli.arguments import (
     Argument,
 )
 from driftload.errors import DriftloadError
+from driftload.functions.routing import PRODUCTION
 from driftload.operators import manifests, monitoring, proposals, raw_audits, saved_queries
 from driftload.operators.history import accumulated_table_as_of, replaced_table_as_of
 from driftload.plans import compaction, reloads, repairs
@@ -31,10 +34,12 @@ from driftload.plans.history import expire_loads, stored_history
 from driftload.plans.incremental import load_new_uploads
 from driftload.plans.migration import migrate_legacy
 from driftload.plans.quarantine import quarantine_malformed, rescue_unknown_columns
+from driftload.plans.rehearsal import rehearse_change
 from driftload.plans.sampling import sample_into_bucket
 from driftload.plans.triggers import handle_event
 from driftload.plans.upsert import merge_deliveries
-from driftload.schema import plan_change
+from driftload.schema import SchemaChange, plan_change
+from driftload.scratch import scratch_folder
 from driftload.sinks.archive import archive_uploads
 from driftload.sinks.export import export_result
 from driftload.sinks.warehouse import Warehouse
@@ -62,6 +67,8 @@ AUDITS = {
     "null-causes": raw_audits.null_causes,
     "proposed-changes": proposals.propose_changesets,
 }
+COUNTED_REPORTS = ("preview", "top-by-views")
+WAYS_TO_APPLY = {"now": evolve_feed, "next-load": release_change}
 ROWS_SHOWN = 100
 
 
@@ -154,7 +161,7 @@ def stream(spark: SparkSession, given: Namespace) -> None:
         stream_bucket(spark, given.input),
         warehouse.table("streamed_listings"),
         warehouse.table("rejected_files", partition_by=None),
-        warehouse.declared_schema(),
+        warehouse.declared_schema,
         given.bind,
         interval=given.every,
     ).awaitTermination()
@@ -169,18 +176,46 @@ def migrate(spark: SparkSession, given: Namespace) -> None:
     migrate_legacy(legacy, warehouse.feed_table(), undated)
 
 
-@command(*WAREHOUSE, *STEPS, Argument("--apply", choices=["now", "next-load"]))
+@command(
+    *WAREHOUSE,
+    *STEPS,
+    Argument("--apply", choices=WAYS_TO_APPLY),
+    Argument("--unrehearsed", action="store_true", help="change production without a release"),
+)
 def change_schema(spark: SparkSession, given: Namespace) -> None:
     """Plan adds and deletes of columns in the order given, and apply all of them or none."""
     warehouse = _warehouse(spark, given)
-    if given.apply == "now":
-        change = evolve_feed(warehouse, given.steps)
-    elif given.apply == "next-load":
-        change = release_change(warehouse, given.steps)
+    if not given.apply:
+        _print_change(plan_change(warehouse.declared_schema(), given.steps))
+    elif warehouse.environment == PRODUCTION and not given.unrehearsed:
+        raise DriftloadError("change production with the release command, or pass --unrehearsed")
     else:
-        change = plan_change(warehouse.declared_schema(), given.steps)
-    print("columns:", ", ".join(change.schema.names))
-    print("values lost in:", ", ".join(sorted(change.deleted)) or "none")
+        _print_change(WAYS_TO_APPLY[given.apply](warehouse, given.steps))
+
+
+@command(
+    INPUT,
+    OUTPUT,
+    VER_DATE,
+    EXPECTED,
+    *STEPS,
+    SAMPLES,
+    Argument("--apply", choices=WAYS_TO_APPLY, default="now"),
+)
+def release(spark: SparkSession, given: Namespace) -> None:
+    """Rehearse a column change on a test file, and change production only if that passes."""
+    rehearsal = rehearse_change(
+        open_bucket(spark, given.input),
+        given.ver_date,
+        _expected_rows(spark, given),
+        given.steps,
+        dict(given.sample),
+        Warehouse(spark, given.output, given.database),
+        str(scratch_folder(spark, "rehearsal")),
+    )
+    if not rehearsal.check.passed:
+        rehearsal.check.differences.show(ROWS_SHOWN)
+    _print_change(rehearsal.release(WAYS_TO_APPLY[given.apply]))
 
 
 @command(INPUT, *WAREHOUSE, *STEPS)
@@ -189,10 +224,10 @@ def rebuild(spark: SparkSession, given: Namespace) -> None:
     rebuild_from_raw(open_daily_files(spark, given.input), _warehouse(spark, given), given.steps)
 
 
-@command(INPUT, OUTPUT, VER_DATE, Argument("--expected", required=True, help="a CSV file"))
+@command(INPUT, OUTPUT, VER_DATE, EXPECTED)
 def check(spark: SparkSession, given: Namespace) -> None:
     """Load a file into the test database and compare the table with the expected rows."""
-    expected = spark.read.csv(given.expected, header=True, escape='"')
+    expected = _expected_rows(spark, given)
     outcome = run_acceptance_check(
         spark, given.input, given.output, given.ver_date, expected, database=given.database
     )
@@ -211,16 +246,24 @@ def audit(spark: SparkSession, given: Namespace) -> None:
 @command(INPUT, *WAREHOUSE)
 def quarantine(spark: SparkSession, given: Namespace) -> None:
     """Sort all records into clean_records, malformed_records and rescued_values."""
-    files = open_bucket(spark, given.input).settled()
+    files = open_bucket(spark, given.input).numbered_once()
     warehouse = _warehouse(spark, given)
     quarantine_malformed(files, warehouse)
     rescue_unknown_columns(files, warehouse)
 
 
-@command(*WAREHOUSE, Argument("name", choices=REPORTS), RESULTS)
+@command(
+    *WAREHOUSE,
+    Argument("name", choices=REPORTS),
+    Argument("--rows", type=int, help=f"the length of {' or '.join(COUNTED_REPORTS)}"),
+    RESULTS,
+)
 def report(spark: SparkSession, given: Namespace) -> None:
     """Run a saved query or a health check on the feed table."""
-    _deliver(REPORTS[given.name](_warehouse(spark, given).table().read()), given)
+    length = [] if given.rows is None else [given.rows]
+    if length and given.name not in COUNTED_REPORTS:
+        raise DriftloadError(f"{given.name} takes no number of rows")
+    _deliver(REPORTS[given.name](_warehouse(spark, given).table().read(), *length), given)
 
 
 @command(*WAREHOUSE, Argument("sql"), RESULTS)
@@ -293,7 +336,17 @@ def unused(spark: SparkSession, given: Namespace) -> None:
 
 
 def _load_options(given: Namespace) -> LoadOptions:
-    return LoadOptions(given.bind, given.accumulate, given.allow_empty, given.keep_history)
+    flags = given.accumulate, given.allow_empty, given.keep_history, given.lineage
+    return LoadOptions(given.bind, *flags)
+
+
+def _expected_rows(spark: SparkSession, given: Namespace) -> DataFrame:
+    return spark.read.csv(given.expected, header=True, escape='"')
+
+
+def _print_change(change: SchemaChange) -> None:
+    print("columns:", ", ".join(change.schema.names))
+    print("values lost in:", ", ".join(sorted(change.deleted)) or "none")
 
 
 def _warehouse(spark: SparkSession, given: Namespace) -> Warehouse:

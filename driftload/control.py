@@ -1,14 +1,13 @@
 """Control tables: the lists of files, runs and days that steer a job over the large tables.
 
-They are nearly always tiny, but nothing guarantees it. Each is measured before it is held in
-memory or broadcast, and stays an ordinary distributed table beyond the limits below.
+One that the calendar bounds is held in memory. Any other is stored, and Spark decides by its stored
+size whether to broadcast it.
 """
 
-from __future__ import annotations
-
 from collections.abc import Collection, Iterable, Sequence
-from dataclasses import dataclass
 from datetime import date
+from heapq import nlargest
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,10 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from driftload.catalog import quoted_name
-from driftload.scratch import materialize
 
-MAX_ROWS = 20_000
-MAX_BYTES = 16 * 1024 * 1024
+MAX_ID_RANGES = 128
 
 
 def local_frame(
@@ -29,17 +26,18 @@ def local_frame(
     """Rows held in Python as a relation of known size that needs no Python worker to scan."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    return spark.createDataFrame(_to_arrow(rows, schema), schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
 
+def settle(per_day: DataFrame) -> DataFrame:
+    """Compute once, and hold in memory, a table with a fixed few rows per day of the calendar.
 
-def settle(frame: DataFrame) -> DataFrame:
-    """Compute a control table once, so that every later step sees the same rows."""
-    if frame.isLocal():
-        return frame
-    small = _fetch_if_small(frame)
-    if small is None:
-        return materialize(frame)
-    return frame.sparkSession.createDataFrame(small, frame.schema)
+    A table whose rows grow with the data belongs in `materialize` instead.
+    """
+    if per_day.isLocal():
+        return per_day
+    return local_frame(per_day.sparkSession, per_day.collect(), per_day.schema)
 
 
 def distinct_days(frame: DataFrame, name: str = "partition_date") -> list[date]:
@@ -60,44 +58,25 @@ def is_among(name: str, values: Collection[date | int | None]) -> Column:
     return F.expr(f"{column} IS NULL OR {among}" if None in values else among)
 
 
-def with_ids(rows: DataFrame, key: str, ids: Collection[int] | None) -> DataFrame:
-    """Keep the rows whose `key` is among `ids`. None means too many to list, and keeps all."""
-    return rows if ids is None else rows.where(is_among(key, ids))
-
-
-@dataclass(frozen=True)
-class Lookup:
-    """A control table prepared for joining to a large table on an integer id."""
+def listed_ids(control: DataFrame, key: str) -> list[int]:
+    """The ids of the files or runs to read. That is less than Spark keeps of each file it reads."""
+    return sorted({one for (one,) in control.select(key).collect()} - {None})
 
-    frame: DataFrame
-    key: str
-    ids: list[int] | None
 
-    @classmethod
-    def of(cls, frame: DataFrame, key: str) -> Lookup:
-        """Broadcast the table and list its ids if it is small.
+def is_near(name: str, ids: Sequence[int]) -> Column:
+    """A filter of bounded length for a scan: these sorted ids, and as few others as can be.
 
-        A large one is joined through a shuffle, where adaptive execution splits a hot id.
-        """
-        small = _fetch_if_small(frame)
-        if small is None:
-            return cls(frame, key, None)
-        local = frame.sparkSession.createDataFrame(small, frame.schema)
-        return cls(F.broadcast(local), key, sorted(set(small[key].drop_null().to_pylist())))
-
-    def attach_to(self, rows: DataFrame) -> DataFrame:
-        """Inner-join the control table to `rows`, reading only the ids that it names."""
-        return with_ids(rows, self.key, self.ids).join(self.frame, self.key)
-
-
-def _fetch_if_small(frame: DataFrame) -> pa.Table | None:
-    rows = frame.take(MAX_ROWS + 1)
-    if len(rows) > MAX_ROWS:
-        return None
-    table = _to_arrow(rows, frame.schema)
-    return table if table.nbytes <= MAX_BYTES else None
+    The ids are covered by ranges that break at the widest gaps, so a few ids are matched exactly.
+    """
+    breaks = nlargest(MAX_ID_RANGES - 1, range(1, len(ids)), key=lambda at: ids[at] - ids[at - 1])
+    bounds = sorted({0, *breaks, len(ids)})
+    ranges = [(ids[start], ids[end - 1]) for start, end in pairwise(bounds)]
+    column = quoted_name(name)
+    spans = (f"{column} >= {low:d} AND {column} <= {high:d}" for low, high in ranges if low < high)
+    singles = is_among(name, [low for low, high in ranges if low == high])
+    return singles | F.expr(" OR ".join(spans) or "false")
 
 
-def _to_arrow(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+def join_by_id(rows: DataFrame, control: DataFrame, key: str) -> DataFrame:
+    """Inner-join a settled or stored control table to `rows`, which are read only near its ids."""
+    return rows.where(is_near(key, listed_ids(control, key))).join(control, key)

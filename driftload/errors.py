@@ -1,5 +1,11 @@
 """Failures that a caller may want to tell apart."""
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# How Spark or the storage fails, as opposed to a job that refuses its input.
+SYSTEM_FAILURES = (PySparkException, Py4JJavaError, OSError)
+
 
 class DriftloadError(Exception):
     """A job refused its input or its own result. The published tables are as they were."""
@@ -39,7 +45,7 @@ class SchemaMismatchError(DriftloadError):
 
 
 class VerificationError(DriftloadError):
-    """Control totals do not add up, so the written files were not published."""
+    """A check of the result failed, so nothing was published."""
 
 
 class ConcurrentWriteError(DriftloadError):

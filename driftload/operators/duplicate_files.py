@@ -5,8 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.control import settle
 from driftload.functions.aggregates import multiset_hash, row_count
+from driftload.scratch import materialize
 from driftload.sources.raw_files import RawFiles
 
 
@@ -18,14 +18,14 @@ def find_duplicate_files(files: RawFiles) -> DataFrame:
     search starts over with another seed, so the result is exact.
     """
     for seed in count():
-        groups = settle(_group_by_checksum(files, seed))
+        groups = materialize(_group_by_checksum(files, seed))
         if _are_true_copies(files.with_manifest(groups.where(F.col("copies") > 1))):
             return groups
 
 
 def _group_by_checksum(files: RawFiles, seed: int) -> DataFrame:
     content = ["record_count", "checksum"]
-    checksums = settle(
+    checksums = materialize(
         files.records()
         .groupBy("file_id", "uploaded_at")
         .agg(

@@ -6,11 +6,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.control import Lookup, distinct_days, is_among, settle
+from driftload.control import distinct_days, is_among, join_by_id, settle
 from driftload.functions.aggregates import greatest_row, present, row_count
 from driftload.functions.dates import parse_ver_date, utc_literal
 from driftload.operators.diff import diff_rows
 from driftload.schema import VIDEO_KEY
+from driftload.scratch import materialize
 
 # Run ids are not issued in time order; they only break ties.
 RUN_ORDER = ("run_at", "run_id")
@@ -48,8 +49,8 @@ class LoadHistory:
         return greatest_row(self.good_runs(until), ["partition_date"], RUN_ORDER)
 
     def rows_of(self, runs: DataFrame) -> DataFrame:
-        """The rows of these good runs, followed by their `partition_date` and `run_id`."""
-        rows = Lookup.of(runs.select("run_id", "partition_date"), "run_id").attach_to(self.rows)
+        """The rows of some good runs, one per date, followed by `partition_date` and `run_id`."""
+        rows = join_by_id(self.rows, settle(runs.select("run_id", "partition_date")), "run_id")
         return rows.select(*self.value_columns, "partition_date", "run_id")
 
 
@@ -83,7 +84,7 @@ def rows_without_deleted_values(history: LoadHistory) -> DataFrame:
         F.transform("absences", lambda last: last.isNull() | (last < place)).alias("_shown"),
     )
     values = [F.when(F.col("_shown")[i], F.col(name)).alias(name) for i, name in enumerate(columns)]
-    rows = Lookup.of(runs, "run_id").attach_to(history.rows)
+    rows = join_by_id(history.rows, materialize(runs), "run_id")
     return rows.select("run_id", *values, "partition_date")
 
 
@@ -149,8 +150,7 @@ def change_feed(history: LoadHistory) -> DataFrame:
         F.when(F.every(is_new), "insert").when(F.every(~is_new), "delete").when(~is_same, "update")
     )
     return (
-        Lookup.of(roles, "run_id")
-        .attach_to(history.rows.where(present(*VIDEO_KEY)))
+        join_by_id(history.rows.where(present(*VIDEO_KEY)), materialize(roles), "run_id")
         .groupBy(F.col("rerun_id").alias("run_id"), "partition_date", *VIDEO_KEY)
         .agg(kind.alias("change_kind"), *[figure.alias(name) for name, figure in figures.items()])
         .where(present("change_kind"))

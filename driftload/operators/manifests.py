@@ -35,7 +35,7 @@ def upload_manifest(files: RawFiles) -> DataFrame:
 
 def daily_file_calendar(files: RawFiles) -> DataFrame:
     """For each bucket and each day of its range, the file that a load would read, if any."""
-    daily = files.daily().settled()
+    daily = files.daily()
     calendar = (
         daily.manifest.groupBy("bucket_name")
         .agg(F.min("partition_date").alias("first"), F.max("partition_date").alias("last"))

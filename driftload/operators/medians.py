@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.control import settle
+from driftload.scratch import materialize
 
 BITS_PER_PASS = 16
 
@@ -25,7 +25,7 @@ def exact_medians(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = counted.select(F.struct(*keys).alias("group"), "value", "weight")
     targets = _first_buckets(values, shifts[-1])
     for shift in reversed(shifts[:-1]):
-        targets = _narrow(values, settle(targets), shift)
+        targets = _narrow(values, materialize(targets), shift)
     middle = F.avg(F.col("prefix").cast("decimal(20,0)")).cast("double")
     return targets.groupBy("group").agg(middle.alias("median")).select("group.*", "median")
 

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.control import settle
 from driftload.functions.aggregates import present, row_count
 from driftload.functions.dates import format_ver_date
 from driftload.schema import VIDEO_KEY
+from driftload.scratch import materialize
 
 TOP_COUNT = 10
 PREVIEW_COUNT = 10
@@ -81,7 +81,7 @@ def _contenders(rows: DataFrame, group: list[str], count: int) -> DataFrame:
     listed = rows.where(present(*VIDEO_KEY, "views")).withColumn("group", F.struct(*group))
     lot = F.pmod(F.xxhash64(*VIDEO_KEY), F.lit(LOTS_PER_PLACE * count))
     to_beat = F.get(F.sort_array(F.collect_list("views"), asc=False), count - 1)
-    bars = settle(
+    bars = materialize(
         listed.groupBy(*group, lot)
         .agg(F.max("views").alias("views"))
         .groupBy(F.struct(*group).alias("group"))

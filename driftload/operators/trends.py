@@ -7,10 +7,10 @@ bounds a window's size, however many rows a video or a channel has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.control import settle
 from driftload.functions.aggregates import present, row_count
 from driftload.operators.days import previous_dates
 from driftload.schema import VIDEO_KEY
+from driftload.scratch import materialize
 
 VIDEO_DAY = [*VIDEO_KEY, "partition_date"]
 
@@ -35,7 +35,7 @@ def daily_view_growth(rows: DataFrame) -> DataFrame:
 
 def daily_video_churn(rows: DataFrame) -> DataFrame:
     """The videos that entered, stayed in, returned to and left the feed since the previous load."""
-    moves = settle(
+    moves = materialize(
         previous_dates(rows.where(present(*VIDEO_DAY)), *VIDEO_KEY)
         .withColumnRenamed("previous_date", "last_seen")
         .groupBy("partition_date", "last_seen")

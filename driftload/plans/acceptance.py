@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,9 +62,14 @@ def run_acceptance_check(
     actual = load.table.read()
     warehouse = Warehouse(spark, output_location, database, TEST)
     table = warehouse.table(DIFFERENCES_TABLE, partition_by=None)
-    table.replace(diff_rows(type_expected_rows(expected, actual.schema, load.day), actual))
-    differences = table.read()
-    totals = dict(differences.groupBy("side").agg(F.sum("row_count")).collect())
-    report = AcceptanceReport(differences, totals.get(MISSING, 0), totals.get(UNEXPECTED, 0))
+    totals = Observation()
+    differences = diff_rows(type_expected_rows(expected, actual.schema, load.day), actual)
+    counted = differences.observe(totals, _rows_on(MISSING), _rows_on(UNEXPECTED))
+    table.replace(table.stage(counted, rebalance=False))
+    report = AcceptanceReport(table.read(), totals.get[MISSING], totals.get[UNEXPECTED])
     log.info("the acceptance check %s", report)
     return report
+
+
+def _rows_on(side: str) -> Column:
+    return F.zeroifnull(F.sum(F.when(F.col("side") == side, F.col("row_count")))).alias(side)

@@ -4,19 +4,23 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
+from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from driftload.errors import DailyFileNotFoundError, EmptyLoadError, SchemaMismatchError
+from driftload.errors import (
+    SYSTEM_FAILURES,
+    DailyFileNotFoundError,
+    EmptyLoadError,
+    SchemaMismatchError,
+)
 from driftload.functions.dates import batch_date, utc
 from driftload.operators.binding import Binding, read_rows
-from driftload.operators.conform import stamp_partition_date, stamp_processed_at
+from driftload.operators.conform import stamp_partition_date, stamp_processed_at, stamp_run_lineage
 from driftload.plans.history import record_load
 from driftload.plans.staging import stage_parsed
-from driftload.schema import with_metadata
+from driftload.schema import with_metadata, without_lineage
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import DATABASE, Warehouse
 from driftload.sources.locations import open_bucket
@@ -32,12 +36,14 @@ class LoadOptions:
     With `accumulate` it replaces only its own day, otherwise the whole table and its columns.
     A file without records is refused unless `allow_empty`, as it would wipe what it replaces.
     With `keep_history` a copy of the rows is kept, so that the table can be read as of any time.
+    With `lineage` every row also gets the run's id and its batch date as text.
     """
 
     binding: Binding = Binding.NAME
     accumulate: bool = False
     allow_empty: bool = False
     keep_history: bool = False
+    lineage: bool = False
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -49,6 +55,7 @@ class LoadReport:
     day: date
     object_key: str
     record_count: int
+    run_id: str
 
 
 def run_daily_load(
@@ -83,8 +90,8 @@ def load_day(
 
     Until the last row is written, readers keep the table as it was.
     """
-    now = utc(now)
-    daily = bucket.of_day(day).settled()
+    now, run_id = utc(now), f"run-{uuid4().hex}"
+    daily = bucket.of_day(day)
     file = daily.manifest.first()
     if file is None:
         raise DailyFileNotFoundError(f"found neither {' nor '.join(daily_keys(day))}")
@@ -93,11 +100,13 @@ def load_day(
     if options.accumulate and table.exists():
         verify_columns(table, schema)
     rows = stamp_partition_date(read_rows(daily, schema, options.binding), day)
-    staged = stage_parsed(stamp_processed_at(rows, now), table)
+    rows = stamp_processed_at(rows, now)
+    staged = stage_parsed(stamp_run_lineage(rows, run_id) if options.lineage else rows, table)
     if not staged.row_count and not options.allow_empty:
         staged.discard()
         raise EmptyLoadError(f"{file.object_key} has no records")
-    notes = {"last_load": {"day": str(day), "file_id": file.file_id, "records": staged.row_count}}
+    load = {"run_id": run_id, "day": str(day), "file_id": file.file_id, "records": staged.row_count}
+    notes = {"last_load": load}
     if options.accumulate:
         table.replace_partitions(staged, [day], notes)
     else:
@@ -105,8 +114,8 @@ def load_day(
     verify_columns(table, schema)
     if options.keep_history:
         record_load(warehouse, staged.read().select(*schema.names), day, now)
-    log.info("read %d records from %s into %s", staged.row_count, file.object_key, table.full_name)
-    return LoadReport(table, day, file.object_key, staged.row_count)
+    log.info("%s read %d records from %s", run_id, staged.row_count, file.object_key)
+    return LoadReport(table, day, file.object_key, staged.row_count, run_id)
 
 
 def load_day_with_retry(
@@ -126,7 +135,7 @@ def load_day_with_retry(
     for attempt in range(1, retries + 1):
         try:
             return load_day(bucket, warehouse, day, options, clock())
-        except (PySparkException, Py4JJavaError) as failure:
+        except SYSTEM_FAILURES as failure:
             log.warning("attempt %d to load %s failed: %.500s", attempt, day, failure)
             if on_failure:
                 on_failure(failure)
@@ -135,7 +144,7 @@ def load_day_with_retry(
 
 def verify_columns(table: PublishedTable, source: StructType) -> None:
     """Check that readers see the declared columns, with their types and in their order."""
-    stored = table.schema().simpleString()
+    stored = without_lineage(table.schema(), source.names).simpleString()
     declared = with_metadata(source).simpleString()
     if stored != declared:
         raise SchemaMismatchError(f"{table.full_name} is {stored}, but {declared} is declared")

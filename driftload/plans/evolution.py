@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,14 @@ from driftload.control import local_frame
 from driftload.errors import ChangesetError, DailyFileNotFoundError
 from driftload.operators.evolution import read_changesets
 from driftload.plans.staging import stage_files
-from driftload.schema import SchemaChange, Step, plan_change, source_part, with_metadata
+from driftload.schema import (
+    SchemaChange,
+    Step,
+    plan_change,
+    source_part,
+    with_metadata,
+    without_lineage,
+)
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.raw_files import RawFiles
@@ -38,8 +46,9 @@ def evolve_feed(warehouse: Warehouse, steps: Sequence[Step]) -> SchemaChange:
     If the job stops between the two, loads are refused until `release_change` makes them agree.
     """
     change = evolve_table(warehouse.feed_table(), steps)
-    warehouse.declare_schema(change.schema)
-    return change
+    source = without_lineage(change.schema, {*warehouse.declared_schema().names, *change.added})
+    warehouse.declare_schema(source)
+    return replace(change, schema=source)
 
 
 def rebuild_from_raw(

@@ -1,20 +1,23 @@
 """Jobs over the load history: store it, restore a table from it, and let it expire."""
 
+import logging
 from collections import defaultdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from driftload.control import local_frame, settle, with_ids
+from driftload.control import is_among, local_frame, settle
 from driftload.functions.aggregates import row_count
 from driftload.functions.dates import utc, ver_date_of
 from driftload.operators.history import REMOVABLE, SUCCEEDED, LoadHistory, retention_verdicts
+from driftload.scratch import materialize
 from driftload.sinks.table import PartitionValue, PublishedTable
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.datasets import dataset_schema
 
+log = logging.getLogger(__name__)
+
 HISTORY_TABLE = "load_history"
 RUN_LOG_TABLE = "load_history_runs"
 
@@ -39,17 +42,13 @@ def record_load(warehouse: Warehouse, rows: DataFrame, day: date, moment: dateti
     last_logged = runs.read().agg(F.max("run_id")).first()[0] or 0
     run_id = max([last_logged, *stored.partitions()]) + 1
     numbered = rows.select(F.lit(run_id).cast("bigint").alias("run_id"), "*")
-    stored.create_if_absent(numbered.schema)
-    known = stored.schema()
-    if added := [field for field in numbered.schema if field.name not in known.names]:
-        stored.redeclare(StructType([*known, *added]), [field.name for field in added])
     stored.append(stored.stage(numbered, rebalance=False))
     entry = (run_id, ver_date_of(day), utc(moment), SUCCEEDED, rows.columns)
     runs.append(local_frame(warehouse.spark, [entry], runs.schema()))
 
 
 def stored_history(warehouse: Warehouse) -> LoadHistory:
-    runs = settle(warehouse.table(RUN_LOG_TABLE).read())
+    runs = warehouse.table(RUN_LOG_TABLE).read()
     return LoadHistory(runs, warehouse.table(HISTORY_TABLE).read(), is_clustered=True)
 
 
@@ -65,7 +64,7 @@ def restore_table(
     wanted = dict(runs.collect())
     held = _held_runs(table)
     changed = {day for day, _ in wanted.items() ^ held.items()}
-    restored = with_ids(runs, "run_id", [wanted[day] for day in changed & wanted.keys()])
+    restored = runs.where(is_among("partition_date", changed))
     staged = table.stage(history.rows_of(restored), rebalance=not history.is_clustered)
     table.replace_partitions(staged, cleared=changed)
     return changed & {*held, *table.partitions()}
@@ -85,7 +84,7 @@ def write_under_own_versions(history: LoadHistory, table: PublishedTable) -> Non
         lacking = tuple(name for name in columns if name not in run.source_columns)
         versions[lacking][run.partition_date] = run.run_id
     for lacking, run_ids in versions.items():
-        rows = history.rows_of(with_ids(runs, "run_id", list(run_ids.values())))
+        rows = history.rows_of(runs.where(is_among("run_id", run_ids.values())))
         staged = table.stage(rows.drop(*lacking), rebalance=not history.is_clustered)
         table.replace_partitions(staged, cleared=run_ids)
 
@@ -93,15 +92,19 @@ def write_under_own_versions(history: LoadHistory, table: PublishedTable) -> Non
 def expire_loads(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     """Drop the runs that no read from `cutoff` on can need from the stored history.
 
-    Whole partitions are dropped and no row is rewritten; the table then lists their folders as
-    unused, for the storage's clean-up. Returns every run's verdict and counts.
+    Whole partitions are dropped and no row is rewritten. Their files are removed if this run wrote
+    them; those of earlier runs are listed as unused, for the storage's clean-up. Returns every
+    run's verdict and counts.
     """
     history = stored_history(warehouse)
     table = warehouse.table(HISTORY_TABLE)
-    verdicts = settle(retention_verdicts(history, _rows_per_run(table, "rows_before"), cutoff))
+    verdicts = materialize(retention_verdicts(history, _rows_per_run(table, "rows_before"), cutoff))
     removable = verdicts.where(F.col("verdict").isin(*REMOVABLE) & (F.col("rows_before") > 0))
-    table.drop_partitions(run.run_id for run in removable.collect())
-    return settle(verdicts.join(_rows_per_run(table, "rows_after"), "run_id", "left").fillna(0))
+    table.drop_partitions([run_id for (run_id,) in removable.select("run_id").collect()])
+    if left := table.remove_own_unused():
+        log.info("%d folders of %s await the storage's clean-up", len(left), table.full_name)
+    counted = verdicts.join(_rows_per_run(table, "rows_after"), "run_id", "left")
+    return materialize(counted.fillna(0, "rows_after"))
 
 
 def _held_runs(table: PublishedTable) -> dict[PartitionValue, int | None]:

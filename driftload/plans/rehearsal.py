@@ -4,30 +4,59 @@ A change has to reach the declared schema, the test file and the expected rows t
 the three is forgotten, the acceptance check fails for the wrong reason or passes for none.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.errors import DailyFileNotFoundError
+from driftload.errors import DailyFileNotFoundError, VerificationError
 from driftload.functions.dates import batch_date
 from driftload.functions.fields import join_fields
-from driftload.functions.routing import TEST
+from driftload.functions.routing import PRODUCTION, TEST
 from driftload.operators.binding import Binding, bound_text, split_records, with_header_slots
 from driftload.plans.acceptance import AcceptanceReport, run_acceptance_check
+from driftload.plans.evolution import evolve_feed
 from driftload.schema import SchemaChange, Step, plan_change
 from driftload.sinks.raw_bucket import write_daily_files
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.raw_files import RawFiles
 
 
-def rewrite_files(daily: RawFiles, change: SchemaChange, location: str) -> None:
+@dataclass(frozen=True)
+class Rehearsal:
+    """How some steps fared on the test file. `unproven` are added columns that loaded no value."""
+
+    production: Warehouse
+    steps: Sequence[Step]
+    check: AcceptanceReport
+    unproven: list[str]
+
+    @property
+    def passed(self) -> bool:
+        return self.check.passed and not self.unproven
+
+    def release(
+        self, apply: Callable[[Warehouse, Sequence[Step]], SchemaChange] = evolve_feed
+    ) -> SchemaChange:
+        """Apply the steps to production, if the rehearsal passed."""
+        if self.unproven:
+            raise VerificationError(f"no sample fits the type of {', '.join(self.unproven)}")
+        if not self.check.passed:
+            raise VerificationError(f"the rehearsal {self.check}")
+        return apply(self.production, self.steps)
+
+
+def rewrite_files(
+    daily: RawFiles, change: SchemaChange, samples: Mapping[str, str], location: str
+) -> None:
     """Write daily files to a new bucket as they would be delivered after the change.
 
-    Fields move by header name and keep their text, parsable or not. Added columns are empty.
+    Fields move by header name and keep their text, parsable or not. An added column holds its
+    sample on every line.
     """
     texts = [
-        F.lit("") if name in change.added else bound_text(index, Binding.NAME)
+        F.lit(samples[name]) if name in change.added else bound_text(index, Binding.NAME)
         for index, name in enumerate(change.schema.names)
     ]
     header = F.lit(",".join(change.schema.names))
@@ -42,26 +71,34 @@ def rehearse_change(
     ver_date: str,
     expected: DataFrame,
     steps: Sequence[Step],
+    samples: Mapping[str, str],
     warehouse: Warehouse,
     location: str,
-) -> AcceptanceReport:
-    """Apply a changeset to the test schema, file and expected rows, and run the acceptance check.
+) -> Rehearsal:
+    """Give the test schema, file and expected rows production's columns after a changeset.
 
-    The changed file is left at `location`. Production keeps its schema and its table.
+    Then the acceptance check runs. `samples` has for each added column a value as the supplier will
+    write it. One that is missing, or is not of the declared type, loads as null and so fails the
+    rehearsal. The changed file is left at `location`. Production keeps its schema and its table.
     """
-    rehearsal = warehouse.for_environment(TEST)
-    change = plan_change(rehearsal.declared_schema(), steps)
-    daily = test_bucket.of_day(batch_date(ver_date)).settled()
+    production, stage = map(warehouse.for_environment, (PRODUCTION, TEST))
+    change = plan_change(production.declared_schema(), steps)
+    samples = {name: samples.get(name, "") for name in sorted(change.added)}
+    daily = test_bucket.of_day(batch_date(ver_date))
     if not daily.days():
         raise DailyFileNotFoundError(f"there is no test file for {ver_date}")
-    rewrite_files(daily, change, location)
-    rehearsal.declare_schema(change.schema)
-    return run_acceptance_check(
+    rewrite_files(daily, change, samples, location)
+    stage.declare_schema(change.schema)
+    sampled = {name: F.lit(text) for name, text in samples.items()}
+    check = run_acceptance_check(
         warehouse.spark,
         location,
         warehouse.location,
         ver_date,
-        expected.drop(*change.deleted, *change.added),
+        expected.drop(*change.deleted).withColumns(sampled),
         Binding.POSITION,
         warehouse.base_database,
     )
+    counts = stage.table().read().agg(F.array(*map(F.count, samples))).first()[0]
+    unproven = [name for name, count in zip(samples, counts, strict=True) if not count]
+    return Rehearsal(production, steps, check, unproven)

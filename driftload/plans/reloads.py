@@ -10,7 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.control import distinct_days, is_among, settle, with_ids
+from driftload.control import distinct_days, is_among, settle
 from driftload.functions.aggregates import present, row_count
 from driftload.operators.binding import bound_values, with_header_slots
 from driftload.operators.conform import stamp_processed_at
@@ -60,7 +60,8 @@ def catch_up(daily: RawFiles, table: PublishedTable, now: datetime | None = None
     )
     days = daily.manifest.join(loads, "partition_date", "left").fillna(0, "rows_before")
     days = settle(days.withColumn("decision", decision))
-    reload_days(daily.with_manifest(days.where(F.col("decision") != "fresh")), table, now)
+    due = distinct_days(days.where(F.col("decision") != "fresh"))
+    reload_days(daily.where(is_among("partition_date", due)), table, now)
     return _with_stored_counts(days, table, "rows_after").select(
         "partition_date", "file_id", "decision", "rows_before", "rows_after"
     )
@@ -131,7 +132,7 @@ def backfill(
     for start in range(0, len(pending), days_per_step):
         step = {str(day): file_id for day, file_id in pending[start : start + days_per_step]}
         complete = complete | step
-        chosen = daily.with_manifest(with_ids(daily.manifest, "file_id", list(step.values())))
+        chosen = daily.where(is_among("file_id", step.values()))
         loaded += reload_days(chosen, table, now, {"backfilled_files": complete})
     return loaded
 

@@ -29,8 +29,8 @@ def stage_files(
 ) -> StagedRows:
     """Read, stamp and stage files that have a `partition_date`, after the columns in `keep`.
 
-    Records that come file by file go from the scan straight to the writer, so a large file is
-    written by as many tasks as read it. Only scattered lines are shuffled first.
+    Real files go from the scan straight to the writer, so a large one is written by as many tasks
+    as read it. An archive's lines may lie in any order, and are grouped by file first.
     """
     rows = read_rows(dated.clustered(), schema, binding, [*keep, "partition_date"])
     stamped = stamp_processed_at(rows.select(*keep, *schema.names, "partition_date"), now)

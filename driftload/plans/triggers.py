@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.control import local_frame, settle
-from driftload.errors import DriftloadError
+from driftload.control import local_frame
+from driftload.errors import SYSTEM_FAILURES, DriftloadError
 from driftload.functions.aggregates import row_count
 from driftload.functions.dates import parse_ver_date, utc
 from driftload.functions.routing import ENVIRONMENT_BUCKETS, bucket_environment
@@ -18,6 +18,7 @@ from driftload.operators.binding import Binding
 from driftload.operators.events import STARTED, load_arguments, requested_runs
 from driftload.plans.daily_load import DEFAULT_OPTIONS, LoadOptions, LoadReport, run_daily_load
 from driftload.plans.routing import load_by_environment, read_environments
+from driftload.scratch import materialize
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import DATABASE, Warehouse
 from driftload.sources.datasets import DATASET_COLUMNS
@@ -54,7 +55,8 @@ def handle_event(
     """Run the daily load that a storage or schedule event asks for.
 
     Each environment's buckets are looked for under the two roots. The schedule's event names no
-    file and so loads the day of `now`. A load that is refused is reported and changes nothing.
+    file and so loads the day of `now`. A load that is refused, or that fails, is reported and
+    changes nothing, so that later firings still run.
     """
     now = utc(now)
     payload = event if isinstance(event, str) else json.dumps(event)
@@ -72,9 +74,9 @@ def handle_event(
             now=now,
             database=database,
         )
-    except DriftloadError as refusal:
-        log.warning("the firing at %s failed: %s", now, refusal)
-        return Firing(now, error=str(refusal))
+    except (DriftloadError, *SYSTEM_FAILURES) as failure:
+        log.warning("the firing at %s failed: %.500s", now, failure)
+        return Firing(now, error=str(failure))
     log.info("the firing at %s succeeded", now)
     return Firing(now, report)
 
@@ -93,7 +95,7 @@ def load_requested_runs(
     """
     run = ["environment", "partition_date"]
     day = parse_ver_date(F.col("ver_date"))
-    requests = settle(requested_runs(events).withColumn("partition_date", day))
+    requests = materialize(requested_runs(events).withColumn("partition_date", day))
     raw_buckets = [buckets.raw for buckets in ENVIRONMENT_BUCKETS.values()]
     daily = files.where(F.col("bucket_name").isin(raw_buckets)).daily()
     daily = daily.with_columns(environment=bucket_environment(F.col("bucket_name")))

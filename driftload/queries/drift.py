@@ -45,19 +45,20 @@ FROM steps LEFT JOIN ({NEW_COLUMN_TYPE_INFERENCE_SQL}) USING (column_name)"""
 def schema_change_rehearsal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Swap the duration for a comment count in the test file, and check the load of that file."""
     warehouse = scratch_warehouse(spark)
-    report = rehearse_change(
+    rehearsal = rehearse_change(
         open_archive(spark, sf_dir).in_bucket(TEST_BUCKET),
         FULL_LISTING,
         read_dataset(spark, sf_dir, "check_rows"),
         [ADD_COMMENT_COUNT, DELETE_DURATION],
+        {"comment_count": "120"},
         warehouse,
         f"{warehouse.location}/{TEST_BUCKET}",
     )
-    return report.differences
+    return rehearsal.check.differences
 
 
 _REHEARSED_COLUMNS = """video_title, views, channel_name, channel_subscribers, likes,
-    NULL::BIGINT AS comment_count, video_category, partition_date"""
+    120::BIGINT AS comment_count, video_category, partition_date"""
 SCHEMA_CHANGE_REHEARSAL_SQL = f"""
 WITH {sql.RAW}, {sql.CHECK_ROWS}, test_rows AS (
     SELECT {sql.by_name()}, partition_date FROM daily_records

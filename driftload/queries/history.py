@@ -33,7 +33,6 @@ from driftload.queries.workspace import (
     scratch_warehouse,
 )
 from driftload.sources.archive import open_archive
-from driftload.sources.clustering import read_clustered
 from driftload.sources.datasets import read_dataset
 
 AS_OF_TIMES = (
@@ -49,7 +48,7 @@ EXPIRY_CUTOFF = datetime(2023, 12, 16)
 def read_as_of_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the history, and read from it the fully replaced table as it was at four times."""
     warehouse = scratch_warehouse(spark)
-    store_history(_history_to_write(spark, sf_dir), warehouse)
+    store_history(_history(spark, sf_dir), warehouse)
     history = stored_history(warehouse)
     snapshots = [
         replaced_table_as_of(history, moment).select(
@@ -86,7 +85,7 @@ FROM production_records WHERE partition_date = '2024-01-15'"""
 
 def rollback_to_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build the accumulating table, roll it back to noon on 2023-12-10, and read it."""
-    history = _history_to_write(spark, sf_dir)
+    history = _history(spark, sf_dir)
     table = scratch_warehouse(spark).table()
     restore_table(history, table)
     restore_table(history, table, ROLLBACK_TIME)
@@ -104,7 +103,7 @@ SELECT {sql.FEED}, partition_date, run_id FROM chosen JOIN load_rows USING (run_
 def read_across_versions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each date under the columns that its run had, and read all of them as one table."""
     table = scratch_warehouse(spark).table()
-    write_under_own_versions(_history_to_write(spark, sf_dir), table)
+    write_under_own_versions(_history(spark, sf_dir), table)
     return table.read()
 
 
@@ -198,7 +197,7 @@ WHERE change_kind <> 'update' OR o.views IS DISTINCT FROM n.views
 def expire_old_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the history, drop what no read from 2023-12-16 on needs, and return the verdicts."""
     warehouse = scratch_warehouse(spark)
-    store_history(_history_to_write(spark, sf_dir), warehouse)
+    store_history(_history(spark, sf_dir), warehouse)
     return expire_loads(warehouse, EXPIRY_CUTOFF)
 
 
@@ -222,8 +221,3 @@ SELECT *, if(verdict IN ('kept', 'running'), rows_before, 0) AS rows_after FROM
 def _history(spark: SparkSession, sf_dir: str) -> LoadHistory:
     rows = read_dataset(spark, sf_dir, "load_rows")
     return LoadHistory(read_dataset(spark, sf_dir, "job_runs"), rows)
-
-
-def _history_to_write(spark: SparkSession, sf_dir: str) -> LoadHistory:
-    rows = read_clustered(spark, sf_dir, "load_rows", "run_id")
-    return LoadHistory(read_dataset(spark, sf_dir, "job_runs"), rows, is_clustered=True)

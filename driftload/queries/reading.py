@@ -7,8 +7,9 @@ from driftload.operators import conform
 from driftload.operators.binding import Binding, read_rows, read_with_corrupt_records
 from driftload.operators.legacy import batch_date_report, legacy_and_live
 from driftload.queries import sql_terms as sql
+from driftload.queries.evolution import ADD_COMMENT_COUNT
 from driftload.queries.workspace import CLOCK, FULL_LISTING, listings, scratch_warehouse
-from driftload.schema import FEED_SCHEMA
+from driftload.schema import FEED_SCHEMA, plan_change, with_metadata
 from driftload.sources.archive import open_archive
 from driftload.sources.datasets import dataset_path, dataset_schema, read_dataset
 from driftload.sources.external import register_external_table
@@ -60,12 +61,13 @@ EXTERNAL_PARQUET_SCAN_SQL = "SELECT * FROM legacy_videos"
 
 
 def fill_missing_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The legacy rows, given the live table's columns that they lack as typed nulls."""
-    legacy = read_dataset(spark, sf_dir, "legacy_videos")
-    return conform.fill_missing_columns(legacy, listings(spark, sf_dir).schema)
+    """The legacy rows under a schema that has gained `comment_count`: what they lack is null."""
+    declared = with_metadata(plan_change(FEED_SCHEMA, [ADD_COMMENT_COUNT]).schema)
+    return conform.fill_missing_columns(read_dataset(spark, sf_dir, "legacy_videos"), declared)
 
 
-FILL_MISSING_COLUMNS_SQL = "SELECT *, NULL::DATE AS partition_date FROM legacy_videos"
+FILL_MISSING_COLUMNS_SQL = """
+SELECT *, NULL::BIGINT AS comment_count, NULL::DATE AS partition_date FROM legacy_videos"""
 
 
 def project_canonical(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,10 +13,10 @@ from driftload.sources.datasets import stream_dataset
 from driftload.sources.locations import stream_bucket
 from driftload.streaming.arrivals import MONTH, count_arrivals
 from driftload.streaming.listings import (
-    SHARD,
     count_rows_by_date,
     keep_latest_figures,
     keep_top_videos,
+    read_latest_figures,
 )
 from driftload.streaming.uploads import follow_corrections, ingest_files, ingest_widening
 
@@ -26,7 +26,7 @@ def stream_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     table = warehouse.table()
     rejects = warehouse.table("rejected_files", partition_by=None)
-    current = open_archive(spark, sf_dir).in_bucket(RAW_BUCKET).current()
+    current = open_archive(spark, sf_dir).in_bucket(RAW_BUCKET).current().ids_only().settled()
     uploads = stream_archive(spark, sf_dir).narrowed(lambda files: files.among(current))
     ingest_files(uploads, table, rejects, binding=Binding.POSITION, now=CLOCK)
     return table.read()
@@ -117,9 +117,9 @@ WHERE COLUMNS(*) IS NOT NULL QUALIFY rank_no <= 10"""
 
 def stream_latest_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each video's latest figures while the listings arrive."""
-    table = scratch_warehouse(spark).table("latest_figures", partition_by=SHARD)
-    keep_latest_figures(stream_dataset(spark, sf_dir, "video_stats", bytes_per_batch=None), table)
-    return table.read().drop(SHARD)
+    table = scratch_warehouse(spark).table("latest_figures", partition_by=None)
+    keep_latest_figures(stream_dataset(spark, sf_dir, "video_stats"), table)
+    return read_latest_figures(table)
 
 
 STREAM_LATEST_UPSERT_SQL = """

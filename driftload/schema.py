@@ -3,7 +3,7 @@
 A schema is a plain `StructType` that jobs take as an argument, so changing it edits no job.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from re import fullmatch
 
@@ -46,6 +46,8 @@ FEED_SCHEMA = declare(
 )
 # The columns that a load adds after the source columns.
 METADATA_SCHEMA = declare(partition_date="DateType", processed_at="StringType")
+# The columns by which a load can be asked to trace its rows.
+LINEAGE_COLUMNS = ("job_run_id", "ver_date")
 
 FEED_COLUMNS = tuple(FEED_SCHEMA.names)
 COUNT_COLUMNS = ("views", "likes", "channel_subscribers")
@@ -67,6 +69,12 @@ def source_part(table: StructType) -> StructType:
     return StructType([field for field in table if field.name not in METADATA_SCHEMA.names])
 
 
+def without_lineage(columns: StructType, declared: Collection[str]) -> StructType:
+    """Leave out the lineage columns, unless source columns of their names are `declared`."""
+    stamped = set(LINEAGE_COLUMNS).difference(declared)
+    return StructType([field for field in columns if field.name not in stamped])
+
+
 @dataclass(frozen=True)
 class Step:
     """One requested column change. It is judged only when it meets a schema."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from driftload.filesystem import StoragePath
-from driftload.sources.archive import ArchivedLines, is_archive, open_archive
+from driftload.sources.archive import archived_lines, is_archive, open_archive
 from driftload.sources.datasets import dataset_path
 from driftload.sources.raw_files import RawFiles
 
@@ -31,7 +31,7 @@ def _without_stored_lines(new: RawFiles, folder: str) -> RawFiles:
     spark = new.manifest.sparkSession
     if not StoragePath(spark, dataset_path(folder, "feed_lines")).exists():
         return new
-    stored = RawFiles(new.manifest, ArchivedLines(spark, folder)).lines()
+    stored = RawFiles(new.manifest, archived_lines(spark, folder), is_settled=True).lines()
     return new.without(stored.select("file_id").distinct())
 
 

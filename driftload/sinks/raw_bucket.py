@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.filesystem import StoragePath
+from driftload.filesystem import StoragePath, move_all
 from driftload.sources.raw_files import RawFiles
 
 LINES_PER_PART = 2_000_000
@@ -14,43 +14,30 @@ def write_daily_files(
 ) -> None:
     """Write each daily file under its key, with its header and its rows of `lines` in order.
 
-    `lines` holds rows of `daily.lines()`. A file whose line numbers span more than
-    `lines_per_part` becomes a folder of parts, each written by its own task and with the header.
-    A key that the bucket already has is an error.
+    `lines` holds rows of `daily.lines()`. Every key becomes a folder of parts that each have the
+    header and span `lines_per_part` line numbers. A key that the bucket already has is an error.
     """
-    bucket = StoragePath(lines.sparkSession, location)
+    spark = lines.sparkSession
+    bucket = StoragePath(spark, location)
     staging = bucket.new_folder(".staging")
-    part = ["file_id", "part_no"]
-    is_first = F.row_number().over(Window.partitionBy(*part).orderBy("line_no")) == 1
+    # The parts of a file go to consecutive tasks, so Spark names them in their order.
+    part_no = F.expr(f"greatest(line_no, 0) div {lines_per_part}")
+    first_tasks = spark.sparkContext.defaultParallelism
+    tasks = first_tasks + (daily.lines().agg(F.max(part_no)).first()[0] or 0)
+    task = (F.pmod(F.xxhash64("file_id"), F.lit(first_tasks)) + part_no).cast("int")
+    is_first = F.row_number().over(Window.partitionBy("file_id", "task").orderBy("line_no")) == 1
     header = F.when(is_first, F.coalesce("header_line", F.lit("")))
     texts = (
-        lines.withColumn("part_no", F.expr(f"line_no div {lines_per_part}"))
+        lines.withColumn("task", task)
+        .repartitionById(tasks, "task")
         .withColumn("text", F.concat_ws("\n", header, "line_text"))
-        .sortWithinPartitions(*part, "line_no")
+        .sortWithinPartitions("file_id", "task", "line_no")
     )
     try:
-        texts.select(*part, "text").write.partitionBy(*part).text(str(staging))
-        for file in daily.manifest.toLocalIterator():
-            upload = _assemble(staging / f"file_id={file.file_id}", file.header_line)
-            upload.move_to(bucket / file.object_key)
+        texts.select("file_id", "text").write.partitionBy("file_id").text(str(staging))
+        files = {f"file_id={file.file_id}": file for file in daily.manifest.collect()}
+        for empty in files.keys() - staging.names():
+            (staging / empty / "part-00000.txt").write_line(files[empty].header_line or "")
+        move_all((staging / name, bucket / file.object_key) for name, file in files.items())
     finally:
         staging.remove()
-
-
-def _assemble(written: StoragePath, header_line: str | None) -> StoragePath:
-    """Turn the parts that Spark wrote for one file into a single file or a folder of parts."""
-    part_folders = sorted(written.names(), key=lambda name: int(name.partition("=")[2]))
-    parts = [
-        written / folder / name
-        for folder in part_folders
-        for name in (written / folder).names()
-        if name.startswith("part-")
-    ]
-    if len(parts) == 1:
-        return parts[0]
-    upload = written / "upload"
-    if not parts:
-        upload.write_line(header_line or "")
-    for number, part in enumerate(parts):
-        part.move_to(upload / f"part-{number:06d}.csv")
-    return upload

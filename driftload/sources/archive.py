@@ -1,37 +1,18 @@
 """The upload archive: every version of every raw file, kept as `feed_files` and `feed_lines`."""
 
-from dataclasses import dataclass, replace
-from typing import Self
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from driftload.control import with_ids
+from driftload.control import is_near
 from driftload.filesystem import StoragePath
-from driftload.functions.fields import is_record
-from driftload.sources.clustering import read_clustered
 from driftload.sources.datasets import dataset_path, read_dataset, stream_dataset
-from driftload.sources.raw_files import RawFiles, UploadStream
+from driftload.sources.raw_files import NumberedLines, RawFiles, UploadStream
 
 
-@dataclass(frozen=True)
-class ArchivedLines:
+def archived_lines(spark: SparkSession, folder: str) -> NumberedLines:
     """Lines in Parquet. They are listed anew for each read, so a stream sees late additions."""
-
-    spark: SparkSession
-    folder: str
-    is_clustered: bool = False
-
-    def lines(self, file_ids: list[int] | None) -> DataFrame:
-        if self.is_clustered:
-            return read_clustered(self.spark, self.folder, "feed_lines", "file_id", file_ids)
-        return with_ids(read_dataset(self.spark, self.folder, "feed_lines"), "file_id", file_ids)
-
-    def records(self, file_ids: list[int] | None) -> DataFrame:
-        return self.lines(file_ids).where(is_record(F.col("line_text"))).drop("line_no")
-
-    def clustered(self) -> Self:
-        return replace(self, is_clustered=True)
+    return NumberedLines(
+        lambda ids: read_dataset(spark, folder, "feed_lines").where(is_near("file_id", ids))
+    )
 
 
 def is_archive(spark: SparkSession, folder: str) -> bool:
@@ -40,11 +21,12 @@ def is_archive(spark: SparkSession, folder: str) -> bool:
 
 def open_archive(spark: SparkSession, folder: str) -> RawFiles:
     """All uploads of all buckets, superseded ones included."""
-    return RawFiles(read_dataset(spark, folder, "feed_files"), ArchivedLines(spark, folder))
+    manifest = read_dataset(spark, folder, "feed_files")
+    return RawFiles(manifest, archived_lines(spark, folder), is_settled=True)
 
 
 def stream_archive(spark: SparkSession, folder: str) -> UploadStream:
     """The uploads as a stream. An upload's lines must be in the archive before its manifest row."""
-    lines = ArchivedLines(spark, folder)
+    lines = archived_lines(spark, folder)
     uploads = stream_dataset(spark, folder, "feed_files")
-    return UploadStream(uploads, lambda manifest: RawFiles(manifest, lines))
+    return UploadStream(uploads, lambda manifest, _: RawFiles(manifest, lines))

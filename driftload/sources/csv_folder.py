@@ -5,12 +5,14 @@ how Spark and most exporters deliver a large file.
 """
 
 import re
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Iterator
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import cache
 from hashlib import blake2b
+from itertools import islice
 from statistics import mode
-from typing import Self
+from typing import NamedTuple, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -19,22 +21,32 @@ from pyspark.sql.types import StructType
 
 from driftload.catalog import quoted_name
 from driftload.control import local_frame
-from driftload.filesystem import Listed, StoragePath
+from driftload.filesystem import Listed, Revisions, StoragePath
 from driftload.functions.aggregates import row_count
-from driftload.functions.fields import BYTE_ORDER_MARK, is_record
+from driftload.functions.fields import is_record
 from driftload.scratch import materialize
+from driftload.session import session_settings
 from driftload.sources.datasets import DATASET_COLUMNS
 from driftload.sources.raw_files import RawFiles, UploadStream
 
 # A path that Spark neither hides, nor takes for a pattern, nor reports in an encoded form.
-PLAIN_PATH = re.compile(r"[\w:/.@=-]*/[a-zA-Z0-9][\w.-]*\.csv", re.ASCII)
+PLAIN_PATH = re.compile(r"[\w:/.@=-]*/[a-zA-Z0-9][\w.-]*\.(?:csv|txt)", re.ASCII)
 # With a separator and a quote that cannot occur inside a line, the CSV reader gives whole lines.
 WHOLE_LINES = {"header": True, "sep": "\r", "quote": "\n"}
-# The end of the path of one part of an upload.
-PART_OF_UPLOAD = re.compile(r"(?<=\.csv)/[^/]+\Z")
-BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-# A copied file keeps its old modification time, and by default a stream ignores it after a week.
-WATCH_OPTIONS = {"recursiveFileLookup": True, "maxFilesPerTrigger": 1000, "maxFileAge": "36500d"}
+# Settings under which every file is a task of its own, and none is split.
+TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": "1t",
+    "spark.sql.files.openCostInBytes": "1t",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
+
+
+class Part(NamedTuple):
+    """One file of an upload, under the path by which Spark reads it."""
+
+    path: str
+    file_id: int
+    part_no: int
 
 
 @dataclass(frozen=True)
@@ -44,13 +56,12 @@ class Upload:
     file_id: int
     object_key: str
     uploaded_at: datetime
-    header_line: str | None
     parts: list[StoragePath]
+    header_line: str | None = None
 
     @property
     def header(self) -> str:
-        """The first line as Spark reads it, without a byte-order mark."""
-        return (self.header_line or "").removeprefix(BYTE_ORDER_MARK)
+        return self.header_line or ""
 
     @property
     def has_blank_header(self) -> bool:
@@ -64,7 +75,7 @@ class FolderLines:
     spark: SparkSession
     uploads: dict[int, Upload]
 
-    def records(self, file_ids: list[int] | None) -> DataFrame:
+    def records(self, file_ids: list[int]) -> DataFrame:
         """One pass without a shuffle.
 
         The CSV reader would skip a blank header and drop the first record instead, so such files
@@ -73,13 +84,13 @@ class FolderLines:
         uploads = self._select(file_ids)
         records = self._scan_below_header([one for one in uploads if not one.has_blank_header])
         if bare := [one for one in uploads if one.has_blank_header and one.parts]:
-            lines = self._scan_whole(bare)
+            lines = _owned(*_scan_whole(self.spark, bare))
             records = records.unionByName(lines.where(is_record(F.col("line_text"))))
         return records.select("file_id", "line_text")
 
-    def lines(self, file_ids: list[int] | None) -> DataFrame:
+    def lines(self, file_ids: list[int]) -> DataFrame:
         """Number lines within each block of a file, then add the size of the blocks before it."""
-        scanned = materialize(self._scan_whole(self._select(file_ids)))
+        scanned = materialize(_owned(*_scan_whole(self.spark, self._select(file_ids))))
         block = ["file_id", "part_no", "block_start"]
         earlier_blocks = (
             Window.partitionBy("file_id")
@@ -102,11 +113,8 @@ class FolderLines:
     def clustered(self) -> Self:
         return self
 
-    def _select(self, file_ids: list[int] | None) -> list[Upload]:
-        return [self.uploads[one] for one in (self.uploads if file_ids is None else file_ids)]
-
-    def _scan_whole(self, uploads: list[Upload]) -> DataFrame:
-        return self._scan(self.spark.read.format("text").schema("value string"), uploads)
+    def _select(self, file_ids: list[int]) -> list[Upload]:
+        return [self.uploads[one] for one in file_ids]
 
     def _scan_below_header(self, uploads: list[Upload]) -> DataFrame:
         """Let the CSV reader drop each file's header and blank lines, and split nothing.
@@ -115,33 +123,26 @@ class FolderLines:
         """
         usual = mode([one.header for one in uploads if "," in one.header] or ["value"])
         reader = self.spark.read.format("csv").schema(StructType().add(usual, "string"))
-        return self._scan(reader.options(**WHOLE_LINES), uploads)
+        return _owned(*_scan(reader.options(**WHOLE_LINES), uploads))
 
-    def _scan(self, reader: DataFrameReader, uploads: list[Upload]) -> DataFrame:
-        """Read the uploads' parts and tell each line its file, its part and its block.
 
-        Spark silently skips a file whose name starts with an underscore, as the fallback name
-        does. Such a file is read through a Hadoop view that gives it a plain name without a copy.
-        """
-        view = f"raw{uuid4().hex}"
-        parts = []
-        for upload in uploads:
-            for part_no, part in enumerate(upload.parts):
-                path = str(part)
-                if not PLAIN_PATH.fullmatch(path):
-                    link = f"/{len(parts)}.csv"
-                    reader = reader.option(f"fs.viewfs.mounttable.{view}.link.{link}", part.uri)
-                    path = f"viewfs://{view}{link}"
-                parts.append((path, upload.file_id, part_no))
-        scanned = reader.load([path for path, _, _ in parts])
-        lines = scanned.select(
-            F.col(quoted_name(*scanned.columns)).alias("line_text"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("serial"),
-        )
-        owners = local_frame(self.spark, parts, "path string, file_id bigint, part_no int")
-        return lines.join(owners, "path").drop("path")
+class Bookmark:
+    """The files that each micro-batch of a stream was given.
+
+    They are noted before they are read, so a batch that is repeated after a crash gets them again.
+    """
+
+    def __init__(self, folder: StoragePath):
+        self._saved = Revisions(folder)
+        entries = map(self._saved.read, range(1, self._saved.latest_number() + 1))
+        self._batch_of = {path: entry["batch"] for entry in entries for path in entry["paths"]}
+
+    def hand_out(self, batch: int, paths: Collection[str]) -> list[str]:
+        if batch not in self._batch_of.values():
+            if new := [path for path in paths if path not in self._batch_of]:
+                self._saved.save({"batch": batch, "paths": new})
+                self._batch_of |= dict.fromkeys(new, batch)
+        return [path for path in paths if self._batch_of.get(path) == batch]
 
 
 def open_csv_folder(
@@ -149,45 +150,107 @@ def open_csv_folder(
 ) -> RawFiles:
     """The files under a folder, as the uploads of a bucket with the folder's name.
 
-    With `keys`, only those objects are looked up and the bucket is not listed. Apart from the
-    listing, only each upload's first line is read here.
+    With `keys`, only those objects are looked up and the bucket is not listed.
     """
     folder = StoragePath(spark, location)
-    uploads = list(_find_uploads(folder, folder.listing(keys)))
+    return _open(spark, folder.name, _find_objects(folder, folder.listing(keys)))
+
+
+def stream_csv_folder(spark: SparkSession, location: str) -> UploadStream:
+    """The files that arrive under a folder. Each part of an upload counts as one, under its key.
+
+    Spark's file streams hide names that start with an underscore, as the fallback name does. So the
+    stream only ticks, and each tick lists the folder. A path is taken once: a bucket that gets
+    corrections in place has to be archived, and the archive streamed.
+    """
+    folder = StoragePath(spark, location)
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    bookmark_in = cache(lambda table_folder: Bookmark(table_folder / "_bookmark"))
+
+    def open_batch(tick: DataFrame, table_folder: StoragePath) -> RawFiles:
+        present = {
+            folder.relative(str(file.path)): (key, [file])
+            for key, files in _find_objects(folder, folder.listing())
+            for file in files
+        }
+        new = bookmark_in(table_folder).hand_out(tick.first().value, present)
+        return _open(spark, folder.name, (present[path] for path in new))
+
+    return UploadStream(ticks.load(), open_batch)
+
+
+def _open(
+    spark: SparkSession, bucket_name: str, objects: Iterable[tuple[str, list[Listed]]]
+) -> RawFiles:
+    uploads = _with_headers(spark, [_upload(bucket_name, *one) for one in objects])
     manifest = local_frame(
         spark,
-        [(u.file_id, folder.name, u.object_key, u.uploaded_at, u.header_line) for u in uploads],
+        [(u.file_id, bucket_name, u.object_key, u.uploaded_at, u.header_line) for u in uploads],
         DATASET_COLUMNS["feed_files"],
     )
-    return RawFiles(manifest, FolderLines(spark, {upload.file_id: upload for upload in uploads}))
+    lines = FolderLines(spark, {upload.file_id: upload for upload in uploads})
+    return RawFiles(manifest, lines, is_settled=True)
 
 
-def stream_csv_folder(spark: SparkSession, location: str) -> UploadStream:
-    """The files that arrive under a folder. Each part of an upload counts as one, under its key.
+def _with_headers(spark: SparkSession, uploads: list[Upload]) -> list[Upload]:
+    """Let one task per upload read its first line.
 
-    Spark sees a path only once, and hides names that start with an underscore. A bucket that gets
-    corrections in place or fallback names has to be archived, and the archive streamed.
+    A DataFrame cannot stop a task after one row, and would read every file to its end for this.
     """
-    folder = StoragePath(spark, location)
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_COLUMNS)
-    paths = reader.options(**WATCH_OPTIONS).load(str(folder)).select("path")
+    lines, parts = _scan_whole(spark, [replace(one, parts=one.parts[:1]) for one in uploads])
+    with session_settings(spark, TASK_PER_FILE):
+        firsts = lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()
+    header_at = {row.path: row.line_text for row in firsts if row.block_start == 0}
+    headers = {part.file_id: header_at.get(part.path) for part in parts}
+    return [replace(one, header_line=headers.get(one.file_id)) for one in uploads]
+
+
+def _scan_whole(spark: SparkSession, uploads: list[Upload]) -> tuple[DataFrame, list[Part]]:
+    return _scan(spark.read.format("text").schema("value string"), uploads)
+
+
+def _scan(reader: DataFrameReader, uploads: list[Upload]) -> tuple[DataFrame, list[Part]]:
+    """The lines of the uploads, each with its path and block, and the part behind each path.
+
+    Spark silently skips a file whose name starts with an underscore, as the fallback name does.
+    Such a file is read through a Hadoop view that gives it a plain name without a copy.
+    """
+    view = f"raw{uuid4().hex}"
+    parts = []
+    for upload in uploads:
+        for part_no, part in enumerate(upload.parts):
+            path = str(part)
+            if not PLAIN_PATH.fullmatch(path):
+                link = f"/{len(parts)}.csv"
+                reader = reader.option(f"fs.viewfs.mounttable.{view}.link.{link}", part.uri)
+                path = f"viewfs://{view}{link}"
+            parts.append(Part(path, upload.file_id, part_no))
+    scanned = reader.load([part.path for part in parts])
+    lines = scanned.select(
+        F.col(quoted_name(*scanned.columns)).alias("line_text"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    return lines, parts
 
-    def open_batch(batch: DataFrame) -> RawFiles:
-        keys = [folder.relative(path) for (path,) in batch.collect()]
-        return open_csv_folder(spark, location, keys)
 
-    return UploadStream(paths, open_batch)
+def _owned(lines: DataFrame, parts: list[Part]) -> DataFrame:
+    """Tell each line its file and its part."""
+    owners = local_frame(lines.sparkSession, parts, "path string, file_id bigint, part_no int")
+    return lines.join(owners, "path").drop("path")
 
 
-def _find_uploads(bucket: StoragePath, entries: list[Listed]) -> Iterator[Upload]:
+def _find_objects(bucket: StoragePath, entries: list[Listed]) -> Iterator[tuple[str, list[Listed]]]:
+    """Each key with its file, or with its parts in order."""
     for entry in filter(_is_data, entries):
         key = bucket.relative(str(entry.path))
         if not entry.is_folder:
-            yield _upload(bucket.name, PART_OF_UPLOAD.sub("", key), [entry])
+            yield key, [entry]
         elif not key.endswith(".csv"):
-            yield from _find_uploads(bucket, entry.path.listing())
+            yield from _find_objects(bucket, entry.path.listing())
         elif parts := [one for one in filter(_is_data, entry.path.listing()) if not one.is_folder]:
-            yield _upload(bucket.name, key, parts)
+            yield key, parts
 
 
 def _is_data(entry: Listed) -> bool:
@@ -201,5 +264,4 @@ def _upload(bucket_name: str, key: str, files: list[Listed]) -> Upload:
     sizes = {file.path.name: file.size for file in files}
     identity = f"{bucket_name}/{key} {uploaded_at} {sizes}"
     file_id = int.from_bytes(blake2b(identity.encode(), digest_size=8).digest()) >> 1
-    parts = [file.path for file in files if file.size]
-    return Upload(file_id, key, uploaded_at, parts[0].first_line() if parts else None, parts)
+    return Upload(file_id, key, uploaded_at, [file.path for file in files if file.size])

@@ -55,12 +55,9 @@ def read_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(DATASET_COLUMNS[name]).parquet(dataset_path(folder, name))
 
 
-def stream_dataset(
-    spark: SparkSession, folder: str, name: str, bytes_per_batch: int | None = MAX_BYTES_PER_BATCH
-) -> DataFrame:
-    """A data set as a stream of its files. Without a size, a micro-batch takes all new files."""
+def stream_dataset(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A data set as a stream of its files."""
     reader = spark.readStream.schema(DATASET_COLUMNS[name])
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
     # A plain path would have to be a folder; a pattern may also match a single file.
     return reader.parquet(dataset_path(folder, f"{{{name}}}"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 from typing import Protocol
@@ -11,9 +11,12 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftload.control import Lookup, distinct_days, settle
+from driftload.control import listed_ids, settle
+from driftload.filesystem import StoragePath
 from driftload.functions.aggregates import greatest_row
 from driftload.functions.dates import parse_ver_date, ver_date_of
+from driftload.functions.fields import is_record
+from driftload.scratch import materialize
 
 # A day's file is named with the primary prefix or, failing that, the fallback prefix.
 PRIMARY_PREFIX = "sns_advertisement_"
@@ -27,42 +30,61 @@ def daily_keys(day: date) -> list[str]:
 
 
 class LineStore(Protocol):
-    """The contents of the files. `file_ids` says which are needed; None means all."""
+    """The contents of the files. The sorted `file_ids` are needed, and others may come along."""
 
-    def lines(self, file_ids: list[int] | None) -> DataFrame:
+    def lines(self, file_ids: list[int]) -> DataFrame:
         """`file_id`, `line_no` and `line_text` of every line after the header."""
 
-    def records(self, file_ids: list[int] | None) -> DataFrame:
+    def records(self, file_ids: list[int]) -> DataFrame:
         """`file_id` and `line_text` of the lines that are not blank."""
 
     def clustered(self) -> LineStore:
         """The same contents, read so that each task gets the lines of only a few files."""
 
 
+@dataclass(frozen=True)
+class NumberedLines:
+    """Lines that are rows of a table, which `read` gives for some file ids."""
+
+    read: Callable[[list[int]], DataFrame]
+
+    def lines(self, file_ids: list[int]) -> DataFrame:
+        return self.read(file_ids)
+
+    def records(self, file_ids: list[int]) -> DataFrame:
+        return self.read(file_ids).where(is_record(F.col("line_text"))).drop("line_no")
+
+    def clustered(self) -> NumberedLines:
+        """Rebalancing gathers small files and splits a large one over many tasks."""
+        return NumberedLines(lambda file_ids: self.read(file_ids).hint("rebalance", "file_id"))
+
+
 @dataclass(frozen=True)
 class RawFiles:
     """A manifest with one row per upload, and the store that holds the uploads' lines.
 
     The manifest has `file_id`, `bucket_name`, `object_key`, `uploaded_at` and `header_line`.
     Selections narrow the manifest alone, and only the files left in it are ever read.
+    `is_settled` says that the manifest is cheap to read again and of a size that Spark knows.
     """
 
     manifest: DataFrame
     store: LineStore
+    is_settled: bool = False
 
     def with_manifest(self, manifest: DataFrame) -> RawFiles:
         return RawFiles(manifest, self.store)
 
     def where(self, condition: Column) -> RawFiles:
-        return self.with_manifest(self.manifest.where(condition))
+        return replace(self, manifest=self.manifest.where(condition))
 
     def with_columns(self, **columns: Column) -> RawFiles:
         """Add columns that are computed once per file and then appear on each of its lines."""
-        return self.with_manifest(self.manifest.withColumns(columns))
+        return replace(self, manifest=self.manifest.withColumns(columns))
 
     def ids_only(self) -> RawFiles:
         """The same files, for a read that needs nothing else from the manifest."""
-        return self.with_manifest(self.manifest.select("file_id"))
+        return replace(self, manifest=self.manifest.select("file_id"))
 
     def in_bucket(self, bucket_name: str) -> RawFiles:
         return self.where(F.col("bucket_name") == bucket_name)
@@ -93,11 +115,12 @@ class RawFiles:
         """Of the uploads named for a day, the one that a load reads in each bucket.
 
         The primary name beats the fallback name, however old or empty its file; the two are never
-        combined.
+        combined. The choice is made now, so an upload in mid-job cannot change it.
         """
         keys = ["bucket_name", "partition_date"]
         order = ["is_primary", "uploaded_at", "file_id"]
-        return self.with_manifest(greatest_row(self.named_for_a_day().manifest, keys, order))
+        best = greatest_row(self.named_for_a_day().manifest, keys, order)
+        return RawFiles(settle(best), self.store, is_settled=True)
 
     def of_day(self, day: date) -> RawFiles:
         """Each bucket's daily file for one day."""
@@ -105,40 +128,52 @@ class RawFiles:
 
     def settled(self) -> RawFiles:
         """Fix the selection now, so that an upload in mid-job cannot change it."""
-        return self.with_manifest(settle(self.manifest))
+        if self.is_settled:
+            return self
+        return RawFiles(materialize(self.manifest), self.store, is_settled=True)
 
     def days(self) -> list[date]:
         """The days of daily files, in order."""
-        return distinct_days(self.manifest)
+        return sorted({day for (day,) in self.manifest.select("partition_date").collect()})
 
     def lines(self) -> DataFrame:
         """Every line after a header, with its `line_no` and its file's manifest columns."""
-        return self._lookup.attach_to(self.store.lines(self._lookup.ids))
+        manifest, file_ids = self._selection
+        return self.store.lines(file_ids).join(manifest, "file_id")
 
     def records(self) -> DataFrame:
         """Every line that is neither header nor blank, with its file's manifest columns."""
-        return self._lookup.attach_to(self.store.records(self._lookup.ids))
+        manifest, file_ids = self._selection
+        return self.store.records(file_ids).join(manifest, "file_id")
 
     def clustered(self) -> RawFiles:
         """The same files with their records grouped by file, ready to be written by date."""
-        return RawFiles(self.manifest, self.store.clustered())
+        return replace(self, store=self.store.clustered())
+
+    def numbered_once(self) -> RawFiles:
+        """The same files, for several jobs that need line numbers and can share that work."""
+        manifest, file_ids = self._selection
+        lines = self.store.lines(file_ids)
+        return RawFiles(manifest, NumberedLines(lambda _: lines), is_settled=True)
 
     @cached_property
-    def _lookup(self) -> Lookup:
-        return Lookup.of(self.manifest, "file_id")
+    def _selection(self) -> tuple[DataFrame, list[int]]:
+        manifest = self.settled().manifest
+        return manifest, listed_ids(manifest, "file_id")
 
 
 @dataclass(frozen=True)
 class UploadStream:
-    """A stream with one small row per arriving upload, and a way to open a micro-batch of them.
+    """A stream that signals arriving uploads, and a way to open those of a micro-batch.
 
     The lines never flow through the stream. Each micro-batch reads its own files as a batch, and so
-    each file under its own header.
+    each file under its own header. `open_batch` also gets the folder of the table being filled,
+    where a source may note what it has handed out.
     """
 
     arrivals: DataFrame
-    open_batch: Callable[[DataFrame], RawFiles]
+    open_batch: Callable[[DataFrame, StoragePath], RawFiles]
 
     def narrowed(self, choose: Callable[[RawFiles], RawFiles]) -> UploadStream:
         """The stream of what `choose` leaves of each micro-batch."""
-        return UploadStream(self.arrivals, lambda batch: choose(self.open_batch(batch)))
+        return UploadStream(self.arrivals, lambda *batch: choose(self.open_batch(*batch)))

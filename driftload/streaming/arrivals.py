@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from driftload.control import distinct_days, is_among, settle
+from driftload.control import distinct_days, is_among
 from driftload.functions.aggregates import row_count
 from driftload.functions.dates import name_digits, parse_ver_date
 from driftload.operators.events import notices
+from driftload.scratch import materialize
 from driftload.sinks.table import Notes, PublishedTable
 from driftload.streaming.runner import stream_into
 
@@ -49,7 +50,7 @@ def count_arrivals(
     table.create_if_absent(_hourly_counts(new_notices).schema)
 
     def add_counts(batch: DataFrame, notes: Notes) -> None:
-        added = settle(_hourly_counts(batch))
+        added = materialize(_hourly_counts(batch))
         stored = table.read().where(is_among(MONTH, distinct_days(added, MONTH)))
         sums = [F.sum(name).alias(name) for name in COUNTS]
         totals = stored.unionByName(added).groupBy(*WINDOW_KEY, MONTH).agg(*sums)

@@ -1,11 +1,12 @@
 """Results kept current while listings arrive. There is no watermark: a late day always counts."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from driftload.control import is_among
 from driftload.functions.aggregates import row_count
 from driftload.operators.merging import as_sightings, latest_figures
 from driftload.operators.saved_queries import TOP_COUNT, top_videos
@@ -14,9 +15,8 @@ from driftload.sinks.table import Notes, PublishedTable
 from driftload.streaming.runner import stream_into
 
 TOP_LIST_COLUMNS = "rank_no int, video_title string, channel_name string, views bigint"
-# The partition column of the table of latest figures, and its number of values.
-SHARD = "shard"
-SHARD_COUNT = 16
+# However small they are, this many batches of updates are merged into the latest figures.
+MAX_PENDING_BATCHES = 256
 # Every state partition writes checkpoint files in every batch. A row per date needs but few.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
@@ -57,21 +57,27 @@ def keep_top_videos(
 def keep_latest_figures(
     listings: DataFrame, table: PublishedTable, interval: str | None = None
 ) -> StreamingQuery:
-    """Upsert each video's latest row into a table that is partitioned by `SHARD`.
+    """Upsert each video's latest row into an unpartitioned table, for `read_latest_figures`.
 
-    A video's shard is a hash of its channel and title, so the largest channel spreads over all of
-    them. A batch rewrites the shards that it touches, each by as many tasks as its size calls for.
-    A whole load touches them all, so a backlog should come as one batch and not as many.
+    A batch only appends its own winners, and leaves the stored files alone. They are merged once
+    such updates outnumber the merged rows, so rewriting costs a fixed share of what arrives.
     """
-    video_shard = F.pmod(F.xxhash64(*VIDEO_KEY), F.lit(SHARD_COUNT))
-    sightings = as_sightings(listings).withColumn(SHARD, video_shard)
+    sightings = as_sightings(listings)
     table.create_if_absent(sightings.schema)
 
-    def merge(batch: DataFrame, notes: Notes) -> None:
-        stored = table.read()
-        if table.partitions():
-            touched = [shard for (shard,) in batch.select(SHARD).distinct().collect()]
-            stored = stored.where(is_among(SHARD, touched))
-        table.replace_partitions(latest_figures(stored.unionByName(batch)), notes=notes)
+    def upsert(batch: DataFrame, notes: Notes) -> None:
+        state = Counter(table.notes())
+        if state["pending_rows"] < state["merged_rows"] and state["pending"] < MAX_PENDING_BATCHES:
+            staged = table.stage(latest_figures(batch), rebalance=False)
+            state.update(pending=1, pending_rows=staged.row_count)
+            table.append(staged, {**state, **notes})
+        else:
+            staged = table.stage(latest_figures(table.read().unionByName(batch)), rebalance=False)
+            table.replace(staged, {"merged_rows": staged.row_count, **notes})
+
+    return stream_into(sightings, table, upsert, interval)
+
 
-    return stream_into(sightings, table, merge, interval)
+def read_latest_figures(table: PublishedTable) -> DataFrame:
+    """One row per video, with the updates that are not merged yet applied."""
+    return latest_figures(table.read())

@@ -1,5 +1,6 @@
 """Tables kept current while uploads arrive."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -20,37 +21,47 @@ from driftload.sources.datasets import dataset_schema
 from driftload.sources.raw_files import UploadStream
 from driftload.streaming.runner import stream_into
 
+REJECT_COLUMNS = "file_id bigint, bucket_name string, object_key string, reason string"
+
 
 def ingest_files(
     uploads: UploadStream,
     table: PublishedTable,
     rejects: PublishedTable,
-    schema: StructType = FEED_SCHEMA,
+    declared: Callable[[], StructType] = lambda: FEED_SCHEMA,
     binding: Binding = Binding.NAME,
     now: datetime | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append every arriving file under the date in its name, or under today if it has none.
 
-    A file whose name holds an impossible date is listed in `rejects` instead.
+    A file whose name holds an impossible date is listed in `rejects` instead. `declared` is asked
+    for the source columns in each batch, so a released column reaches a running stream.
     """
-    table.create_if_absent(StructType([*declare(object_key="StringType"), *with_metadata(schema)]))
+    columns = StructType([*declare(object_key="StringType"), *with_metadata(declared())])
+    table.create_if_absent(columns)
+    rejects.create_if_absent(StructType.fromDDL(REJECT_COLUMNS))
 
     def append_files(batch: DataFrame, notes: Notes) -> None:
         moment = utc(now)
         ver_date = F.coalesce(name_digits(F.col("object_key")), F.lit(ver_date_of(moment.date())))
         dated = (
-            uploads.open_batch(batch)
+            uploads.open_batch(batch, table.folder)
             .with_columns(ver_date=ver_date)
             .with_columns(partition_date=parse_ver_date(F.col("ver_date")))
             .settled()
         )
-        reason = F.concat("ver_date", F.lit(" is not a real day")).alias("reason")
-        refused = dated.manifest.where(~present("partition_date"))
-        if rejects.notes() != notes:
-            rejects.append(refused.select("file_id", "bucket_name", "object_key", reason), notes)
-        loadable = dated.where(present("partition_date"))
-        table.append(stage_files(loadable, table, schema, binding, moment, ["object_key"]), notes)
+        has_day = present("partition_date")
+        any_loadable, any_refused = dated.manifest.agg(F.max(has_day), F.max(~has_day)).first()
+        if any_refused and rejects.notes() != notes:
+            reason = F.concat("ver_date", F.lit(" is not a real day")).alias("reason")
+            refused = dated.manifest.where(~has_day)
+            listed = refused.select("file_id", "bucket_name", "object_key", reason)
+            rejects.append(rejects.stage(listed, rebalance=False), notes)
+        if any_loadable:
+            loadable = dated.where(has_day)
+            staged = stage_files(loadable, table, declared(), binding, moment, ["object_key"])
+            table.append(staged, notes)
 
     return stream_into(uploads.arrivals, table, append_files, interval)
 
@@ -72,8 +83,8 @@ def follow_corrections(
 
     def replace_days(batch: DataFrame, notes: Notes) -> None:
         held = sources.read()
-        arrived = uploads.open_batch(batch)
-        best = arrived.with_manifest(held.unionByName(arrived.manifest)).daily().settled()
+        arrived = uploads.open_batch(batch, table.folder)
+        best = arrived.with_manifest(held.unionByName(arrived.manifest)).daily()
         new = best.without(held).settled()
         if days := new.days():
             table.replace_partitions(stage_files(new, table, schema, keep=["file_id"]), days)
@@ -94,7 +105,7 @@ def ingest_widening(
     """
 
     def widen_and_append(batch: DataFrame, notes: Notes) -> None:
-        dated = uploads.open_batch(batch).named_for_a_day().settled()
+        dated = uploads.open_batch(batch, table.folder).named_for_a_day().settled()
         names = dated.manifest.select(F.explode(usable_names(header_names(F.col("header_line")))))
         if new_names := {name for (name,) in names.distinct().collect()} - {*table.schema().names}:
             evolve_table(table, [add_column(name, "StringType") for name in sorted(new_names)])

@@ -119,3 +119,9 @@ def data_files(table, day=None):
     """The files that readers of a published table, or of one of its days, get their rows from."""
     rows = table.read_with_files()
     return set(bag(rows.where(rows.partition_date == day) if day else rows, "_metadata.file_path"))
+
+
+def written_text(upload):
+    """The text of a daily file that was written in a single part."""
+    (part,) = upload.glob("part-*")
+    return part.read_text()

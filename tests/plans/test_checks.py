@@ -19,6 +19,7 @@ from tests.feed import (
     line,
     values,
     write_csv,
+    written_text,
 )
 
 
@@ -48,8 +49,9 @@ def test_a_rehearsal_changes_schema_file_and_expectation_together(
     changed = tmp_path / "changed"
     steps = [delete_column("views"), add_column("rank", "LongType", after="likes")]
     expected = expected_rows(spark, "a,b")
-    assert rehearse_change(bucket, "20240101", expected, steps, warehouse, str(changed)).passed
-    assert (changed / key(1)).read_text().splitlines()[1] == '"a,b",c,100,1,,2.5,Music'
+    change = steps, {"rank": "7"}, warehouse, str(changed)
+    assert rehearse_change(bucket, "20240101", expected, *change).passed
+    assert written_text(changed / key(1)).splitlines()[1] == '"a,b",c,100,1,7,2.5,Music'
     assert "rank" in warehouse.for_environment(TEST).declared_schema().names
     assert warehouse.declared_schema() == FEED_SCHEMA
 
@@ -88,7 +90,7 @@ def test_a_sample_is_fair_and_the_same_for_any_layout_of_its_input(spark, tmp_pa
     for named in (lines, lines[::2], lines[1::2], lines[:10_000]):
         expected = 0.05 * len(named)
         assert abs(len(set(chosen) & set(named)) - expected) < 4 * sqrt(expected)
-    written = (tmp_path / "whole" / "out" / key(1)).read_text().splitlines()
+    written = written_text(tmp_path / "whole" / "out" / key(1)).splitlines()
     assert written == ["head", *(text for *_, text in chosen)]
     assert sample("dealt", [lines[::-2], lines[::2]], seed=1) == chosen
     assert sample("reseeded", [lines], seed=2) != chosen

@@ -110,3 +110,25 @@ def test_events_pick_the_day_and_the_environment(spark, tmp_path, raw, warehouse
     for suffix, title in (("", "one"), ("_test", "trial")):
         rows = spark.table(f"{warehouse.database}{suffix}.video_advertisement")
         assert values(rows, "video_title") == [title]
+
+
+def test_a_firing_that_meets_an_unreadable_file_is_reported_as_failed(spark, raw, warehouse):
+    # A checksum file that is corrupted on purpose makes every read of the day's file fail.
+    (raw / f".{key(1)}.crc").write_bytes(b"crc\0\0\0\2\0" + bytes(4))
+    roots = (str(raw.parent), warehouse.location)
+    failed, later = (
+        handle_event(spark, {}, *roots, now=datetime(2024, 1, day), database=warehouse.database)
+        for day in (1, 2)
+    )
+    assert "Checksum" in failed.error and later.succeeded
+
+
+def test_rows_can_be_traced_to_their_run_across_a_column_change(load, warehouse):
+    load("20240101")
+    traced = load("20240102", accumulate=True, lineage=True)
+    assert traced.table.notes()["last_load"]["run_id"] == traced.run_id
+    assert evolve_feed(warehouse, [add_column("rank", "LongType")]).schema.names[7:] == ["rank"]
+    again = load("20240101", accumulate=True)
+    assert again.run_id != traced.run_id
+    stamps = values(again.table.read(), "job_run_id", "ver_date")
+    assert stamps == [(None, None), *[(traced.run_id, "20240102")] * 2]

@@ -3,8 +3,10 @@ from datetime import datetime
 import pyarrow.parquet as pq
 import pytest
 
+from driftload import filesystem
 from driftload.operators.history import LoadHistory, replaced_table_as_of
 from driftload.plans.history import (
+    HISTORY_TABLE,
     expire_loads,
     restore_table,
     store_history,
@@ -62,3 +64,15 @@ def test_expiry_keeps_what_reads_from_the_cutoff_on_need(history, warehouse):
     assert values(again.where("rows_before > 0")) == kept
     stored = stored_history(warehouse)
     assert [values(replaced_table_as_of(stored, on(day)), "run_id") for day in (3, 9)] == [[3], [4]]
+
+
+@pytest.mark.parametrize(("same_run", "files", "listed"), [(True, 3, 0), (False, 6, 3)])
+def test_expiry_removes_the_files_of_its_own_run_and_lists_the_others(
+    history, warehouse, tmp_path, monkeypatch, same_run, files, listed
+):
+    store_history(history, warehouse)
+    if not same_run:
+        monkeypatch.setattr(filesystem, "_made", set())
+    expire_loads(warehouse, on(3))
+    assert len(list(tmp_path.rglob("run_id=*/*.parquet"))) == files
+    assert len(warehouse.table(HISTORY_TABLE).unused_folders()) == listed

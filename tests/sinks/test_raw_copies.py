@@ -7,21 +7,21 @@ from driftload.sinks.raw_bucket import write_daily_files
 from driftload.sources.archive import open_archive
 from driftload.sources.csv_folder import open_csv_folder
 from tests.faults import broken
-from tests.feed import Upload, key, values, write_csv
+from tests.feed import Upload, key, values, write_csv, written_text
 
 
 def test_daily_files_are_written_under_their_own_names_and_headers(archive, tmp_path):
     uploads = Upload(key(1), ["b", "", '"a'], "x,y"), Upload("_20240102.csv", [], "z")
     daily = archive(*uploads).daily()
     write_daily_files(daily, daily.lines(), str(tmp_path / "copy"))
-    written = {file.name: file.read_text() for file in (tmp_path / "copy").glob("[!.]*")}
+    written = {file.name: written_text(file) for file in (tmp_path / "copy").glob("[!.]*")}
     assert written == {key(1): 'x,y\nb\n\n"a\n', "_20240102.csv": "z\n"}
 
 
 def test_a_long_file_is_written_in_parts_that_read_back_in_order(spark, archive, tmp_path):
     daily = archive(Upload(key(1), [str(number) for number in range(24)])).daily()
     write_daily_files(daily, daily.lines(), str(tmp_path / "copy"), lines_per_part=2)
-    assert len(list((tmp_path / "copy" / key(1)).glob("*.csv"))) == 12
+    assert len(list((tmp_path / "copy" / key(1)).glob("part-*"))) == 12
     copy = open_csv_folder(spark, str(tmp_path / "copy")).lines()
     assert values(copy, "line_no", "line_text") == values(daily.lines(), "line_no", "line_text")
 

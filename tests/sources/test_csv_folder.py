@@ -3,6 +3,7 @@ import os
 import pytest
 
 from driftload.errors import DriftloadError
+from driftload.filesystem import StoragePath
 from driftload.operators.binding import Binding, read_rows
 from driftload.schema import FEED_SCHEMA
 from driftload.session import session_settings
@@ -79,3 +80,11 @@ def test_an_empty_bucket_has_no_records_and_an_unknown_one_is_refused(spark, tmp
     assert open_bucket(spark, str(tmp_path)).records().count() == 0
     with pytest.raises(DriftloadError, match="neither a folder"):
         open_bucket(spark, str(tmp_path / "nowhere"))
+
+
+def test_headers_are_read_by_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(StoragePath, "first_line")
+    for day in range(1, 6):
+        write_csv(tmp_path / key(day), *["filler"] * 10**day, header=f"\ufeffheader {day}")
+    headers = values(open_csv_folder(spark, str(tmp_path)).manifest, "object_key", "header_line")
+    assert headers == [(key(day), f"header {day}") for day in range(1, 6)]

@@ -1,6 +1,6 @@
 from datetime import datetime
 
-from driftload import control
+from driftload.session import session_settings
 from tests.feed import Upload, jan, key, line, values
 
 EARLY = datetime(2024, 1, 1)
@@ -35,8 +35,8 @@ def test_records_leave_out_blank_lines_and_other_files(archive):
     assert values(chosen.lines(), "line_no") == [2, 3, 4]
 
 
-def test_a_manifest_too_large_to_broadcast_gives_the_same_records(archive, monkeypatch):
-    monkeypatch.setattr(control, "MAX_ROWS", 1)
+def test_a_manifest_too_large_to_broadcast_gives_the_same_records(spark, archive):
     files = archive(Upload(key(1), ["x"]), Upload(key(2), ["y"]), Upload("other", ["z"]))
-    records = files.daily().settled().records()
-    assert values(records, "partition_date", "line_text") == [(jan(1), "x"), (jan(2), "y")]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        records = values(files.daily().records(), "partition_date", "line_text")
+    assert records == [(jan(1), "x"), (jan(2), "y")]

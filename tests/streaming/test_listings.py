@@ -8,13 +8,13 @@ from driftload.sinks.table import PublishedTable
 from driftload.sources.datasets import stream_dataset
 from driftload.streaming.arrivals import MONTH, count_arrivals
 from driftload.streaming.listings import (
-    SHARD,
     count_rows_by_date,
     keep_latest_figures,
     keep_top_videos,
+    read_latest_figures,
 )
 from tests.faults import broken
-from tests.feed import Listing, append_to_dataset, values
+from tests.feed import Listing, append_to_dataset, data_files, jan, values
 from tests.odd_tables import EVENTS, LISTINGS
 from tests.sql_check import assert_matches_sql
 
@@ -22,7 +22,7 @@ from tests.sql_check import assert_matches_sql
 JOBS = {
     count_rows_by_date: ("video_stats", None, streams.STREAM_COUNT_BY_DATE_SQL),
     keep_top_videos: ("video_stats", None, streams.STREAM_TOP_VIDEOS_SQL),
-    keep_latest_figures: ("video_stats", SHARD, streams.STREAM_LATEST_UPSERT_SQL),
+    keep_latest_figures: ("video_stats", None, streams.STREAM_LATEST_UPSERT_SQL),
     count_arrivals: ("trigger_events", MONTH, streams.STREAM_ARRIVAL_WINDOWS_SQL),
 }
 # Later batches bring earlier days, and copies of what came before.
@@ -51,7 +51,8 @@ def test_batches_restarts_and_crashes_do_not_change_the_result(spark, tmp_path,
     for batch in (second, third):
         append_to_dataset(tmp_path, name, batch)
         table = run()
-    assert_matches_sql(table.read().drop(SHARD, MONTH), statement, str(tmp_path))
+    result = read_latest_figures(table) if job is keep_latest_figures else table.read()
+    assert_matches_sql(result.drop(MONTH), statement, str(tmp_path))
 
 
 def test_a_full_top_list_keeps_peaks_and_admits_a_tie_that_sorts_first(spark, tmp_path, warehouse):
@@ -66,3 +67,22 @@ def test_a_full_top_list_keeps_peaks_and_admits_a_tie_that_sorts_first(spark, tm
     finally:
         query.stop()
     assert values(table.read()) == [(1, "x", "c", 9), (2, "a", "c", 5)]
+
+
+def test_a_small_batch_leaves_the_stored_figures_alone_until_updates_abound(
+    spark, tmp_path, warehouse
+):
+    table = warehouse.table("latest", partition_by=None)
+
+    def deliver(day, titles):
+        append_to_dataset(tmp_path, "video_stats", [Listing(t, day, day=jan(day)) for t in titles])
+        keep_latest_figures(stream_dataset(spark, str(tmp_path), "video_stats"), table)
+        return data_files(table), dict(values(read_latest_figures(table), "video_title", "views"))
+
+    stored, _ = deliver(1, "abc")
+    files, views = deliver(3, "a")
+    assert stored < files and views == {"a": 3, "b": 1, "c": 1}
+    deliver(2, "ab")
+    files, views = deliver(4, "d")
+    assert views == {"a": 3, "b": 2, "c": 1, "d": 4}
+    assert not stored & files and table.read().count() == 4

@@ -1,6 +1,7 @@
 import os
 from datetime import datetime
 
+from driftload.sinks.registration import CatalogEntry
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import FEED_TABLE
 from driftload.sources.archive import stream_archive
@@ -48,6 +49,24 @@ def test_real_files_are_picked_up_once_each_under_their_own_headers(spark, tmp_p
     ]
 
 
+def test_a_fallback_file_is_streamed_exactly_once_across_crashes(spark, tmp_path, warehouse):
+    bucket = tmp_path / "ads-raw"
+
+    def run():
+        tables = warehouse.table(), warehouse.table("rejects", partition_by=None)
+        ingest_files(stream_bucket(spark, str(bucket)), *tables, now=NOW)
+        return values(tables[0].read(), "video_title", "partition_date")
+
+    write_csv(bucket / "_20240103.csv", line("fallback"))
+    with broken(PublishedTable, "append"):
+        run()
+    write_csv(bucket / "_20240104.csv", line("later"))
+    # This time the first batch is published, but Spark never learns of it and repeats it.
+    with broken(CatalogEntry, "show"):
+        run()
+    assert run() == run() == [("fallback", jan(3)), ("later", jan(4))]
+
+
 def test_a_day_follows_its_best_upload_in_whatever_order_they_come(spark, tmp_path, warehouse):
     def deliver(first_id, *uploads):
         append_uploads(tmp_path, uploads, first_id)

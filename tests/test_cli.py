@@ -37,9 +37,10 @@ def test_load_change_and_query(run, raw, out):
     run("load", raw, out, "--ver-date", "20240101")
     change = "change-schema", out, "--delete", "likes", "--add", "rank:LongType:views"
     assert "values lost in: likes" in run(*change)
-    assert "likes" in run("report", out, "preview")
-    run(*change, "--apply", "now")
     run(*change, "--apply", "now", status=1)
+    assert "likes" in run("report", out, "preview")
+    run(*change, "--apply", "now", "--unrehearsed")
+    run(*change, "--apply", "now", "--unrehearsed", status=1)
     run("trigger", raw.parent, out.parent, "--accumulate", "--event", storage_event(("a", key(2))))
     shown = run("query", out, "SELECT video_title FROM video_advertisement WHERE rank IS NULL")
     assert "first" in shown and "second" in shown
@@ -53,6 +54,7 @@ def test_archive_backfill_and_save_a_report(spark, run, raw, out, tmp_path):
     saved = read_export(spark, str(tmp_path / "results"))
     assert values(saved) == [("20240101", 1), ("20240102", 1)]
     assert run("unused", out) == ""
+    assert [run("report", out, "preview", "--rows", n).count("Music") for n in (1, 100)] == [1, 2]
 
 
 def test_recorded_loads_can_be_read_as_of_a_time_until_they_expire(run, raw, out):
@@ -63,7 +65,7 @@ def test_recorded_loads_can_be_read_as_of_a_time_until_they_expire(run, raw, out
         return set(re.findall("first|second|north", run("as-of", out, *arguments)))
 
     load("20240101", "2024-01-01T06:00")
-    run("change-schema", out, "--add", "region:StringType", "--apply", "next-load")
+    run("change-schema", out, "--add", "region:StringType", "--apply", "next-load", "--unrehearsed")
     write_csv(raw / key(2), "second,north", header="video_title,region")
     load("20240102", "2024-01-02T06:00")
     assert titles_as_of("2024-01-02T14:59+09:00") == {"first"}
@@ -111,3 +113,18 @@ def test_the_check_exits_with_its_verdict(run, raw, out, tmp_path, title, status
     expected = tmp_path / "expected.csv"
     write_csv(expected, line(title) + ",yyyy-mm-dd", header=HEADER + ",partition_date")
     run("check", raw, out, "--ver-date", "20240101", "--expected", expected, status=status)
+
+
+def test_production_changes_only_after_a_rehearsal_has_passed(run, raw, out, tmp_path):
+    def release(title, column, *sample, status):
+        expected = tmp_path / f"{title}.csv"
+        write_csv(expected, line(title) + ",yyyy-mm-dd", header=HEADER + ",partition_date")
+        test_load = raw, out, "--ver-date", "20240101", "--expected", expected
+        run("release", *test_load, "--add", column, *sample, status=status)
+        return "spend" in run("report", out, "preview")
+
+    run("load", raw, out, "--ver-date", "20240102")
+    assert not release("first", "spend:DoubleType", status=1)
+    assert not release("first", "spend:LongType", "--sample", "spend=12.50", status=1)
+    assert not release("other", "spend:DoubleType", "--sample", "spend=12.50", status=1)
+    assert release("first", "spend:DoubleType", "--sample", "spend=12.50", status=0)

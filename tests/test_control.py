@@ -1,38 +1,33 @@
 import pytest
 
 from driftload import control
-from driftload.control import Lookup, is_among, local_frame, settle
+from driftload.control import is_among, is_near, join_by_id, local_frame, settle
 from tests.feed import bag, jan, values
 
 
-@pytest.fixture(params=["MAX_ROWS", "MAX_BYTES"])
-def tight_limit(request, monkeypatch):
-    monkeypatch.setattr(control, request.param, 2)
-
-
 def test_a_settled_table_keeps_its_rows(spark):
     settled = settle(spark.range(5).selectExpr("reflect('java.util.UUID', 'randomUUID') AS id"))
     assert settled.isLocal()
     assert bag(settled) == bag(settled.select("*"))
 
 
-def test_a_large_table_is_settled_in_the_shared_folder(spark, tight_limit):
-    settled = settle(spark.range(5))
-    assert values(settled, "id") == [0, 1, 2, 3, 4]
-    assert settled.inputFiles()
-    assert all(spark.conf.get("spark.checkpoint.dir") in file for file in settled.inputFiles())
-
-
-def test_a_small_lookup_lists_its_ids(spark):
-    lookup = Lookup.of(spark.range(1, 4), "id")
-    assert lookup.ids == values(lookup.attach_to(spark.range(9)), "id") == [1, 2, 3]
+@pytest.mark.parametrize(
+    ("ids", "scanned"),
+    [([], []), ([1, 3, 8], [1, 3, 8]), ([1, 3, 9, 20, 21, 23], [1, 2, 3, 9, 20, 21, 22, 23])],
+)
+def test_any_number_of_ids_filters_the_scan(spark, monkeypatch, ids, scanned):
+    monkeypatch.setattr(control, "MAX_ID_RANGES", 3)
+    rows = spark.range(30)
+    assert values(rows.where(is_near("id", ids)), "id") == scanned
+    assert values(join_by_id(rows, local_frame(spark, zip(ids), "id bigint"), "id"), "id") == ids
 
 
-def test_a_large_lookup_is_an_ordinary_join(spark, tight_limit):
-    table = spark.range(1, 4)
-    lookup = Lookup.of(table, "id")
-    assert lookup.ids is None and lookup.frame is table
-    assert values(lookup.attach_to(spark.range(9)), "id") == [1, 2, 3]
+def test_a_filter_for_very_many_ids_stays_short_and_still_prunes(spark, tmp_path):
+    ids = [*range(0, 100_000, 2), *range(900_000, 1_000_000, 2)]
+    spark.range(1_000_000).write.parquet(str(tmp_path / "rows"))
+    near = is_near("id", ids)
+    assert len(str(near)) < 10_000
+    assert len(ids) <= spark.read.parquet(str(tmp_path / "rows")).where(near).count() < 200_000
 
 
 @pytest.mark.parametrize("wanted", [[], [None], [jan(1)], [None, jan(2)]])
