@@ -105,13 +105,13 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 EMBEDDING_NEIGHBOURS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)::BIGINT) AS weights
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS weights
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id,
-        coalesce(list_sum(list_transform(list_zip(q.weights, c.weights), p -> p[1] * p[2])), 0)
-            ::BIGINT AS score
+        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.weights, c.weights)]), 0)::BIGINT
+            AS score
     FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
     WHERE q.vec_id % 100 = 0
 )
