@@ -104,7 +104,7 @@ def expire_loads(warehouse: Warehouse, cutoff: datetime) -> DataFrame:
     if left := table.remove_own_unused():
         log.info("%d folders of %s await the storage's clean-up", len(left), table.full_name)
     counted = verdicts.join(_rows_per_run(table, "rows_after"), "run_id", "left")
-    return materialize(counted.fillna(0, "rows_after"))
+    return materialize(counted.fillna(0))
 
 
 def _held_runs(table: PublishedTable) -> dict[PartitionValue, int | None]:
