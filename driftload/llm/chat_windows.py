@@ -8,15 +8,13 @@ target in exactly one window.
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from hashlib import sha256
-from itertools import accumulate, batched, groupby, starmap
+from itertools import accumulate, batched, groupby
 from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +28,7 @@ from driftload.llm.chat_template import (
 )
 from driftload.llm.columns import text_or_empty
 from driftload.llm.runtime import Batches, map_batches, rows_of
-from driftload.llm.vocabulary import plain_encoding, read_ranks
+from driftload.llm.vocabulary import PlainTokenizer, read_ranks
 
 SYSTEM, ASSISTANT = "system", "assistant"
 # Turns without a number come after all others.
@@ -88,24 +86,6 @@ class Turn(NamedTuple):
     repeated: bool
 
 
-@dataclass
-class TurnWriter:
-    """Writes and tokenizes turns. The two markers take the first ids after the vocabulary's."""
-
-    ranks: dict[bytes, int]
-
-    def write(self, role: str, text: str, repeated: bool) -> Turn:
-        head, text = role_line(role), escape(text)
-        start_id, encode = self._encoding.n_vocab, self._encoding.encode_ordinary
-        opening = [start_id, *encode(head)]
-        ids = np.array([*opening, *encode(text), start_id + 1], np.int32)
-        return Turn(role, TURN_START + head, text, ids, len(opening), repeated)
-
-    @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
-        return plain_encoding(self.ranks)
-
-
 def format_windows(turns: DataFrame, ranks_path: str, budget: Budget = Budget()) -> DataFrame:
     """The windows of each `conv_id`, in the order of `section` and `window_no`.
 
@@ -119,11 +99,11 @@ def format_windows(turns: DataFrame, ranks_path: str, budget: Budget = Budget())
     `conv_id` are one conversation, and a repeated row is a turn each time. Other columns are
     ignored, and no rows give no windows.
     """
-    writer = turns.sparkSession.sparkContext.broadcast(TurnWriter(read_ranks(ranks_path)))
+    tokenizer = turns.sparkSession.sparkContext.broadcast(PlainTokenizer(read_ranks(ranks_path)))
 
     def windows(batches: Batches) -> Iterator[tuple]:
         for section, rows in groupby(rows_of(batches), itemgetter("conv_id", "section")):
-            written = starmap(writer.value.write, map(itemgetter("role", "text", "repeated"), rows))
+            written = (_written(row, tokenizer.value) for row in rows)
             for number, (context, new) in enumerate(_section_windows(written, budget)):
                 yield *section, number, *_window(context, new, budget)
 
@@ -201,6 +181,14 @@ def _retained(own: DataFrame) -> DataFrame:
     )
 
 
+def _written(row: dict[str, Any], tokenizer: PlainTokenizer) -> Turn:
+    """The two markers take the first ids after the vocabulary's."""
+    head, text = role_line(row["role"]), escape(row["text"])
+    opening = [tokenizer.first_free_id, *tokenizer.encode(head)]
+    ids = np.array([*opening, *tokenizer.encode(text), tokenizer.first_free_id + 1], np.int32)
+    return Turn(row["role"], TURN_START + head, text, ids, len(opening), row["repeated"])
+
+
 def _section_windows(
     turns: Iterable[Turn], budget: Budget
 ) -> Iterator[tuple[list[Turn], list[Turn]]]:

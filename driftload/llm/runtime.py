@@ -3,6 +3,7 @@
 import io
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from sys import getsizeof
 from typing import Any
 from weakref import WeakSet
 from zipfile import ZipFile
@@ -85,7 +86,7 @@ class Memo(dict):
     A hit is a plain dictionary lookup, which counts when there is one for every word of a corpus.
     """
 
-    ENTRY_BYTES = 140
+    SLOT_BYTES = 56
 
     def __init__(self, max_bytes: int):
         super().__init__()
@@ -105,4 +106,4 @@ class Memo(dict):
             self.clear()
             self._bytes = 0
         self[key] = value
-        self._bytes += self.ENTRY_BYTES + len(key) + len(value)
+        self._bytes += self.SLOT_BYTES + getsizeof(key) + getsizeof(value)

@@ -12,12 +12,11 @@ from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 
 from driftload.llm.columns import text_or_empty
 from driftload.llm.runtime import per_value
-from driftload.llm.vocabulary import plain_encoding, read_ranks
+from driftload.llm.vocabulary import PlainTokenizer, read_ranks
 
 SHAPE_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
@@ -49,8 +48,6 @@ IDENTIFIER = re.compile(
     re.VERBOSE,
 )
 EMBEDDED_FILE = ";base64,"
-# A longer string is tokenized in stretches of this length, which keeps the time linear.
-STRETCH = 1024
 
 SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
@@ -65,7 +62,7 @@ class Span(NamedTuple):
 class SecretScanner:
     """A string of `min_length` or more is random if its tokens average under `chars_per_token`."""
 
-    ranks: dict[bytes, int]
+    tokenizer: PlainTokenizer
     min_length: int = 20
     chars_per_token: float = 1.9
 
@@ -81,11 +78,6 @@ class SecretScanner:
         ]
         return sorted(shaped + added, key=lambda span: span.start)
 
-    def efficiency(self, string: str) -> float:
-        """The characters per token of a string that is not empty."""
-        stretches = (string[start : start + STRETCH] for start in range(0, len(string), STRETCH))
-        return len(string) / sum(len(self._encoding.encode_ordinary(one)) for one in stretches)
-
     def _random_strings(self, text: str) -> Iterator[tuple[int, int]]:
         for run in self._runs.finditer(text):
             unexplained = KNOWN_DIGEST.sub("", run[1])
@@ -93,18 +85,17 @@ class SecretScanner:
                 len(unexplained) >= self.min_length
                 and not IDENTIFIER.fullmatch(unexplained)
                 and not text.endswith(EMBEDDED_FILE, 0, run.start())
-                and self.efficiency(unexplained) < self.chars_per_token
+                and self._efficiency(unexplained) < self.chars_per_token
             ):
                 yield run.span()
 
+    def _efficiency(self, string: str) -> float:
+        return len(string) / len(self.tokenizer.encode(string))
+
     @cached_property
     def _runs(self) -> re.Pattern:
         return re.compile(f"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/_-]{{{self.min_length},}})={{0,2}}")
 
-    @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
-        return plain_encoding(self.ranks)
-
 
 def find_secrets(
     docs: DataFrame, ranks_path: str, min_length: int = 20, chars_per_token: float = 1.9
@@ -120,7 +111,7 @@ def find_secrets(
     stay repeated and no rows give no rows. Other columns stay, except for one named `secrets`.
     """
     spark = docs.sparkSession
-    scanner = SecretScanner(read_ranks(ranks_path), min_length, chars_per_token)
+    scanner = SecretScanner(PlainTokenizer(read_ranks(ranks_path)), min_length, chars_per_token)
     shared = spark.sparkContext.broadcast(scanner)
     found = per_value(spark, lambda text: shared.value.spans(text), text_or_empty(), SPANS)
     return docs.withColumn("secrets", found)

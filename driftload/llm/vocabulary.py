@@ -4,7 +4,8 @@ import base64
 import os
 import re
 import sys
-from functools import cache
+from dataclasses import dataclass
+from functools import cache, cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -16,6 +17,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A vocabulary is broadcast, so a larger file is refused.
 MAX_FILE_BYTES = 64 * 1024 * 1024
+# tiktoken is slow on, or fails at, a huge run of one kind of character. It gets no more at a time.
+STRETCH = 32_768
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -42,6 +45,25 @@ def plain_encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     )
 
 
+@dataclass
+class PlainTokenizer:
+    """A `plain_encoding` for texts of any length, which is built in the task that uses it."""
+
+    ranks: dict[bytes, int]
+
+    def encode(self, text: str) -> list[int]:
+        stretches = (text[start : start + STRETCH] for start in range(0, len(text), STRETCH))
+        return list(chain.from_iterable(map(self._encoding.encode_ordinary, stretches)))
+
+    @property
+    def first_free_id(self) -> int:
+        return self._encoding.n_vocab
+
+    @cached_property
+    def _encoding(self) -> tiktoken.Encoding:
+        return plain_encoding(self.ranks)
+
+
 class Splitter:
     """Cuts a text into the matches of a split pattern, exactly where tiktoken would.
 

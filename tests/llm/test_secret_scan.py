@@ -8,7 +8,7 @@ import pytest
 
 from driftload.llm.queries import BYTE_VOCABULARY, secret_spans
 from driftload.llm.secret_scan import SecretScanner, find_secrets
-from driftload.llm.vocabulary import read_ranks, vocabulary_path
+from driftload.llm.vocabulary import PlainTokenizer, read_ranks, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 RANDOM = "q7ZxK2vB9mTwL4pYc8RdN1hG"
@@ -16,7 +16,7 @@ RANDOM = "q7ZxK2vB9mTwL4pYc8RdN1hG"
 
 @pytest.fixture(scope="module")
 def scanner():
-    return SecretScanner(read_ranks(vocabulary_path(BYTE_VOCABULARY)))
+    return SecretScanner(PlainTokenizer(read_ranks(vocabulary_path(BYTE_VOCABULARY))))
 
 
 @pytest.mark.parametrize(
