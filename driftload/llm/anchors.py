@@ -8,7 +8,7 @@ comparing an anchor's residents with its visitors misses no link.
 
 Covering all 64 bits at once would send a fingerprint to over 10,000 anchors at threshold 3. But two
 fingerprints within 3 bits are within 1 bit on one of their halves. So each half is covered by
-itself, at threshold 1, which takes 33 copies and still leaves 2**28 anchors to spread them over.
+itself, at threshold 1, which takes 33 copies and still leaves 2**27 anchors to spread them over.
 """
 
 from collections.abc import Iterator
@@ -52,18 +52,19 @@ def link_fingerprints(
     if BITS % parts or parts == BITS:
         raise ValueError(f"fingerprints cannot be covered in {parts} parts")
     routes = routes_to_anchors(BITS // parts, COVERING_RADIUS + max_distance // parts)
-    copies = fingerprints.count() * parts * len(routes) / (BITS // parts)
-    tasks = max(ceil(copies / COPIES_PER_TASK), 1)
-    dealt = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
-    seats = _tiled(_replicated(dealt, parts, routes), tile_side)
+    copy_count = fingerprints.count() * parts * len(routes) / (BITS // parts)
+    dealt = _dealt(fingerprints.select("fingerprint"), "fingerprint", copy_count)
+    copies = _replicated(dealt, parts, routes)
+    grids = materialize(_grids(copies, tile_side))
+    crowded_tiles = grids.selectExpr("sum(rows * columns)").first()[0] or 0
+    seats = _dealt(_seated(copies, grids), "tile", copy_count + 2 * tile_side * crowded_tiles)
 
     def compare(batches: Batches) -> Batches:
         for whole_tiles in _whole_tiles(batches):
             pairs = _close_pairs(*whole_tiles, max_distance)
             yield pa.record_batch(list(spanning_stars(*pairs)), schema=LINKS)
 
-    by_tile = seats.repartition(tasks, "tile").sortWithinPartitions("tile")
-    return map_batches(by_tile, compare, LINKS)
+    return map_batches(seats.sortWithinPartitions("tile"), compare, LINKS)
 
 
 def routes_to_anchors(width: int, reach: int) -> list[tuple[int, int, bool]]:
@@ -100,6 +101,12 @@ def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
     return values[linked], values[root[linked]]
 
 
+def _dealt(rows: DataFrame, key: str, copy_count: float) -> DataFrame:
+    """Partition by the number of copies to come, which Spark cannot tell from so few bytes."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(ceil(copy_count / COPIES_PER_TASK), cores), key)
+
+
 def _replicated(fingerprints: DataFrame, parts: int, routes: list[tuple]) -> DataFrame:
     """A row for each fingerprint and each anchor within reach of one of its parts."""
     width = BITS // parts
@@ -125,23 +132,22 @@ def _syndrome(word: Column, width: int) -> Column:
     return reduce(add, map(bit, range(width.bit_length() - 1)))
 
 
-def _tiled(copies: DataFrame, side: int) -> DataFrame:
-    """Seat the copies at tiles. An anchor is a single tile unless it is crowded.
+def _grids(copies: DataFrame, side: int) -> DataFrame:
+    """For each anchor that is too crowded for one tile, how many `rows` and `columns` it needs."""
+    rows = F.greatest(F.ceil(F.count_if("home") / side), F.lit(1)).alias("rows")
+    columns = F.ceil(row_count() / side).alias("columns")
+    return copies.groupBy("anchor").agg(rows, columns).where(F.col("columns") > 1)
+
 
-    A crowded one is a grid, in which a resident sits along one row and a visitor along one column,
-    so that they meet exactly once. Residents are visitors too, in order to meet each other.
+def _seated(copies: DataFrame, grids: DataFrame) -> DataFrame:
+    """Seat the copies at the tiles of their anchors.
+
+    A resident sits along one row of a grid and a visitor along one column, so that they meet
+    exactly once. Residents are visitors too, in order to meet each other.
     """
-    crowded = materialize(
-        copies.groupBy("anchor")
-        .agg(
-            F.greatest(F.ceil(F.count_if("home") / side), F.lit(1)).alias("rows"),
-            F.ceil(row_count() / side).alias("columns"),
-        )
-        .where(F.col("columns") > 1)
-    )
-    sized = copies.join(crowded, "anchor", "left").fillna(1, ["rows", "columns"])
+    sized = copies.join(grids, "anchor", "left").fillna(1, ["rows", "columns"])
 
-    def seated(members: DataFrame, own: str, every: str, resident: int) -> DataFrame:
+    def along(members: DataFrame, own: str, every: str, resident: int) -> DataFrame:
         return (
             members.withColumn(own, F.pmod(F.xxhash64("fingerprint"), F.col(own)))
             .withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
@@ -152,8 +158,8 @@ def _tiled(copies: DataFrame, side: int) -> DataFrame:
             )
         )
 
-    residents = seated(sized.where("home"), "rows", "columns", resident=1)
-    return residents.union(seated(sized, "columns", "rows", resident=0))
+    residents = along(sized.where("home"), "rows", "columns", resident=1)
+    return residents.union(along(sized, "columns", "rows", resident=0))
 
 
 def _whole_tiles(batches: Batches) -> Iterator[np.ndarray]:
@@ -170,6 +176,7 @@ def _whole_tiles(batches: Batches) -> Iterator[np.ndarray]:
 def _close_pairs(
     tiles: np.ndarray, fingerprints: np.ndarray, resident: np.ndarray, max_distance: int
 ) -> np.ndarray:
+    """Two neighbours meet at both their homes, so only the smaller one's reports them."""
     _, starts, sizes = np.unique(tiles, return_index=True, return_counts=True)
     has_resident = np.add.reduceat(resident, starts) > 0
     varied = np.minimum.reduceat(fingerprints, starts) < np.maximum.reduceat(fingerprints, starts)
@@ -179,7 +186,7 @@ def _close_pairs(
         members, at_home = fingerprints[seats], resident[seats] == 1
         residents, visitors = members[at_home], members[~at_home]
         distances = np.bitwise_count((residents[:, None] ^ visitors).view(np.uint64))
-        rows, columns = np.nonzero(distances <= max_distance)
+        rows, columns = np.nonzero((distances <= max_distance) & (residents[:, None] < visitors))
         pairs.append([residents[rows], visitors[columns]])
     return np.hstack(pairs)
 

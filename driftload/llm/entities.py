@@ -76,9 +76,9 @@ def names_in(text: Column, given_names: Iterable[str]) -> Column:
 def mention_pattern(names: Column) -> Column:
     """A text's own pattern: any address or number, and the words of its names wherever they recur.
 
-    So the `Weber` of a later sentence is found too, once the text has spoken of `Anna Weber`.
+    So a later `Weber` or `WEBER` is found too, once the text has spoken of `Anna Weber`.
     """
-    own = F.concat(F.lit(r"|(?=\p{Lu})(?:"), F.array_join(names, "|"), F.lit(f"){_WORD_END}"))
+    own = F.concat(F.lit(r"|(?=\p{Lu})(?iu:"), F.array_join(names, "|"), F.lit(f"){_WORD_END}"))
     fixed = F.lit(f"{_WORD_START}(?:{EMAIL}|{_ANY_NUMBER}")
     return F.concat_ws("", fixed, F.when(F.size(names) > 0, own), F.lit(")"))
 

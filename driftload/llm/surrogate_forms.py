@@ -43,7 +43,7 @@ def spelt_like(kind: Column, mention: Column, surrogate: Column) -> Column:
     grouped = interleaved(F.split(body, "[0-9A-Z]"), _characters(F.upper(surrogate)))
 
     def in_case(new: Column, place: Column) -> Column:
-        old = mention.substr(place + 1, F.lit(1))
+        old = mention.substr(F.least(place + 1, F.length(mention)), F.lit(1))
         return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
 
     cased = F.array_join(F.transform(_characters(surrogate), in_case), "")

@@ -82,6 +82,15 @@ def test_shards_pack_without_gaps_and_with_little_padding(spark):
     assert filled.total() == sum(lengths) > 0.99 * 512 * len(filled)
 
 
+def test_pieces_get_the_same_places_in_whatever_order_they_come(spark):
+    rows = [(number, 1 + number % 7) for number in range(300)]
+    one, other = (
+        pack_pieces(local_frame(spark, some, "id long, length long").repartition(tasks), 16, 2)
+        for some, tasks in ((rows, 1), (rows[::-1], 5))
+    )
+    assert sorted(one.collect()) == sorted(other.collect())
+
+
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
     rows = [(length, 0, length, np.full(length, 7, "<u4").tobytes()) for length in (3, 4)]
     placed = local_frame(spark, rows, "sequence_id long, offset long, length long, ids binary")

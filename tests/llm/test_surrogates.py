@@ -23,6 +23,7 @@ CASES = {
     "ssn": ("(900-12-3456)", r"\((\d{3}-\d\d-\d{4})\)"),
     "ip": ("192.0.2.44:80 and 2001:db8::ff00:42", r"(\d{3}\.\d\.\d\.\d\d):80 and ([0-9a-f:]{17})"),
     "woman": ("Anna Weber left, so Anna rang Dr. Weber.", r"(\w+) (\w+) left, so \1 rang Dr. \2."),
+    "shouted": ("Bob Lang, BOB LANG", r"(\w+ [A-Z][a-z]+), (?=[^a-z]+$)(?i:\1)"),
     "man": ("said Иван Петров, и Петров ушёл", r"said (\w+) ([А-Я][а-я]{3}ов), и \2 ушёл"),
     "greek": ("Ελένη Παππάδου", r"(\w+) ([Α-Ω][α-ω]{5}ου)"),
 }
