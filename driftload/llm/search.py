@@ -10,7 +10,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import present, row_count
@@ -66,7 +66,9 @@ def top_k(
     return hits.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _tiled(rows: DataFrame, own_axis: str, own_count: int, other_axis: str, other_count: int):
+def _tiled(
+    rows: DataFrame, own_axis: str, own_count: int, other_axis: str, other_count: int
+) -> GroupedData:
     """Deal distinct rows along one axis of the grid of tiles, and copy them along the other."""
     vector = F.col("vector").cast("array<struct<term: long, weight: long>>")
     return (

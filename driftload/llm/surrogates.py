@@ -12,7 +12,6 @@ from itertools import chain, count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftload.control import local_frame
 from driftload.llm.columns import let, row_digest, text_or_empty, whole_row
 from driftload.llm.entities import GIVEN_NAMES, kind_of, mention_pattern, names_in
 from driftload.llm.surrogate_forms import drawn_surrogate, interleaved, spelt_like, value_of
@@ -60,11 +59,9 @@ def assign_surrogates(
     Given names trade places within their lists. Any other entity draws a surrogate, and draws again
     if that is a real value of the corpus, is already given away, or is drawn by a smaller value.
     """
-    traded = local_frame(
-        entities.sparkSession,
-        [("name", *pair) for pair in _traded_names(key, given_names).items()],
-        "kind string, value string, surrogate string",
-    )
+    names = _traded_names(key, given_names)
+    pairs = F.explode(F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values()))))
+    traded = entities.sparkSession.range(1).select(F.lit("name"), pairs).toDF(*ENTITY, "surrogate")
     drawn = drawn_surrogate(F.col("kind"), F.col("value"), F.col("attempt"), key)
     # A claim without a value stands for a surrogate that is not to be had, and sorts first.
     first_claim = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value")) == 1
