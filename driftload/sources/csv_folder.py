@@ -12,6 +12,7 @@ from functools import cache
 from hashlib import blake2b
 from itertools import islice
 from statistics import mode
+from threading import Lock
 from typing import NamedTuple, Self
 from uuid import uuid4
 
@@ -39,6 +40,8 @@ TASK_PER_FILE = {
     "spark.sql.files.openCostInBytes": "1t",
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
 }
+# Streams share their session, and one must not undo those settings while another plans its scan.
+_planning = Lock()
 
 
 class Part(NamedTuple):
@@ -198,8 +201,9 @@ def _with_headers(spark: SparkSession, uploads: list[Upload]) -> list[Upload]:
     A DataFrame cannot stop a task after one row, and would read every file to its end for this.
     """
     lines, parts = _scan_whole(spark, [replace(one, parts=one.parts[:1]) for one in uploads])
-    with session_settings(spark, TASK_PER_FILE):
-        firsts = lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect()
+    with _planning, session_settings(spark, TASK_PER_FILE):
+        by_file = lines.rdd
+    firsts = by_file.mapPartitions(lambda rows: islice(rows, 1)).collect()
     header_at = {row.path: row.line_text for row in firsts if row.block_start == 0}
     headers = {part.file_id: header_at.get(part.path) for part in parts}
     return [replace(one, header_line=headers.get(one.file_id)) for one in uploads]

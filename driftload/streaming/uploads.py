@@ -106,6 +106,8 @@ def ingest_widening(
 
     def widen_and_append(batch: DataFrame, notes: Notes) -> None:
         dated = uploads.open_batch(batch, table.folder).named_for_a_day().settled()
+        if dated.manifest.isEmpty():
+            return
         names = dated.manifest.select(F.explode(usable_names(header_names(F.col("header_line")))))
         if new_names := {name for (name,) in names.distinct().collect()} - {*table.schema().names}:
             evolve_table(table, [add_column(name, "StringType") for name in sorted(new_names)])
