@@ -13,7 +13,7 @@ itself, at threshold 1, which takes 33 copies and still leaves 2**27 anchors to
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations
+from itertools import batched, combinations
 from math import ceil, comb
 from operator import add, xor
 
@@ -34,6 +34,7 @@ MAX_ROUTES = 1_000_000
 # A crowded anchor is compared in tiles of about this many residents by this many visitors.
 TILE_SIDE = 1024
 COPIES_PER_TASK = 2_000_000
+BATCHES_REDUCED_TOGETHER = 100
 
 LINKS = pa.schema([("one", pa.int64()), ("other", pa.int64())])
 
@@ -60,9 +61,11 @@ def link_fingerprints(
     seats = _dealt(_seated(copies, grids), "tile", copy_count + 2 * tile_side * crowded_tiles)
 
     def compare(batches: Batches) -> Batches:
-        for whole_tiles in _whole_tiles(batches):
-            pairs = _close_pairs(*whole_tiles, max_distance)
-            yield pa.record_batch(list(spanning_stars(*pairs)), schema=LINKS)
+        stars = (
+            spanning_stars(_close_pairs(*tiles, max_distance)) for tiles in _whole_tiles(batches)
+        )
+        for some in batched(stars, BATCHES_REDUCED_TOGETHER):
+            yield pa.record_batch(list(spanning_stars(np.hstack(some))), schema=LINKS)
 
     return map_batches(seats.sortWithinPartitions("tile"), compare, LINKS)
 
@@ -86,9 +89,9 @@ def routes_to_anchors(width: int, reach: int) -> list[tuple[int, int, bool]]:
     ]
 
 
-def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Links that connect the same values as the given ones, each to the least it reaches."""
-    values, places = np.unique(np.concatenate([one, other]), return_inverse=True)
+def spanning_stars(links: np.ndarray) -> np.ndarray:
+    """Links, as columns, that connect the same as the given ones: each value to the least."""
+    values, places = np.unique(links, return_inverse=True)
     ends = places.reshape(2, -1)
     root = np.arange(len(values))
     while ends.size:
@@ -98,7 +101,7 @@ def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
         ends = root[ends]
         ends = ends[:, ends[0] != ends[1]]
     linked = root != np.arange(len(values))
-    return values[linked], values[root[linked]]
+    return np.stack([values[linked], values[root[linked]]])
 
 
 def _dealt(rows: DataFrame, key: str, copy_count: float) -> DataFrame:

@@ -33,14 +33,17 @@ _TITLE = (
     r"(?:(?:Mrs?|Ms|Dr|Prof|Mme|Mlle|Sra?)\.?|Miss|Herr|Frau|Monsieur|Madame|Señora?"
     r"|[Гг]осподин|[Гг]оспожа|[Κκ]ύριος|[Κκ]υρία)"
 )
-_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}++(?:\p{Lu}\p{Ll}++)?"
+_NAME = r"\p{Lu}(?:'\p{Lu})?\p{Ll}{1,40}+(?:\p{Lu}\p{Ll}{1,40}+)?(?!\p{Ll})"
 # Scripts without case write no spaces, so their letters must not count as part of an entity.
 _ALNUM = r"\p{Ll}\p{Lu}0-9"
 _WORD_START, _WORD_END = f"(?<![{_ALNUM}])", f"(?![{_ALNUM}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}"
 
-EMAIL = rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,127}}+@(?:[{_ALNUM}-]++\.){{1,8}}[\p{{Ll}}\p{{Lu}}]{{2,}}+"
+EMAIL = (
+    rf"[{_ALNUM}][{_ALNUM}._%+-]{{0,127}}+"
+    rf"@(?:[{_ALNUM}-]{{1,63}}+\.){{1,8}}[\p{{Ll}}\p{{Lu}}]{{2,63}}+"
+)
 # The first pattern that fits decides the kind.
 NUMBERS = {
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d[A-Z\d]{3}){2,6}(?: ?\d{1,3})?",

@@ -30,6 +30,7 @@ CASES = {
 CLEAN = [
     *ODD_TEXTS,
     prose(0, 500),
+    "Dr. A" + "a" * 100_000,
     "Version 2.0. of 2024-01-15, pi is 3.1415926535897932, build 1.2.3.4.5 at 12:30:45, 1,000.50",
     "The General Public License. Weber grills. Anna alone. std::vector and user@host",
 ]
