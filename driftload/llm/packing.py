@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import row_hash
 from driftload.llm.columns import whole_row
-from driftload.llm.runtime import Batches, ship_package
+from driftload.llm.runtime import Batches, prepare_tasks
 from driftload.llm.tokenizing import ID_TYPE, TextEncoder, cut_documents
 
-DOCUMENTS_PER_SHARD = 50_000
+# With their ids, this many documents of a few thousand characters give a task 100 MB to sort.
+DOCUMENTS_PER_SHARD = 20_000
 # A sequence's id is its shard's number followed by this many bits that count within the shard.
 SEQUENCE_BITS = 32
 
@@ -92,7 +93,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     )
     place = partial(_place_pieces, capacity=capacity)
     placed = longest_first.select("piece").schema.add("sequence_id", "long").add("offset", "long")
-    ship_package(pieces.sparkSession)
+    prepare_tasks(pieces.sparkSession)
     return longest_first.mapInArrow(place, placed).select("piece.*", "sequence_id", "offset")
 
 

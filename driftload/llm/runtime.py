@@ -19,16 +19,25 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 import driftload
 from driftload.filesystem import StoragePath
 from driftload.scratch import shared_folder
+from driftload.session import default_settings
 
 type Batches = Iterable[pa.RecordBatch]
 
 # How much of a batch is turned into Python objects at a time.
 SLICE_BYTES = 4 * 1024 * 1024
+# A task holds several batches at once, all outside the memory that Spark manages.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_tasks(spark: SparkSession) -> None:
+    """Get a session ready to run this library's Python steps."""
+    default_settings(spark, SMALL_BATCHES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that it need not be installed on them."""
     if spark.sparkContext in _shipped_to:
         return
@@ -49,7 +58,7 @@ def ship_package(spark: SparkSession) -> None:
 def map_batches(
     frame: DataFrame, step: Callable[[Batches], Batches], schema: pa.Schema
 ) -> DataFrame:
-    ship_package(frame.sparkSession)
+    prepare_tasks(frame.sparkSession)
     return frame.mapInArrow(step, from_arrow_schema(schema))
 
 
@@ -62,7 +71,7 @@ def per_value(
         parts = [pa.array(map(compute, part.to_pylist()), result) for part in slices(batch)]
         return pa.chunked_array(parts, result).combine_chunks()
 
-    ship_package(spark)
+    prepare_tasks(spark)
     return F.arrow_udf(evaluate, from_arrow_type(result))(values)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import present, row_count
-from driftload.llm.runtime import ship_package
+from driftload.llm.runtime import prepare_tasks
 
 ROWS_PER_TILE = 8192
 
@@ -58,7 +58,7 @@ def top_k(
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_tile(block, shard, k)
 
-    ship_package(queries.sparkSession)
+    prepare_tasks(queries.sparkSession)
     schema = ", ".join(f"{name} long" for name in _HIT_COLUMNS)
     hits = asking.cogroup(offered).applyInArrow(search, schema)
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
