@@ -56,16 +56,13 @@ def fit_preferences(features: np.ndarray, winners: np.ndarray, losers: np.ndarra
     weights = ahead = np.zeros(features.shape[1], np.float32)
     if not len(winners):
         return weights
-    centered = features - features.mean(axis=0)
     players = np.concatenate([winners, losers])
-    games = np.bincount(players, minlength=len(features))
-    spread = centered.T @ (centered * (games / len(winners)).astype(np.float32)[:, None])
-    most_curvature = float(np.linalg.eigvalsh(spread)[-1]) / 2 + REGULARIZATION
+    most_curvature = _largest_variance(features, players) + REGULARIZATION
     for step in range(DESCENT_STEPS):
-        strengths = centered @ ahead
+        strengths = features @ ahead
         upset = np.exp(-np.logaddexp(0, strengths[winners] - strengths[losers])) / len(winners)
         pull = np.bincount(players, np.concatenate([upset, -upset]), len(features))
-        descent = pull.astype(np.float32) @ centered - REGULARIZATION * ahead
+        descent = pull.astype(np.float32) @ features - REGULARIZATION * ahead
         moved = ahead + descent / most_curvature
         weights, ahead = moved, moved + step / (step + 3) * (moved - weights)
     return weights
@@ -95,11 +92,13 @@ def train_ranker(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
         .agg(F.min("text").alias("text"))
         .select("doc_id", "quality", described.alias("features"))
         .toArrow()
-        .sort_by("doc_id")
     )
-    flat = sample["features"].combine_chunks().flatten().to_numpy()
-    features = flat.reshape(len(sample), len(quality_features("")))
-    return Ranker(fit_preferences(features, *_preference_pairs(sample["quality"].to_numpy())))
+    order = np.argsort(sample["doc_id"].to_numpy())
+    features = np.empty((len(sample), len(quality_features(""))), np.float32)
+    for place, row in zip(np.argsort(order), sample["features"], strict=True):
+        features[place] = row.values
+    pairs = _preference_pairs(sample["quality"].to_numpy()[order])
+    return Ranker(fit_preferences(features, *pairs))
 
 
 def separating_quantile(ranked: DataFrame, labels: DataFrame) -> float:
@@ -145,6 +144,15 @@ def drop_weak(docs: DataFrame, ranker: Ranker, cut: float) -> DataFrame:
     return docs.where(strength >= cut)
 
 
+def _largest_variance(features: np.ndarray, players: np.ndarray) -> float:
+    """The players' variance along their widest direction, which bounds the loss's curvature."""
+    shares = (np.bincount(players, minlength=len(features)) / len(players)).astype(np.float32)
+    mean = shares @ features
+    stretches = zip(np.array_split(features, 16), np.array_split(shares, 16), strict=True)
+    covariance = sum((some - mean).T * share @ (some - mean) for some, share in stretches)
+    return float(np.linalg.eigvalsh(covariance)[-1])
+
+
 def _agreed(labels: DataFrame) -> DataFrame:
     """One `quality` for each document whose labels agree."""
     return (
