@@ -8,8 +8,7 @@ target in exactly one window.
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from hashlib import sha256
-from itertools import accumulate, batched, groupby
+from itertools import accumulate, batched, chain, groupby, pairwise
 from operator import itemgetter
 from typing import Any, NamedTuple
 
@@ -18,22 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.llm.chat_template import (
-    TURN_END,
-    TURN_START,
-    escape,
-    parse_turns,
-    role_line,
-    unescape,
-)
+from driftload.llm.chat_template import TURN_END, TURN_START, escape, role_line
 from driftload.llm.columns import text_or_empty
-from driftload.llm.runtime import Batches, map_batches, rows_of
+from driftload.llm.runtime import Rows, map_rows
 from driftload.llm.vocabulary import PlainTokenizer, read_ranks
 
 SYSTEM, ASSISTANT = "system", "assistant"
 # Turns without a number come after all others.
 UNNUMBERED = 2**63 - 1
-ROWS_PER_BATCH = 256
 
 WINDOWS = pa.schema(
     {
@@ -46,17 +37,7 @@ WINDOWS = pa.schema(
         "ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "over_budget": pa.bool_(),
-    }
-)
-DIGESTS = pa.schema(
-    {
-        "conv_id": pa.int64(),
-        "n_turns": pa.int64(),
-        "turns_sha256": pa.string(),
-        "loss_chars": pa.int64(),
-        "loss_sha256": pa.string(),
-        "formatted_chars": pa.int64(),
-        "n_windows": pa.int64(),
+        "is_last": pa.bool_(),
     }
 )
 
@@ -92,7 +73,7 @@ def format_windows(turns: DataFrame, ranks_path: str, budget: Budget = Budget())
     A window has its `text`, of which the first `repeated_turns` turns are context, and its `ids`.
     `loss_spans` (code points, end exclusive) and `loss_mask` cover the new assistant texts and
     nothing else. A turn is never cut: one that cannot fit beside the system turn gets a window
-    without history, which is marked `over_budget`.
+    without history, which is marked `over_budget`. A conversation's final window `is_last`.
 
     Turns are ordered by `turn`, which should count them, with nulls last and ties by role and text.
     The system turn is the first of that role. A null `role` or `text` is empty, rows with a null
@@ -101,38 +82,22 @@ def format_windows(turns: DataFrame, ranks_path: str, budget: Budget = Budget())
     """
     tokenizer = turns.sparkSession.sparkContext.broadcast(PlainTokenizer(read_ranks(ranks_path)))
 
-    def windows(batches: Batches) -> Iterator[tuple]:
-        for section, rows in groupby(rows_of(batches), itemgetter("conv_id", "section")):
-            written = (_written(row, tokenizer.value) for row in rows)
-            for number, (context, new) in enumerate(_section_windows(written, budget)):
-                yield *section, number, *_window(context, new, budget)
+    def windows(rows: Rows) -> Iterator[tuple]:
+        for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
+            first = next(own)
+            is_last_section = section == (first["last_section"] or 0)
+            spoken = (row for row in chain([first], own) if row["turn"] is not None)
+            spans = _section_windows((_written(row, tokenizer.value) for row in spoken), budget)
+            for number, (span, following) in enumerate(pairwise(chain(spans, [None]))):
+                is_last = is_last_section and following is None
+                yield conv_id, section, number, *_window(*span, budget), is_last
 
     ordered = (
         _sections(turns, budget)
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", "turn", "role", "text")
     )
-    return map_batches(ordered, lambda batches: _batched(windows(batches), WINDOWS), WINDOWS)
-
-
-def read_back(windows: DataFrame) -> DataFrame:
-    """Digests of each conversation as its windows tell it, to be held against the source.
-
-    `turns_sha256` covers role, line break, text and line break of every turn that is no repeat.
-    `loss_sha256` and `loss_chars` cover the unescaped text under the loss spans. A digest can only
-    be taken in order, so a conversation's windows stream through one task, one at a time.
-    """
-
-    def digests(batches: Batches) -> Iterator[tuple]:
-        for conv_id, rows in groupby(rows_of(batches), itemgetter("conv_id")):
-            yield conv_id, *_digest(rows)
-
-    ordered = (
-        windows.select("conv_id", "section", "window_no", "text", "repeated_turns", "loss_spans")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "section", "window_no")
-    )
-    return map_batches(ordered, lambda batches: _batched(digests(batches), DIGESTS), DIGESTS)
+    return map_rows(ordered, windows, WINDOWS)
 
 
 def choose_spans(
@@ -163,8 +128,23 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     closing = F.col("turn") % budget.section_turns >= budget.section_turns - budget.history_turns
     history = own.where(closing & (F.col("role") != SYSTEM))
     context = history.withColumn("section", F.col("section") + 1).unionByName(_retained(own))
-    return own.withColumn("repeated", F.lit(False)).unionByName(
-        context.withColumn("repeated", F.lit(True))
+    return (
+        own.withColumn("repeated", F.lit(False))
+        .unionByName(context.withColumn("repeated", F.lit(True)))
+        .unionByName(_signposts(own), allowMissingColumns=True)
+    )
+
+
+def _signposts(own: DataFrame) -> DataFrame:
+    """Rows that tell both ends of a conversation of several sections which is its `last_section`.
+
+    They have no turn, and so are the first that their section reads.
+    """
+    return (
+        own.where(F.col("section") > 0)
+        .groupBy("conv_id")
+        .agg(F.max("section").alias("last_section"))
+        .withColumn("section", F.explode(F.array(F.lit(0), "last_section")))
     )
 
 
@@ -217,24 +197,3 @@ def _window(context: list[Turn], new: list[Turn], budget: Budget) -> tuple:
         characters, tokens = start + len(turn.text) + len(TURN_END), tokens + len(turn.ids)
     text = "".join(turn.head + turn.text + TURN_END for turn in turns)
     return text, len(context), spans, ids, mask, len(ids) > budget.tokens
-
-
-def _digest(windows: Iterable[dict[str, Any]]) -> tuple:
-    turns_hash, loss_hash = sha256(), sha256()
-    turns = loss_chars = characters = count = 0
-    for window in windows:
-        for role, text in parse_turns(window["text"])[window["repeated_turns"] :]:
-            turns_hash.update(f"{role}\n{text}\n".encode())
-            turns += 1
-        for span in window["loss_spans"]:
-            target = unescape(window["text"][span["start"] : span["end"]])
-            loss_hash.update(target.encode())
-            loss_chars += len(target)
-        characters += len(window["text"])
-        count += 1
-    return turns, turns_hash.hexdigest(), loss_chars, loss_hash.hexdigest(), characters, count
-
-
-def _batched(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
-    for some in batched(rows, ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)

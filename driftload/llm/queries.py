@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftload.llm.byte_bpe import decode_ids, encode_texts
-from driftload.llm.chat_windows import format_windows, read_back
+from driftload.llm.chat_digests import read_back
+from driftload.llm.chat_windows import format_windows
 from driftload.llm.language_id import identify_languages, train_language_model
 from driftload.llm.packing import pack_pieces, shards_for
 from driftload.llm.quality_ranker import (

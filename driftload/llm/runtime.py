@@ -2,6 +2,7 @@
 
 import io
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 from pathlib import Path
 from sys import getsizeof
 from typing import Any
@@ -22,9 +23,11 @@ from driftload.scratch import shared_folder
 from driftload.session import default_settings
 
 type Batches = Iterable[pa.RecordBatch]
+type Rows = Iterable[dict[str, Any]]
 
 # How much of a batch is turned into Python objects at a time.
 SLICE_BYTES = 4 * 1024 * 1024
+SLICE_ROWS = 256
 # A task holds several batches at once, all outside the memory that Spark manages.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
@@ -62,6 +65,24 @@ def map_batches(
     return frame.mapInArrow(step, from_arrow_schema(schema))
 
 
+def map_rows(
+    frame: DataFrame, step: Callable[[Rows], Iterable[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition's rows through `step`, in their order."""
+
+    def stream(batches: Batches) -> Batches:
+        rows = (
+            row
+            for batch in batches
+            for start in range(0, len(batch), SLICE_ROWS)
+            for row in batch.slice(start, SLICE_ROWS).to_pylist()
+        )
+        for some in batched(step(rows), SLICE_ROWS):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
+
+    return map_batches(frame, stream, schema)
+
+
 def per_value(
     spark: SparkSession, compute: Callable[[Any], Any], values: Column, result: pa.DataType
 ) -> Column:
@@ -83,12 +104,6 @@ def slices(values: pa.Array) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
-def rows_of(batches: Batches, at_a_time: int = 256) -> Iterator[dict[str, Any]]:
-    for batch in batches:
-        for start in range(0, len(batch), at_a_time):
-            yield from batch.slice(start, at_a_time).to_pylist()
-
-
 class Memo(dict):
     """Remembers what `compute` returned, and forgets it all on reaching about `max_bytes`.
 

@@ -1,5 +1,6 @@
 """All conversations here are made up for the tests."""
 
+from collections import Counter
 from hashlib import sha256
 from itertools import compress
 from random import Random
@@ -9,8 +10,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from driftload.control import local_frame
+from driftload.llm.chat_digests import WINDOWS_HELD, digest_in_place, read_back
 from driftload.llm.chat_template import TURN_END, TURN_START, escape, parse_turns, unescape
-from driftload.llm.chat_windows import Budget, choose_spans, format_windows, read_back
+from driftload.llm.chat_windows import Budget, choose_spans, format_windows
 from driftload.llm.queries import BYTE_VOCABULARY
 from driftload.llm.vocabulary import read_ranks, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
@@ -25,6 +27,8 @@ CONVERSATIONS = {
     3: [(n, "assistant", text) for n, text in enumerate(ODD_TEXTS)],
     4: [(-5, "a\nb<|", "odd role"), (7, None, "x"), (7, "user", "x"), (None, "assistant", "last")],
     5: [(0, "system", "Tied."), *[(3, "assistant", "again")] * 70],
+    6: [(n, "assistant", "starts late") for n in (20, 21, 50)],
+    7: [(1, "assistant", prose(0, 50))] * (WINDOWS_HELD + 1),
     None: [(0, "system", "No id."), (10**12, "assistant", "far away")],
 }
 
@@ -49,15 +53,36 @@ def test_spans_of_a_worked_example():
     assert spans == [([], [0, 1, 2, 3]), ([0, 2, 3], [4]), ([0, 4], [5]), ([0], [6]), ([0], [7])]
 
 
-def test_every_turn_and_every_target_reads_back_exactly_once(windows):
+@pytest.mark.parametrize(
+    "arrange",
+    [
+        lambda windows: windows,
+        lambda windows: windows.repartition(3),
+        lambda windows: windows.sort("conv_id", "section", "window_no", ascending=False),
+    ],
+    ids=["as formatted", "scattered", "reversed"],
+)
+def test_every_turn_and_every_target_reads_back_exactly_once(windows, arrange):
     def digest(turns):
         told = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         loss = "".join(text or "" for _, role, text in turns if role == "assistant")
         told_hash, loss_hash = (sha256(text.encode()).hexdigest() for text in (told, loss))
         return len(turns), told_hash, len(loss), loss_hash
 
-    found = {row.conv_id: row[1:5] for row in read_back(windows).collect()}
-    assert found == {conv_id: digest(turns) for conv_id, turns in CONVERSATIONS.items()}
+    found = Counter(row[:5] for row in read_back(arrange(windows)).collect())
+    assert found == Counter((conv_id, *digest(turns)) for conv_id, turns in CONVERSATIONS.items())
+
+
+def test_only_split_and_huge_conversations_are_shuffled_to_be_read_back(windows):
+    shuffled = digest_in_place(windows).where("window IS NOT NULL")
+    assert {row.conv_id for row in shuffled.collect()} == {1, 4, 6, 7, None}
+
+
+def test_only_the_final_window_of_a_conversation_is_last(windows):
+    rows = windows.sort("section", "window_no").select("conv_id", "is_last").collect()
+    for conv_id in CONVERSATIONS:
+        *earlier, final = (row.is_last for row in rows if row.conv_id == conv_id)
+        assert final and not any(earlier)
 
 
 def test_later_windows_keep_the_system_turn_and_repeat_the_turns_before(windows):
