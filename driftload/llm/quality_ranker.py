@@ -22,6 +22,7 @@ from driftload.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
 PAIRS_PER_DOCUMENT = 8
+SIDES = ("winner_id", "loser_id")
 # The weight of the squared length of the weights, against the mean loss of a pair.
 REGULARIZATION = 1e-3
 DESCENT_STEPS = 400
@@ -47,20 +48,25 @@ class Ranker:
         return float(quality_features(text) @ self.weights)
 
 
-def fit_preferences(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> np.ndarray:
+def fit_preferences(
+    features: np.ndarray, winners: np.ndarray, losers: np.ndarray, votes: np.ndarray | int = 1
+) -> np.ndarray:
     """The weights of least logistic loss on `features[winners] - features[losers]`.
 
     It is found by accelerated descent. The differences are never formed, since a difference of
-    strengths is the same thing. Without pairs, all weights are 0.
+    strengths is the same thing. A pair counts `votes` times. Without pairs, all weights are 0.
     """
     weights = ahead = np.zeros(features.shape[1], np.float32)
     if not len(winners):
         return weights
     players = np.concatenate([winners, losers])
-    most_curvature = _largest_variance(features, players) + REGULARIZATION
+    votes = np.broadcast_to(votes, winners.shape)
+    shares = votes / votes.sum()
+    games = np.bincount(players, np.tile(votes, 2), len(features))
+    most_curvature = _largest_variance(features, games) + REGULARIZATION
     for step in range(DESCENT_STEPS):
         strengths = features @ ahead
-        upset = np.exp(-np.logaddexp(0, strengths[winners] - strengths[losers])) / len(winners)
+        upset = np.exp(-np.logaddexp(0, strengths[winners] - strengths[losers])) * shares
         pull = np.bincount(players, np.concatenate([upset, -upset]), len(features))
         descent = pull.astype(np.float32) @ features - REGULARIZATION * ahead
         moved = ahead + descent / most_curvature
@@ -82,23 +88,37 @@ def train_ranker(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAININ
         usable.where(F.col("quality") == label).orderBy(F.xxhash64("doc_id")).limit(max_rows // 2)
         for label in (0, 1)
     )
-    described = per_value(
-        docs.sparkSession, quality_features, text_or_empty(), pa.list_(pa.float32())
-    )
-    sample = (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(bad.union(good)), "doc_id")
-        .groupBy("doc_id", "quality")
-        .agg(F.min("text").alias("text"))
-        .select("doc_id", "quality", described.alias("features"))
-        .toArrow()
+    sample, features = _described(docs, bad.union(good))
+    return Ranker(fit_preferences(features, *_preference_pairs(sample["quality"].to_numpy())))
+
+
+def train_on_judgements(
+    docs: DataFrame, judgements: DataFrame, max_rows: int = MAX_TRAINING_ROWS
+) -> Ranker:
+    """Learn from rows that say that the document `winner_id` is better than `loser_id`.
+
+    At most `max_rows` documents are used: half as many pairs, chosen by a hash, each with all its
+    votes for either side. A judgement is ignored if its ids are equal, or if one is null or names
+    no row of `docs`. Of rows that share an id, the text that sorts first counts. Other columns are
+    ignored, and without judgements every strength is 0.
+    """
+    winner, loser = map(F.col, SIDES)
+    tallied = materialize(
+        judgements.where(winner != loser)
+        .groupBy(F.least(*SIDES).alias("one"), F.greatest(*SIDES).alias("other"))
+        .agg(F.count_if(winner < loser).alias("wins"), F.count_if(winner > loser).alias("losses"))
     )
-    order = np.argsort(sample["doc_id"].to_numpy())
-    features = np.empty((len(sample), len(quality_features(""))), np.float32)
-    for place, row in zip(np.argsort(order), sample["features"], strict=True):
-        features[place] = row.values
-    pairs = _preference_pairs(sample["quality"].to_numpy()[order])
-    return Ranker(fit_preferences(features, *pairs))
+    known_ids = docs.select("doc_id").distinct()
+    for side in ("one", "other"):
+        tallied = materialize(join_lookup(tallied, known_ids.toDF(side), [side], "left_semi"))
+    chosen = materialize(tallied.orderBy(F.xxhash64("one", "other")).limit(max_rows // 2))
+    players = chosen.select(F.explode(F.array("one", "other")).alias("doc_id")).distinct()
+    sample, features = _described(docs, players)
+    pairs = chosen.toArrow().to_pydict()
+    winners = np.searchsorted(sample["doc_id"].to_numpy(), pairs["one"] + pairs["other"])
+    losers = np.roll(winners, len(winners) // 2)
+    votes = np.array(pairs["wins"] + pairs["losses"])
+    return Ranker(fit_preferences(features, winners, losers, votes))
 
 
 def separating_quantile(ranked: DataFrame, labels: DataFrame) -> float:
@@ -144,9 +164,27 @@ def drop_weak(docs: DataFrame, ranker: Ranker, cut: float) -> DataFrame:
     return docs.where(strength >= cut)
 
 
-def _largest_variance(features: np.ndarray, players: np.ndarray) -> float:
+def _described(docs: DataFrame, chosen: DataFrame) -> tuple[pa.Table, np.ndarray]:
+    """The rows of a bounded sample in the order of `doc_id`, and the features of their texts."""
+    vector = per_value(docs.sparkSession, quality_features, text_or_empty(), pa.list_(pa.float32()))
+    sample = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy(*chosen.columns)
+        .agg(F.min("text").alias("text"))
+        .select(*chosen.columns, vector.alias("features"))
+        .toArrow()
+    )
+    order = np.argsort(sample["doc_id"].to_numpy())
+    features = np.empty((len(sample), len(quality_features(""))), np.float32)
+    for place, row in zip(np.argsort(order), sample["features"], strict=True):
+        features[place] = row.values
+    return sample.drop_columns("features").take(order), features
+
+
+def _largest_variance(features: np.ndarray, games: np.ndarray) -> float:
     """The players' variance along their widest direction, which bounds the loss's curvature."""
-    shares = (np.bincount(players, minlength=len(features)) / len(players)).astype(np.float32)
+    shares = (games / games.sum()).astype(np.float32)
     mean = shares @ features
     stretches = zip(np.array_split(features, 16), np.array_split(shares, 16), strict=True)
     covariance = sum((some - mean).T * share @ (some - mean) for some, share in stretches)

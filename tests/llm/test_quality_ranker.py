@@ -8,12 +8,14 @@ from driftload.llm.quality_ranker import (
     grade,
     separating_quantile,
     strength_at_quantile,
+    train_on_judgements,
     train_ranker,
 )
 from driftload.llm.queries import learn_quality_standard
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 LABEL = "doc_id long, quality int"
+JUDGEMENT = "winner_id long, loser_id long"
 # Ways to corrupt a text on purpose, made up for the tests.
 DAMAGE = (
     str.upper,
@@ -54,6 +56,29 @@ def test_unseen_junk_is_dropped_and_unseen_prose_is_kept(spark):
     assert [row.doc_id for row in kept.collect()] == np.flatnonzero(quality).tolist()
 
 
+def test_judgements_teach_an_order_that_two_labels_cannot(spark):
+    def best_first(seed):
+        return [prose(seed), prose(seed).upper(), DAMAGE[1](prose(seed))]
+
+    texts = [text for seed in range(40) for text in best_first(seed)]
+    pairs = [(3 * n + step, 3 * (39 - n) + step + 1) for n in range(40) for step in (0, 1)]
+    odd_pairs = [(None, 1), (2, None), (2, 2), (999, 0), (0, 999)]
+    judgements = with_clashes(local_frame(spark, pairs + odd_pairs, JUDGEMENT), "one", "doc_id")
+    docs = with_clashes(documents(spark, texts + ODD_TEXTS, [*range(120), *[None] * 8]), "wins")
+    ranker = train_on_judgements(docs, judgements, max_rows=100)
+    for seed in range(1000, 1020):
+        best, middling, worst = map(ranker.strength, best_first(seed))
+        assert best > middling > worst
+
+
+def test_split_votes_become_the_odds_between_two_documents(spark):
+    texts = [prose(0).upper(), prose(1)]
+    judgements = local_frame(spark, [(1, 0)] * 6 + [(0, 1)] * 2, JUDGEMENT)
+    ranker = train_on_judgements(documents(spark, texts), judgements, max_rows=2)
+    worse, better = map(ranker.strength, texts)
+    assert np.exp(better - worse) == pytest.approx(3, rel=0.01)
+
+
 def test_the_cut_lies_at_the_quantile_and_never_parts_a_tie(spark):
     strengths = [*range(8), 8, 8, 8, 8, *range(9, 17)]
     ranked = local_frame(spark, enumerate(map(float, strengths)), "doc_id long, strength double")
@@ -69,6 +94,8 @@ def test_the_cut_lies_at_the_quantile_and_never_parts_a_tie(spark):
 def test_without_pairs_all_documents_are_equal(spark):
     ranker = train_ranker(documents(spark, ["a", "b"]), local_frame(spark, [(0, 1)], LABEL))
     assert not ranker.weights.any()
+    ranker = train_on_judgements(documents(spark, []), local_frame(spark, [(0, 1)], JUDGEMENT))
+    assert not ranker.weights.any()
 
 
 def test_no_documents_give_no_scores(spark):
