@@ -19,6 +19,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 MAX_FILE_BYTES = 64 * 1024 * 1024
 # tiktoken is slow on, or fails at, a huge run of one kind of character. It gets no more at a time.
 STRETCH = 32_768
+# No token runs on from a word into white space, so a stretch ends there wherever it can.
+_STRETCHES = re.compile(rf"(?s).{{1,{STRETCH}}}(?:\Z|(?<=\S)(?=[ \t\r\n]))|.{{{STRETCH}}}")
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -52,7 +54,8 @@ class PlainTokenizer:
     ranks: dict[bytes, int]
 
     def encode(self, text: str) -> list[int]:
-        stretches = (text[start : start + STRETCH] for start in range(0, len(text), STRETCH))
+        """tiktoken's ids, unless a run longer than a stretch has to be cut between two of them."""
+        stretches = _STRETCHES.findall(text)
         return list(chain.from_iterable(map(self._encoding.encode_ordinary, stretches)))
 
     @property
