@@ -16,6 +16,13 @@ STARTUP_SETTINGS = {
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+LOCAL_STARTUP_SETTINGS = {
+    # Batch jobs need throughput, not short pauses, and Spark's classes alone fill the default room.
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=256m",
+    # Planner, tasks and streams share one JVM, and can then share the code that it has compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 SQL_SETTINGS = COMPILABLE_CODE | {
     "spark.sql.session.timeZone": "UTC",
     # Adaptive execution splits oversized days on write and hot keys in joins.
@@ -48,6 +55,8 @@ def build_session(
     builder = SparkSession.builder.appName("driftload")
     if master:
         builder = builder.master(master)
+        if _names_local_mode(master):
+            builder = builder.config(map=LOCAL_STARTUP_SETTINGS)
     spark = builder.config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
     default_settings(spark, SQL_SETTINGS)
     default_settings(spark, LOCAL_SETTINGS if is_local(spark) else CLUSTER_SETTINGS)
@@ -61,7 +70,7 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _names_local_mode(spark.sparkContext.master)
 
 
 def tuned_for_parsing(spark: SparkSession) -> AbstractContextManager[None]:
@@ -94,5 +103,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def _names_local_mode(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
