@@ -46,21 +46,12 @@ def load_arguments(events: DataFrame) -> DataFrame:
     Only an event's first element counts: its bucket picks the environment and its key the date.
     A bare event, or a key without a date, means the day on which the event was sent.
     """
-    test = ENVIRONMENT_BUCKETS[TEST]
-    production = ENVIRONMENT_BUCKETS[PRODUCTION]
-    return _requests(events).select(
-        "event_id",
-        F.when(present("environment"), STARTED).otherwise(FAILED).alias("status_code"),
-        "environment",
-        "ver_date",
-        _by_environment(test.raw, production.raw).alias("input_bucket"),
-        _by_environment(test.processed, production.processed).alias("output_bucket"),
-    )
+    return _arguments_of(_requests(events))
 
 
 def dispatch(events: DataFrame) -> DataFrame:
     """`load_arguments` once per event, however often it was delivered."""
-    return load_arguments(events).distinct()
+    return _arguments_of(_requests(events).drop("sent_at").distinct())
 
 
 def requested_runs(events: DataFrame) -> DataFrame:
@@ -155,6 +146,19 @@ def _requests(events: DataFrame) -> DataFrame:
     return routed.select("event_id", "sent_at", "environment", ver_date)
 
 
+def _arguments_of(requests: DataFrame) -> DataFrame:
+    test = ENVIRONMENT_BUCKETS[TEST]
+    production = ENVIRONMENT_BUCKETS[PRODUCTION]
+    return requests.select(
+        "event_id",
+        F.when(present("environment"), STARTED).otherwise(FAILED).alias("status_code"),
+        "environment",
+        "ver_date",
+        _by_environment(test.raw, production.raw).alias("input_bucket"),
+        _by_environment(test.processed, production.processed).alias("output_bucket"),
+    )
+
+
 def _announced_day() -> Column:
     """The digits in the key's name, or else the day on which the event was sent."""
     return F.coalesce(name_digits(F.col("object_key")), format_ver_date(F.col("sent_at")))
