@@ -7,12 +7,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftload.concurrency import side_by_side
 from driftload.control import is_among, local_frame, settle
 from driftload.functions.aggregates import row_count
 from driftload.functions.dates import utc, ver_date_of
 from driftload.operators.history import REMOVABLE, SUCCEEDED, LoadHistory, retention_verdicts
 from driftload.scratch import materialize
-from driftload.sinks.table import PartitionValue, PublishedTable
+from driftload.sinks.table import PartitionValue, PublishedTable, StagedRows
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.datasets import dataset_schema
 
@@ -83,10 +84,13 @@ def write_under_own_versions(history: LoadHistory, table: PublishedTable) -> Non
     for run in runs.collect():
         lacking = tuple(name for name in columns if name not in run.source_columns)
         versions[lacking][run.partition_date] = run.run_id
-    for lacking, run_ids in versions.items():
-        rows = history.rows_of(runs.where(is_among("run_id", run_ids.values())))
-        staged = table.stage(rows.drop(*lacking), rebalance=not history.is_clustered)
-        table.replace_partitions(staged, cleared=run_ids)
+
+    def stage(lacking: tuple[str, ...]) -> StagedRows:
+        rows = history.rows_of(runs.where(is_among("run_id", versions[lacking].values())))
+        return table.stage(rows.drop(*lacking), rebalance=not history.is_clustered)
+
+    for lacking, staged in zip(versions, side_by_side(table.spark, stage, versions), strict=True):
+        table.replace_partitions(staged, cleared=versions[lacking])
 
 
 def expire_loads(warehouse: Warehouse, cutoff: datetime) -> DataFrame:

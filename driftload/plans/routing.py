@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftload.concurrency import side_by_side
 from driftload.functions.routing import PRODUCTION, TEST, bucket_environment
 from driftload.operators.binding import Binding
 from driftload.plans.staging import stage_files
+from driftload.session import tuned_for_parsing
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.raw_files import RawFiles
@@ -25,17 +27,21 @@ def load_by_environment(
     """Load the daily files of test buckets into the test table, and the others into production.
 
     Each loaded day is replaced by the files of all the environment's buckets together, so a rerun
-    adds nothing. `keep` names manifest columns to store, such as `bucket_name`.
+    adds nothing. `keep` names manifest columns to store, such as `bucket_name`. The two tables are
+    loaded at the same time, and each is published even if the other's load fails.
     """
     daily = daily.settled()
-    tables = {}
-    for environment in (PRODUCTION, TEST):
+
+    def load(environment: str) -> tuple[str, PublishedTable]:
         own = daily.where(bucket_environment(F.col("bucket_name")) == environment)
         target = warehouse.for_environment(environment)
-        table = tables[environment] = target.table()
+        table = target.table()
         staged = stage_files(own, table, target.declared_schema(), binding, now, keep)
         table.replace_partitions(staged, cleared=own.days())
-    return tables
+        return environment, table
+
+    with tuned_for_parsing(warehouse.spark):
+        return dict(side_by_side(warehouse.spark, load, (PRODUCTION, TEST)))
 
 
 def read_environments(tables: Mapping[str, PublishedTable]) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from driftload.concurrency import side_by_side
 from driftload.functions.dates import batch_date, utc_literal
 from driftload.operators.history import (
     LoadHistory,
@@ -50,13 +51,13 @@ def read_as_of_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     store_history(_history(spark, sf_dir), warehouse)
     history = stored_history(warehouse)
-    snapshots = [
-        replaced_table_as_of(history, moment).select(
+
+    def snapshot(moment: datetime) -> DataFrame:
+        return replaced_table_as_of(history, moment).select(
             utc_literal(moment).alias("as_of"), "run_id", *history.value_columns, "partition_date"
         )
-        for moment in AS_OF_TIMES
-    ]
-    return reduce(DataFrame.unionByName, snapshots)
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, snapshot, AS_OF_TIMES))
 
 
 READ_AS_OF_LOAD_SQL = f"""
