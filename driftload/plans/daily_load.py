@@ -18,6 +18,7 @@ from driftload.errors import (
 from driftload.functions.dates import batch_date, utc
 from driftload.operators.binding import Binding, read_rows
 from driftload.operators.conform import stamp_partition_date, stamp_processed_at, stamp_run_lineage
+from driftload.plans.evolution import follow_declaration
 from driftload.plans.history import record_load
 from driftload.plans.staging import stage_parsed
 from driftload.schema import with_metadata, without_lineage
@@ -99,6 +100,8 @@ def load_day(
     table = warehouse.table()
     if options.accumulate and table.exists():
         verify_columns(table, schema)
+        # Columns that look alike may still have been deleted and added again.
+        table = follow_declaration(warehouse)
     rows = stamp_partition_date(read_rows(daily, schema, options.binding), day)
     rows = stamp_processed_at(rows, now)
     staged = stage_parsed(stamp_run_lineage(rows, run_id) if options.lineage else rows, table)

@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from driftload.control import local_frame
 from driftload.errors import ChangesetError, DailyFileNotFoundError
@@ -25,14 +26,35 @@ from driftload.sources.raw_files import RawFiles
 
 log = logging.getLogger(__name__)
 
+# The feed table's note of the columns that it still shows, although a release has deleted them.
+PENDING_DELETES = "pending_deletes"
+
 
 def release_change(warehouse: Warehouse, steps: Sequence[Step]) -> SchemaChange:
-    """Change the declared schema. The next full load recreates the table under it."""
+    """Change the declared schema. Readers keep the table as it is until its next load.
+
+    A full load then recreates the table, and one that adds days begins with `follow_declaration`.
+    """
     change = plan_change(warehouse.declared_schema(), steps)
     warehouse.declare_schema(change.schema)
+    if change.deleted and (table := warehouse.table()).exists():
+        pending = change.deleted.union(table.notes().get(PENDING_DELETES, []))
+        table.redeclare(table.schema(), added=(), notes={PENDING_DELETES: sorted(pending)})
     return change
 
 
+def follow_declaration(warehouse: Warehouse) -> PublishedTable:
+    """The feed table, with every released change applied to its columns. No file is touched.
+
+    A column that was deleted and added again starts out empty. One that was never declared stays.
+    """
+    table = warehouse.feed_table()
+    pending = _pending_change(table, warehouse.declared_schema())
+    if pending.added or pending.deleted:
+        table.redeclare(with_metadata(pending.schema), pending.added, {PENDING_DELETES: []})
+    return table
+
+
 def evolve_table(table: PublishedTable, steps: Sequence[Step]) -> SchemaChange:
     """Change a stored table's source columns in one step, without reading or writing a row."""
     change = plan_change(source_part(table.schema()), steps)
@@ -43,10 +65,15 @@ def evolve_table(table: PublishedTable, steps: Sequence[Step]) -> SchemaChange:
 def evolve_feed(warehouse: Warehouse, steps: Sequence[Step]) -> SchemaChange:
     """Change the feed table and the declared schema, so that days can go on accumulating.
 
-    If the job stops between the two, loads are refused until `release_change` makes them agree.
+    Releases that were waiting for the next load take effect too. If the job stops between table and
+    declaration, daily loads are refused until `release_change` makes them agree.
     """
-    change = evolve_table(warehouse.feed_table(), steps)
-    source = without_lineage(change.schema, {*warehouse.declared_schema().names, *change.added})
+    table, declared = warehouse.feed_table(), warehouse.declared_schema()
+    pending = _pending_change(table, declared)
+    change = plan_change(pending.schema, steps)
+    added = (pending.added | change.added).intersection(change.schema.names)
+    table.redeclare(with_metadata(change.schema), added, {PENDING_DELETES: []})
+    source = without_lineage(change.schema, {*declared.names, *change.added})
     warehouse.declare_schema(source)
     return replace(change, schema=source)
 
@@ -109,3 +136,12 @@ def changeset_log(table: PublishedTable) -> DataFrame:
         " schema_version int, source_columns array<string>"
     )
     return local_frame(table.spark, rows, columns)
+
+
+def _pending_change(table: PublishedTable, declared: StructType) -> SchemaChange:
+    """What the releases that the table has not followed yet do to its source columns."""
+    deleted = frozenset(table.notes().get(PENDING_DELETES, []))
+    kept = {field.name: field for field in source_part(table.schema()) if field.name not in deleted}
+    undeclared = (field for field in kept.values() if field.name not in declared.names)
+    added = frozenset(declared.names).difference(kept)
+    return SchemaChange(StructType([*declared, *undeclared]), added, deleted)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from driftload.concurrency import side_by_side
 from driftload.functions.routing import PRODUCTION, TEST, bucket_environment
 from driftload.operators.binding import Binding
+from driftload.plans.evolution import follow_declaration
 from driftload.plans.staging import stage_files
 from driftload.session import tuned_for_parsing
 from driftload.sinks.table import PublishedTable
@@ -36,6 +37,8 @@ def load_by_environment(
         own = daily.where(bucket_environment(F.col("bucket_name")) == environment)
         target = warehouse.for_environment(environment)
         table = target.table()
+        if table.exists():
+            table = follow_declaration(target)
         staged = stage_files(own, table, target.declared_schema(), binding, now, keep)
         table.replace_partitions(staged, cleared=own.days())
         return environment, table
