@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftload.functions.dates import batch_date
 from driftload.functions.routing import TEST
 from driftload.operators.binding import Binding
 from driftload.operators.conform import conform
 from driftload.operators.diff import MISSING, UNEXPECTED, diff_rows
-from driftload.plans.daily_load import LoadOptions, run_daily_load
+from driftload.plans.daily_load import LoadOptions, load_day_with_retry
 from driftload.sinks.warehouse import DATABASE, Warehouse
+from driftload.sources.locations import open_bucket
+from driftload.sources.raw_files import RawFiles, daily_keys
 
 log = logging.getLogger(__name__)
 
@@ -51,19 +54,26 @@ def run_acceptance_check(
     expected: DataFrame,
     binding: Binding = Binding.NAME,
     database: str = DATABASE,
+) -> AcceptanceReport:
+    """`check_day` for the file of `ver_date` in a raw bucket, and the warehouse at a location."""
+    day = batch_date(ver_date)
+    bucket = open_bucket(spark, input_location, daily_keys(day))
+    return check_day(bucket, Warehouse(spark, output_location, database), day, expected, binding)
+
+
+def check_day(
+    bucket: RawFiles, warehouse: Warehouse, day: date, expected: DataFrame, binding: Binding
 ) -> AcceptanceReport:
     """Compare the loaded table with `expected`, rows of text, on all but the time of the load.
 
     It writes to the test database whatever the locations are called.
     """
-    locations = (input_location, output_location)
-    options = LoadOptions(binding, allow_empty=True)
-    load = run_daily_load(spark, *locations, ver_date, options, database=database, environment=TEST)
+    test = warehouse.for_environment(TEST)
+    load = load_day_with_retry(bucket, test, day, LoadOptions(binding, allow_empty=True))
     actual = load.table.read()
-    warehouse = Warehouse(spark, output_location, database, TEST)
-    table = warehouse.table(DIFFERENCES_TABLE, partition_by=None)
+    table = test.table(DIFFERENCES_TABLE, partition_by=None)
     totals = Observation()
-    differences = diff_rows(type_expected_rows(expected, actual.schema, load.day), actual)
+    differences = diff_rows(type_expected_rows(expected, actual.schema, day), actual)
     counted = differences.observe(totals, _rows_on(MISSING), _rows_on(UNEXPECTED))
     table.replace(table.stage(counted, rebalance=False))
     report = AcceptanceReport(table.read(), totals.get[MISSING], totals.get[UNEXPECTED])
