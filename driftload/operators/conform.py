@@ -45,7 +45,7 @@ def stamp_processed_at(rows: DataFrame, now: datetime | None = None) -> DataFram
     return rows.withColumn("processed_at", F.lit(utc(now).isoformat(timespec="microseconds")))
 
 
-def stamp_run_lineage(rows: DataFrame, run_id: str) -> DataFrame:
+def stamp_run_lineage(rows: DataFrame, run_id: str | Column) -> DataFrame:
     """Add the two text columns by which the legacy table traces a row to its run."""
     ver_date = format_ver_date(F.col("partition_date"))
     return rows.withColumns({"job_run_id": F.lit(run_id), "ver_date": ver_date})

@@ -11,6 +11,7 @@ from driftload.plans.acceptance import run_acceptance_check
 from driftload.plans.daily_load import run_daily_load
 from driftload.plans.evolution import release_change
 from driftload.plans.routing import load_by_environment, read_environments
+from driftload.plans.run_ledger import run_uploads, trace_runs
 from driftload.plans.triggers import handle_event, load_requested_runs
 from driftload.queries import sql_terms as sql
 from driftload.queries.workspace import (
@@ -164,6 +165,38 @@ SELECT environment, ver_date, event_count,
 FROM asked LEFT JOIN loads USING (environment, partition_date)"""
 
 
+def load_run_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Let every production upload start a run, and trace the table's rows back to those runs."""
+    warehouse = scratch_warehouse(spark)
+    uploads = open_archive(spark, sf_dir).in_bucket(RAW_BUCKET)
+    run_uploads(uploads, warehouse, Binding.POSITION, CLOCK)
+    return trace_runs(warehouse).drop("failure")
+
+
+# The ledger without its run ids, which are new each time.
+RUN_OUTCOMES = f"""
+WITH {sql.RAW}, uploads AS (
+    SELECT *, coalesce({sql.digits_of("object_key")}, strftime(uploaded_at, '%Y%m%d')) AS ver_date,
+        row_number() OVER (ORDER BY uploaded_at, file_id) AS turn
+    FROM feed_files WHERE bucket_name = 'ads-raw'
+), runs AS (
+    SELECT file_id, ver_date, turn, (
+        SELECT f.file_id FROM uploads f
+        WHERE f.turn <= r.turn AND {sql.valid_date("r.ver_date")} IS NOT NULL AND f.object_key
+            IN ('sns_advertisement_' || r.ver_date || '.csv', '_' || r.ver_date || '.csv')
+        ORDER BY length(f.object_key) DESC, f.turn DESC LIMIT 1
+    ) AS source_file_id
+    FROM uploads r
+), sizes AS (
+    SELECT file_id AS source_file_id, count(line_no) AS record_count
+    FROM uploads LEFT JOIN split_lines USING (file_id) GROUP BY ALL
+)
+SELECT file_id, ver_date, if(record_count IS NULL, 'FAILED', 'SUCCEEDED') AS run_state,
+    source_file_id, record_count,
+    if(turn = max(turn) OVER (PARTITION BY ver_date), coalesce(record_count, 0), 0) AS stored_count
+FROM runs LEFT JOIN sizes USING (source_file_id)"""
+
+
 def _load(warehouse: Warehouse, sf_dir: str, ver_date: str) -> PublishedTable:
     report = run_daily_load(
         warehouse.spark,

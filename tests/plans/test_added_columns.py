@@ -3,10 +3,13 @@
 import pytest
 
 from driftload.functions.routing import PRODUCTION
-from driftload.plans.evolution import release_change
+from driftload.plans.daily_load import LoadOptions, load_day
+from driftload.plans.evolution import evolve_feed, follow_declaration, release_change
 from driftload.plans.incremental import load_new_uploads
+from driftload.plans.reloads import backfill
 from driftload.plans.routing import load_by_environment
-from driftload.schema import add_column
+from driftload.plans.run_ledger import run_uploads
+from driftload.schema import add_column, delete_column, with_metadata
 from driftload.sources.archive import open_archive, stream_archive
 from driftload.streaming.uploads import ingest_files
 from tests.feed import Upload, append_uploads, data_files, jan, key, values
@@ -27,7 +30,22 @@ def streamed(warehouse, folder, day):
     return tables[0]
 
 
-@pytest.mark.parametrize("load", [routed, bookmarked, streamed])
+def backfilled(warehouse, folder, day):
+    backfill(open_archive(warehouse.spark, folder).daily(), follow_declaration(warehouse))
+    return warehouse.table()
+
+
+def logged(warehouse, folder, day):
+    run_uploads(open_archive(warehouse.spark, folder), warehouse)
+    return warehouse.table()
+
+
+def accumulated(warehouse, folder, day):
+    bucket = open_archive(warehouse.spark, folder)
+    return load_day(bucket, warehouse, jan(day), LoadOptions(accumulate=True)).table
+
+
+@pytest.mark.parametrize("load", [routed, bookmarked, streamed, backfilled, logged])
 def test_the_table_is_widened_without_being_rewritten(warehouse, tmp_path, load):
     def deliver(day, record):
         append_uploads(tmp_path, [Upload(key(day), [record], "video_title,comment_count")], day)
@@ -39,3 +57,39 @@ def test_the_table_is_widened_without_being_rewritten(warehouse, tmp_path, load)
     assert values(table.read(), "video_title", "comment_count") == [("new", 7), ("old", None)]
     assert "likes,comment_count,video_duration_minutes" in ",".join(table.schema().names)
     assert before < data_files(table)
+
+
+@pytest.mark.parametrize("load", [routed, backfilled, accumulated])
+def test_a_column_that_is_deleted_and_added_between_two_loads_starts_empty(
+    warehouse, tmp_path, load
+):
+    def deliver(day, category):
+        append_uploads(tmp_path, [Upload(key(day), [category], "video_category")], day)
+        return values(load(warehouse, str(tmp_path), day).read(), "video_category")
+
+    deliver(1, "deleted")
+    release_change(warehouse, [delete_column("video_category")])
+    release_change(warehouse, [add_column("video_category", "StringType")])
+    assert values(warehouse.table().read(), "video_category") == ["deleted"]
+    assert deliver(2, "new") == [None, "new"]
+    assert deliver(3, "newer") == [None, "new", "newer"]
+
+
+def test_a_run_without_new_days_still_follows_a_release(warehouse, tmp_path):
+    append_uploads(tmp_path, [Upload(key(1), ["a,5,7"], "video_title,views,likes")])
+    files = data_files(backfilled(warehouse, str(tmp_path), 1))
+    retype_likes = delete_column("likes"), add_column("likes", "StringType", after="video_title")
+    release_change(warehouse, [delete_column("channel_name"), *retype_likes])
+    table = backfilled(warehouse, str(tmp_path), 1)
+    assert table.schema() == with_metadata(warehouse.declared_schema())
+    assert values(table.read(), "video_title", "likes", "views") == [("a", None, 5)]
+    assert data_files(table) == files
+
+
+def test_an_immediate_change_does_not_undo_one_that_waits_for_the_next_load(warehouse, table_of):
+    table = table_of()
+    release_change(warehouse, [add_column("rank", "LongType"), delete_column("likes")])
+    evolve_feed(warehouse, [add_column("region", "StringType", after="rank")])
+    declared = warehouse.declared_schema()
+    assert declared.names[-2:] == ["rank", "region"] and "likes" not in declared.names
+    assert table.schema() == with_metadata(declared)
