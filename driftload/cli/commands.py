@@ -23,18 +23,26 @@ from driftload.cli.arguments import (
     Argument,
 )
 from driftload.errors import DriftloadError
+from driftload.functions.dates import batch_date
 from driftload.functions.routing import PRODUCTION
 from driftload.operators import manifests, monitoring, proposals, raw_audits, saved_queries
 from driftload.operators.history import accumulated_table_as_of, replaced_table_as_of
 from driftload.plans import compaction, reloads, repairs
 from driftload.plans.acceptance import run_acceptance_check
 from driftload.plans.daily_load import LoadOptions, run_daily_load
-from driftload.plans.evolution import evolve_feed, rebuild_from_raw, release_change
+from driftload.plans.evolution import (
+    evolve_feed,
+    follow_declaration,
+    rebuild_from_raw,
+    release_change,
+)
 from driftload.plans.history import expire_loads, stored_history
 from driftload.plans.incremental import load_new_uploads
 from driftload.plans.migration import migrate_legacy
 from driftload.plans.quarantine import quarantine_malformed, rescue_unknown_columns
 from driftload.plans.rehearsal import rehearse_change
+from driftload.plans.release_gate import RELEASED, gate_change
+from driftload.plans.run_ledger import run_uploads, trace_runs
 from driftload.plans.sampling import sample_into_bucket
 from driftload.plans.triggers import handle_event
 from driftload.plans.upsert import merge_deliveries
@@ -45,6 +53,7 @@ from driftload.sinks.export import export_result
 from driftload.sinks.warehouse import Warehouse
 from driftload.sources.datasets import dataset_schema
 from driftload.sources.locations import open_bucket, open_daily_files, stream_bucket
+from driftload.sources.raw_files import daily_keys
 from driftload.streaming.uploads import ingest_files
 
 log = logging.getLogger(__name__)
@@ -119,20 +128,21 @@ def trigger(spark: SparkSession, given: Namespace) -> None:
 @command(INPUT, *WAREHOUSE)
 def backfill(spark: SparkSession, given: Namespace) -> None:
     """Load every day that no earlier backfill has loaded."""
-    reloads.backfill(open_daily_files(spark, given.input), _warehouse(spark, given).feed_table())
+    table = follow_declaration(_warehouse(spark, given))
+    reloads.backfill(open_daily_files(spark, given.input), table)
 
 
 @command(INPUT, *WAREHOUSE, RESULTS)
 def catch_up(spark: SparkSession, given: Namespace) -> None:
     """Reload the days whose file came after their last load."""
-    table = _warehouse(spark, given).feed_table()
+    table = follow_declaration(_warehouse(spark, given))
     _deliver(reloads.catch_up(open_daily_files(spark, given.input), table), given)
 
 
 @command(INPUT, *WAREHOUSE, RESULTS)
 def publish_audited(spark: SparkSession, given: Namespace) -> None:
     """Reload only the days whose file passes an audit."""
-    table = _warehouse(spark, given).feed_table()
+    table = follow_declaration(_warehouse(spark, given))
     _deliver(reloads.publish_audited(open_daily_files(spark, given.input), table), given)
 
 
@@ -142,7 +152,7 @@ def merge(spark: SparkSession, given: Namespace) -> None:
     warehouse = _warehouse(spark, given)
     rejects = warehouse.table("rejected_records")
     daily = open_daily_files(spark, given.input)
-    merged = merge_deliveries(daily, warehouse.feed_table(), rejects)
+    merged = merge_deliveries(daily, follow_declaration(warehouse), rejects)
     log.info("%d records name no video and are in %s", merged.rejected_count, rejects.full_name)
 
 
@@ -153,6 +163,19 @@ def resume(spark: SparkSession, given: Namespace) -> None:
     log.info("run %d added %d files to %s", run.run_no, run.file_count, run.table.full_name)
 
 
+@command(INPUT, *WAREHOUSE, BIND, RESULTS)
+def load_uploads(spark: SparkSession, given: Namespace) -> None:
+    """Start a logged run for each new upload, which replaces its day and stamps the rows."""
+    bucket = open_bucket(spark, given.input)
+    _deliver(run_uploads(bucket, _warehouse(spark, given), given.bind), given)
+
+
+@command(*WAREHOUSE, RESULTS)
+def trace(spark: SparkSession, given: Namespace) -> None:
+    """List the runs of load-uploads, and how many of the table's rows each one wrote."""
+    _deliver(trace_runs(_warehouse(spark, given)), given)
+
+
 @command(INPUT, *WAREHOUSE, BIND, Argument("--every", help="keep watching, such as '1 minute'"))
 def stream(spark: SparkSession, given: Namespace) -> None:
     """Append each arriving file to streamed_listings, under the date in its name."""
@@ -218,6 +241,18 @@ def release(spark: SparkSession, given: Namespace) -> None:
     _print_change(rehearsal.release(WAYS_TO_APPLY[given.apply]))
 
 
+@command(INPUT, OUTPUT, VER_DATE, EXPECTED, *STEPS)
+def gate(spark: SparkSession, given: Namespace) -> None:
+    """Release a column change only if a test file, as delivered, loads right under it."""
+    day = batch_date(given.ver_date)
+    bucket = open_bucket(spark, given.input, daily_keys(day))
+    warehouse = Warehouse(spark, given.output, given.database)
+    decision = gate_change(given.steps, bucket, day, _expected_rows(spark, given), warehouse)
+    if decision.verdict != RELEASED:
+        raise DriftloadError(f"the change is {decision.verdict}: {decision.reason}")
+    print("columns:", ", ".join(warehouse.declared_schema().names))
+
+
 @command(INPUT, *WAREHOUSE, *STEPS)
 def rebuild(spark: SparkSession, given: Namespace) -> None:
     """Change the columns and replace the feed table by all the daily files."""

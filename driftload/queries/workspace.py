@@ -44,13 +44,17 @@ def starting_table(warehouse: Warehouse, sf_dir: str) -> PublishedTable:
     return table
 
 
-def adopted_table(spark: SparkSession, sf_dir: str) -> PublishedTable:
-    """The listings as a feed table where they lie, for jobs that change columns and no rows."""
-    table = scratch_warehouse(spark).table()
-    table.adopt(dataset_path(sf_dir, "video_stats"), listings(spark, sf_dir).schema)
+def adopt_listings(warehouse: Warehouse, sf_dir: str) -> PublishedTable:
+    """The listings as the feed table where they lie, for jobs that change columns and no rows."""
+    table = warehouse.table()
+    table.adopt(dataset_path(sf_dir, "video_stats"), listings(warehouse.spark, sf_dir).schema)
     return table
 
 
+def adopted_table(spark: SparkSession, sf_dir: str) -> PublishedTable:
+    return adopt_listings(scratch_warehouse(spark), sf_dir)
+
+
 def publish(rows: DataFrame, name: str, partition_by: str | None = "partition_date") -> DataFrame:
     """Publish rows as a new table, and read them from there."""
     table = scratch_warehouse(rows.sparkSession).table(name, partition_by)

@@ -67,6 +67,12 @@ UPLOADS = [
     Upload(key(15), [line("second tie")], bucket="ads-LATEST-raw"),
     Upload("_00010101.csv", [line("first day")], bucket="ancient"),
     Upload("_99991231.csv", [line("last day")], bucket="distant"),
+    Upload(
+        key(31),
+        [line("new") + ",3,JP", line("new") + ",3,JP", line("coded") + ",,81", "short,5", " "],
+        f"{HEADER},comment_count,region_code",
+        bucket="ads-latest-raw",
+    ),
 ]
 
 LISTINGS = [

@@ -128,3 +128,26 @@ def test_production_changes_only_after_a_rehearsal_has_passed(run, raw, out, tmp
     assert not release("first", "spend:LongType", "--sample", "spend=12.50", status=1)
     assert not release("other", "spend:DoubleType", "--sample", "spend=12.50", status=1)
     assert release("first", "spend:DoubleType", "--sample", "spend=12.50", status=0)
+
+
+def test_the_gate_lets_through_only_the_type_that_the_delivered_file_has(run, raw, out, tmp_path):
+    write_csv(raw / key(3), line("third") + ",12.50", header=HEADER + ",spend")
+    expected = tmp_path / "expected.csv"
+    write_csv(expected, line("third") + ",12.5,yyyy-mm-dd", header=HEADER + ",spend,partition_date")
+    gate = "gate", raw, out, "--ver-date", "20240103", "--expected", expected, "--add"
+    run(*gate, "spend:LongType", status=1)
+    assert "spend" not in run("report", out, "preview")
+    assert "spend" in run(*gate, "spend:DoubleType")
+    assert run("load-uploads", raw, out).count("SUCCEEDED") == 3
+    assert "SUCCEEDED" not in run("load-uploads", raw, out)
+    assert run("trace", out).count("SUCCEEDED") == 3
+    assert "12.5" in run("report", out, "preview")
+
+
+@pytest.mark.parametrize("name", ["backfill", "catch-up", "publish-audited", "merge"])
+def test_a_change_for_the_next_load_reaches_every_load_of_many_days(run, raw, out, name):
+    run("load", raw, out, "--ver-date", "20240101")
+    run("change-schema", out, "--add", "region:StringType", "--apply", "next-load", "--unrehearsed")
+    write_csv(raw / key(3), line("third") + ",north", header=HEADER + ",region")
+    run(name, raw, out)
+    assert "north" in run("report", out, "preview")
