@@ -11,6 +11,7 @@ that boundary on their own. Within the left part, the window and the right part
 so only the two seams of the window need a check.
 """
 
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 from struct import pack
 
@@ -19,16 +20,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftload.llm.columns import text_or_empty
+from driftload.llm.columns import text_or_empty, with_fields
 from driftload.llm.runtime import Memo, per_value
 from driftload.llm.vocabulary import SPLIT_PATTERN, Splitter, read_ranks
 
 type Ids = tuple[int, ...]
 
-MATCH_MEMO_BYTES = 64 * 1024 * 1024
-TREE_MEMO_BYTES = 24 * 1024 * 1024
+MATCH_MEMO_BYTES = 160 * 1024 * 1024
+TREE_MEMO_BYTES = 40 * 1024 * 1024
 IDS_PER_LEAF = 512
 
+DIGESTS = pa.struct(
+    [("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())]
+)
+
 
 class Decoder:
     """Decodes the halves of a list of ids and concatenates them, from the leaves up."""
@@ -150,3 +155,21 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
     ids = F.coalesce("ids", F.lit(b""))
     decoded = per_value(spark, lambda value: shared.value.decode(value), ids, pa.binary())
     return encoded.withColumn("decoded", decoded)
+
+
+def digest_round_trip(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add `n_tokens`, and SHA-256 digests of what `encode_texts` and then `decode_ids` give.
+
+    One Python worker does both, so neither ids nor bytes have to travel between processes. A null
+    text is an empty one, repeated rows stay repeated and no rows give no rows. Other columns stay,
+    except for `n_tokens`, `ids_sha256` and `decoded_sha256`.
+    """
+    spark, ranks = docs.sparkSession, read_ranks(ranks_path)
+    shared = spark.sparkContext.broadcast((Encoder(ranks, pattern), Decoder(ranks)))
+
+    def digests(text: str) -> tuple[int, str, str]:
+        encoder, decoder = shared.value
+        ids = encoder.encode(text)
+        return len(ids) // 4, sha256(ids).hexdigest(), sha256(decoder.decode(ids)).hexdigest()
+
+    return with_fields(docs, per_value(spark, digests, text_or_empty(), DIGESTS), DIGESTS.names)

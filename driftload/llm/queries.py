@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftload.llm.byte_bpe import decode_ids, encode_texts
+from driftload.llm.byte_bpe import digest_round_trip
 from driftload.llm.chat_digests import read_back
 from driftload.llm.chat_windows import format_windows
 from driftload.llm.language_id import identify_languages, train_language_model
@@ -32,7 +32,7 @@ from driftload.llm.search import quantize, top_k
 from driftload.llm.secret_scan import SHAPE_KINDS, find_secrets
 from driftload.llm.simhash import near_duplicate_groups
 from driftload.llm.surrogates import replace_personal_data
-from driftload.llm.tokenizing import ID_TYPE, WordEncoder, cut_documents
+from driftload.llm.tokenizing import WordEncoder, cut_documents
 from driftload.llm.vocabulary import vocabulary_path
 from driftload.scratch import materialize
 from driftload.sources.datasets import dataset_path
@@ -179,9 +179,5 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     ranks_path = vocabulary_path(MULTILINGUAL_VOCABULARY)
-    return decode_ids(encode_texts(read_corpus(spark, sf_dir), ranks_path), ranks_path).select(
-        "doc_id",
-        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digested = digest_round_trip(read_corpus(spark, sf_dir), ranks_path)
+    return digested.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
