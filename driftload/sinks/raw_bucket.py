@@ -1,12 +1,16 @@
 """Lines written back out as daily CSV files, in a folder that the load jobs can read."""
 
+from collections.abc import Iterable, Iterator
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftload.control import local_frame
 from driftload.filesystem import StoragePath, move_all
 from driftload.sources.raw_files import RawFiles
 
 LINES_PER_PART = 2_000_000
+PART_COLUMNS = "file_id bigint, part_no bigint, task int, header_line string"
 
 
 def write_daily_files(
@@ -16,28 +20,51 @@ def write_daily_files(
 
     `lines` holds rows of `daily.lines()`. Every key becomes a folder of parts that each have the
     header and span `lines_per_part` line numbers. A key that the bucket already has is an error.
+    Each part is sorted by a task of its own, so more or longer files make no task larger.
     """
     spark = lines.sparkSession
     bucket = StoragePath(spark, location)
     staging = bucket.new_folder(".staging")
-    # The parts of a file go to consecutive tasks, so Spark names them in their order.
+    files = {f"file_id={file.file_id}": file for file in daily.manifest.collect()}
+    headers = {file.file_id: file.header_line or "" for file in files.values()}
     part_no = F.expr(f"greatest(line_no, 0) div {lines_per_part}")
-    first_tasks = spark.sparkContext.defaultParallelism
-    tasks = first_tasks + (daily.lines().agg(F.max(part_no)).first()[0] or 0)
-    task = (F.pmod(F.xxhash64("file_id"), F.lit(first_tasks)) + part_no).cast("int")
+    part_nos = daily.lines().groupBy("file_id").agg(F.collect_set(part_no)).collect()
+    tasks = list(assign_tasks(part_nos))
+    task_count = 1 + max((task for *_, task in tasks), default=0)
+    parts = local_frame(spark, [(*one, headers[one[0]]) for one in tasks], PART_COLUMNS)
     is_first = F.row_number().over(Window.partitionBy("file_id", "task").orderBy("line_no")) == 1
-    header = F.when(is_first, F.coalesce("header_line", F.lit("")))
+    header = F.when(F.col("is_first"), F.col("header_line"))
+    # The header is joined after the sort, which would otherwise hold a copy of it on every line.
     texts = (
-        lines.withColumn("task", task)
-        .repartitionById(tasks, "task")
+        lines.withColumn("part_no", part_no)
+        .join(F.broadcast(parts), ["file_id", "part_no"])
+        .select("file_id", "task", "line_no", "line_text")
+        .repartitionById(task_count, "task")
+        .withColumn("is_first", is_first)
+        .join(F.broadcast(parts.select("task", "header_line")), "task")
         .withColumn("text", F.concat_ws("\n", header, "line_text"))
         .sortWithinPartitions("file_id", "task", "line_no")
     )
     try:
         texts.select("file_id", "text").write.partitionBy("file_id").text(str(staging))
-        files = {f"file_id={file.file_id}": file for file in daily.manifest.collect()}
         for empty in files.keys() - staging.names():
             (staging / empty / "part-00000.txt").write_line(files[empty].header_line or "")
         move_all((staging / name, bucket / file.object_key) for name, file in files.items())
     finally:
         staging.remove()
+
+
+def assign_tasks(part_nos: Iterable[tuple[int, list[int]]]) -> Iterator[tuple[int, int, int]]:
+    """The file id, part number and task of every part, given each file's id and part numbers.
+
+    The parts of a file go to consecutive tasks, so Spark names them in their order. It pads a name
+    to five digits only, so no file gets task numbers on both sides of a further digit.
+    """
+    task = 0
+    for file_id, numbers in sorted(part_nos):
+        further_digit = 10 ** len(f"{task:05d}")
+        if task + len(numbers) > further_digit:
+            task = further_digit
+        for number in sorted(numbers):
+            yield file_id, number, task
+            task += 1

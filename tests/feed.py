@@ -125,3 +125,11 @@ def written_text(upload):
     """The text of a daily file that was written in a single part."""
     (part,) = upload.glob("part-*")
     return part.read_text()
+
+
+def lines_by_task(bucket):
+    """How many lines below a header each task wrote, by the task number in the parts' names."""
+    lines = Counter()
+    for part in bucket.glob("*/part-*"):
+        lines[int(part.name.split("-")[1])] += len(part.read_text().splitlines()) - 1
+    return lines

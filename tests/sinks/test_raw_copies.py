@@ -3,11 +3,20 @@ import pytest
 from driftload.errors import ConcurrentWriteError
 from driftload.sinks import archive as archive_sink
 from driftload.sinks.archive import archive_uploads
-from driftload.sinks.raw_bucket import write_daily_files
+from driftload.sinks.raw_bucket import assign_tasks, write_daily_files
 from driftload.sources.archive import open_archive
 from driftload.sources.csv_folder import open_csv_folder
 from tests.faults import broken
-from tests.feed import Upload, key, values, write_csv, written_text
+from tests.feed import (
+    Upload,
+    append_to_dataset,
+    append_uploads,
+    key,
+    lines_by_task,
+    values,
+    write_csv,
+    written_text,
+)
 
 
 def test_daily_files_are_written_under_their_own_names_and_headers(archive, tmp_path):
@@ -26,6 +35,38 @@ def test_a_long_file_is_written_in_parts_that_read_back_in_order(spark, archive,
     assert values(copy, "line_no", "line_text") == values(daily.lines(), "line_no", "line_text")
 
 
+def test_no_task_writes_more_than_one_part_however_many_files_there_are(archive, tmp_path):
+    uploads = [Upload(key(day), list("abcd"), f"h{day}") for day in range(1, 32)]
+    daily = archive(*uploads).daily()
+    write_daily_files(daily, daily.lines(), str(tmp_path / "copy"), lines_per_part=2)
+    assert list(lines_by_task(tmp_path / "copy").values()) == [2] * 62
+    for upload in uploads:
+        parts = sorted((tmp_path / "copy" / upload.key).glob("part-*"))
+        written = [part.read_text().splitlines() for part in parts]
+        assert written == [[upload.header, "a", "b"], [upload.header, "c", "d"]]
+
+
+def test_a_gap_in_the_line_numbers_takes_no_tasks(spark, tmp_path):
+    append_uploads(tmp_path, [Upload(key(1), ["a"], "h")])
+    append_to_dataset(tmp_path, "feed_lines", [(1, 201, "c"), (1, 200, "b"), (1, 200, "b")])
+    daily = open_archive(spark, str(tmp_path)).daily()
+    write_daily_files(daily, daily.lines(), str(tmp_path / "copy"), lines_per_part=2)
+    parts = sorted((tmp_path / "copy" / key(1)).glob("part-*"))
+    assert [part.read_text() for part in parts] == ["h\na\n", "h\nb\nb\nc\n"]
+    assert lines_by_task(tmp_path / "copy") == {0: 1, 1: 3}
+
+
+def test_the_names_of_a_files_parts_stay_in_order_beyond_five_digits():
+    tasks = list(assign_tasks([(1, list(range(99_999))), (2, [7, 0, 3])]))
+    assert tasks[-4:] == [(1, 99_998, 99_998), (2, 0, 100_000), (2, 3, 100_001), (2, 7, 100_002)]
+
+
+def test_files_that_all_lack_lines_get_their_headers(archive, tmp_path):
+    daily = archive(Upload(key(1), [], "h"), Upload(key(2), [], None)).daily()
+    write_daily_files(daily, daily.lines(), str(tmp_path / "copy"))
+    assert [written_text(tmp_path / "copy" / key(day)) for day in (1, 2)] == ["h\n", "\n"]
+
+
 def test_a_file_that_the_bucket_has_is_not_overwritten(archive, tmp_path):
     write_csv(tmp_path / "copy" / key(1), "kept", header="h")
     daily = archive(Upload(key(1), ["new"])).daily()
