@@ -1,6 +1,7 @@
 import os
 from datetime import datetime
 
+from driftload.sinks.raw_bucket import write_daily_files
 from driftload.sinks.registration import CatalogEntry
 from driftload.sinks.table import PublishedTable
 from driftload.sinks.warehouse import FEED_TABLE
@@ -8,7 +9,18 @@ from driftload.sources.archive import stream_archive
 from driftload.sources.locations import stream_bucket
 from driftload.streaming.uploads import follow_corrections, ingest_files, ingest_widening
 from tests.faults import broken
-from tests.feed import NOW, Upload, append_uploads, data_files, jan, key, line, values, write_csv
+from tests.feed import (
+    NOW,
+    Upload,
+    append_uploads,
+    data_files,
+    jan,
+    key,
+    line,
+    lines_by_task,
+    values,
+    write_csv,
+)
 
 
 def test_each_file_is_loaded_or_rejected_once_across_a_crash(spark, tmp_path, warehouse):
@@ -49,6 +61,18 @@ def test_real_files_are_picked_up_once_each_under_their_own_headers(spark, tmp_p
     ]
 
 
+def test_a_bucket_written_one_part_per_task_is_streamed_whole(spark, archive, tmp_path, warehouse):
+    days = range(1, 32)
+    daily = archive(*(Upload(key(day), list("abc"), "video_title") for day in days)).daily()
+    bucket = tmp_path / "ads-raw"
+    write_daily_files(daily, daily.lines(), str(bucket), lines_per_part=2)
+    assert max(lines_by_task(bucket).values()) == 2
+    table, rejects = warehouse.table(), warehouse.table("rejects", partition_by=None)
+    ingest_files(stream_bucket(spark, str(bucket)), table, rejects, now=NOW)
+    loaded = values(table.read(), "partition_date", "video_title")
+    assert loaded == [(jan(day), title) for day in days for title in "abc"]
+
+
 def test_a_fallback_file_is_streamed_exactly_once_across_crashes(spark, tmp_path, warehouse):
     bucket = tmp_path / "ads-raw"
 
