@@ -192,7 +192,7 @@ def _open(
         DATASET_COLUMNS["feed_files"],
     )
     lines = FolderLines(spark, {upload.file_id: upload for upload in uploads})
-    return RawFiles(manifest, lines, is_settled=True)
+    return RawFiles(manifest, lines, is_settled=True, is_in_memory=True)
 
 
 def _with_headers(spark: SparkSession, uploads: list[Upload]) -> list[Upload]:
@@ -240,9 +240,9 @@ def _scan(reader: DataFrameReader, uploads: list[Upload]) -> tuple[DataFrame, li
 
 
 def _owned(lines: DataFrame, parts: list[Part]) -> DataFrame:
-    """Tell each line its file and its part."""
+    """Tell each line its file and its part, in the task that read it."""
     owners = local_frame(lines.sparkSession, parts, "path string, file_id bigint, part_no int")
-    return lines.join(owners, "path").drop("path")
+    return lines.join(F.broadcast(owners), "path").drop("path")
 
 
 def _find_objects(bucket: StoragePath, entries: list[Listed]) -> Iterator[tuple[str, list[Listed]]]:

@@ -66,11 +66,13 @@ class RawFiles:
     The manifest has `file_id`, `bucket_name`, `object_key`, `uploaded_at` and `header_line`.
     Selections narrow the manifest alone, and only the files left in it are ever read.
     `is_settled` says that the manifest is cheap to read again and of a size that Spark knows.
+    `is_in_memory` says that it is held in memory as well, and so is small enough to broadcast.
     """
 
     manifest: DataFrame
     store: LineStore
     is_settled: bool = False
+    is_in_memory: bool = False
 
     def with_manifest(self, manifest: DataFrame) -> RawFiles:
         return RawFiles(manifest, self.store)
@@ -120,7 +122,7 @@ class RawFiles:
         keys = ["bucket_name", "partition_date"]
         order = ["is_primary", "uploaded_at", "file_id"]
         best = greatest_row(self.named_for_a_day().manifest, keys, order)
-        return RawFiles(settle(best), self.store, is_settled=True)
+        return RawFiles(settle(best), self.store, is_settled=True, is_in_memory=True)
 
     def of_day(self, day: date) -> RawFiles:
         """Each bucket's daily file for one day."""
@@ -138,13 +140,11 @@ class RawFiles:
 
     def lines(self) -> DataFrame:
         """Every line after a header, with its `line_no` and its file's manifest columns."""
-        manifest, file_ids = self._selection
-        return self.store.lines(file_ids).join(manifest, "file_id")
+        return self._joined(self.store.lines)
 
     def records(self) -> DataFrame:
         """Every line that is neither header nor blank, with its file's manifest columns."""
-        manifest, file_ids = self._selection
-        return self.store.records(file_ids).join(manifest, "file_id")
+        return self._joined(self.store.records)
 
     def clustered(self) -> RawFiles:
         """The same files with their records grouped by file, ready to be written by date."""
@@ -154,7 +154,14 @@ class RawFiles:
         """The same files, for several jobs that need line numbers and can share that work."""
         manifest, file_ids = self._selection
         lines = self.store.lines(file_ids)
-        return RawFiles(manifest, NumberedLines(lambda _: lines), is_settled=True)
+        store = NumberedLines(lambda _: lines)
+        return replace(self, manifest=manifest, store=store, is_settled=True)
+
+    def _joined(self, read: Callable[[list[int]], DataFrame]) -> DataFrame:
+        """Broadcast the manifest where that is safe, as a shuffle gives one task a whole file."""
+        manifest, file_ids = self._selection
+        lookup = F.broadcast(manifest) if self.is_in_memory else manifest
+        return read(file_ids).join(lookup, "file_id")
 
     @cached_property
     def _selection(self) -> tuple[DataFrame, list[int]]:

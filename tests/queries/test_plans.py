@@ -13,7 +13,7 @@ from driftload.schema import FEED_SCHEMA
 from driftload.session import session_settings
 from driftload.sources.archive import open_archive
 from driftload.sources.datasets import read_dataset
-from tests.feed import Listing, jan
+from tests.feed import Listing, Upload, jan, key, values
 from tests.queries.ready_made import QUERIES
 
 
@@ -35,6 +35,22 @@ def test_a_days_rows_come_from_its_file_alone_and_without_a_shuffle(spark, odd_f
     assert shuffles(rows) == 0 and "Python" not in plan(rows)
 
 
+def test_the_lines_of_daily_files_are_not_shuffled_without_automatic_broadcasts(spark, archive):
+    daily = archive(Upload(key(1), ["x"]), Upload(key(2), ["y"])).daily()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for files in (daily, daily.in_bucket("ads-raw").ids_only(), daily.numbered_once()):
+            assert shuffles(files.lines()) == shuffles(files.records()) == 0
+            assert values(files.records(), "file_id", "line_text") == [(1, "x"), (2, "y")]
+
+
+def test_a_stored_manifest_above_the_threshold_is_not_broadcast(spark, archive):
+    files = archive(Upload("a", ["x"]), Upload("b", ["y"]))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        for records in (files.records(), files.current().records()):
+            assert "Broadcast" not in plan(records)
+            assert values(records, "object_key", "line_text") == [("a", "x"), ("b", "y")]
+
+
 def test_a_published_table_is_pruned_by_date_and_by_column(table_of):
     views = table_of(Listing()).read().where("partition_date = '2024-01-01'").select("views")
     assert re.search(r"PartitionFilters: \[[^]]*= 2024-01-01", plan(views))

@@ -1,6 +1,7 @@
 import os
 from datetime import datetime
 
+from driftload.session import session_settings
 from driftload.sinks.raw_bucket import write_daily_files
 from driftload.sinks.registration import CatalogEntry
 from driftload.sinks.table import PublishedTable
@@ -13,6 +14,7 @@ from tests.feed import (
     NOW,
     Upload,
     append_uploads,
+    bag,
     data_files,
     jan,
     key,
@@ -73,6 +75,20 @@ def test_a_bucket_written_one_part_per_task_is_streamed_whole(spark, archive, tm
     assert loaded == [(jan(day), title) for day in days for title in "abc"]
 
 
+def test_many_tasks_write_a_large_file_without_automatic_broadcasts(spark, tmp_path, warehouse):
+    bucket = tmp_path / "ads-raw"
+    write_csv(bucket / key(1), *(line("a", views) for views in range(1000)))
+    table, rejects = warehouse.table(), warehouse.table("rejects", partition_by=None)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "2000",
+    }
+    with session_settings(spark, settings):
+        ingest_files(stream_bucket(spark, str(bucket)), table, rejects, now=NOW)
+    assert values(table.read(), "views") == list(range(1000))
+    assert max(bag(table.read_with_files(), "_metadata.file_path").values()) < 100
+
+
 def test_a_fallback_file_is_streamed_exactly_once_across_crashes(spark, tmp_path, warehouse):
     bucket = tmp_path / "ads-raw"
 
