@@ -1,22 +1,26 @@
 """Merge redelivered files into the table, keeping the rows that a delivery does not mention."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from driftload.control import distinct_days, is_among
+from driftload.control import distinct_days, is_among, settle
 from driftload.functions.aggregates import present
 from driftload.operators.binding import Binding, bound_records, bound_values
 from driftload.operators.conform import stamp_processed_at
 from driftload.operators.merging import KEPT, LISTING_KEY, upsert
 from driftload.schema import VIDEO_KEY, source_part
 from driftload.scratch import materialize, scratch_scope
-from driftload.session import tuned_for_parsing
+from driftload.session import session_settings, tuned_for_parsing
 from driftload.sinks.table import PublishedTable
 from driftload.sources.raw_files import RawFiles
 
+# A task writes accepted and rejected records side by side. With fewer writers it would sort them.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -35,24 +39,41 @@ def merge_deliveries(
     """
     schema = source_part(table.schema())
     daily = daily.settled()
-    names_video = present(*VIDEO_KEY)
-    origin = ["partition_date", "file_id", "line_no", "line_text"]
-    parsed = (
-        bound_records(daily, schema, Binding.NAME, numbered=True)
-        .select(*bound_values(schema), *origin)
-        .withColumn("line_text", F.when(~names_video, F.col("line_text")))
-    )
     with scratch_scope():
-        with tuned_for_parsing(parsed.sparkSession):
-            records = materialize(parsed)
-        rejects = records.where(~names_video).select(*origin)
+        accepted, rejects, days = _parse_deliveries(daily, schema)
         rejected = quarantine.replace_partitions(rejects, cleared=daily.days())
-        accepted = records.where(names_video).drop("file_id", "line_text")
-        touched = is_among("partition_date", distinct_days(accepted))
-        target = table.read().where(touched)
+        # Spark carries this filter over to the source keys, so those of new days are not joined.
+        target = table.read().where(is_among("partition_date", {*days} & {*table.partitions()}))
         source = stamp_processed_at(accepted, now)
         upserted = upsert(target, source, LISTING_KEY, ["line_no"])
         merged = table.replace_partitions(upserted.withColumnRenamed("merge_action", "_action"))
+    touched = is_among("partition_date", days)
     untouched = table.read().where(~touched).withColumn("_action", F.lit(KEPT))
     rows = untouched.unionByName(merged.read()).withColumnRenamed("_action", "merge_action")
     return MergeReport(rows, rejected.row_count)
+
+
+def _parse_deliveries(
+    daily: RawFiles, schema: StructType
+) -> tuple[DataFrame, DataFrame, list[date]]:
+    """The accepted records, the rejected ones and the days of the accepted, all from one pass.
+
+    The two kinds are stored apart, so that reading one does not read the other.
+    """
+    names_video = present(*VIDEO_KEY)
+    origin = ["partition_date", "file_id", "line_no", "line_text"]
+    seen = Observation()
+    parsed = (
+        bound_records(daily, schema, Binding.NAME, numbered=True)
+        .select(*bound_values(schema), *origin)
+        .withColumn("line_text", F.when(~names_video, F.col("line_text")))
+        .withColumn("_accepted", names_video)
+        .observe(seen, F.collect_set(F.when(names_video, F.col("file_id"))).alias("files"))
+    )
+    spark = parsed.sparkSession
+    with tuned_for_parsing(spark), session_settings(spark, UNSORTED_WRITE):
+        records = materialize(parsed, partition_by="_accepted")
+    accepted = records.where("_accepted").drop("file_id", "line_text", "_accepted")
+    rejects = records.where("NOT _accepted").select(*origin)
+    with_accepted = daily.where(is_among("file_id", seen.get["files"]))
+    return accepted, rejects, distinct_days(settle(with_accepted.manifest))

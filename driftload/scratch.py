@@ -38,14 +38,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
-def materialize(frame: DataFrame, folder: StoragePath | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, folder: StoragePath | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute `frame` once and cut its lineage, by writing it as Parquet and reading it back.
 
-    Unlike a checkpoint, the result is compressed, can be pruned and has a known size.
+    Unlike a checkpoint, the result is compressed, can be pruned and has a known size. A filter on
+    the column `partition_by`, which should be the last, reads only the rows that pass it.
     """
     spark = frame.sparkSession
     location = str(folder or scratch_folder(spark, "step"))
-    frame.write.parquet(location)
+    frame.write.parquet(location, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(location)
 
 
