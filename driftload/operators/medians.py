category_month_totals: shuffle sums, not details, per level

Symptom: The monthly report shuffled five times the bytes that it read.
Evidence: On 0.03 GB of input it wrote and read 170 MB of shuffle, at 503 CPU seconds a GB and 84 MB in the largest task; titles and single view counts were copied to all four levels before being shuffled.
Fix: Keep details out of the per-level shuffles: mark each video and channel once per group and add up the marks, and start the exact median from each value's leading bits so that only values near the middle go on.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 351 -> 239 s, shuffle 1.27 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.31 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 176 -> 120 MB; at 6 GB of input CPU 744 -> 546 s, shuffle 6.73 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.77 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 671 -> 453 MB; with hot keys, at 1 GB of input CPU 328 -> 277 s, shuffle 1.57 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.31 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 277 -> 187 MB.

@@ -1,17 +1,24 @@
 """Exact medians of groups of any size.
 
 Spark's `median` gathers all the values of a group in one task. This is a radix selection instead:
-each pass counts values by their next 16 bits and keeps the bucket that holds the middle rank. No
-task sees more than 65,536 counters of a group, and 64-bit values need at most four passes.
+each pass counts values in buckets and keeps those that hold a middle rank. A bucket has the values
+that equal `start` in all but their last `open_bits`.
+
+The first pass goes by each value's own leading bits, so that a few huge values do not crowd all the
+others into one bucket. A later pass splits a bucket into at most 65,536 by the next 16 bits, and
+64-bit values need at most four of those.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftload.control import is_among
 from driftload.scratch import materialize
 
+# This makes 960 first buckets at most, none wider than a sixteenth of its values.
+LEADING_BITS = 5
 BITS_PER_PASS = 16
 
 
@@ -20,42 +27,55 @@ def exact_medians(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Values are integers of at least 0. `counted` is read once per pass, so it should be stored.
     """
-    greatest = counted.agg(F.max("value")).first()[0] or 0
-    shifts = range(0, max(greatest.bit_length(), 1), BITS_PER_PASS)
-    values = counted.select(F.struct(*keys).alias("group"), "value", "weight")
-    targets = _first_buckets(values, shifts[-1])
-    for shift in reversed(shifts[:-1]):
-        targets = _narrow(values, materialize(targets), shift)
-    middle = F.avg(F.col("prefix").cast("decimal(20,0)")).cast("double")
+    values = (
+        counted.select(F.struct(*keys).alias("group"), "value", "weight")
+        .withColumn("open_bits", F.greatest(F.length(F.bin("value")) - LEADING_BITS, F.lit(0)))
+        .withColumn("first_start", _bucket_start())
+    )
+    targets = materialize(_first_buckets(values))
+    is_open = F.col("open_bits") > 0
+    while starts := targets.where(is_open).select("first_start").distinct().collect():
+        candidates = values.where(is_among("first_start", [start for (start,) in starts]))
+        narrowed = _narrow(candidates, targets.where(is_open))
+        targets = materialize(targets.where(~is_open).unionByName(narrowed))
+    middle = F.avg(F.col("start").cast("decimal(20,0)")).cast("double")
     return targets.groupBy("group").agg(middle.alias("median")).select("group.*", "median")
 
 
-def _first_buckets(values: DataFrame, shift: int) -> DataFrame:
-    """Aim at the lower and the upper middle rank, which are the same for an odd count."""
-    buckets = values.groupBy("group", F.shiftright("value", shift).alias("prefix")).agg(
+def _first_buckets(values: DataFrame) -> DataFrame:
+    buckets = values.groupBy("group", "first_start", "open_bits").agg(
         F.sum("weight").alias("weight")
     )
-    aimed = (
-        buckets.withColumn("total", F.sum("weight").over(Window.partitionBy("group")))
-        .withColumn("side", F.explode(F.array(F.lit(1), F.lit(2))))
-        .withColumn("rank", F.expr("(total + side) div 2"))
+    total = F.sum("weight").over(Window.partitionBy("group"))
+    return _bucket_holding_rank(
+        buckets.withColumns({"start": F.col("first_start"), "total": total, "below": F.lit(0)})
     )
-    return _bucket_holding_rank(aimed)
 
 
-def _narrow(values: DataFrame, targets: DataFrame, shift: int) -> DataFrame:
-    candidates = values.withColumn("prefix", F.shiftright("value", shift + BITS_PER_PASS))
+def _narrow(values: DataFrame, targets: DataFrame) -> DataFrame:
     buckets = (
-        candidates.join(targets, ["group", "prefix"])
-        .groupBy("group", "side", "rank", F.shiftright("value", shift).alias("prefix"))
+        values.drop("open_bits")
+        .join(targets, ["group", "first_start"])
+        .where(_bucket_start() == F.col("start"))
+        .withColumn("open_bits", F.greatest(F.col("open_bits") - BITS_PER_PASS, F.lit(0)))
+        .withColumn("start", _bucket_start())
+        .groupBy(*targets.columns)
         .agg(F.sum("weight").alias("weight"))
     )
     return _bucket_holding_rank(buckets)
 
 
 def _bucket_holding_rank(buckets: DataFrame) -> DataFrame:
-    """The bucket in which each target's rank falls, and its rank within that bucket."""
-    running = F.sum("weight").over(Window.partitionBy("group", "side").orderBy("prefix"))
-    ranked = buckets.withColumn("rank", F.col("rank") - running + F.col("weight"))
-    holding = ranked.where(F.col("rank").between(1, F.col("weight")))
-    return holding.select("group", "side", "prefix", "rank")
+    """The bucket with the middle of a group's `total` values, or the two that meet there.
+
+    `below` comes in as the number of values before the bucket that was split, and leaves as the
+    number before the part that is kept.
+    """
+    running = F.sum("weight").over(Window.partitionBy("group", "below").orderBy("start"))
+    ranked = buckets.withColumn("below", F.col("below") + running - F.col("weight"))
+    holding = ranked.where("weight > 0 AND total BETWEEN 2 * below AND 2 * (below + weight)")
+    return holding.drop("weight")
+
+
+def _bucket_start() -> Column:
+    return F.expr("shiftleft(shiftright(value, open_bits), open_bits)")

@@ -1,6 +1,8 @@
 """Totals by channel, month and category."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import checked_sum, present, row_count
@@ -43,27 +45,29 @@ def category_month_totals(rows: DataFrame) -> DataFrame:
     """Exact counts and median views by month and category, with subtotals.
 
     `grain` names the level, which tells a subtotal from the group of rows without a category.
-    Rows are merged at the finest level first and only then copied to the four levels.
+    Each video and channel is marked once per group, so the distinct counts become sums and no
+    title or name is copied to the four levels.
     """
     dated = rows.where(present("partition_date")).withColumn(
         "month_start", F.trunc("partition_date", "month")
     )
     cell = GRAINS["month_category"]
-    videos = (
-        dated.groupBy(*cell, *VIDEO_KEY)
-        .agg(row_count().alias("records"))
-        .select(_each_grain(), *VIDEO_KEY, "records")
-        .groupBy(*GROUP, *VIDEO_KEY)
-        .agg(F.sum("records").alias("records"))
-    )
-    channels = videos.groupBy(*GROUP, "channel_name").agg(
-        F.sum("records").alias("records"), F.count("video_title").alias("titles")
+    videos = dated.groupBy(*cell, *VIDEO_KEY).agg(row_count().alias("records"))
+    video_counts = [F.count_if(f"is_first_{grain}").alias(f"videos_{grain}") for grain in GRAINS]
+    channels = (
+        _mark_first(videos, VIDEO_KEY)
+        .groupBy(*cell, "channel_name")
+        .agg(F.sum("records").alias("records"), *video_counts)
     )
-    named = F.col("channel_name").isNotNull()
-    counts = channels.groupBy(*GROUP).agg(
-        F.sum("records").alias("record_count"),
-        F.sum(F.when(named, F.col("titles")).otherwise(0)).alias("video_count"),
-        F.count_if(named).alias("channel_count"),
+    counts = (
+        _mark_first(channels, ["channel_name"])
+        .select(_each_grain("videos", "is_first"), "records")
+        .groupBy(*GROUP)
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.sum("videos").alias("video_count"),
+            F.count_if("is_first").alias("channel_count"),
+        )
     )
     view_counts = materialize(
         dated.where(F.col("views") >= 0)
@@ -75,12 +79,30 @@ def category_month_totals(rows: DataFrame) -> DataFrame:
     return counts.join(medians, F.struct(*GROUP) == F.col("group"), "left").drop("group")
 
 
-def _each_grain() -> Column:
-    """A generator of the four groups to which a month and category belong."""
+def _mark_first(cells: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add `is_first_<grain>`, which is true on one of a key's rows in each group of that level.
+
+    `cells` has one row per key, month and category. A key with a null in it is never marked.
+    """
+    marked = cells.repartition(*key)
+    for grain, kept in GRAINS.items():
+        is_first = present(*key)
+        if others := [name for name in GROUP[1:] if name not in kept]:
+            is_first &= F.row_number().over(Window.partitionBy(*key, *kept).orderBy(*others)) == 1
+        marked = marked.withColumn(f"is_first_{grain}", is_first)
+    return marked
+
+
+def _each_grain(*per_grain: str) -> Column:
+    """A generator of the four groups to which a month and category belong.
+
+    For each name in `per_grain`, a group also gets the column `<name>_<grain>` of its own level.
+    """
     groups = [
         F.struct(
             F.lit(grain).alias("grain"),
             *[F.when(F.lit(name in kept), F.col(name)).alias(name) for name in GROUP[1:]],
+            *[F.col(f"{name}_{grain}").alias(name) for name in per_grain],
         )
         for grain, kept in GRAINS.items()
     ]

@@ -3,11 +3,13 @@
 from collections import Counter
 from random import Random
 from statistics import median
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from driftload.control import local_frame
+from driftload.operators import medians
 from driftload.operators.components import smallest_connected
 from driftload.operators.medians import exact_medians
 from driftload.operators.skew import hot_keys, join_lookup
@@ -60,6 +62,21 @@ def test_medians_are_exact(spark, bits):
     assert dict(exact_medians(counted, ["name"]).collect()) == expected
 
 
+def test_medians_are_exact_at_the_edges_of_buckets(spark):
+    pairs = [(low, 2**bits) for bits in range(1, 63) for low in (0, 2**bits - 1)]
+    rows = [(number, value, 3) for number, pair in enumerate(pairs) for value in pair]
+    counted = local_frame(spark, rows, "number int, value bigint, weight bigint")
+    assert values(exact_medians(counted, ["number"])) == list(enumerate(map(median, pairs)))
+
+
+def test_a_huge_value_does_not_bring_all_others_into_later_passes(spark):
+    rows = [("all", value, 1) for value in (*range(10_000), 2**60)]
+    counted = local_frame(spark, rows, "name string, value bigint, weight bigint")
+    with patch.object(medians, "_narrow", wraps=medians._narrow) as narrow:
+        assert values(exact_medians(counted, ["name"])) == [("all", 5000.0)]
+    assert sum(call.args[0].count() for call in narrow.call_args_list) < len(rows) / 10
+
+
 def test_components_match_those_found_by_merging_sets(spark):
     random = Random(0)
     path = random.sample(range(1000, 1100), 100)
