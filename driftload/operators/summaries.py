channel_daily_summary: shuffle once for videos and totals

Symptom: The channel summary shuffled over four times the bytes that it read.
Evidence: On 0.03 GB of input it wrote and read 142 MB of shuffle, with 40 MB in the largest task; 41 MB of that only moved videos to their channel after they had been shuffled by title.
Fix: Shuffle by day and channel, then merge repeated videos and add up the totals over one sort; a channel's day of about 100,000 rows or more is still dealt out by video first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 267 -> 236 s, shuffle 1.45 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.43 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 735 -> 751 s, shuffle 9.10 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 4.33 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 503 -> 201 MB; with hot keys, at 1 GB of input CPU 214 -> 260 s, shuffle 1.35 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.42 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 285 -> 168 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from driftload.functions.aggregates import checked_sum, present, row_count
 from driftload.operators.medians import exact_medians
+from driftload.operators.skew import ROWS_PER_SALT, hot_keys
 from driftload.schema import COUNT_COLUMNS, VIDEO_KEY
 from driftload.scratch import materialize
 
@@ -19,26 +20,39 @@ GRAINS = {
 }
 GROUP = ("grain", "month_start", "video_category")
 
+CHANNEL_DAY = ("partition_date", "channel_name")
+# A channel's day is left to a single task up to about this many rows, which take some 15 MB.
+CROWDED_ROWS = 100_000
+# Lets Spark add up rows that are sorted by their group as they pass, without hash tables.
+SUM_WHILE_SORTED = {"spark.sql.execution.replaceHashWithSortAgg": "true"}
+
 
 def channel_daily_summary(rows: DataFrame) -> DataFrame:
     """Each channel's totals and like rate per day. A negative count means unknown.
 
-    A video listed twice on a day counts once, with its greatest figures.
+    A video listed twice on a day counts once, with its greatest figures. One shuffle by day and
+    channel serves both steps; only a channel's day that would crowd a task is dealt out by video
+    first. The result takes least memory when it is computed under `SUM_WHILE_SORTED`.
     """
-    known = [F.max(F.when(F.col(name) >= 0, F.col(name))).alias(name) for name in COUNT_COLUMNS]
-    key = ["partition_date", *VIDEO_KEY]
-    videos = rows.where(present(*key)).groupBy(*key).agg(*known)
-    views = F.col("views")
-    likes = F.col("likes")
-    rated_likes = F.sum(F.when(views.isNotNull(), likes))
-    rated_views = F.sum(F.when(likes.isNotNull(), views))
-    return videos.groupBy("partition_date", "channel_name").agg(
-        row_count().alias("video_count"),
-        checked_sum(views).alias("total_views"),
-        checked_sum(likes).alias("total_likes"),
-        F.max("channel_subscribers").alias("channel_subscribers"),
-        F.try_divide(rated_likes, rated_views).alias("like_rate"),
+    key = [*CHANNEL_DAY, "video_title"]
+    known = [F.when(F.col(name) >= 0, F.col(name)).alias(name) for name in COUNT_COLUMNS]
+    listed = rows.where(present(*key)).select(*key, *known)
+    is_crowded = _is_crowded(rows)
+    video = Window.partitionBy(*key).orderBy(F.lit(0))
+    all_its_rows = video.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordinary = (
+        listed.where(~is_crowded)
+        .repartition(*CHANNEL_DAY)
+        .select(
+            *CHANNEL_DAY,
+            *[F.max(name).over(all_its_rows).alias(name) for name in COUNT_COLUMNS],
+            F.row_number().over(video).alias("copy_no"),
+        )
+        .where(F.col("copy_no") == 1)
     )
+    greatest = [F.max(name).alias(name) for name in COUNT_COLUMNS]
+    crowded = listed.where(is_crowded).groupBy(*key).agg(*greatest)
+    return _channel_totals(ordinary).unionByName(_channel_totals(crowded))
 
 
 def category_month_totals(rows: DataFrame) -> DataFrame:
@@ -79,6 +93,27 @@ def category_month_totals(rows: DataFrame) -> DataFrame:
     return counts.join(medians, F.struct(*GROUP) == F.col("group"), "left").drop("group")
 
 
+def _is_crowded(rows: DataFrame) -> Column:
+    """Whether a row's channel is estimated to have `CROWDED_ROWS` or more on its day."""
+    hot = hot_keys(rows.where(present(*CHANNEL_DAY)), CHANNEL_DAY)
+    crowded = [key.hash for key in hot if key.salts * ROWS_PER_SALT >= CROWDED_ROWS]
+    return F.xxhash64(*CHANNEL_DAY).isin(crowded)
+
+
+def _channel_totals(videos: DataFrame) -> DataFrame:
+    views = F.col("views")
+    likes = F.col("likes")
+    rated_likes = F.sum(F.when(views.isNotNull(), likes))
+    rated_views = F.sum(F.when(likes.isNotNull(), views))
+    return videos.groupBy(*CHANNEL_DAY).agg(
+        row_count().alias("video_count"),
+        checked_sum(views).alias("total_views"),
+        checked_sum(likes).alias("total_likes"),
+        F.max("channel_subscribers").alias("channel_subscribers"),
+        F.try_divide(rated_likes, rated_views).alias("like_rate"),
+    )
+
+
 def _mark_first(cells: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add `is_first_<grain>`, which is true on one of a key's rows in each group of that level.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from driftload.operators import identity, saved_queries, summaries, trends
 from driftload.queries.workspace import adopted_table, listings, publish
 from driftload.scratch import scratch_folder
+from driftload.session import session_settings
 from driftload.sinks.export import export_query, read_export
 
 _LISTED = "channel_name IS NOT NULL AND video_title IS NOT NULL AND partition_date IS NOT NULL"
@@ -68,7 +69,8 @@ SELECT * REPLACE (
 def channel_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish each channel's daily totals and like rate, and return them."""
     totals = summaries.channel_daily_summary(listings(spark, sf_dir))
-    return publish(totals, "channel_daily_summary")
+    with session_settings(spark, summaries.SUM_WHILE_SORTED):
+        return publish(totals, "channel_daily_summary")
 
 
 CHANNEL_DAILY_SUMMARY_SQL = f"""

@@ -7,10 +7,17 @@ from random import Random
 from statistics import median
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from driftload.operators.summaries import category_month_totals
-from tests.feed import Listing, bag, jan, listings
-from tests.queries.test_plans import plan
+from driftload.operators.summaries import (
+    SUM_WHILE_SORTED,
+    category_month_totals,
+    channel_daily_summary,
+)
+from driftload.session import session_settings
+from tests.feed import Listing, bag, jan, listings, values
+from tests.queries.test_plans import plan, shuffles
 
 
 def odd_listings(count):
@@ -62,3 +69,52 @@ def test_titles_and_names_are_not_shuffled_once_per_level(spark):
     totals = category_month_totals(listings(spark, Listing(), Listing("b")))
     keys = re.findall(r"Exchange hashpartitioning\((.*)\)", plan(totals))
     assert keys and not [key for key in keys if "grain" in key and "channel_name" in key]
+
+
+@pytest.mark.parametrize("settings", [{}, SUM_WHILE_SORTED])
+@pytest.mark.parametrize("count", [0, 600])
+def test_channel_totals_of_odd_rows(spark, count, settings):
+    rows = odd_listings(count)
+    days = defaultdict(lambda: defaultdict(list))
+    for row in (row for row in rows if None not in (row.day, row.channel, row.title)):
+        days[row.day, row.channel][row.title].append((row.views, row.likes, row.subscribers))
+    expected = Counter()
+    for day, titles in days.items():
+        videos = [
+            [max(known(figures), default=None) for figures in zip(*own, strict=True)]
+            for own in titles.values()
+        ]
+        views, likes, subscribers = map(known, zip(*videos, strict=True))
+        totals = [sum(figures) if figures else None for figures in (views, likes)]
+        rated = [video for video in videos if None not in video[:2]]
+        rated_views = sum(video[0] for video in rated)
+        rate = sum(video[1] for video in rated) / rated_views if rated_views else None
+        expected[*day, len(videos), *totals, max(subscribers, default=None), rate] = 1
+    with session_settings(spark, settings):
+        assert bag(channel_daily_summary(listings(spark, *rows))) == expected
+
+
+def test_a_channel_total_beyond_64_bits_is_an_error(spark):
+    rows = listings(spark, *[Listing(title, 2**62, likes=None) for title in "ab"])
+    with session_settings(spark, SUM_WHILE_SORTED), pytest.raises(PySparkException, match="64 bit"):
+        channel_daily_summary(rows).collect()
+
+
+def test_channel_totals_take_one_shuffle_one_sort_and_no_hash_table(spark):
+    with session_settings(spark, SUM_WHILE_SORTED):
+        totals = channel_daily_summary(listings(spark, Listing(), Listing("b")))
+        assert shuffles(totals) == plan(totals).count("Sort [") == 1
+        assert "HashAggregate" not in plan(totals)
+
+
+def test_a_crowded_day_of_a_channel_is_dealt_out_by_video(spark):
+    numbered = spark.range(200_000).crossJoin(listings(spark, Listing(channel="big")))
+    crowded = numbered.withColumn("video_title", (F.col("id") % 50_000).cast("string")).drop("id")
+    others = listings(spark, Listing(), Listing(channel="big", day=jan(2)))
+    totals = channel_daily_summary(crowded.unionByName(others))
+    assert re.search(r"Exchange hashpartitioning\([^)]*video_title", plan(totals))
+    assert values(totals) == [
+        (jan(1), "big", 50_000, 500_000, 50_000, 100, 0.1),
+        (jan(1), "c", 1, 10, 1, 100, 0.1),
+        (jan(2), "big", 1, 10, 1, 100, 0.1),
+    ]
